@@ -22,8 +22,10 @@ def is_finite(value: Column) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite."""
-    return F.when(is_finite(value), value)
+    """The value as a double, or null if it is NaN or infinite."""
+    # The remainder by infinity keeps a finite number and is NaN otherwise. Unlike a condition it names the
+    # value once, so nested uses don't double the generated code until the JVM refuses to compile it.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def ratio(dividend: Column, divisor: Column) -> Column:

@@ -3,30 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import DECIMAL, matches_whole
-
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_document(text: Column, data_type: str) -> Column:
-    """An array holding ``text`` parsed as ``data_type``; empty unless the text is exactly one such JSON value.
+    """``text`` parsed as ``data_type``; null unless the text is exactly one such JSON value.
 
     ``from_json`` alone ignores whatever follows the first value and takes a lone object for an array.
     So the text is parsed inside an envelope that ends in the text's own hash: the parser gets to that
-    seal only if the text closed all it opened and nothing more. Explode the result to parse just once.
+    seal only if the text closed all it opened and nothing more.
     """
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(envelope, f"values array<{data_type}>, seal bigint", _STANDARD_ONLY)
+    # Filtering a one-element array looks at the result three times while parsing once.
     intact = F.filter(F.array(parsed), lambda it: (it["seal"] == seal) & (F.size(it["values"]) == 1))
-    return F.transform(intact, lambda it: it["values"][0])
-
-
-def is_json_string(variant: Column) -> Column:
-    return F.schema_of_variant(variant) == "STRING"
+    return F.get(F.get(intact, 0)["values"], 0)
 
 
-def json_number(variant: Column) -> Column:
-    """A JSON number, or a JSON string holding a plain decimal number, as a double; null for anything else."""
-    text = variant.try_cast("string")
-    return F.when(matches_whole(text, DECIMAL) | ~is_json_string(variant), text.try_cast("double"))
+def json_string(variant: Column) -> Column:
+    """The text of a JSON string; null for a value of any other type, which a string field would take as text."""
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))

@@ -6,14 +6,21 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = r"-?\d+(?:\.\d+)?"
-INTEGER = r"-?\d+"
-
 
 def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def parse_decimal(text: Column) -> Column:
+    """A number written like ``-1.5`` as a double; null for anything else, such as an exponent or padding."""
+    return F.when(matches_whole(text, r"-?\d+(\.\d+)?"), text.try_cast("double"))
+
+
+def parse_integer(text: Column) -> Column:
+    """Digits with an optional minus as a bigint; null for anything else, or beyond 64 bits."""
+    return F.when(matches_whole(text, r"-?\d+"), text.try_cast("bigint"))
+
+
 def _lowered_runs(text: Column, characters: str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(f"[{characters}]+"), 0), F.lower)
 

@@ -2,9 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -30,6 +29,7 @@ from tickloom.operators.splits import TEST, TRAIN, only
 from tickloom.sources.dataset import read_dataset
 from tickloom.sources.run_store import log_runs
 from tickloom.sources.schemas import TABLES
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import local_table, read_table
 
 log = logging.getLogger(__name__)
@@ -67,15 +67,6 @@ class Run:
         return self.run_id, self.experiment, self.status, self.start_time, self.params, self.metrics, self.val_losses
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for as long as several fits read them. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def training_set(rows: DataFrame, series: Series, workspace: Workspace) -> TrainingSet:
     """Fit and save the scaler of split, labelled rows, and form their weighted samples."""
     scaler = fit_robust_scaler(only(rows, TRAIN), CLASSIFIER_FEATURES)

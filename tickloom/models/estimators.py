@@ -5,18 +5,18 @@ from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.models.network_training import FORECAST_SCHEDULE, Schedule, fit_network, sharded
-from tickloom.models.networks import Design, direction_design, next_close_design
+from tickloom.models.blocks import packed
+from tickloom.models.logistic import fit_logistic
+from tickloom.models.network_training import DIRECTION_SCHEDULE, FORECAST_SCHEDULE, Schedule, deal_shards, fit_network
+from tickloom.models.networks import DIRECTION, Design, direction_design, next_close_design
 from tickloom.operators.splits import TRAIN, only
 
-# The L2 penalty: this times the sum of the squared weights is added to the mean loss.
-L2_PENALTY = 0.001
 RECURRENT_CELLS = ("GRU", "LSTM", "SimpleRNN")
 _SEED = 0
 
@@ -66,18 +66,19 @@ def mllib_candidate(estimator: Estimator) -> Candidate:
 
 def network_candidate(design: Design, schedule: Schedule) -> Candidate:
     def fit(samples: DataFrame) -> Fitted:
-        with sharded(samples, design.task, only(samples, TRAIN).count()) as shards:
+        with packed(deal_shards(samples, only(samples, TRAIN).count()), design.task) as shards:
             training = fit_network(shards, design, schedule)
         return Fitted(training.network, [epoch.val_loss for epoch in training.history])
 
     return Candidate(design.cell, fit, {"batch_size": str(schedule.batch_size)})
 
 
-def logistic_regression() -> LogisticRegression:
-    """Minimises the class-weighted mean log loss plus the L2 penalty on the weights as they are, sparing the bias."""
-    return LogisticRegression(
-        family="binomial", weightCol="weight", regParam=2 * L2_PENALTY, standardization=False, maxIter=500, tol=1e-5
-    )
+def logistic_candidate() -> Candidate:
+    def fit(samples: DataFrame) -> Fitted:
+        with packed(only(samples, TRAIN), DIRECTION) as blocks:
+            return Fitted(fit_logistic(blocks))
+
+    return Candidate("LogisticRegression", fit)
 
 
 def linear_regression() -> LinearRegression:
@@ -85,16 +86,16 @@ def linear_regression() -> LinearRegression:
     return LinearRegression(labelCol="target", solver="normal", regParam=1e-6)
 
 
-def mllib_classifiers() -> list[Candidate]:
+def standard_classifiers() -> list[Candidate]:
     trees = {"weightCol": "weight", "seed": _SEED, "minInstancesPerNode": 20}
     return [
-        mllib_candidate(logistic_regression()),
+        logistic_candidate(),
         mllib_candidate(RandomForestClassifier(numTrees=20, maxDepth=6, **trees)),
         mllib_candidate(GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.2, featureSubsetStrategy="onethird", **trees)),
     ]
 
 
-def mllib_regressors() -> list[Candidate]:
+def standard_regressors() -> list[Candidate]:
     trees = {"labelCol": "target", "seed": _SEED, "maxBins": 64, "featureSubsetStrategy": "sqrt"}
     return [
         mllib_candidate(linear_regression()),
@@ -103,7 +104,7 @@ def mllib_regressors() -> list[Candidate]:
     ]
 
 
-def recurrent_classifiers(schedule: Schedule = Schedule()) -> list[Candidate]:
+def recurrent_classifiers(schedule: Schedule = DIRECTION_SCHEDULE) -> list[Candidate]:
     return [network_candidate(direction_design(cell), schedule) for cell in RECURRENT_CELLS]
 
 

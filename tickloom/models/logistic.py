@@ -1,0 +1,88 @@
+"""Logistic regression by Newton's method. A step is one pass that sums the loss, its gradient and its Hessian.
+
+A zero price makes a log return thousands of times the usual size. MLlib's solver rescales features by
+their standard deviations, which such outliers dominate, and then needs hundreds of passes. Newton's
+method is indifferent to scale and needs a handful.
+"""
+
+import math
+from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
+
+import numpy as np
+
+from tickloom.models.blocks import Block, Blocks
+from tickloom.models.epochs import LOSS_SUMS, Losses, loss_sums
+from tickloom.models.layers import sigmoid
+from tickloom.models.networks import L2_PENALTY, Network
+
+_TOLERANCE = 1e-9
+_MAX_STEPS = 200
+
+
+class _Point(NamedTuple):
+    """The weights with the bias last, the objective there, the Newton step, and the decrease that it promises."""
+
+    coefficients: np.ndarray
+    losses: Losses
+    objective: float
+    step: np.ndarray
+    promised: float
+
+
+def _examine(blocks: Blocks, coefficients: np.ndarray, l2: float) -> _Point:
+    task, size = blocks.task, len(coefficients)
+
+    def summarise(partition: Iterator[Block]) -> np.ndarray:
+        sums, objective, gradient, hessian = np.zeros(LOSS_SUMS), 0.0, np.zeros(size), np.zeros((size, size))
+        for block in partition:
+            inputs = np.column_stack([block.x.reshape(-1, size - 1), np.ones(len(block.x))])
+            margins = inputs @ coefficients
+            probabilities = sigmoid(margins)
+            sums += loss_sums(task, block, probabilities)
+            if block.is_train:
+                objective += block.weight @ (np.logaddexp(0, margins) - block.truth * margins)
+                gradient += (block.weight * (probabilities - block.truth)) @ inputs
+                inputs *= np.sqrt(block.weight * probabilities * (1 - probabilities))[:, None]
+                hessian += inputs.T @ inputs
+        return np.concatenate([sums, [objective], gradient, hessian[np.triu_indices(size)]])
+
+    sums, rest = np.split(blocks.total(summarise), [LOSS_SUMS])
+    losses = Losses.from_sums(sums)
+    (objective,), gradient, upper = np.split(rest / sums[1], [1, 1 + size])
+    hessian = np.zeros((size, size))
+    hessian[np.triu_indices(size)] = hessian.T[np.triu_indices(size)] = upper
+
+    penalty = np.append(np.full(size - 1, l2), 0)
+    gradient = gradient + 2 * penalty * coefficients
+    # The tolerance on the diagonal keeps the step finite if there is just one class, whose bias has no optimum.
+    step = -np.linalg.solve(hessian + np.diag(2 * penalty + _TOLERANCE), gradient)
+    return _Point(coefficients, losses, objective + penalty @ coefficients**2, step, -gradient @ step / 2)
+
+
+def _descend(blocks: Blocks, l2: float) -> Iterator[_Point]:
+    point = _examine(blocks, np.zeros(math.prod(blocks.task.input_shape) + 1), l2)
+    while True:
+        step = point.step
+        while (trial := _examine(blocks, point.coefficients + step, l2)).objective > point.objective + _TOLERANCE:
+            step = step / 4
+        yield (point := trial)
+
+
+def _network(blocks: Blocks, point: _Point) -> Network:
+    kernel, bias = np.split(point.coefficients, [-1])
+    return Network(blocks.task, {("output", "kernel"): kernel[:, None], ("output", "bias"): bias})
+
+
+def newton_epochs(blocks: Blocks, l2: float = L2_PENALTY) -> Iterator[tuple[Network, Losses]]:
+    """The classifier and its losses after each step, for ``run_epochs``."""
+    return ((_network(blocks, point), point.losses) for point in _descend(blocks, l2))
+
+
+def fit_logistic(blocks: Blocks, l2: float = L2_PENALTY) -> Network:
+    """Minimise the train samples' weighted mean log loss plus ``l2`` times the squared weights, sparing the bias."""
+    for point in islice(_descend(blocks, l2), _MAX_STEPS):
+        if point.promised < _TOLERANCE:
+            return _network(blocks, point)
+    raise ArithmeticError(f"The logistic regression did not converge in {_MAX_STEPS} steps.")

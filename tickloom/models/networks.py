@@ -17,6 +17,8 @@ from tickloom.operators.sequences import CLASSIFIER_FEATURES, CLASSIFIER_LOOKBAC
 SCORING_BATCH = 256
 # Inputs beyond this saturate every model. Limiting them keeps overflows, and with them NaN, out of the sums.
 _INPUT_LIMIT = 1e150
+# This times the sum of the squared weights is added to a classifier's mean loss.
+L2_PENALTY = 0.001
 _LAYER_PARTS = ("kernel", "recurrent", "bias")
 
 
@@ -105,20 +107,19 @@ def load_networks(saved_models: DataFrame, names: Sequence[str]) -> dict[str, tu
 class Design:
     """A network yet to be trained: recurrent layers of ``units``, then an optional hidden layer, then one output.
 
-    ``cell`` is ``SimpleRNN``, ``GRU`` or ``LSTM``; without any ``units`` the network is linear. ``l2`` penalises
-    the kernels that read the input sequence or a recurrent layer's states.
+    ``cell`` is ``SimpleRNN``, ``GRU`` or ``LSTM``. ``l2`` penalises the recurrent layers' input kernels.
     """
 
     task: Task
-    cell: str = "Linear"
-    units: tuple[int, ...] = ()
+    cell: str
+    units: tuple[int, ...]
     bidirectional: bool = False
     hidden_units: int = 0
     dropout: tuple[float, ...] = ()
     l2: float = 0.0
 
-    def is_penalised(self, layer: str, part: str) -> bool:
-        return part == "kernel" and (layer.startswith("rnn") or not self.units)
+    def penalty(self, layer: str, part: str) -> float:
+        return self.l2 if layer.startswith("rnn") and part == "kernel" else 0.0
 
     def initial_weights(self, seed: int) -> layers.Weights:
         """Uniform Glorot kernels, orthogonal recurrent matrices, and zero biases but for an open forget gate."""
@@ -126,12 +127,12 @@ class Design:
         weights: layers.Weights = {}
 
         def add_layer(name: str, inputs: int, outputs: int) -> None:
-            limit = np.sqrt(6 / (inputs + outputs)) if self.units or self.hidden_units else 0
+            limit = np.sqrt(6 / (inputs + outputs))
             weights[name, "kernel"] = random.uniform(-limit, limit, (inputs, outputs))
             weights[name, "bias"] = np.zeros(outputs)
 
         directions = list(layers.DIRECTIONS)[: 2 if self.bidirectional else 1]
-        width = len(self.task.features) * (1 if self.units else self.task.lookback)
+        width = len(self.task.features)
         for depth, units in enumerate(self.units, start=1):
             gate_units = layers.GATES[self.cell] * units
             for name in (f"rnn{depth}_{direction}" for direction in directions):
@@ -151,7 +152,7 @@ class Design:
 def direction_design(cell: str) -> Design:
     """The standard direction classifier: two bidirectional layers and a small hidden one, strongly regularised."""
     units = (32, 16) if cell == "SimpleRNN" else (64, 32)
-    return Design(DIRECTION, cell, units, bidirectional=True, hidden_units=16, dropout=(0.4, 0.4, 0.3), l2=0.001)
+    return Design(DIRECTION, cell, units, bidirectional=True, hidden_units=16, dropout=(0.4, 0.4, 0.3), l2=L2_PENALTY)
 
 
 def next_close_design(cell: str) -> Design:

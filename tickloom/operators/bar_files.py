@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import finite
-from tickloom.functions.text import DECIMAL, INTEGER, matches_whole
+from tickloom.functions.text import matches_whole, parse_decimal, parse_integer
+from tickloom.operators.bars import null_non_finite
 from tickloom.sources.schemas import BAR_VALUES
 
 # The provider's column headers: the time column of hourly and of daily files, then the values.
@@ -38,9 +38,8 @@ def _bar_time(cell: Column) -> Column:
 
 
 def _bar_value(name: str) -> Column:
-    pattern, kind = (INTEGER, "bigint") if name == "volume" else (DECIMAL, "double")
-    cell = F.col(f"{name}_cell")
-    return F.when(matches_whole(cell, pattern), cell.try_cast(kind))
+    parse = parse_integer if name == "volume" else parse_decimal
+    return parse(F.col(f"{name}_cell"))
 
 
 def unusable_files(bar_files: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def parse_bar_lines(bar_files: DataFrame) -> DataFrame:
         (F.col("index") + 1).alias("line_no"),
         "line",
         "ts",
-        *(finite(F.col(name)).alias(name) for name in BAR_VALUES),
+        *BAR_VALUES,
         reason.alias("reason"),
     )
 
@@ -85,7 +84,7 @@ def parse_bar_lines(bar_files: DataFrame) -> DataFrame:
 def good_bars(lines: DataFrame) -> DataFrame:
     """The typed bars among ``parse_bar_lines``, with their file's ``fetched_at``."""
     columns = ("file_id", "line_no", "bar_interval", "ticker", "ts", *BAR_VALUES, "fetched_at")
-    return lines.where(F.isnull("reason")).select(*columns)
+    return null_non_finite(lines.where(F.isnull("reason")).select(*columns))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

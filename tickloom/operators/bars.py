@@ -36,7 +36,9 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
 
 def fill_missing(rows: DataFrame, columns: Sequence[str], value: int | float = 0) -> DataFrame:
     """Replace null, NaN and infinity in ``columns``."""
-    return rows.withColumns({name: finite(rows[name]).otherwise(value) for name in columns})
+    kinds = dict(rows.dtypes)
+    known = {name: finite(rows[name]) if kinds[name] == "double" else name for name in columns}
+    return rows.withColumns({name: F.coalesce(number, F.lit(value)) for name, number in known.items()})
 
 
 def price_series(fetches: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFrame:

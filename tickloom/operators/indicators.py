@@ -8,9 +8,9 @@ Lookbacks count rows, not time, so nights and weekends are not gaps. A value is
 lookback is full and where it would divide by zero.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import chain, zip_longest
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,140 +18,136 @@ from pyspark.sql import functions as F
 from tickloom.functions import numeric
 from tickloom.functions.numeric import finite, ratio
 from tickloom.operators.series import Series
-from tickloom.operators.smoothing import Average, with_averages
+from tickloom.operators.smoothing import Average, average_in_blocks
 
-Step = dict[str, Column]
+Windowed = Callable[[WindowSpec], Column]
 
 # A bar counts as a rise if the close gains more than 0.3 percent over the next six bars.
 LABEL_HORIZON = 6
 LABEL_THRESHOLD = 0.003
+VOLATILITY_ROWS = 10
 
 
 @dataclass(frozen=True, eq=False)
 class Indicator:
-    """Columns to add to a series, and how many rows ``before`` and ``after`` a row its steps look at.
+    """The ``results`` to add to a series, and the helper columns that they are computed from.
 
-    The ``averages`` come first. Then each of the ``steps`` may use the columns of those before it.
-    Columns whose name starts with an underscore are helpers: indicators share them, and they are dropped.
+    Helpers are the ``previous`` row's values of some columns, exponential ``averages``, and ``windows``,
+    which may use the former and reach ``before`` rows back and ``after`` rows ahead. Indicators that give
+    a helper the same name share it.
     """
 
-    steps: Callable[[WindowSpec], list[Step]]
+    results: Mapping[str, Column]
+    windows: Mapping[str, Windowed] = field(default_factory=dict)
+    previous: Sequence[str] = ()
+    averages: Sequence[Average] = ()
     before: int = 0
     after: int = 0
-    averages: Sequence[Sequence[Average]] = ()
     running_totals: Sequence[str] = ()
 
-    @property
-    def reach(self) -> int:
-        """How many earlier rows can affect a row, the memory of the averages included."""
-        return self.before + sum(max(average.memory for average in stage) for stage in self.averages)
-
 
 def add_indicators(rows: DataFrame, indicators: Sequence[Indicator], series: Series | None = None) -> DataFrame:
     """Add the indicators' columns. Without ``series``, the rows are measured by ticker and ordered by ``ts``."""
+    averages = list(dict.fromkeys(average for it in indicators for average in it.averages))
+    windows = {name: windowed for it in indicators for name, windowed in it.windows.items()}
+    results = {name: result for it in indicators for name, result in it.results.items()}
 
     def compute(part: DataFrame, short: Series) -> DataFrame:
-        stages = [list(chain(*stage)) for stage in zip_longest(*(it.averages for it in indicators), fillvalue=())]
-        if stages:
-            part = with_averages(part, short, stages)
-        helpers = []
-        for steps in zip_longest(*(it.steps(short.window) for it in indicators), fillvalue={}):
-            columns = {name: column for step in steps for name, column in step.items()}
-            helpers += [name for name in columns if name.startswith("_")]
-            part = part.withColumns(columns)
-        return part.drop(*helpers)
+        kept, window = [name for name in part.columns if name not in results], short.window
+        first_pass = {f"_previous_{name}": F.lag(name).over(window) for it in indicators for name in it.previous}
+        if averages:
+            part = part.withColumns({**first_pass, "_index": F.row_number().over(window) - 1})
+            part, window, last_pass = average_in_blocks(part, short.keys, averages)
+        else:
+            part, last_pass = part.withColumns(first_pass), {}
+        part = part.withColumns(last_pass | {name: windowed(window) for name, windowed in windows.items()})
+        return part.withColumns(results).selectExpr(*(f"`{name}`" for name in (*kept, *results)))
 
     return (series or Series.measure(rows)).windowed(
         rows,
         compute,
-        before=max(it.reach for it in indicators),
+        before=max([it.before for it in indicators] + [average.memory for average in averages]),
         after=max(it.after for it in indicators),
         running_totals=[name for it in indicators for name in it.running_totals],
     )
 
 
-def rolling(aggregate: Callable[[Column], Column], value: Column, rows: int, window: WindowSpec) -> Column:
-    """An aggregate of the last ``rows`` values, this row's included; null unless all of them exist."""
-    frame = window.rowsBetween(1 - rows, 0)
-    return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+def previous(column: str) -> Column:
+    return F.col(f"_previous_{column}")
 
 
-def _lag_step(column: str, window: WindowSpec, *distances: int) -> Step:
-    return {f"_{column}_{rows}_back": F.lag(column, rows).over(window) for rows in distances}
+def lagged(value: Column | str, rows: int) -> Windowed:
+    return F.lag(value, rows).over
 
 
-def _lagged(column: str, rows: int = 1) -> Column:
-    return F.col(f"_{column}_{rows}_back")
+def rolling(aggregate: Callable[[Column], Column], value: Column, rows: int) -> Windowed:
+    """The sum, deviation or maximum of the last ``rows`` values, this row's included.
 
+    It is null while there are fewer, and NaN if one is missing, which is cheaper than counting them.
+    """
+    known = aggregate(F.coalesce(value, F.lit(math.nan)))
+    return lambda window: F.when(F.row_number().over(window) >= rows, known.over(window.rowsBetween(1 - rows, 0)))
 
-def _against_earlier(name: str, column: str, rows: int, compare: Callable[[Column, Column], Column]) -> Indicator:
-    return Indicator(
-        lambda window: [_lag_step(column, window, rows), {name: compare(F.col(column), _lagged(column, rows))}],
-        before=rows,
-    )
 
+def earlier(name: str, column: str, rows: int) -> Indicator:
+    """``name``: the value of ``column`` that many rows ago."""
+    return Indicator({name: F.col(f"_{name}")}, {f"_{name}": lagged(column, rows)}, before=rows)
 
-def _rolling_indicator(name: str, aggregate: Callable[[Column], Column], value: Column, rows: int) -> Indicator:
-    return Indicator(
-        lambda window: [{name: rolling(aggregate, value, rows, window)}, {name: finite(F.col(name))}], before=rows - 1
-    )
+
+def _one_row_change(name: str, column: str, compare: Callable[[Column, Column], Column]) -> Indicator:
+    return Indicator({name: compare(F.col(column), previous(column))}, previous=[column], before=1)
 
 
 def price_diff(column: str = "close") -> Indicator:
     """``price_diff``: the change since the previous row."""
-    return _against_earlier("price_diff", column, 1, lambda now, then: finite(now - then))
+    return _one_row_change("price_diff", column, lambda now, then: finite(now - then))
 
 
 def pct_change(column: str = "close") -> Indicator:
     """``pct_change``: the change since the previous row, as a fraction."""
-    return _against_earlier("pct_change", column, 1, numeric.pct_change)
-
-
-def rate_of_change(rows: int = 10, column: str = "close") -> Indicator:
-    """``roc``: the change over ``rows`` rows, in percent."""
-    return _against_earlier("roc", column, rows, lambda now, then: ratio(100 * (now - then), then))
+    return _one_row_change("pct_change", column, numeric.pct_change)
 
 
 def log_returns(column: str) -> Indicator:
     """``<column>_ret``: the logarithm of the growth since the previous row."""
-    return _against_earlier(f"{column}_ret", column, 1, numeric.log_return)
+    return _one_row_change(f"{column}_ret", column, numeric.log_return)
 
 
-def volatility(rows: int = 10, column: str = "close") -> Indicator:
+def volatility(rows: int = VOLATILITY_ROWS, column: str = "close") -> Indicator:
     """``volatility``: the sample standard deviation of the last ``rows`` log returns."""
-
-    def steps(window: WindowSpec) -> list[Step]:
-        log_return = numeric.log_return(F.col(column), _lagged(column))
-        return [_lag_step(column, window, 1), {"volatility": rolling(F.stddev_samp, log_return, rows, window)}]
-
-    return Indicator(steps, before=rows)
+    deviation = rolling(F.stddev_samp, numeric.log_return(F.col(column), previous(column)), rows)
+    return Indicator({"volatility": finite(F.col("_volatility"))}, {"_volatility": deviation}, [column], before=rows)
 
 
 def lagged_returns(lags: int = 10, column: str = "close") -> Indicator:
     """``lag_1`` to ``lag_<lags>``: the one-row returns of the rows that many places earlier."""
+    change, distances = numeric.pct_change(F.col(column), previous(column)), range(1, lags + 1)
+    return Indicator(
+        results={f"lag_{rows}": F.col(f"_lag_{rows}") for rows in distances},
+        windows={f"_lag_{rows}": lagged(change, rows) for rows in distances},
+        previous=[column],
+        before=lags + 1,
+    )
 
-    def steps(window: WindowSpec) -> list[Step]:
-        return [
-            _lag_step(column, window, *range(1, lags + 2)),
-            {f"lag_{n}": numeric.pct_change(_lagged(column, n), _lagged(column, n + 1)) for n in range(1, lags + 1)},
-        ]
 
-    return Indicator(steps, before=lags + 1)
+def rate_of_change(rows: int = 10, column: str = "close") -> Indicator:
+    """``roc``: the change over ``rows`` rows, in percent."""
+    base = F.col("_roc_base")
+    return Indicator({"roc": ratio(100 * (F.col(column) - base), base)}, {"_roc_base": lagged(column, rows)}, before=rows)
 
 
 def sma(rows: int, column: str = "close") -> Indicator:
     """``sma_<rows>``: the simple moving average."""
-    return _rolling_indicator(f"sma_{rows}", F.avg, F.col(column), rows)
+    total = f"_{column}_sum_{rows}"
+    return Indicator({f"sma_{rows}": finite(F.col(total)) / rows}, {total: rolling(F.sum, F.col(column), rows)}, before=rows - 1)
 
 
 def rolling_std(rows: int = 20, column: str = "close") -> Indicator:
     """``std_<rows>``: the moving sample standard deviation."""
-    return _rolling_indicator(f"std_{rows}", F.stddev_samp, F.col(column), rows)
-
-
-def atr(rows: int = 14) -> Indicator:
-    """``atr``: the mean of high minus low. Unlike the textbook true range, it ignores the previous close."""
-    return _rolling_indicator("atr", F.avg, F.col("high") - F.col("low"), rows)
+    deviation = f"_{column}_std_{rows}"
+    return Indicator(
+        {f"std_{rows}": finite(F.col(deviation))}, {deviation: rolling(F.stddev_samp, F.col(column), rows)}, before=rows - 1
+    )
 
 
 def bollinger_bands(rows: int = 20, width: float = 2.0, column: str = "close") -> Indicator:
@@ -159,24 +155,17 @@ def bollinger_bands(rows: int = 20, width: float = 2.0, column: str = "close") -
 
     The last is the price's position between the bands: 0 on the lower, 1 on the upper, and not clamped.
     """
-
-    def steps(window: WindowSpec) -> list[Step]:
-        price, mean, deviation = F.col(column), F.col(f"ma_{rows}"), F.col(f"std_{rows}")
-        upper, lower = mean + width * deviation, mean - width * deviation
-        moments = {
-            f"ma_{rows}": rolling(F.avg, price, rows, window),
-            f"std_{rows}": rolling(F.stddev_samp, price, rows, window),
-        }
-        bands = {
-            f"ma_{rows}": finite(mean),
-            f"std_{rows}": finite(deviation),
-            "upper_band": finite(upper),
-            "lower_band": finite(lower),
-            "bollinger_b": ratio(price - lower, upper - lower),
-        }
-        return [moments, bands]
-
-    return Indicator(steps, before=rows - 1)
+    center, spread = sma(rows, column), rolling_std(rows, column)
+    (total,), (deviation,) = map(F.col, center.windows), map(F.col, spread.windows)
+    mean, margin = total / rows, width * deviation
+    results = {
+        f"ma_{rows}": finite(mean),
+        **spread.results,
+        "upper_band": finite(mean + margin),
+        "lower_band": finite(mean - margin),
+        "bollinger_b": 0.5 + ratio(F.col(column) - mean, 2 * margin),
+    }
+    return Indicator(results, {**center.windows, **spread.windows}, before=rows - 1)
 
 
 def rsi(rows: int = 14, column: str = "close") -> Indicator:
@@ -184,50 +173,43 @@ def rsi(rows: int = 14, column: str = "close") -> Indicator:
 
     A series' first move counts as 0. The index is null where all the moves are 0.
     """
-
-    def steps(window: WindowSpec) -> list[Step]:
-        move = F.zeroifnull(F.col(column) - _lagged(column))
-        sums = {
-            "_rises": rolling(F.sum, F.greatest(move, F.lit(0.0)), rows, window),
-            "_moves": rolling(F.sum, F.abs(move), rows, window),
-        }
-        return [_lag_step(column, window, 1), sums, {"rsi": 100 * ratio(F.col("_rises"), F.col("_moves"))}]
-
-    return Indicator(steps, before=rows)
+    move = F.zeroifnull(F.col(column) - previous(column))
+    sums = {"_rises": rolling(F.sum, F.greatest(move, F.lit(0.0)), rows), "_moves": rolling(F.sum, F.abs(move), rows)}
+    return Indicator({"rsi": 100 * ratio(F.col("_rises"), F.col("_moves"))}, sums, [column], before=rows)
 
 
 def stochastic_k(rows: int = 14) -> Indicator:
     """``stoch_k``: where the close stands between the lowest low and the highest high, in percent."""
+    extremes = {"_highest": rolling(F.max, F.col("high"), rows), "_deepest": rolling(F.max, -F.col("low"), rows)}
+    highest, lowest = F.col("_highest"), -F.col("_deepest")
+    return Indicator({"stoch_k": ratio(100 * (F.col("close") - lowest), highest - lowest)}, extremes, before=rows - 1)
 
-    def steps(window: WindowSpec) -> list[Step]:
-        extremes = {
-            "_lowest": rolling(F.min, F.col("low"), rows, window),
-            "_highest": rolling(F.max, F.col("high"), rows, window),
-        }
-        lowest = F.col("_lowest")
-        return [extremes, {"stoch_k": ratio(100 * (F.col("close") - lowest), F.col("_highest") - lowest)}]
 
-    return Indicator(steps, before=rows - 1)
+def atr(rows: int = 14) -> Indicator:
+    """``atr``: the mean of high minus low. Unlike the textbook true range, it ignores the previous close."""
+    ranges = rolling(F.sum, F.col("high") - F.col("low"), rows)
+    return Indicator({"atr": finite(F.col("_ranges")) / rows}, {"_ranges": ranges}, before=rows - 1)
 
 
 def ema(span: int, column: str = "close") -> Indicator:
     """``ema_<span>``: the exponential moving average over the whole history."""
-    return Indicator(lambda window: [], averages=[[Average(f"ema_{span}", F.col(column), span)]])
+    average = Average(column, span)
+    return Indicator({f"ema_{span}": F.col(average.name)}, averages=[average])
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9, column: str = "close", resume: bool = False) -> Indicator:
-    """``ema_<fast>``, ``ema_<slow>``, their difference ``macd`` and its average ``signal_line``.
+    """``macd``, the fast minus the slow average; its own average ``signal_line``; and ``ema_<span>`` for each span.
 
-    With ``resume``, the three averages continue from the values that a series' first row already holds.
+    With ``resume``, the averages continue from the ``ema_<span>`` values that a series' first row already holds.
     """
-    difference = F.col(f"ema_{fast}") - F.col(f"ema_{slow}")
-    stages = [
-        [Average(f"ema_{span}", F.col(column), span, resume) for span in (fast, slow)],
-        [Average("signal_line", difference, signal, resume)],
-    ]
-    return Indicator(
-        lambda window: [{"macd": finite(difference), "signal_line": finite(F.col("signal_line"))}], averages=stages
-    )
+    averages = [Average(column, span, f"ema_{span}" if resume else None) for span in (fast, slow, signal)]
+    quick, steady, smoother = averages
+    results = {
+        **{f"ema_{average.span}": F.col(average.name) for average in averages},
+        "macd": finite(F.col(quick.name) - F.col(steady.name)),
+        "signal_line": finite(quick.lead_over(smoother) - steady.lead_over(smoother)),
+    }
+    return Indicator(results, averages=averages)
 
 
 def obv(column: str = "close", volume: Column | None = None, resume: bool = False) -> Indicator:
@@ -236,17 +218,16 @@ def obv(column: str = "close", volume: Column | None = None, resume: bool = Fals
     The total has the type of ``volume``, by default the volume column as a double. With ``resume``, it
     continues from the value that a series' first row already holds.
     """
+    price, last_price = F.col(column), previous(column)
+    amount = F.col("volume").cast("double") if volume is None else volume
+    signed = F.when(price > last_price, amount).when(price < last_price, -amount)
+    if resume:
+        signed = signed.when(last_price.isNull(), F.col("obv"))
 
-    def steps(window: WindowSpec) -> list[Step]:
-        price, previous = F.col(column), _lagged(column)
-        amount = F.col("volume").cast("double") if volume is None else volume
-        signed = F.when(price > previous, amount).when(price < previous, -amount)
-        if resume:
-            signed = signed.when(previous.isNull(), F.col("obv"))
-        total = F.sum(F.zeroifnull(signed)).over(window.rowsBetween(Window.unboundedPreceding, 0))
-        return [_lag_step(column, window, 1), {"obv": total}]
+    def total(window: WindowSpec) -> Column:
+        return F.sum(F.zeroifnull(signed)).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    return Indicator(steps, before=1, running_totals=["obv"])
+    return Indicator({"obv": F.col("_obv")}, {"_obv": total}, [column], before=1, running_totals=["obv"])
 
 
 def forward_label(horizon: int = LABEL_HORIZON, threshold: float = LABEL_THRESHOLD) -> Indicator:
@@ -254,16 +235,10 @@ def forward_label(horizon: int = LABEL_HORIZON, threshold: float = LABEL_THRESHO
 
     The label is 0 where the return is unknown; filter on ``future_return`` to tell the two apart.
     """
-
-    def steps(window: WindowSpec) -> list[Step]:
-        close = F.col("close")
-        future_return = ratio(F.col("_close_ahead") - close, close)
-        return [
-            {"_close_ahead": F.lead("close", horizon).over(window)},
-            {"future_return": future_return, "label": F.when(future_return > threshold, 1).otherwise(0)},
-        ]
-
-    return Indicator(steps, after=horizon)
+    close = F.col("close")
+    future_return = ratio(F.col("_close_ahead") - close, close)
+    results = {"future_return": future_return, "label": F.when(future_return > threshold, 1).otherwise(0)}
+    return Indicator(results, {"_close_ahead": F.lead(close, horizon).over}, after=horizon)
 
 
 def standard_indicators(resume: bool = False) -> list[Indicator]:

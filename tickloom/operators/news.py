@@ -1,6 +1,6 @@
 """Stored answers of the news search, unpacked into articles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.calendar import parse_instant, utc_date
@@ -10,28 +10,28 @@ ARTICLE_KEY = ("response_id", "pos")
 # Sentiment is defined on the first 100 articles of a response, in the provider's order.
 ARTICLES_PER_RESPONSE = 100
 
-# Articles are split off as text and parsed one by one, so that an odd element can't spoil its neighbours.
-_RESPONSE = "struct<articles: array<string>>"
-_ARTICLE = "title string, description string, url string, source struct<name: string>, publishedAt string"
+_ARTICLE = "struct<title: string, description: string, url: string, source: struct<name: string>, publishedAt: string>"
+
+
+def _articles(body: Column) -> Column:
+    def elements(data_type: str) -> Column:
+        return parse_document(body, f"struct<articles: array<{data_type}>>")["articles"]
+
+    # One element that is not an object spoils the typed parse of all. Only then are they parsed one by one.
+    return F.coalesce(elements(_ARTICLE), F.transform(elements("string"), lambda text: F.from_json(text, _ARTICLE)))
 
 
 def read_news(responses: DataFrame) -> DataFrame:
     """One row per element of each body's ``articles``, with its position. An unreadable body gives no rows."""
-    origin = ("response_id", "ticker", "fetched_at")
-    return (
-        responses.select(*origin, F.explode_outer(parse_document(F.col("body"), _RESPONSE)).alias("response"))
-        .select(*origin, F.posexplode("response.articles").alias("pos", "element"))
-        .withColumn("article", F.from_json("element", _ARTICLE))
-        .select(
-            *ARTICLE_KEY,
-            "ticker",
-            "article.title",
-            "article.description",
-            "article.url",
-            F.col("article.source.name").alias("outlet"),
-            F.col("article.publishedAt").alias("published_text"),
-            "fetched_at",
-        )
+    return responses.select("*", F.posexplode(_articles(F.col("body"))).alias("pos", "article")).selectExpr(
+        *ARTICLE_KEY,
+        "ticker",
+        "article.title",
+        "article.description",
+        "article.url",
+        "article.source.name AS outlet",
+        "article.publishedAt AS published_text",
+        "fetched_at",
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.operators.features import class_counts
-from tickloom.operators.indicators import Indicator, Step, add_indicators, forward_label, return_features
+from tickloom.operators.indicators import Indicator, add_indicators, earlier, forward_label, return_features
 from tickloom.operators.scaling import Scaler
 from tickloom.operators.series import Series, tail_rows
 from tickloom.operators.splits import TEST, only, ordered_split, stacked_split
@@ -38,18 +38,16 @@ TRAINING_COLUMNS = ("ticker", "ts", "split", "label", *CLASSIFIER_FEATURES)
 
 
 def sequence(step: Column, length: int, ends_back: int = 1) -> Indicator:
-    """``x``: the ``step`` values of ``length`` rows, oldest first, the newest being ``ends_back`` rows ago."""
+    """``x``: the ``step`` values of ``length`` rows, oldest first, the newest being ``ends_back`` rows ago.
 
-    def steps(window: WindowSpec) -> list[Step]:
-        distances = reversed(range(ends_back, ends_back + length))
-        return [{"_vector": step}, {"x": F.array(*(F.lag("_vector", rows).over(window) for rows in distances))}]
-
-    return Indicator(steps, before=ends_back + length - 1)
+    It is shorter where rows are lacking or their step is null.
+    """
+    oldest = ends_back + length - 1
 
+    def steps(window: WindowSpec) -> Column:
+        return F.collect_list(step).over(window.rowsBetween(-oldest, -ends_back))
 
-def _earlier(name: str, column: str, rows: int) -> Indicator:
-    """The value of ``column`` that many rows ago, looked up in the same window pass as a ``sequence``."""
-    return Indicator(lambda window: [{}, {name: F.lag(column, rows).over(window)}], before=rows)
+    return Indicator({"x": F.col("_steps")}, {"_steps": steps}, before=oldest)
 
 
 def _in_list_order(features: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -83,7 +81,7 @@ def label_sequences(
     lookback: int = CLASSIFIER_LOOKBACK,
 ) -> DataFrame:
     """One sample per row with ``lookback`` earlier rows in its ticker and split: those rows, scaled, and its label."""
-    inputs = [sequence(scaler.vector(features), lookback), _earlier("oldest_split", "split", lookback)]
+    inputs = [sequence(scaler.vector(features), lookback), earlier("oldest_split", "split", lookback)]
     # A ticker's train rows all precede its test rows, so the two ends of a sequence speak for all of it.
     whole = add_indicators(rows, inputs, series).where(F.col("oldest_split") == F.col("split"))
     return whole.select("ticker", "ts", "split", "x", "label")
@@ -104,7 +102,7 @@ def class_weights(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def forecast_rows(features: DataFrame, symbols: DataFrame, series: Series) -> DataFrame:
     """The forecaster features of all rows. Those with a full lookback are cut 80/20; the others' ``split`` is null."""
     listed = _in_list_order(features, symbols).select("ticker_ord", "ticker", "ts", *FORECAST_FEATURES)
-    marked = add_indicators(listed, [_earlier("oldest_ts", "ts", FORECAST_LOOKBACK)], series)
+    marked = add_indicators(listed, [earlier("oldest_ts", "ts", FORECAST_LOOKBACK)], series)
     rows = materialize(marked.select(*listed.columns, F.isnotnull("oldest_ts").alias("is_sample")))
     split = F.when(F.col("is_sample"), stacked_split(rows.where("is_sample")))
     return rows.select("ticker", "ts", split.alias("split"), *FORECAST_FEATURES)

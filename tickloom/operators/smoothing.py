@@ -11,33 +11,33 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import Series
-
 _SMALLEST_DOUBLE = math.ulp(0.0)
 # Weights within a block stay between this and its inverse, which leaves room for values up to 1e100.
 _LARGEST_WEIGHT = 1e200
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Average:
-    """The column ``name``: the exponential average of ``value``, starting at the series' first value.
+    """The exponential average of a column without nulls, starting at the series' first value.
 
-    With ``resume``, the rows already have that column, and where a series' first row holds a value
-    there, the average continues from it.
+    With ``resume_from``, it continues instead from what the first row holds in that column, if anything.
     """
 
-    name: str
-    value: Column
+    column: str
     span: int
-    resume: bool = False
+    resume_from: str | None = None
 
     def __post_init__(self) -> None:
         if self.span < 2:
             raise ValueError(f"An exponential average needs a span of at least 2, not {self.span}.")
 
+    @property
+    def name(self) -> str:
+        return f"_{self.column}_ema_{self.span}"
+
     @property
     def decay(self) -> float:
         return 1 - 2 / (self.span + 1)
@@ -47,35 +47,42 @@ class Average:
         """The number of rows after which a value's weight underflows to zero."""
         return math.ceil(math.log(_SMALLEST_DOUBLE, self.decay))
 
+    def lead_over(self, outer: "Average") -> Column:
+        """How far this average, once more averaged with the span of ``outer``, lies above ``outer`` itself.
 
-def with_averages(rows: DataFrame, series: Series, stages: Sequence[Sequence[Average]]) -> DataFrame:
-    """Add averages over short series. A stage may average the columns of the stages before it."""
-    fastest = min(average.decay for stage in stages for average in stage)
-    block_rows = 2 * int(-math.log(_LARGEST_WEIGHT, fastest))
-    rows = rows.withColumn("_index", F.row_number().over(series.window) - 1).withColumns(
-        {"_block": F.expr(f"_index div {block_rows}"), "_step": F.col("_index") % block_rows}
-    )
-    for stage in stages:
-        rows = _with_stage(rows, series.keys, stage, block_rows)
-    return rows.drop("_index", "_block", "_step")
+        Two averages in a row equal a fixed blend of the two taken singly (by partial fractions), so
+        averaging an average takes no second pass. The spans must differ.
+        """
+        if self.span == outer.span:
+            raise ValueError(f"The inner and the outer span must differ, but both are {self.span}.")
+        share = (1 - outer.decay) * self.decay / (self.decay - outer.decay)
+        return share * (F.col(self.name) - F.col(outer.name))
 
 
-def _with_stage(rows: DataFrame, keys: Sequence[str], stage: Sequence[Average], block_rows: int) -> DataFrame:
-    # Both windows need the rows sorted by (keys, block, step), so all stages share one sort.
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
-    in_series = Window.partitionBy(*keys).orderBy("_block", "_step")
-    step, middle = F.col("_step"), block_rows // 2
+def average_in_blocks(
+    rows: DataFrame, keys: Sequence[str], averages: Sequence[Average]
+) -> tuple[DataFrame, WindowSpec, dict[str, Column]]:
+    """Average within blocks of short series whose rows are numbered from 0 in ``_index``.
+
+    Returns the rows, a window in series order, and the expressions over it that complete the averages.
+    That window reuses the blocks' sort, and the caller's own windows can share its pass.
+    """
+    block_rows = 2 * int(-math.log(_LARGEST_WEIGHT, min(average.decay for average in averages)))
+    middle, step = block_rows // 2, F.col("_step")
+    in_block = Window.partitionBy(*keys, "_block").orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+    in_series = Window.partitionBy(*keys).orderBy("_block", step)
     is_first, closes_block = F.col("_index") == 0, step == block_rows - 1
 
-    weights, partial, complete = {}, {}, {}
-    for average in stage:
-        name, decay = average.name, average.decay
-        so_far, weight = F.col(name), F.col(f"_weight_{name}")
-        weights[f"_weight_{name}"] = F.pow(F.lit(decay), middle - step)
+    place = F.col("_index") % block_rows
+    layout = {"_block": F.expr(f"_index div {block_rows}"), "_step": place}
+    partial, complete = {}, {}
+    for average in averages:
+        name, decay, value = average.name, average.decay, F.col(average.column)
+        so_far, weight = F.col(name), F.col(f"{name}_weight")
+        layout[f"{name}_weight"] = F.pow(decay, middle - place)
 
-        start = F.coalesce(so_far, average.value) if average.resume else average.value
-        term = F.when(is_first, start).otherwise((1 - decay) * average.value)
-        partial[name] = F.when(is_first, start).otherwise(F.sum(term * weight).over(in_block) / weight)
+        start = F.when(is_first, F.coalesce(average.resume_from, value) if average.resume_from else value)
+        partial[name] = start.otherwise(F.sum(start.otherwise((1 - decay) * value) * weight).over(in_block) / weight)
 
         closing = F.last(F.when(closes_block, so_far), ignorenulls=True)
         carried = sum(
@@ -83,4 +90,4 @@ def _with_stage(rows: DataFrame, keys: Sequence[str], stage: Sequence[Average],
             for age in range(0, average.memory, block_rows)
         )
         complete[name] = so_far + carried * (decay ** (middle + 1) / weight)
-    return rows.withColumns(weights).withColumns(partial).withColumns(complete).drop(*weights)
+    return rows.withColumns(layout).withColumns(partial), in_series, complete

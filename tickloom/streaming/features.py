@@ -19,7 +19,9 @@ from tickloom.streaming.feeds import drain, read_feed
 from tickloom.streaming.revisions import SERIES_KEY, context_marker, newer_fetches, revise
 
 # Incomplete rows are stored too, as they count in their neighbours' windows and a late bar may complete them.
-_FEATURE_SCHEMA = f"{DATASET_SCHEMA}, fetched_at timestamp, ema_12 double, ema_26 double, context_from timestamp"
+_FEATURE_SCHEMA = (
+    f"{DATASET_SCHEMA}, fetched_at timestamp, ema_9 double, ema_12 double, ema_26 double, context_from timestamp"
+)
 _PREDICTION_SCHEMA = ", ".join(
     [
         "ticker string, ts timestamp, probability double, prediction int, complete boolean, context_from timestamp",

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.indicators import Indicator
+from tickloom.operators.indicators import Indicator, earlier
 from tickloom.operators.series import Series
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.schemas import BAR_KEY
@@ -23,7 +23,7 @@ _SEARCH_HORIZON = "INTERVAL 60 DAYS"
 
 def context_marker(rows: int) -> Indicator:
     """``context_from`` for windows that reach ``rows`` rows back; null if that is the start of the series."""
-    return Indicator(lambda window: [{"context_from": F.lag("ts", rows - 1).over(window)}], before=rows - 1)
+    return earlier("context_from", "ts", rows - 1)
 
 
 def newer_fetches(bars: DataFrame, table: KeyedTable) -> DataFrame:
