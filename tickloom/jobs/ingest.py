@@ -52,10 +52,9 @@ def merge_fetched_bars(fetches: DataFrame, table: KeyedTable) -> None:
         table.merge(bars, _winning_versions)
 
 
-def merge_bar_files(bar_files: DataFrame, table: KeyedTable) -> None:
-    """Merge the hourly files' corrections and backfills into ``current_bars``, writing only the bars they touch."""
-    hourly = good_bars(parse_bar_lines(bar_files)).where(F.col("bar_interval") == HOURLY)
-    table.merge(hourly, _winning_versions)
+def merge_file_bars(file_bars: DataFrame, table: KeyedTable) -> None:
+    """Merge the hourly ones of the files' typed bars into ``current_bars``, writing only the bars they touch."""
+    table.merge(file_bars.where(F.col("bar_interval") == HOURLY), _winning_versions)
 
 
 def stored_articles(spark: SparkSession, workspace: Workspace) -> KeyedTable:

@@ -19,17 +19,17 @@ from tickloom.operators.scaling import Scaler, fit_robust_scaler, save_scaler
 from tickloom.operators.sequences import (
     CLASSIFIER_FEATURES,
     CLASSIFIER_LOOKBACK,
-    class_weights,
     label_sequences,
+    sample_counts,
     training_rows,
     training_rows_by_time,
+    with_class_weights,
 )
 from tickloom.operators.series import Series
 from tickloom.operators.splits import TEST, TRAIN, only
 from tickloom.sources.dataset import read_dataset
 from tickloom.sources.run_store import log_runs
 from tickloom.sources.schemas import TABLES
-from tickloom.sources.scratch import cached
 from tickloom.sources.tables import local_table, read_table
 
 log = logging.getLogger(__name__)
@@ -42,13 +42,12 @@ _COMPARISON_SCHEMA = (
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The samples of both splits, each with its class's ``weight`` among the train samples, and their scaler."""
+    """The samples of both splits, their scaler and their numbers."""
 
     samples: DataFrame
     scaler: Scaler
     train_samples: int
     test_samples: int
-    class_weights: Mapping[int, float]
 
 
 @dataclass(frozen=True)
@@ -68,18 +67,13 @@ class Run:
 
 
 def training_set(rows: DataFrame, series: Series, workspace: Workspace) -> TrainingSet:
-    """Fit and save the scaler of split, labelled rows, and form their weighted samples."""
+    """Fit and save the scaler of split, labelled rows, form their samples, and report the shapes."""
     scaler = fit_robust_scaler(only(rows, TRAIN), CLASSIFIER_FEATURES)
     save_scaler(rows.sparkSession, scaler, workspace.scaler)
-    samples = label_sequences(rows, scaler, series)
-
-    classes = class_weights(samples, by=["split"]).collect()
-    sizes = {split: sum(it.sample_count for it in classes if it.split == split) for split in (TRAIN, TEST)}
+    sizes = sample_counts(rows)
     for split, size in sizes.items():
         log.info("Shape of the %s samples: %s", split, (size, CLASSIFIER_LOOKBACK, len(CLASSIFIER_FEATURES)))
-    weights = {it.label: it.weight for it in classes if it.split == TRAIN}
-    weight = F.when(F.col("label") == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
-    return TrainingSet(samples.withColumn("weight", weight), scaler, sizes[TRAIN], sizes[TEST], weights)
+    return TrainingSet(label_sequences(rows, scaler, series), scaler, sizes[TRAIN], sizes[TEST])
 
 
 def prepare_training(spark: SparkSession, data_dir: str, workspace: Workspace, by_time: bool = False) -> TrainingSet:
@@ -95,15 +89,12 @@ def prepare_training(spark: SparkSession, data_dir: str, workspace: Workspace, b
 
 def _evaluate(model: Model, samples: DataFrame) -> dict[str, float]:
     label, probability, prediction = map(F.col, ("label", "probability", "prediction"))
-    of_test = {
-        "directional_accuracy": metrics.directional_accuracy(label, prediction),
-        "f1_score": metrics.f1_score(label, prediction),
-        "val_loss": metrics.log_loss(label, probability),
-    }
-    of_train = {"loss": metrics.log_loss(label, probability, F.col("weight"))}
-    aggregates = (column.alias(name) for name, column in (of_test | of_train).items())
-    splits = score_sequences(samples, model).groupBy("split").agg(*aggregates).collect()
-    return {name: row[name] for row in splits for name in (of_train if row.split == TRAIN else of_test)}
+    scores = score_sequences(samples, model).agg(
+        metrics.directional_accuracy(label, prediction).alias("directional_accuracy"),
+        metrics.f1_score(label, prediction).alias("f1_score"),
+        metrics.log_loss(label, probability).alias("val_loss"),
+    )
+    return scores.first().asDict()
 
 
 def _attempt(candidate: Candidate, number: int, data: TrainingSet, workspace: Workspace, experiment: str) -> Run:
@@ -117,8 +108,8 @@ def _attempt(candidate: Candidate, number: int, data: TrainingSet, workspace: Wo
     try:
         if not data.train_samples:
             raise ValueError("There are no train samples.")
-        model, val_losses = candidate.fit(data.samples)
-        measured = _evaluate(model, data.samples)
+        model, train_loss, val_losses = candidate.fit(data.samples)
+        measured = {"loss": train_loss} | (_evaluate(model, only(data.samples, TEST)) if data.test_samples else {})
         predictor = Predictor(candidate.model_type, model, data.scaler)
         save_model(data.samples.sparkSession, predictor, workspace.model(run.run_id))
     except Exception:
@@ -135,9 +126,10 @@ def train_candidates(
 
     The candidates train side by side: a fit is a chain of short jobs, and one fills the gaps of another.
     """
-    with cached(data.samples), ThreadPoolExecutor(len(candidates)) as pool:
+    weighted = replace(data, samples=with_class_weights(data.samples))
+    with ThreadPoolExecutor(len(candidates)) as pool:
         attempts = [
-            pool.submit(_attempt, candidate, number, data, workspace, experiment)
+            pool.submit(_attempt, candidate, number, weighted, workspace, experiment)
             for number, candidate in enumerate(candidates, start=1)
         ]
         runs = [attempt.result() for attempt in attempts]

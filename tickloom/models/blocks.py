@@ -57,14 +57,13 @@ class Blocks:
         return totals.sort_by("position")["value"].to_numpy()
 
 
-@contextmanager
-def packed(samples: DataFrame, task: Task) -> Iterator[Blocks]:
-    """Cache split samples as blocks. Test samples count equally, and so do all without a ``weight`` column."""
+def pack(samples: DataFrame, task: Task) -> Blocks:
+    """Split samples as blocks. Test samples count equally, and so do all without a ``weight`` column."""
     ship_package(samples.sparkSession)
     is_train = F.col("split") == TRAIN
     weight = F.when(is_train, F.col("weight")).otherwise(1.0) if "weight" in samples.columns else F.lit(1.0)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             inputs = task.unpack(batch["x"]).reshape(len(batch), -1)
             table = np.column_stack([inputs, batch[task.truth], batch["weight"]]).astype(np.float32)
@@ -75,5 +74,11 @@ def packed(samples: DataFrame, task: Task) -> Iterator[Blocks]:
                     yield pa.record_batch({"is_train": [wanted], "block": [block]})
 
     columns = samples.select(is_train.alias("is_train"), "x", task.truth, weight.alias("weight"))
-    with cached(columns.mapInArrow(pack, "is_train boolean, block binary")) as frame:
-        yield Blocks(frame, task)
+    return Blocks(columns.mapInArrow(to_blocks, "is_train boolean, block binary"), task)
+
+
+@contextmanager
+def cached_blocks(samples: DataFrame, task: Task) -> Iterator[Blocks]:
+    blocks = pack(samples, task)
+    with cached(blocks.frame):
+        yield blocks

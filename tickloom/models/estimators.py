@@ -1,4 +1,4 @@
-"""Candidates for the training jobs, and MLlib models over sequences."""
+"""The kinds of model that the training jobs can fit."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -7,17 +7,21 @@ from typing import NamedTuple, Protocol
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.models.blocks import packed
-from tickloom.models.logistic import fit_logistic
+from tickloom.functions import metrics
+from tickloom.models.blocks import cached_blocks, pack
+from tickloom.models.linear import fit_least_squares, fit_logistic
 from tickloom.models.network_training import DIRECTION_SCHEDULE, FORECAST_SCHEDULE, Schedule, deal_shards, fit_network
-from tickloom.models.networks import DIRECTION, Design, direction_design, next_close_design
+from tickloom.models.networks import DIRECTION, NEXT_CLOSE, Design, Task, direction_design, next_close_design
 from tickloom.operators.splits import TRAIN, only
+from tickloom.sources.scratch import cached
 
 RECURRENT_CELLS = ("GRU", "LSTM", "SimpleRNN")
+# Shallow trees can use only a few inputs, so they choose among those of a sequence's newest steps.
+_TREE_STEPS = 4
 _SEED = 0
 
 
@@ -27,7 +31,10 @@ class Model(Protocol):
 
 
 class Fitted(NamedTuple):
+    """A model with what its training measured along the way."""
+
     model: Model
+    train_loss: float | None = None
     val_losses: Sequence[float | None] | None = None
 
 
@@ -40,67 +47,80 @@ class Candidate:
     params: Mapping[str, str] = field(default_factory=dict)
 
 
-def _with_vectors(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("features", array_to_vector(F.flatten("x")))
+def _with_vectors(samples: DataFrame, size: int) -> DataFrame:
+    return samples.withColumn("features", array_to_vector(F.slice(F.flatten("x"), -size, size)))
+
+
+def _output(scored: DataFrame) -> Column:
+    return vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
 
 
 @dataclass(frozen=True)
 class MllibModel:
-    """A fitted MLlib pipeline that reads a sequence flattened step after step, oldest first."""
+    """A fitted MLlib model. It reads as many values as it has inputs from the end of the flattened sequence."""
 
     pipeline: PipelineModel
 
-    @classmethod
-    def fit(cls, estimator: Estimator, train: DataFrame) -> "MllibModel":
-        return cls(Pipeline(stages=[estimator]).fit(_with_vectors(train)))
-
     def predict(self, samples: DataFrame, column: str) -> DataFrame:
-        scored = self.pipeline.transform(_with_vectors(samples))
-        output = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
-        return scored.select(*samples.columns, output.alias(column))
+        scored = self.pipeline.transform(_with_vectors(samples, self.pipeline.stages[0].numFeatures))
+        return scored.select(*samples.columns, _output(scored).alias(column))
 
 
-def mllib_candidate(estimator: Estimator) -> Candidate:
-    return Candidate(type(estimator).__name__, lambda samples: Fitted(MllibModel.fit(estimator, only(samples, TRAIN))))
+def mllib_candidate(estimator: Estimator, task: Task, steps: int | None = None) -> Candidate:
+    """Any MLlib classifier or regressor, fitted on the newest ``steps`` of each sequence or on all of them."""
+
+    def fit(samples: DataFrame) -> Fitted:
+        vectors = _with_vectors(only(samples, TRAIN), (steps or task.lookback) * len(task.features))
+        with cached(vectors.drop("ticker", "ts", "split", "x")) as train:
+            pipeline = Pipeline(stages=[estimator]).fit(train)
+            if not task.is_classifier:
+                return Fitted(MllibModel(pipeline))
+            scored = pipeline.transform(train)
+            (loss,) = scored.agg(metrics.log_loss(F.col(task.truth), _output(scored), F.col("weight"))).first()
+            return Fitted(MllibModel(pipeline), loss)
+
+    return Candidate(type(estimator).__name__, fit)
 
 
 def network_candidate(design: Design, schedule: Schedule) -> Candidate:
     def fit(samples: DataFrame) -> Fitted:
-        with packed(deal_shards(samples, only(samples, TRAIN).count()), design.task) as shards:
-            training = fit_network(shards, design, schedule)
-        return Fitted(training.network, [epoch.val_loss for epoch in training.history])
+        with cached_blocks(deal_shards(samples, only(samples, TRAIN).count()), design.task) as shards:
+            network, history, kept = fit_network(shards, design, schedule)
+        return Fitted(network, history[kept - 1].train_loss, [losses.val_loss for losses in history])
 
-    return Candidate(design.cell, fit, {"batch_size": str(schedule.batch_size)})
+    return Candidate(design.cell, fit, {"batch_size": str(schedule.batch_size), "max_epochs": str(schedule.epochs)})
 
 
 def logistic_candidate() -> Candidate:
     def fit(samples: DataFrame) -> Fitted:
-        with packed(only(samples, TRAIN), DIRECTION) as blocks:
-            return Fitted(fit_logistic(blocks))
+        with cached_blocks(only(samples, TRAIN), DIRECTION) as blocks:
+            network, losses = fit_logistic(blocks)
+        return Fitted(network, losses.train_loss)
 
     return Candidate("LogisticRegression", fit)
 
 
-def linear_regression() -> LinearRegression:
-    """Least squares from one pass. The slight ridge keeps it solvable, as moving averages repeat the closes."""
-    return LinearRegression(labelCol="target", solver="normal", regParam=1e-6)
+def least_squares_candidate() -> Candidate:
+    return Candidate("LinearRegression", lambda samples: Fitted(fit_least_squares(pack(only(samples, TRAIN), NEXT_CLOSE))))
 
 
 def standard_classifiers() -> list[Candidate]:
+    """Three kinds of direction classifier that each need few passes over the samples."""
     trees = {"weightCol": "weight", "seed": _SEED, "minInstancesPerNode": 20}
     return [
         logistic_candidate(),
-        mllib_candidate(RandomForestClassifier(numTrees=20, maxDepth=6, **trees)),
-        mllib_candidate(GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.2, featureSubsetStrategy="onethird", **trees)),
+        mllib_candidate(RandomForestClassifier(numTrees=20, maxDepth=6, **trees), DIRECTION, _TREE_STEPS),
+        mllib_candidate(GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.25, **trees), DIRECTION, _TREE_STEPS),
     ]
 
 
 def standard_regressors() -> list[Candidate]:
-    trees = {"labelCol": "target", "seed": _SEED, "maxBins": 64, "featureSubsetStrategy": "sqrt"}
+    """Three kinds of close forecaster that each need few passes over the samples."""
+    trees = {"labelCol": "target", "seed": _SEED, "maxBins": 128}
     return [
-        mllib_candidate(linear_regression()),
-        mllib_candidate(RandomForestRegressor(numTrees=10, maxDepth=6, **trees)),
-        mllib_candidate(GBTRegressor(maxIter=5, maxDepth=4, stepSize=0.3, **trees)),
+        least_squares_candidate(),
+        mllib_candidate(RandomForestRegressor(numTrees=10, maxDepth=7, **trees), NEXT_CLOSE, _TREE_STEPS),
+        mllib_candidate(GBTRegressor(maxIter=5, maxDepth=5, stepSize=0.3, **trees), NEXT_CLOSE, _TREE_STEPS),
     ]
 
 

@@ -1,6 +1,6 @@
-"""Logistic regression by Newton's method. A step is one pass that sums the loss, its gradient and its Hessian.
+"""Linear models by Newton's method. A step is one pass that sums the loss, its gradient and its Hessian.
 
-A zero price makes a log return thousands of times the usual size. MLlib's solver rescales features by
+A zero price makes a log return thousands of times the usual size. MLlib's logistic solver rescales features by
 their standard deviations, which such outliers dominate, and then needs hundreds of passes. Newton's
 method is indifferent to scale and needs a handful.
 """
@@ -15,7 +15,7 @@ import numpy as np
 from tickloom.models.blocks import Block, Blocks
 from tickloom.models.epochs import LOSS_SUMS, Losses, loss_sums
 from tickloom.models.layers import sigmoid
-from tickloom.models.networks import L2_PENALTY, Network
+from tickloom.models.networks import L2_PENALTY, Network, Task
 
 _TOLERANCE = 1e-9
 _MAX_STEPS = 200
@@ -31,6 +31,14 @@ class _Point(NamedTuple):
     promised: float
 
 
+def _judge(task: Task, margins: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each sample's output, loss and the loss's second derivative. The first is always output minus truth."""
+    if not task.is_classifier:
+        return margins, (margins - truth) ** 2 / 2, np.ones_like(margins)
+    probabilities = sigmoid(margins)
+    return probabilities, np.logaddexp(0, margins) - truth * margins, probabilities * (1 - probabilities)
+
+
 def _examine(blocks: Blocks, coefficients: np.ndarray, l2: float) -> _Point:
     task, size = blocks.task, len(coefficients)
 
@@ -39,12 +47,12 @@ def _examine(blocks: Blocks, coefficients: np.ndarray, l2: float) -> _Point:
         for block in partition:
             inputs = np.column_stack([block.x.reshape(-1, size - 1), np.ones(len(block.x))])
             margins = inputs @ coefficients
-            probabilities = sigmoid(margins)
-            sums += loss_sums(task, block, probabilities)
+            outputs, losses, curvatures = _judge(task, margins, block.truth)
+            sums += loss_sums(task, block, outputs)
             if block.is_train:
-                objective += block.weight @ (np.logaddexp(0, margins) - block.truth * margins)
-                gradient += (block.weight * (probabilities - block.truth)) @ inputs
-                inputs *= np.sqrt(block.weight * probabilities * (1 - probabilities))[:, None]
+                objective += block.weight @ losses
+                gradient += (block.weight * (outputs - block.truth)) @ inputs
+                inputs *= np.sqrt(block.weight * curvatures)[:, None]
                 hessian += inputs.T @ inputs
         return np.concatenate([sums, [objective], gradient, hessian[np.triu_indices(size)]])
 
@@ -56,13 +64,17 @@ def _examine(blocks: Blocks, coefficients: np.ndarray, l2: float) -> _Point:
 
     penalty = np.append(np.full(size - 1, l2), 0)
     gradient = gradient + 2 * penalty * coefficients
-    # The tolerance on the diagonal keeps the step finite if there is just one class, whose bias has no optimum.
+    # The tolerance on the diagonal keeps the step finite where inputs repeat each other or there is one class.
     step = -np.linalg.solve(hessian + np.diag(2 * penalty + _TOLERANCE), gradient)
     return _Point(coefficients, losses, objective + penalty @ coefficients**2, step, -gradient @ step / 2)
 
 
+def _origin(blocks: Blocks, l2: float) -> _Point:
+    return _examine(blocks, np.zeros(math.prod(blocks.task.input_shape) + 1), l2)
+
+
 def _descend(blocks: Blocks, l2: float) -> Iterator[_Point]:
-    point = _examine(blocks, np.zeros(math.prod(blocks.task.input_shape) + 1), l2)
+    point = _origin(blocks, l2)
     while True:
         step = point.step
         while (trial := _examine(blocks, point.coefficients + step, l2)).objective > point.objective + _TOLERANCE:
@@ -70,19 +82,24 @@ def _descend(blocks: Blocks, l2: float) -> Iterator[_Point]:
         yield (point := trial)
 
 
-def _network(blocks: Blocks, point: _Point) -> Network:
-    kernel, bias = np.split(point.coefficients, [-1])
-    return Network(blocks.task, {("output", "kernel"): kernel[:, None], ("output", "bias"): bias})
+def _network(task: Task, coefficients: np.ndarray) -> Network:
+    kernel, bias = np.split(coefficients, [-1])
+    return Network(task, {("output", "kernel"): kernel[:, None], ("output", "bias"): bias})
 
 
 def newton_epochs(blocks: Blocks, l2: float = L2_PENALTY) -> Iterator[tuple[Network, Losses]]:
-    """The classifier and its losses after each step, for ``run_epochs``."""
-    return ((_network(blocks, point), point.losses) for point in _descend(blocks, l2))
+    """The model and its losses after each step, for ``run_epochs``."""
+    return ((_network(blocks.task, point.coefficients), point.losses) for point in _descend(blocks, l2))
 
 
-def fit_logistic(blocks: Blocks, l2: float = L2_PENALTY) -> Network:
+def fit_logistic(blocks: Blocks, l2: float = L2_PENALTY) -> tuple[Network, Losses]:
     """Minimise the train samples' weighted mean log loss plus ``l2`` times the squared weights, sparing the bias."""
     for point in islice(_descend(blocks, l2), _MAX_STEPS):
         if point.promised < _TOLERANCE:
-            return _network(blocks, point)
+            return _network(blocks.task, point.coefficients), point.losses
     raise ArithmeticError(f"The logistic regression did not converge in {_MAX_STEPS} steps.")
+
+
+def fit_least_squares(blocks: Blocks) -> Network:
+    """Minimise the train samples' squared error. That is quadratic, so the first step ends at the minimum."""
+    return _network(blocks.task, _origin(blocks, l2=0.0).step)

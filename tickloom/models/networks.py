@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.errors import MissingInput
 from tickloom.models import layers
 from tickloom.models.shipping import ship_package
 from tickloom.operators.scaling import Scaler
@@ -92,12 +93,12 @@ def load_networks(saved_models: DataFrame, names: Sequence[str]) -> dict[str, tu
     for name in names:
         row = rows.get(name)
         if row is None or not row.layers:
-            raise LookupError(f"There is no saved model {name!r}.")
+            raise MissingInput(f"There is no saved model {name!r}.")
         task = next((it for it in (DIRECTION, NEXT_CLOSE) if it.features == tuple(row.features)), None)
         if task is None or task.lookback != row.lookback:
             raise ValueError(f"The saved model {name!r} takes unknown inputs: {row.lookback} rows of {row.features}.")
         if not len(row.centers or ()) == len(row.scales or ()) == len(task.features):
-            raise LookupError(f"The saved model {name!r} has no scaler.")
+            raise MissingInput(f"The saved model {name!r} has no scaler.")
         weights = {(it.name, part): np.array(it[part]) for it in row.layers for part in _LAYER_PARTS if it[part]}
         loaded[name] = Network(task, weights), Scaler(dict(zip(task.features, zip(row.centers, row.scales))))
     return loaded

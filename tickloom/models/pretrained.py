@@ -15,6 +15,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.errors import MissingInput
 from tickloom.models.headlines import with_verdict
 from tickloom.models.shipping import ship_package
 from tickloom.operators.sentiment import POSITIVE
@@ -87,7 +88,7 @@ def label_with_pretrained(titled: DataFrame, model_dir: str) -> DataFrame:
     spark = titled.sparkSession
     missing = [name for name in MODEL_FILES if not files.exists(spark, f"{model_dir}/{name}")]
     if missing:
-        raise FileNotFoundError(f"The model folder {model_dir} lacks {', '.join(missing)}.")
+        raise MissingInput(f"The model folder {model_dir} lacks {', '.join(missing)}.")
     location = files.qualified(spark, model_dir)
     folder_name = location.rsplit("/", 1)[-1]
     spark.sparkContext.addFile(location, recursive=True)

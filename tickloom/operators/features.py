@@ -50,14 +50,14 @@ def dataset_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def class_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def class_counts(rows: DataFrame, column: str) -> DataFrame:
     """For each value that a 0/1 column takes: its ``row_count``, the ``total_rows`` and the ``class_count``."""
     tallies = [
         F.struct(F.lit(value).alias(column), F.count_if(F.col(column) == value).alias("row_count")) for value in (0, 1)
     ]
-    totals = rows.groupBy(*by).agg(F.array(*tallies).alias("classes"), F.count("*").alias("total_rows"))
+    totals = rows.agg(F.array(*tallies).alias("classes"), F.count("*").alias("total_rows"))
     present = totals.withColumn("classes", F.filter("classes", lambda tally: tally["row_count"] > 0))
-    return present.select(*by, F.inline("classes"), "total_rows", F.size("classes").alias("class_count"))
+    return present.select(F.inline("classes"), "total_rows", F.size("classes").alias("class_count"))
 
 
 def class_balance(features: DataFrame, series: Series | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.errors import MissingInput
 from tickloom.operators.selection import exact_quantiles
 from tickloom.sources import files
 from tickloom.sources.tables import local_table
@@ -60,7 +61,7 @@ def save_scaler(spark: SparkSession, scaler: Scaler, path: str) -> None:
 
 def load_scaler(spark: SparkSession, path: str) -> Scaler:
     if not files.exists(spark, path):
-        raise FileNotFoundError(f"There is no scaler at {path}. Train a model first.")
+        raise MissingInput(f"There is no scaler at {path}. Train a model first.")
     entries = sorted(map(json.loads, files.read_text(spark, path).splitlines()), key=lambda entry: entry["position"])
     return Scaler({entry["feature"]: (entry["center"], entry["scale"]) for entry in entries})
 

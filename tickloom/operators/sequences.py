@@ -13,7 +13,7 @@ from tickloom.operators.features import class_counts
 from tickloom.operators.indicators import Indicator, add_indicators, earlier, forward_label, return_features
 from tickloom.operators.scaling import Scaler
 from tickloom.operators.series import Series, tail_rows
-from tickloom.operators.splits import TEST, only, ordered_split, stacked_split
+from tickloom.operators.splits import TEST, TRAIN, only, ordered_split, stacked_split
 from tickloom.sources.scratch import materialize
 
 # The inputs of the direction classifiers and of the close forecasters, in order, and the rows each looks back on.
@@ -81,9 +81,8 @@ def label_sequences(
     lookback: int = CLASSIFIER_LOOKBACK,
 ) -> DataFrame:
     """One sample per row with ``lookback`` earlier rows in its ticker and split: those rows, scaled, and its label."""
-    inputs = [sequence(scaler.vector(features), lookback), earlier("oldest_split", "split", lookback)]
-    # A ticker's train rows all precede its test rows, so the two ends of a sequence speak for all of it.
-    whole = add_indicators(rows, inputs, series).where(F.col("oldest_split") == F.col("split"))
+    inputs = [sequence(scaler.vector(features), lookback), earlier("oldest_ts", "ts", lookback)]
+    whole = add_indicators(rows, inputs, series.divided_by("split")).where(F.isnotnull("oldest_ts"))
     return whole.select("ticker", "ts", "split", "x", "label")
 
 
@@ -92,11 +91,23 @@ def sample_labels(rows: DataFrame, series: Series) -> DataFrame:
     return label_sequences(rows, Scaler({}), series).drop("x")
 
 
-def class_weights(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sample_counts(rows: DataFrame, lookback: int = CLASSIFIER_LOOKBACK) -> dict[str, int]:
+    """How many samples ``label_sequences`` makes of each split, reckoned from the lengths of the series."""
+    lengths = rows.groupBy("ticker", "split").count().where(F.col("count") > lookback)
+    return {TRAIN: 0, TEST: 0} | dict(lengths.groupBy("split").agg(F.sum(F.col("count") - lookback)).collect())
+
+
+def class_weights(samples: DataFrame) -> DataFrame:
     """For each label, the ``weight`` that makes the classes count equally while the weights still average 1."""
     weight = F.col("total_rows") / (F.col("class_count") * F.col("row_count"))
-    counts = class_counts(samples, "label", by)
-    return counts.select(*by, "label", F.col("row_count").alias("sample_count"), weight.alias("weight"))
+    counts = class_counts(samples, "label")
+    return counts.select("label", F.col("row_count").alias("sample_count"), weight.alias("weight"))
+
+
+def with_class_weights(samples: DataFrame) -> DataFrame:
+    """Give every sample the ``weight`` that its class has among the train samples."""
+    weights = dict(class_weights(only(samples, TRAIN)).select("label", "weight").collect())
+    return samples.withColumn("weight", F.when(F.col("label") == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0)))
 
 
 def forecast_rows(features: DataFrame, symbols: DataFrame, series: Series) -> DataFrame:

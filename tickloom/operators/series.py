@@ -7,7 +7,7 @@ gets copies of the neighbouring rows that its windows reach, which gives the sam
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -56,6 +56,10 @@ class Series:
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    def divided_by(self, column: str) -> "Series":
+        """These series, each divided into one per value of ``column``."""
+        return replace(self, keys=(*self.keys, column))
+
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``row_no``, counting from 1 within each series, and ``series_rows``, the series' length."""
         whole_series = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -87,14 +91,14 @@ class Series:
         return computed.where("_own").drop("_segment", "_offset", "_own")
 
     def _short(self, rows: DataFrame) -> DataFrame:
-        return rows if self.long_keys is None else rows.join(self.long_keys, list(self.keys), "left_anti")
+        return rows if self.long_keys is None else rows.join(self.long_keys, self.long_keys.columns, "left_anti")
 
     def _long_numbered(self, rows: DataFrame, row_no: str = "row_no", length: str = "series_rows") -> DataFrame:
         """Number the long series by a distributed sort: serials within each sorted range, plus the ranges before."""
         sort_order = (*self.keys, *self.order)
         # Range bounds come from a sample, so the ranges are stored before anything relies on them twice.
         ranged = materialize(
-            rows.join(self.long_keys, list(self.keys), "left_semi")
+            rows.join(self.long_keys, self.long_keys.columns, "left_semi")
             .repartitionByRange(*sort_order)
             .sortWithinPartitions(*sort_order)
             .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

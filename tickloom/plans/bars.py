@@ -29,18 +29,21 @@ def rejected_bar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_files.bad_lines(bar_files.parse_bar_lines(read_table(spark, data_dir, "bar_files")))
 
 
+def _file_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bar_files.good_bars(bar_files.parse_bar_lines(read_table(spark, data_dir, "bar_files")))
+
+
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table and the provider's files stacked by column name, with every duplicate."""
-    from_files = bar_files.good_bars(bar_files.parse_bar_lines(read_table(spark, data_dir, "bar_files")))
     from_table = bars.null_non_finite(read_table(spark, data_dir, "bars"))
-    return bars.union_series(table=from_table, file=from_files.drop("fetched_at"))
+    return bars.union_series(table=from_table, file=_file_bars(spark, data_dir).drop("fetched_at"))
 
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of current bars, after loading the bar table and merging in the provider's files."""
     table = ingest.current_bars(spark, Workspace.temporary(spark))
     ingest.merge_fetched_bars(read_table(spark, data_dir, "bars"), table)
-    ingest.merge_bar_files(read_table(spark, data_dir, "bar_files"), table)
+    ingest.merge_file_bars(_file_bars(spark, data_dir), table)
     return table.read().drop("line_no")
 
 

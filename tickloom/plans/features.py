@@ -97,14 +97,14 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dataset as scaled, labelled 24-step train and test sequences."""
-    return training.prepare_training(spark, data_dir, workspace_with_dataset(spark, data_dir)).samples.drop("weight")
+    return training.prepare_training(spark, data_dir, workspace_with_dataset(spark, data_dir)).samples
 
 
 def prepare_training_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences for testing on the future: each ticker's latest period is held out."""
     dataset, series = feature_rows(spark, data_dir)
     rows = sequences.training_rows_by_time(dataset, series)
-    return training.training_set(rows, series, Workspace.temporary(spark)).samples.drop("weight")
+    return training.training_set(rows, series, Workspace.temporary(spark)).samples
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models.serving import saved_predictor
+from tickloom.sources.tables import read_table
 from tickloom.streaming import accuracy, bars, features, requests, sentiment
 from tickloom.streaming.feeds import replay
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as kept current bar by bar, late and corrected ones included."""
-    return replay(spark, data_dir, ["bars"], partial(features.refresh_features, spark, data_dir))
+    job = partial(features.refresh_features, spark, features.MarketContext.load(spark, data_dir))
+    return replay(spark, data_dir, ["bars"], job)
 
 
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's prediction for every bar with enough history, made and revised as bars arrive."""
-    job = partial(features.stream_predict, spark, data_dir, saved_predictor(spark, data_dir))
+    predictor = saved_predictor(spark, data_dir)
+    job = partial(features.stream_predict, spark, predictor, features.MarketContext.load(spark, data_dir))
     return replay(spark, data_dir, ["bars"], job)
 
 
@@ -33,7 +36,8 @@ def stream_ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sentiment per ticker as kept current while news responses arrive."""
-    return replay(spark, data_dir, ["news_responses"], partial(sentiment.stream_daily_sentiment, spark, data_dir))
+    job = partial(sentiment.stream_daily_sentiment, spark, read_table(spark, data_dir, "lexicon"))
+    return replay(spark, data_dir, ["news_responses"], job)
 
 
 def stream_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

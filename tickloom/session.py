@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression makes wide projections several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The feature plan alone has more generated classes than the default 100, and every stream batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

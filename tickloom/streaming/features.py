@@ -1,5 +1,7 @@
 """Keeping the feature table, and predictions on it, current as bars arrive."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tickloom.operators.requests import MIN_HISTORY, NUMBER_FIELDS, WHOLE_FIELDS
 from tickloom.operators.series import Series
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.schemas import BAR_KEY, DATASET_SCHEMA
-from tickloom.sources.scratch import materialize, scratch_scope
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.streaming.feeds import drain, read_feed
 from tickloom.streaming.revisions import SERIES_KEY, context_marker, newer_fetches, revise
@@ -31,42 +33,52 @@ _PREDICTION_SCHEMA = ", ".join(
 )
 
 
-class FeatureTable:
-    """The stored features of one streaming job. News that comes after a bar was stored doesn't revise it."""
+@dataclass(frozen=True)
+class MarketContext:
+    """What arriving bars are joined with. News that comes after a bar was stored doesn't revise that bar."""
+
+    symbols: DataFrame
+    daily_sentiment: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str) -> "MarketContext":
+        """From the input tables. The news is scored once, not for every batch."""
+        return cls(read_table(spark, data_dir, "symbols"), materialize(news_sentiment(spark, data_dir)))
+
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
-        self._table = KeyedTable(spark, f"{folder}/features", _FEATURE_SCHEMA, SERIES_KEY)
-        self._symbols = read_table(spark, data_dir, "symbols")
-        self._daily_sentiment = materialize(news_sentiment(spark, data_dir))
+def _feature_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/features", _FEATURE_SCHEMA, SERIES_KEY)
 
-    def take_in(self, fetches: DataFrame, batch_id: int) -> DataFrame:
-        """Apply a batch of fetched bars, and return the rows that it added or revised."""
-        table = self._table.for_batch(batch_id)
-        bars = with_context(price_series(fetches), self._symbols, self._daily_sentiment)
-        return revise(table, newer_fetches(bars, table), self._recompute)
 
-    def read(self) -> DataFrame:
-        return drop_incomplete(self._table.read())
+def _with_indicators(bars: DataFrame, series: Series) -> DataFrame:
+    # The averages and the running total depend on all history; they resume from the first context row.
+    indicators = standard_indicators(resume=True)
+    return add_indicators(bars, [*indicators, context_marker(max(it.before for it in indicators))], series)
 
-    @staticmethod
-    def _recompute(bars: DataFrame, series: Series) -> DataFrame:
-        # The averages and the running total depend on all history; they resume from the first context row.
-        indicators = standard_indicators(resume=True)
-        return add_indicators(bars, [*indicators, context_marker(max(it.before for it in indicators))], series)
 
+def _revise_features(table: KeyedTable, fetches: DataFrame, context: MarketContext) -> DataFrame:
+    bars = with_context(price_series(fetches), context.symbols, context.daily_sentiment)
+    return revise(table, newer_fetches(bars, table), _with_indicators)
 
-def refresh_features(spark: SparkSession, data_dir: str, inbox: str, workspace: Workspace) -> DataFrame:
+
+def refresh_features(spark: SparkSession, context: MarketContext, inbox: str, workspace: Workspace) -> DataFrame:
     """Take in the inbox's new bars, and return the feature table, which equals a rebuild from all bars so far."""
     folder = workspace.path("live_features")
-    with scratch_scope(spark):
-        features = FeatureTable(spark, data_dir, folder)
-        drain(read_feed(spark, inbox, "bars"), folder, features.take_in)
-    return features.read()
+    features = _feature_table(spark, folder)
+
+    def take_in(fetches: DataFrame, batch_id: int) -> None:
+        _revise_features(features.for_batch(batch_id), fetches, context)
+
+    drain(read_feed(spark, inbox, "bars"), folder, take_in)
+    return drop_incomplete(features.read())
 
 
-def stream_predict(spark: SparkSession, data_dir: str, predictor: Predictor, inbox: str, workspace: Workspace) -> DataFrame:
+def stream_predict(
+    spark: SparkSession, predictor: Predictor, context: MarketContext, inbox: str, workspace: Workspace
+) -> DataFrame:
     """Take in the inbox's new bars, and return the prediction for every feature row that has enough history."""
     folder = workspace.path("live_predictions")
+    features = _feature_table(spark, folder)
     predictions = KeyedTable(spark, f"{folder}/predictions", _PREDICTION_SCHEMA, SERIES_KEY)
 
     def predict(rows: DataFrame, series: Series) -> DataFrame:
@@ -77,11 +89,9 @@ def stream_predict(spark: SparkSession, data_dir: str, predictor: Predictor, inb
         return scored.unionByName(inputs.where(~F.col("complete")), allowMissingColumns=True)
 
     def take_in(fetches: DataFrame, batch_id: int) -> None:
-        revised = features.take_in(fetches, batch_id)
+        revised = _revise_features(features.for_batch(batch_id), fetches, context)
         changed = revised.select(*BAR_KEY, *NUMBER_FIELDS, *WHOLE_FIELDS, is_complete().alias("complete"))
         revise(predictions.for_batch(batch_id), changed, predict)
 
-    with scratch_scope(spark):
-        features = FeatureTable(spark, data_dir, folder)
-        drain(read_feed(spark, inbox, "bars"), folder, take_in)
+    drain(read_feed(spark, inbox, "bars"), folder, take_in)
     return predictions.read().where(F.isnotnull("probability")).select(*BAR_KEY, "probability", "prediction")

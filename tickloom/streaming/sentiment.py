@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickloom.jobs.workspace import Workspace
 from tickloom.operators.sentiment import scored_articles
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.tables import read_table
 from tickloom.streaming.feeds import drain, read_feed
 
 _DAY_SCHEMA = "ticker string, published_date date, article_count bigint, sentiment double, score bigint"
@@ -20,12 +19,11 @@ def _add_up_days(tallies: DataFrame) -> DataFrame:
     return days.withColumn("sentiment", F.col("score") / F.col("article_count"))
 
 
-def stream_daily_sentiment(spark: SparkSession, data_dir: str, inbox: str, workspace: Workspace) -> DataFrame:
+def stream_daily_sentiment(spark: SparkSession, lexicon: DataFrame, inbox: str, workspace: Workspace) -> DataFrame:
     """Take in the inbox's new responses and return the sentiment of all days. Each response counts once."""
     folder = workspace.path("live_sentiment")
     counted = KeyedTable(spark, f"{folder}/responses", "response_id bigint", ("response_id",))
     days = KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, ("published_date", "ticker"))
-    lexicon = read_table(spark, data_dir, "lexicon")
 
     def take_in(responses: DataFrame, batch_id: int) -> None:
         ledger = counted.for_batch(batch_id)
