@@ -2,15 +2,18 @@ import os
 
 import pytest
 
+from tests.helpers import write_tables
 from tickloom.jobs.workspace import Workspace
 from tickloom.session import build_session
+from tickloom.sources.schemas import TABLES
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Far from UTC and not on the hour, so that anything which leans on the session's zone fails.
@@ -29,6 +32,11 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def empty_data_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
+
+
 @pytest.fixture
 def workspace(tmp_path):
     return Workspace(str(tmp_path / "workspace"))

@@ -1,5 +1,8 @@
 """Building small inputs and comparing results."""
 
+import io
+import json
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +14,7 @@ from tickloom.sources.schemas import TABLES
 from tickloom.sources.tables import local_table, table_path
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
+LEXICON = [("gains", 1), ("strong", 1), ("falls", -1), ("weak", -1)]
 NAN, INF = float("nan"), float("inf")
 
 
@@ -33,6 +37,28 @@ def random_bars(ticker, count, seed=0):
     return [bar(ticker, n, float(close), int(random.integers(0, 5000))) for n, close in enumerate(closes)]
 
 
+def response(response_id, ticker, articles, fetched=0):
+    return response_id, ticker, hour(fetched), json.dumps({"status": "ok", "articles": articles})
+
+
+def article(title, published="2024-03-04T12:00:00Z", **more):
+    return {"title": title, "publishedAt": published, **more}
+
+
+def record(number, **changes):
+    """One record of a scoring request."""
+    prices = {"close": 50 + number % 7, "volume": 900 + 13 * number, "rsi": 40.5, "macd": 0.2, "signal_line": 0.1}
+    return {"timestamp": "any", **prices, "atr": 0.7, "sentiment": 0, "hour": number % 24, "day_of_week": 2, **changes}
+
+
+def request(request_id, body):
+    return request_id, hour(request_id), json.dumps(body) if isinstance(body, list) else body
+
+
+def history(length):
+    return [record(number) for number in range(length)]
+
+
 def write_tables(spark, folder, **tables):
     """Add rows to input tables in ``folder``."""
     for name, rows in tables.items():
@@ -49,6 +75,12 @@ def column(frame, name, *order):
     return [row[name] for row in records(frame, *(order or ["ts"]))]
 
 
+def plan_text(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the input tables that ``data_dir`` has."""
     with duckdb.connect() as connection:
