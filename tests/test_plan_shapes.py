@@ -61,6 +61,8 @@ def test_the_generated_code_of_the_dataset_is_small_enough_to_be_compiled(spark,
 def test_the_join_partition_of_a_hot_ticker_is_split(spark, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    # A partition is split along the tasks that wrote it, so these few rows must not gather in one.
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     ticker = F.when(F.col("id") < 200, F.col("id")).otherwise(0).cast("string").alias("ticker")
     symbols = spark.range(200).select(ticker, F.lit("UTC").alias("tz"))
     joined = with_calendar(spark.range(30_000).select(ticker, F.timestamp_seconds("id").alias("ts")).distinct(), symbols)

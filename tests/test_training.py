@@ -93,12 +93,12 @@ def test_training_in_epochs_stops_ten_after_the_best(spark, data_dir):
     assert best["val_loss"] < 0.68
 
 
-def test_all_six_networks_lower_their_loss(spark, small_data_dir):
-    curves = {}
-    for row in records(training.train_recurrent_networks(spark, small_data_dir), "epoch"):
-        curves.setdefault((row["task"], row["model_type"]), []).append(row["train_loss"])
-    assert len(curves) == 6
-    assert all(curve[-1] < curve[0] for curve in curves.values())
+def test_all_six_networks_beat_a_constant_guess_on_the_test_samples(spark, data_dir):
+    train, test = (arrays(features_sql.FORECAST_SEQUENCES_SQL, data_dir, split, "target")[1] for split in ("train", "test"))
+    limits = {"direction": 0.68, "next_close": 0.1 * np.mean((train.mean() - test) ** 2)}
+    kept = records(training.train_recurrent_networks(spark, data_dir).where("is_kept"))
+    assert len({(row["task"], row["model_type"]) for row in kept}) == len(kept) == 6
+    assert [row for row in kept if row["val_loss"] >= limits[row["task"]]] == []
 
 
 def test_the_regressor_beats_the_mean_tenfold(spark, data_dir):

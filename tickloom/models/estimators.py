@@ -57,27 +57,29 @@ def _output(scored: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class MllibModel:
-    """A fitted MLlib model. It reads as many values as it has inputs from the end of the flattened sequence."""
+    """A fitted MLlib model. It reads the last ``input_size`` values of the flattened sequence."""
 
     pipeline: PipelineModel
+    input_size: int
 
     def predict(self, samples: DataFrame, column: str) -> DataFrame:
-        scored = self.pipeline.transform(_with_vectors(samples, self.pipeline.stages[0].numFeatures))
+        scored = self.pipeline.transform(_with_vectors(samples, self.input_size))
         return scored.select(*samples.columns, _output(scored).alias(column))
 
 
 def mllib_candidate(estimator: Estimator, task: Task, steps: int | None = None) -> Candidate:
     """Any MLlib classifier or regressor, fitted on the newest ``steps`` of each sequence or on all of them."""
+    input_size = (steps or task.lookback) * len(task.features)
 
     def fit(samples: DataFrame) -> Fitted:
-        vectors = _with_vectors(only(samples, TRAIN), (steps or task.lookback) * len(task.features))
+        vectors = _with_vectors(only(samples, TRAIN), input_size)
         with cached(vectors.drop("ticker", "ts", "split", "x")) as train:
             pipeline = Pipeline(stages=[estimator]).fit(train)
             if not task.is_classifier:
-                return Fitted(MllibModel(pipeline))
+                return Fitted(MllibModel(pipeline, input_size))
             scored = pipeline.transform(train)
             (loss,) = scored.agg(metrics.log_loss(F.col(task.truth), _output(scored), F.col("weight"))).first()
-            return Fitted(MllibModel(pipeline), loss)
+            return Fitted(MllibModel(pipeline, input_size), loss)
 
     return Candidate(type(estimator).__name__, fit)
 

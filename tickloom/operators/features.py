@@ -12,8 +12,8 @@ from tickloom.operators.sentiment import join_sentiment
 from tickloom.operators.series import Series
 from tickloom.sources.schemas import DATASET_COLUMNS, INDICATOR_COLUMNS
 
-# These exist wherever bollinger_b and signal_line do. Not checking them keeps the filter small enough to compile.
-_INGREDIENTS = ("ma_20", "sma_20", "std_20", "upper_band", "lower_band", "macd")
+# These exist wherever bollinger_b and macd do. Not checking them keeps the filter small enough to compile.
+_IMPLIED = ("ma_20", "sma_20", "std_20", "upper_band", "lower_band", "signal_line")
 
 
 def with_context(bars: DataFrame, symbols: DataFrame, daily: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def with_context(bars: DataFrame, symbols: DataFrame, daily: DataFrame) -> DataF
 
 def is_complete() -> Column:
     """Whether a row has every indicator, which rules out the warm-up, flat stretches and divisions by zero."""
-    return all_present(name for name in INDICATOR_COLUMNS if name not in _INGREDIENTS)
+    return all_present(name for name in INDICATOR_COLUMNS if name not in _IMPLIED)
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class Indicator:
 
     Helpers are the ``previous`` row's values of some columns, exponential ``averages``, and ``windows``,
     which may use the former and reach ``before`` rows back and ``after`` rows ahead. Indicators that give
-    a helper the same name share it.
+    a helper the same name share it. The results are null before the row ``starts_at``, counting from 1.
     """
 
     results: Mapping[str, Column]
@@ -43,14 +43,19 @@ class Indicator:
     averages: Sequence[Average] = ()
     before: int = 0
     after: int = 0
+    starts_at: int = 1
     running_totals: Sequence[str] = ()
 
+    def after_warmup(self, result: Column) -> Column:
+        return F.when(F.col("_row_no") >= self.starts_at, result) if self.starts_at > 1 else result
+
 
 def add_indicators(rows: DataFrame, indicators: Sequence[Indicator], series: Series | None = None) -> DataFrame:
     """Add the indicators' columns. Without ``series``, the rows are measured by ticker and ordered by ``ts``."""
     averages = list(dict.fromkeys(average for it in indicators for average in it.averages))
     windows = {name: windowed for it in indicators for name, windowed in it.windows.items()}
-    results = {name: result for it in indicators for name, result in it.results.items()}
+    windows["_row_no"] = F.row_number().over
+    results = {name: it.after_warmup(result) for it in indicators for name, result in it.results.items()}
 
     def compute(part: DataFrame, short: Series) -> DataFrame:
         kept, window = [name for name in part.columns if name not in results], short.window
@@ -83,10 +88,14 @@ def lagged(value: Column | str, rows: int) -> Windowed:
 def rolling(aggregate: Callable[[Column], Column], value: Column, rows: int) -> Windowed:
     """The sum, deviation or maximum of the last ``rows`` values, this row's included.
 
-    It is null while there are fewer, and NaN if one is missing, which is cheaper than counting them.
+    It is NaN if one of them is missing, which is cheaper than counting them.
     """
     known = aggregate(F.coalesce(value, F.lit(math.nan)))
-    return lambda window: F.when(F.row_number().over(window) >= rows, known.over(window.rowsBetween(1 - rows, 0)))
+    return lambda window: known.over(window.rowsBetween(1 - rows, 0))
+
+
+def _over_last(rows: int, results: Mapping[str, Column], windows: Mapping[str, Windowed]) -> Indicator:
+    return Indicator(results, windows, before=rows - 1, starts_at=rows)
 
 
 def earlier(name: str, column: str, rows: int) -> Indicator:
@@ -94,6 +103,11 @@ def earlier(name: str, column: str, rows: int) -> Indicator:
     return Indicator({name: F.col(f"_{name}")}, {f"_{name}": lagged(column, rows)}, before=rows)
 
 
+def has_earlier_rows(name: str, rows: int) -> Indicator:
+    """``name``: whether at least that many rows of the series come before this one."""
+    return Indicator({name: F.col("_row_no") > rows}, before=rows)
+
+
 def _one_row_change(name: str, column: str, compare: Callable[[Column, Column], Column]) -> Indicator:
     return Indicator({name: compare(F.col(column), previous(column))}, previous=[column], before=1)
 
@@ -139,15 +153,13 @@ def rate_of_change(rows: int = 10, column: str = "close") -> Indicator:
 def sma(rows: int, column: str = "close") -> Indicator:
     """``sma_<rows>``: the simple moving average."""
     total = f"_{column}_sum_{rows}"
-    return Indicator({f"sma_{rows}": finite(F.col(total)) / rows}, {total: rolling(F.sum, F.col(column), rows)}, before=rows - 1)
+    return _over_last(rows, {f"sma_{rows}": finite(F.col(total) / rows)}, {total: rolling(F.sum, F.col(column), rows)})
 
 
 def rolling_std(rows: int = 20, column: str = "close") -> Indicator:
     """``std_<rows>``: the moving sample standard deviation."""
-    deviation = f"_{column}_std_{rows}"
-    return Indicator(
-        {f"std_{rows}": finite(F.col(deviation))}, {deviation: rolling(F.stddev_samp, F.col(column), rows)}, before=rows - 1
-    )
+    name, deviation = f"_{column}_std_{rows}", rolling(F.stddev_samp, F.col(column), rows)
+    return _over_last(rows, {f"std_{rows}": finite(F.col(name))}, {name: deviation})
 
 
 def bollinger_bands(rows: int = 20, width: float = 2.0, column: str = "close") -> Indicator:
@@ -165,7 +177,7 @@ def bollinger_bands(rows: int = 20, width: float = 2.0, column: str = "close") -
         "lower_band": finite(mean - margin),
         "bollinger_b": 0.5 + ratio(F.col(column) - mean, 2 * margin),
     }
-    return Indicator(results, {**center.windows, **spread.windows}, before=rows - 1)
+    return _over_last(rows, results, {**center.windows, **spread.windows})
 
 
 def rsi(rows: int = 14, column: str = "close") -> Indicator:
@@ -175,20 +187,21 @@ def rsi(rows: int = 14, column: str = "close") -> Indicator:
     """
     move = F.zeroifnull(F.col(column) - previous(column))
     sums = {"_rises": rolling(F.sum, F.greatest(move, F.lit(0.0)), rows), "_moves": rolling(F.sum, F.abs(move), rows)}
-    return Indicator({"rsi": 100 * ratio(F.col("_rises"), F.col("_moves"))}, sums, [column], before=rows)
+    index = 100 * ratio(F.col("_rises"), F.col("_moves"))
+    return Indicator({"rsi": index}, sums, [column], before=rows, starts_at=rows)
 
 
 def stochastic_k(rows: int = 14) -> Indicator:
     """``stoch_k``: where the close stands between the lowest low and the highest high, in percent."""
     extremes = {"_highest": rolling(F.max, F.col("high"), rows), "_deepest": rolling(F.max, -F.col("low"), rows)}
     highest, lowest = F.col("_highest"), -F.col("_deepest")
-    return Indicator({"stoch_k": ratio(100 * (F.col("close") - lowest), highest - lowest)}, extremes, before=rows - 1)
+    return _over_last(rows, {"stoch_k": ratio(100 * (F.col("close") - lowest), highest - lowest)}, extremes)
 
 
 def atr(rows: int = 14) -> Indicator:
     """``atr``: the mean of high minus low. Unlike the textbook true range, it ignores the previous close."""
     ranges = rolling(F.sum, F.col("high") - F.col("low"), rows)
-    return Indicator({"atr": finite(F.col("_ranges")) / rows}, {"_ranges": ranges}, before=rows - 1)
+    return _over_last(rows, {"atr": finite(F.col("_ranges") / rows)}, {"_ranges": ranges})
 
 
 def ema(span: int, column: str = "close") -> Indicator:

@@ -26,7 +26,7 @@ def judge_directions(predictions: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def with_accuracy(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("directional_accuracy", F.col("correct_count") / F.col("judged_count"))
+    return counts.withColumn("directional_accuracy", F.try_divide("correct_count", "judged_count"))
 
 
 def run_accuracy(judged: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.operators.features import class_counts
-from tickloom.operators.indicators import Indicator, add_indicators, earlier, forward_label, return_features
+from tickloom.operators.indicators import Indicator, add_indicators, forward_label, has_earlier_rows, return_features
 from tickloom.operators.scaling import Scaler
 from tickloom.operators.series import Series, tail_rows
 from tickloom.operators.splits import TEST, TRAIN, only, ordered_split, stacked_split
@@ -81,8 +81,8 @@ def label_sequences(
     lookback: int = CLASSIFIER_LOOKBACK,
 ) -> DataFrame:
     """One sample per row with ``lookback`` earlier rows in its ticker and split: those rows, scaled, and its label."""
-    inputs = [sequence(scaler.vector(features), lookback), earlier("oldest_ts", "ts", lookback)]
-    whole = add_indicators(rows, inputs, series.divided_by("split")).where(F.isnotnull("oldest_ts"))
+    inputs = [sequence(scaler.vector(features), lookback), has_earlier_rows("is_sample", lookback)]
+    whole = add_indicators(rows, inputs, series.divided_by("split")).where("is_sample")
     return whole.select("ticker", "ts", "split", "x", "label")
 
 
@@ -113,8 +113,7 @@ def with_class_weights(samples: DataFrame) -> DataFrame:
 def forecast_rows(features: DataFrame, symbols: DataFrame, series: Series) -> DataFrame:
     """The forecaster features of all rows. Those with a full lookback are cut 80/20; the others' ``split`` is null."""
     listed = _in_list_order(features, symbols).select("ticker_ord", "ticker", "ts", *FORECAST_FEATURES)
-    marked = add_indicators(listed, [earlier("oldest_ts", "ts", FORECAST_LOOKBACK)], series)
-    rows = materialize(marked.select(*listed.columns, F.isnotnull("oldest_ts").alias("is_sample")))
+    rows = materialize(add_indicators(listed, [has_earlier_rows("is_sample", FORECAST_LOOKBACK)], series))
     split = F.when(F.col("is_sample"), stacked_split(rows.where("is_sample")))
     return rows.select("ticker", "ts", split.alias("split"), *FORECAST_FEATURES)
 
