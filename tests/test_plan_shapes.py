@@ -9,10 +9,12 @@ from tests.helpers import plan_text
 from tickloom.jobs.dataset import feature_rows
 from tickloom.operators.bars import with_calendar
 from tickloom.plans import bars, indicators, news, runs, scoring
+from tickloom.sources import tables
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(configure):
+def nothing_is_small(configure, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1000)
 

@@ -4,31 +4,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, bar, column, random_bars, run_sql, table
-from tickloom.operators import indicators
+from tickloom.operators import indicators, series
 from tickloom.operators.bars import measure_bars
 from tickloom.operators.indicators import add_indicators
 from tickloom.operators.sequences import sequence
-from tickloom.operators.series import SEGMENT_ROWS_SETTING, Series, tail_rows
+from tickloom.operators.series import LONG_SERIES_SETTING, Series, tail_rows
 from tickloom.plans import features, features_sql, news, news_sql, runs, runs_sql
 
 
 @pytest.fixture
 def skewed(spark, configure):
-    configure(SEGMENT_ROWS_SETTING, 60)
+    configure(LONG_SERIES_SETTING, 60)
     rows = random_bars("HOT", 1000) + random_bars("WARM", 120, 1) + random_bars("COLD", 60, 2) + random_bars("ONE", 1)
     return table(spark, "bars", rows)
 
 
 def test_only_series_beyond_the_limit_count_as_long(skewed):
-    assert column(Series.measure(skewed).long_keys, "ticker", "ticker") == ["HOT", "WARM"]
+    assert set(column(skewed.where(Series.measure(skewed).is_long), "ticker")) == {"HOT", "WARM"}
 
 
 def test_refetching_a_bar_does_not_make_its_series_long(spark, configure):
-    configure(SEGMENT_ROWS_SETTING, 60)
-    assert measure_bars(table(spark, "bars", [bar("A", 0, 1.0, fetched=n) for n in range(500)])).long_keys is None
+    configure(LONG_SERIES_SETTING, 60)
+    assert measure_bars(table(spark, "bars", [bar("A", 0, 1.0, fetched=n) for n in range(500)])).is_long is None
 
 
-def test_windows_over_segments_equal_windows_over_whole_series(skewed):
+@pytest.mark.parametrize("named_keys", [1000, 1])
+def test_windows_over_segments_equal_windows_over_whole_series(skewed, monkeypatch, named_keys):
+    monkeypatch.setattr(series, "MAX_NAMED_KEYS", named_keys)
     wanted = [
         indicators.sma(50),
         indicators.rsi(),
@@ -45,7 +47,7 @@ def test_no_window_sees_more_than_a_segment_and_its_margins(skewed):
         return rows.withColumn("seen", F.row_number().over(short.window))
 
     seen = Series.measure(skewed).windowed(skewed, count_rows, before=5, after=2)
-    assert tuple(seen.agg(F.count("*"), F.max("seen")).first()) == (skewed.count(), 65)
+    assert tuple(seen.where("ticker = 'HOT'").agg(F.count("*"), F.max("seen")).first()) == (1000, 5 + 15)
 
 
 @pytest.mark.parametrize("coalesce", [True, False])
@@ -60,13 +62,13 @@ def test_tail_keeps_all_rows_of_a_shorter_series(skewed):
 
 
 @pytest.mark.parametrize(
-    ("query", "sql", "segment_rows"),
+    ("query", "sql", "long_series_rows"),
     [
         pytest.param(features.prepare_training_by_time, features_sql.PREPARE_TRAINING_BY_TIME_SQL, 200, id="samples"),
         pytest.param(news.match_news, news_sql.MATCH_NEWS_SQL, 5, id="matches"),
         pytest.param(runs.rank_models, runs_sql.RANK_MODELS_SQL, 2, id="ranks"),
     ],
 )
-def test_queries_are_unchanged_when_their_series_count_as_long(spark, small_data_dir, configure, query, sql, segment_rows):
-    configure(SEGMENT_ROWS_SETTING, segment_rows)
+def test_queries_are_unchanged_when_their_series_count_as_long(spark, small_data_dir, configure, query, sql, long_series_rows):
+    configure(LONG_SERIES_SETTING, long_series_rows)
     assert_same_rows(query(spark, small_data_dir), run_sql(sql, small_data_dir))

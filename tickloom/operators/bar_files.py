@@ -71,14 +71,9 @@ def parse_bar_lines(bar_files: DataFrame) -> DataFrame:
     reason = F.when(F.size("cells") != F.col("width"), "wrong number of cells").when(F.isnull("ts"), "unreadable time")
     for name in BAR_VALUES:
         reason = reason.when(F.isnull(name) & (F.length(f"{name}_cell") > 0), f"unreadable {name}")
-    return lines.select(
-        *origin,
-        (F.col("index") + 1).alias("line_no"),
-        "line",
-        "ts",
-        *BAR_VALUES,
-        reason.alias("reason"),
-    )
+    verdict = F.struct("ts", *BAR_VALUES, reason.alias("reason"))
+    # Filters stop at a generator. Without it, a filter on the reason would split and parse each line dozens of times.
+    return lines.select(*origin, (F.col("index") + 1).alias("line_no"), "line", F.inline(F.array(verdict)))
 
 
 def good_bars(lines: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def priced_trades(trades: DataFrame) -> DataFrame:
 
 def trades_as_bars(trades: DataFrame, interval: timedelta = timedelta(hours=1)) -> DataFrame:
     """Each of the ``priced_trades`` as a partial bar of its interval, for ``combine_bars``."""
-    place = F.struct("ts", "trade_id")
+    place = F.struct("ts", "trade_id", "price")
     return trades.select(
         "ticker",
         interval_start(F.col("ts"), interval).alias("ts"),
@@ -109,10 +109,10 @@ def trades_as_bars(trades: DataFrame, interval: timedelta = timedelta(hours=1))
 def combine_bars(partial_bars: DataFrame) -> DataFrame:
     """Merge partial bars of the same ticker and interval. The result can be merged again, in any order."""
     return partial_bars.groupBy(*BAR_KEY).agg(
-        F.min_by("open", "first_trade").alias("open"),
+        F.min("first_trade")["price"].alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", "last_trade").alias("close"),
+        F.max("last_trade")["price"].alias("close"),
         F.sum("volume").alias("volume"),
         F.sum("trade_count").alias("trade_count"),
         F.min("first_trade").alias("first_trade"),

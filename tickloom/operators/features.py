@@ -62,7 +62,7 @@ def class_counts(rows: DataFrame, column: str) -> DataFrame:
 
 def class_balance(features: DataFrame, series: Series | None = None) -> DataFrame:
     """How the rows divide into one-bar rises (``direction`` 1) and all others."""
-    moves = add_indicators(features, [price_diff()], series)
+    moves = add_indicators(features.select("ticker", "ts", "close"), [price_diff()], series)
     directions = moves.select(F.when(F.col("price_diff") > 0, 1).otherwise(0).alias("direction"))
     return class_counts(directions, "direction").select(
         "direction", "row_count", "total_rows", (F.col("row_count") / F.col("total_rows")).alias("share")

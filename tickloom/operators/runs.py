@@ -109,7 +109,7 @@ def resolve_experiment(experiments: DataFrame, preferred: Sequence[str], fallbac
 
 def with_place(models: DataFrame, runs: DataFrame, *order: Column) -> DataFrame:
     """Number one row per model from 1 within its experiment. ``runs`` tells how many models there can be."""
-    ranked = Series.measure(runs, ["experiment"], order, one_row_per="model").numbered(models)
+    ranked = Series.measure(runs, "experiment", order, one_row_per="model").numbered(models)
     return ranked.withColumn("place", F.col("row_no").cast("int")).drop("row_no", "series_rows")
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.numeric import all_present
 from tickloom.operators.features import class_counts
 from tickloom.operators.indicators import Indicator, add_indicators, forward_label, has_earlier_rows, return_features
 from tickloom.operators.scaling import Scaler
@@ -54,14 +55,15 @@ def _in_list_order(features: DataFrame, symbols: DataFrame) -> DataFrame:
     return features.join(symbols.select("ticker", "ticker_ord"), "ticker")
 
 
-def _labelled(features: DataFrame, series: Series) -> DataFrame:
-    rows = add_indicators(features, [forward_label(), *return_features()], series)
-    return rows.dropna(subset=list(RETURN_FEATURES))
+def _labelled(features: DataFrame, series: Series, *kept: str) -> DataFrame:
+    passed_on = (name for name in CLASSIFIER_FEATURES if name not in RETURN_FEATURES)
+    inputs = features.select(*kept, "ticker", "ts", "close", "volume", *passed_on)
+    return add_indicators(inputs, [forward_label(), *return_features()], series).where(all_present(RETURN_FEATURES))
 
 
 def training_rows(features: DataFrame, symbols: DataFrame, series: Series) -> DataFrame:
     """The label and the classifier features, cut 80/20 with the tickers stacked in list order."""
-    labelled = _labelled(_in_list_order(features, symbols), series)
+    labelled = _labelled(_in_list_order(features, symbols), series, "ticker_ord")
     rows = materialize(labelled.select("ticker_ord", "ticker", "ts", "label", *CLASSIFIER_FEATURES))
     return rows.withColumn("split", stacked_split(rows)).select(*TRAINING_COLUMNS)
 

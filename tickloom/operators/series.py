@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 
 from tickloom.sources.scratch import materialize
 
-SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
-DEFAULT_SEGMENT_ROWS = 200_000
+# A series with more rows than this counts as long.
+LONG_SERIES_SETTING = "spark.tickloom.longSeriesRows"
+DEFAULT_LONG_SERIES_ROWS = 200_000
+# Segments are a fraction of that, so that they even out over the tasks.
+_SEGMENTS_PER_LIMIT = 4
+# Up to this many long series are named in the plan. If there are more, all series are treated as long.
+MAX_NAMED_KEYS = 1_000
 
 
-def _segment_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+def _long_series_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
 
 
 @dataclass(frozen=True, eq=False)
 class Series:
-    """How a table divides into series: their ``keys``, an ``order`` without ties, and which ones are long.
+    """How a table divides into series: non-null ``keys``, an ``order`` without ties, and which series are long.
 
     Get one from ``measure``. It stays good for any table derived from the measured one, so a job measures
     once. Construct one directly only for series that are known to be short.
@@ -32,15 +37,11 @@ class Series:
 
     keys: tuple[str, ...] = ("ticker",)
     order: tuple[str | Column, ...] = ("ts",)
-    long_keys: DataFrame | None = None
+    is_long: Column | None = None
 
     @classmethod
     def measure(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str] = ("ticker",),
-        order: Sequence[str | Column] = ("ts",),
-        one_row_per: str | None = None,
+        cls, rows: DataFrame, key: str = "ticker", order: Sequence[str | Column] = ("ts",), one_row_per: str | None = None
     ) -> "Series":
         """Find the long series in one pass that shuffles only counts.
 
@@ -48,9 +49,13 @@ class Series:
         values will remain. An estimate of those is enough, as it picks a plan and not a result.
         """
         length = F.approx_count_distinct(one_row_per, rsd=0.15) if one_row_per else F.count("*")
-        lengths = rows.groupBy(*keys).agg(length.alias("_length"))
-        long_keys = lengths.where(F.col("_length") > _segment_rows(rows)).select(*keys)
-        return cls(tuple(keys), tuple(order), None if long_keys.isEmpty() else materialize(long_keys))
+        lengths = rows.groupBy(key).agg(length.alias("_length"))
+        found = lengths.where(F.col("_length") > _long_series_rows(rows)).take(MAX_NAMED_KEYS + 1)
+        if not found:
+            return cls((key,), tuple(order))
+        # A filter on the key sinks down to the scans, so short and long series share none of their work.
+        is_long = F.col(key).isin([row[key] for row in found]) if len(found) <= MAX_NAMED_KEYS else F.lit(True)
+        return cls((key,), tuple(order), is_long)
 
     @property
     def window(self) -> WindowSpec:
@@ -66,7 +71,7 @@ class Series:
         short = self._short(rows).withColumns(
             {"row_no": F.row_number().over(self.window).cast("bigint"), "series_rows": F.count("*").over(whole_series)}
         )
-        return short if self.long_keys is None else short.unionByName(self._long_numbered(rows))
+        return short if self.is_long is None else short.unionByName(self._long_numbered(rows))
 
     def windowed(
         self,
@@ -81,7 +86,7 @@ class Series:
         Its windows may reach ``before`` rows back and ``after`` rows ahead. Only the columns named in
         ``running_totals`` may sum from the start; they are carried over from segment to segment.
         """
-        if self.long_keys is None:
+        if self.is_long is None:
             return compute(rows, self)
         unsplit = self._short(rows).withColumns({"_segment": F.lit(-1), "_own": F.lit(True)})
         pieces = unsplit.unionByName(self._long_segments(rows, before, after), allowMissingColumns=True)
@@ -91,14 +96,15 @@ class Series:
         return computed.where("_own").drop("_segment", "_offset", "_own")
 
     def _short(self, rows: DataFrame) -> DataFrame:
-        return rows if self.long_keys is None else rows.join(self.long_keys, self.long_keys.columns, "left_anti")
+        return rows if self.is_long is None else rows.where(~self.is_long)
 
     def _long_numbered(self, rows: DataFrame, row_no: str = "row_no", length: str = "series_rows") -> DataFrame:
         """Number the long series by a distributed sort: serials within each sorted range, plus the ranges before."""
         sort_order = (*self.keys, *self.order)
-        # Range bounds come from a sample, so the ranges are stored before anything relies on them twice.
+        # Spark samples the rows for range bounds. Storing them first spares computing them for the sample, and
+        # storing the ranges keeps a second read, or a recovery from a lost executor, from drawing other bounds.
         ranged = materialize(
-            rows.join(self.long_keys, self.long_keys.columns, "left_semi")
+            materialize(rows.where(self.is_long))
             .repartitionByRange(*sort_order)
             .sortWithinPartitions(*sort_order)
             .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
@@ -122,7 +128,7 @@ class Series:
 
     def _long_segments(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """Each row of a long series, once for its own segment and once for any other whose windows reach it."""
-        size = max(_segment_rows(rows), before + after)
+        size = max(_long_series_rows(rows) // _SEGMENTS_PER_LIMIT, before + after, 1)
         first = F.expr(f"greatest(_row_no - 1 - {after}, 0) div {size}")
         last = F.expr(f"(least(_row_no + {before}, _length) - 1) div {size}")
         return (

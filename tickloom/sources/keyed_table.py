@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.sources import files
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import local_table
+from tickloom.sources.tables import local_table, write_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -51,16 +51,19 @@ class KeyedTable:
 
     def versions(self) -> DataFrame:
         """The stored rows with their ``version``, outdated ones included. A plain scan."""
-        scans = [self._scan(commit).withColumn("version", F.lit(commit.version)) for commit in self._live()]
-        return reduce(DataFrame.union, scans) if scans else local_table(self.spark, [], f"{self.schema}, version int")
+        return self._stack(self._live())
 
-    def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks rows by their key first, so that only those are shuffled."""
-        rows = narrow(self.versions())
-        if len(self._live()) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("_age", "version")
+        live = self._live()
+        if len(live) <= 1:
+            rows = self._stack(live)
+            return (narrow(rows) if narrow else rows).drop("version")
+        if narrow:
+            return self._newest(narrow(self._stack(live)))
+        # The oldest folder usually holds nearly everything. It only has to be checked against the changed keys.
+        oldest, changes = self._scan(live[0]), self._stack(live[1:])
+        return self._newest(changes).unionByName(oldest.join(changes, list(self.key), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, all or none. Returns them as stored."""
@@ -113,8 +116,16 @@ class KeyedTable:
     def _scan(self, commit: _Commit) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{commit.folder}")
 
+    def _stack(self, commits: list[_Commit]) -> DataFrame:
+        scans = [self._scan(commit).withColumn("version", F.lit(commit.version)) for commit in commits]
+        return reduce(DataFrame.union, scans) if scans else local_table(self.spark, [], f"{self.schema}, version int")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "version")
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> _Commit:
         commit = _Commit(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/data/{commit.folder}")
+        write_parquet(rows.to(StructType.fromDDL(self.schema)), f"{self.path}/data/{commit.folder}")
         files.write_text(self.spark, f"{self.path}/commits/{commit.folder}", "")
         return commit

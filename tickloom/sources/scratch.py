@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources import files
+from tickloom.sources.tables import write_parquet
 
 _scope: ContextVar[list[str] | None] = ContextVar("tables_written_in_scope", default=None)
 
@@ -39,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     if (written := _scope.get()) is not None:
         written.append(folder)
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -11,8 +11,8 @@ from tickloom.streaming.revisions import SERIES_KEY
 _TRADE_SCHEMA = "trade_id bigint, ticker string, ts timestamp, price double, shares bigint"
 _BAR_SCHEMA = (
     "ticker string, ts timestamp, open double, high double, low double, close double, volume bigint, "
-    "trade_count bigint, first_trade struct<ts: timestamp, trade_id: bigint>, "
-    "last_trade struct<ts: timestamp, trade_id: bigint>"
+    "trade_count bigint, first_trade struct<ts: timestamp, trade_id: bigint, price: double>, "
+    "last_trade struct<ts: timestamp, trade_id: bigint, price: double>"
 )
 
 
