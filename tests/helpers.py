@@ -71,6 +71,10 @@ def records(frame, *order):
     return (frame.orderBy(*order) if order else frame).toArrow().to_pylist()
 
 
+def tuples(frame, *order):
+    return [tuple(row.values()) for row in records(frame, *order)]
+
+
 def column(frame, name, *order):
     return [row[name] for row in records(frame, *(order or ["ts"]))]
 
@@ -109,8 +113,8 @@ def assert_same_rows(actual, expected, rtol=1e-9, atol=1e-9):
     actual, expected = (it if isinstance(it, pa.Table) else it.toArrow() for it in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    sortable = sorted((it for it in actual.schema if not pa.types.is_list(it.type)), key=lambda it: _is_inexact(it.type))
-    order = [(field.name, "ascending") for field in sortable]
+    sortable = [field for field in actual.schema if not pa.types.is_list(field.type)]
+    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda it: _is_inexact(it.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         got, wanted = actual[field.name], expected[field.name]

@@ -1,7 +1,6 @@
 """Fetched bars, trades and the provider's files."""
 
 from datetime import UTC, date, datetime, timedelta
-from itertools import permutations
 
 from tests.helpers import INF, NAN, START, bar, column, hour, records, table
 from tickloom.jobs import ingest
@@ -16,7 +15,8 @@ def at(ticker, moment, close=1.0):
 
 def test_the_latest_fetch_wins_even_where_it_is_missing(spark):
     fetches = [bar("A", 0, 1.0), bar("A", 0, None, fetched=2), bar("A", 1, 3.0), bar("A", 1, 3.0), bar("a", 1, NAN)]
-    assert column(bars.null_non_finite(bars.latest_fetch(table(spark, "bars", fetches))), "close", "ticker", "ts") == [None, 3, None]
+    current = bars.null_non_finite(bars.latest_fetch(table(spark, "bars", fetches)))
+    assert column(current, "close", "ticker", "ts") == [None, 3, None]
 
 
 def test_two_years_before_a_leap_day_is_the_28th(spark):
@@ -102,8 +102,9 @@ def test_merging_bars_in_any_order_gives_the_same_table(spark, workspace):
         lambda stored: ingest.merge_file_bars(file_bars(1, 5, (0, 10), (1, 20), (3, 40)), stored),
         lambda stored: ingest.merge_file_bars(file_bars(2, 5, (2, ""), (3, 41), (3, 39)), stored),
     ]
-    for number, order in enumerate(list(permutations(merges))[::5]):
+    for number, order in enumerate([merges, merges[::-1]]):
         stored = ingest.current_bars(spark, Workspace(workspace.path(str(number))))
         for merge in (*order, order[0]):
             merge(stored)
-        assert [(row["close"], row["file_id"]) for row in records(stored.read(), "ts")] == [(10, 1), (2, None), (None, 2), (39, 2)]
+        winners = [(row["close"], row["file_id"]) for row in records(stored.read(), "ts")]
+        assert winners == [(10, 1), (2, None), (None, 2), (39, 2)]

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import records, run_sql
+from tests.helpers import run_sql, tuples
 from tickloom.jobs.daily import Stage, run_chain
 from tickloom.plans import features_sql, training
 
@@ -71,7 +71,7 @@ def test_the_chain_resumes_at_the_first_unfinished_stage(chain):
 
 def test_the_second_invocation_only_reports(spark, small_data_dir):
     dataset_rows = run_sql(features_sql.BUILD_FEATURES_SQL, small_data_dir).num_rows
-    assert [tuple(row.values()) for row in records(training.daily_refresh(spark, small_data_dir))] == [
+    assert tuples(training.daily_refresh(spark, small_data_dir)) == [
         (1, "prepare", "ran", dataset_rows),
         (1, "train", "ran", 3),
         (1, "report", "ran", 3),

@@ -14,7 +14,8 @@ from tickloom.sources.tables import read_table
 
 
 def test_the_oldest_four_fifths_of_the_labelled_headlines_train(spark):
-    rows = [(9, None, "POSITIVE"), (5, 1, "NEGATIVE"), (4, 1, "POSITIVE"), (1, 0, "positive"), (2, 0, None), (3, 0, "NEGATIVE")]
+    rows = [(9, None, "POSITIVE"), (5, 1, "NEGATIVE"), (4, 1, "POSITIVE"), (3, 0, "NEGATIVE")]
+    rows += [(1, 0, "positive"), (2, 0, None)]
     archive = [(n, None if age is None else hour(age), "en", None, "title", label) for n, age, label in rows]
     split = split_headlines(table(spark, "headlines", [*archive, (0, None, "en", None, "", "POSITIVE")]))
     assert column(split, "split", "headline_id") == ["unlabelled", "unlabelled", "train", "train", "test", "train"]
@@ -27,7 +28,8 @@ def test_without_labels_every_title_is_a_toss_up(spark):
 
 
 def test_the_learned_classifier_agrees_with_held_out_labels(spark, data_dir):
-    labelled = news.train_headline_classifier(spark, data_dir).join(read_table(spark, data_dir, "headlines"), "headline_id")
+    archive = read_table(spark, data_dir, "headlines")
+    labelled = news.train_headline_classifier(spark, data_dir).join(archive, "headline_id")
     rows = labelled.where("split = 'test'").select("label", "predicted_label").toPandas()
     assert len(rows) >= 150
     assert (rows.label == rows.predicted_label).mean() >= 0.75
@@ -51,7 +53,8 @@ def test_a_title_longer_than_the_models_window_is_read_to_its_end():
         evidence = (np.array([0, 50, -50])[inputs["input_ids"]] * inputs["attention_mask"]).sum(axis=1)
         return [np.column_stack([evidence, np.zeros(len(evidence))])]
 
-    session = SimpleNamespace(run=run, get_inputs=lambda: [SimpleNamespace(name=it) for it in ("input_ids", "attention_mask")])
+    wanted = [SimpleNamespace(name=name) for name in ("input_ids", "attention_mask")]
+    session = SimpleNamespace(run=run, get_inputs=lambda: wanted)
     config = {"id2label": {"0": "positive", "1": "negative"}, "max_position_embeddings": 4, "pad_token_id": 2}
     titles = ["up", "down a b", " ", "a b c d " * 99 + "a b c up"]
     assert TextClassifier(tokenizer, session, config).probabilities(titles) == pytest.approx([1, 0, 0.5, 0.505])

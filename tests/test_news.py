@@ -19,7 +19,8 @@ def test_only_complete_json_objects_give_articles(spark):
     good = '{"articles": [{"title": "caf\\u00e9"}]}'
     broken = [None, "", "<html>", good[:-1], good + " x", good + "," + good, f"[{good}]", good.replace('"', "'")]
     other = ['{"Articles": [{}]}', '{"articles": {"title": "a"}}', '{"articles": [{}], "n": NaN}', good + '],"seal":0}']
-    bodies = table(spark, "news_responses", [(n, "A", START, body) for n, body in enumerate([f" {good}\n", *broken, *other])])
+    rows = [(n, "A", START, body) for n, body in enumerate([f" {good}\n", *broken, *other])]
+    bodies = table(spark, "news_responses", rows)
     assert [(row["response_id"], row["title"]) for row in records(news.read_news(bodies))] == [(0, "café")]
 
 
@@ -35,10 +36,12 @@ def test_invalid_articles_use_up_places(spark):
 
 
 def test_publication_times_need_seconds_and_a_zone(spark):
-    texts = ["2024-03-04T23:30:00.5-02:00", "2024-03-04T23:30:00", "2024-02-30T10:00:00Z", "2024-03-04T10:00:00Z\n", " "]
+    unreadable = ["2024-03-04T23:30:00", "2024-02-30T10:00:00Z", "2024-03-04T10:00:00Z\n", " "]
+    texts = ["2024-03-04T23:30:00.5-02:00", *unreadable]
     responses = table(spark, "news_responses", [response(1, "A", [article("t", text) for text in texts])])
     rows = records(news.valid_articles(news.read_news(responses)), "pos")
-    assert (rows[0]["published_at"], rows[0]["published_date"]) == (datetime(2024, 3, 5, 1, 30, 0, 500_000, UTC), date(2024, 3, 5))
+    assert rows[0]["published_at"] == datetime(2024, 3, 5, 1, 30, 0, 500_000, UTC)
+    assert rows[0]["published_date"] == date(2024, 3, 5)
     assert [row["published_at"] for row in rows[1:]] == [None] * 4
 
 
@@ -54,7 +57,8 @@ def test_lexicon_counts_whole_ascii_words_inline_or_by_join(spark, monkeypatch,
 def test_bars_get_their_own_or_the_previous_local_days_sentiment(spark):
     late_evening = "2024-03-05T01:00:00Z"
     titles = [article(title, late_evening) for title in ("gains", "gains", "falls")]
-    scored = sentiment.scored_articles(table(spark, "news_responses", [response(1, "A", titles)]), table(spark, "lexicon", LEXICON))
+    responses = table(spark, "news_responses", [response(1, "A", titles)])
+    scored = sentiment.scored_articles(responses, table(spark, "lexicon", LEXICON))
     symbols = table(spark, "symbols", [("A", 0, None, "America/New_York")])
     bars = with_calendar(table(spark, "bars", [bar("A", 15 + 24 * day, 1.0) for day in range(3)]), symbols)
     local_days = sentiment.daily_sentiment(sentiment.dated_locally(scored, symbols))

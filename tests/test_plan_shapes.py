@@ -67,6 +67,7 @@ def test_the_join_partition_of_a_hot_ticker_is_split(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     ticker = F.when(F.col("id") < 200, F.col("id")).otherwise(0).cast("string").alias("ticker")
     symbols = spark.range(200).select(ticker, F.lit("UTC").alias("tz"))
-    joined = with_calendar(spark.range(30_000).select(ticker, F.timestamp_seconds("id").alias("ts")).distinct(), symbols)
+    times = spark.range(30_000).select(ticker, F.timestamp_seconds("id").alias("ts"))
+    joined = with_calendar(times.distinct(), symbols)
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_text(joined)

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.helpers import INF, NAN, START, bar, column, hour, plan_text, records, table
+from tests.helpers import INF, NAN, START, bar, column, hour, plan_text, records, table, tuples
 from tickloom.operators import monitoring, runs
 from tickloom.sources import run_store
 
@@ -72,11 +72,15 @@ def test_the_store_keeps_odd_experiment_names_apart_and_doubles_no_run(spark, wo
 
 def test_only_usable_calls_about_decided_bars_are_judged(spark):
     bars = table(spark, "bars", [bar("A", n, close) for n, close in enumerate([1.0, 9.0, 9.0, 0.0] + [2.0] * 7)])
-    calls = {"r": {0: 0.0, 1: 0.5, 2: 0.25, 3: 0.9, 5: 0.9, 99: 0.9}, "quiet": {1: 0.1}, "odd": {0: NAN, 1: 1.5, 2: None}}
+    calls = {
+        "r": {0: 0.0, 1: 0.5, 2: 0.25, 3: 0.9, 5: 0.9, 99: 0.9},
+        "quiet": {1: 0.1},
+        "odd": {0: NAN, 1: 1.5, 2: None},
+    }
     rows = [(name, "A", hour(n), p, None, START) for name, by_bar in calls.items() for n, p in by_bar.items()]
     judged = monitoring.judge_directions(table(spark, "predictions", rows * 2), bars)
     assert column(monitoring.run_accuracy(judged), "directional_accuracy", "run_id") == [1, 2 / 3]
-    assert [tuple(row.values()) for row in records(monitoring.run_f1(judged), "run_id")] == [
+    assert tuples(monitoring.run_f1(judged), "run_id") == [
         ("quiet", 0, 0, 0, 1, 0),
         ("r", 0, 0, 1, 2, 0),
     ]
@@ -88,4 +92,4 @@ def test_only_usable_calls_about_decided_bars_are_judged(spark):
 def test_forecasts_are_judged_against_finite_closes_zero_included(spark):
     bars = table(spark, "bars", [bar("A", n, close) for n, close in enumerate([0.0, 4.0, None, NAN])])
     forecasts = table(spark, "predictions", [("r", "A", hour(n), None, 1.0, START) for n in range(5)])
-    assert [tuple(row.values()) for row in records(monitoring.run_squared_error(forecasts, bars))] == [("r", 2, 5, 5 / 16)]
+    assert tuples(monitoring.run_squared_error(forecasts, bars)) == [("r", 2, 5, 5 / 16)]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import column, hour, records, run_sql, table
+from tests.helpers import column, hour, records, run_sql, table, tuples
 from tickloom.errors import MissingInput
 from tickloom.operators import scaling, sequences
 from tickloom.operators.scaling import Scaler
@@ -48,7 +48,8 @@ def test_forecast_samples_are_split_after_they_are_formed(spark):
     rows = sequences.forecast_rows(dataset, table(spark, "symbols", [("A", 0, None, "UTC")]), Series())
     assert sizes(sequences.forecast_sequences(rows, Scaler({}), Series()), "split") == {("train",): 112, ("test",): 28}
     latest = records(sequences.latest_test_sequences(rows, Scaler({}), 3), "ts")
-    assert [(row["x"][0][0], row["x"][-1][0], row["target"]) for row in latest] == [(n - 60, n - 1, n) for n in (197, 198, 199)]
+    ends = [(row["x"][0][0], row["x"][-1][0], row["target"]) for row in latest]
+    assert ends == [(n - 60, n - 1, n) for n in (197, 198, 199)]
 
 
 @pytest.mark.parametrize(("labels", "weights"), [([0, 0, 0, 1], [2 / 3, 2]), ([1, 1], [1]), ([], [])])
@@ -68,7 +69,7 @@ def test_inverse_scaling_undoes_min_max_scaling(spark):
     rows = local_table(spark, [(2.0, 7.0), (4.0, 7.0), (10.0, 7.0)], "a double, b double")
     scaler = scaling.fit_minmax_scaler(rows, ["a", "b"])
     scaled = scaler.transform(rows, ["a", "b"]).withColumn("back", scaler.inverse_scale("a", F.col("a")))
-    assert [tuple(row.values()) for row in records(scaled, "a")] == [(0, 0, 2), (0.25, 0, 4), (1, 0, 10)]
+    assert tuples(scaled, "a") == [(0, 0, 2), (0.25, 0, 4), (1, 0, 10)]
 
 
 def test_scaler_comes_back_from_storage_unchanged(spark, workspace):

@@ -69,6 +69,8 @@ def test_tail_keeps_all_rows_of_a_shorter_series(skewed):
         pytest.param(runs.rank_models, runs_sql.RANK_MODELS_SQL, 2, id="ranks"),
     ],
 )
-def test_queries_are_unchanged_when_their_series_count_as_long(spark, small_data_dir, configure, query, sql, long_series_rows):
+def test_queries_are_unchanged_when_their_series_count_as_long(
+    spark, small_data_dir, configure, query, sql, long_series_rows
+):
     configure(LONG_SERIES_SETTING, long_series_rows)
     assert_same_rows(query(spark, small_data_dir), run_sql(sql, small_data_dir))

@@ -37,6 +37,15 @@ def test_an_absent_or_half_written_dataset_is_refused(spark, workspace):
         read_dataset(spark, workspace.dataset)
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, workspace):
+    notes = Path(workspace.path("responses/notes.txt"))
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        workspace.publish("responses", spark.range(1))
+    assert notes.exists()
+
+
 @pytest.fixture
 def pairs(spark, workspace):
     return KeyedTable(spark, workspace.path("pairs"), PAIRS, ("key",), snapshot_every=3)

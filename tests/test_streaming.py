@@ -19,6 +19,7 @@ from tests.helpers import (
     request,
     response,
     table,
+    tuples,
     write_tables,
 )
 from tickloom.models.serving import predict_requests, saved_predictor, score_histories
@@ -84,10 +85,12 @@ def test_late_and_corrected_bars_revise_only_the_rows_that_depend_on_them(spark,
         if number:
             assert_same_rows(stored, rebuilt(spark, context, sum(deliveries[: number + 1], [])))
     second_batch = spark.read.parquet(workspace.path("live_features/features/data/0000000001-*"))
-    assert records(second_batch.groupBy("ticker").agg(F.min("ts").alias("since"))) == [{"ticker": "A", "since": hour(150)}]
+    assert tuples(second_batch.groupBy("ticker").agg(F.min("ts"))) == [("A", hour(150))]
 
 
-def test_predictions_are_revised_and_withdrawn_across_a_stop(spark, workspace, deliver, context, small_data_dir, stop_before_commit):
+def test_predictions_are_revised_and_withdrawn_across_a_stop(
+    spark, workspace, deliver, context, small_data_dir, stop_before_commit
+):
     predictor = saved_predictor(spark, small_data_dir)
     first, second = random_bars("A", 180), [bar("A", 140, 0.0, fetched=3), bar("A", 180, 101.0)]
     job = partial(stream_predict, spark, predictor, context, deliver(bars=first), workspace)
@@ -104,7 +107,8 @@ def test_predictions_are_revised_and_withdrawn_across_a_stop(spark, workspace, d
 def test_trades_count_once_however_late_or_often_they_come(spark, workspace, deliver, configure, stop_before_commit):
     configure(FILES_PER_BATCH_SETTING, 1)
     trades = [(n, "A", hour(n % 3 + 0.5), float(n), n, START) for n in range(12)]
-    job = partial(stream_ohlcv_bars, spark, deliver(trades=trades[4:8] + [(99, "A", hour(9999), 1.0, 1, START)]), workspace)
+    far_ahead = (99, "A", hour(9999), 1.0, 1, START)
+    job = partial(stream_ohlcv_bars, spark, deliver(trades=[*trades[4:8], far_ahead]), workspace)
     stop_before_commit(job, "bars")
     deliver(trades=trades[:6])
     deliver(trades=trades[5:] * 2)
@@ -113,7 +117,8 @@ def test_trades_count_once_however_late_or_often_they_come(spark, workspace, del
 
 def test_a_response_counts_once_across_a_stop_and_a_second_delivery(spark, workspace, deliver, stop_before_commit):
     first, second = response(1, "A", [article("gains")] * 2), response(2, "A", [article("falls")], fetched=9999)
-    job = partial(stream_daily_sentiment, spark, table(spark, "lexicon", LEXICON), deliver(news_responses=[first]), workspace)
+    lexicon = table(spark, "lexicon", LEXICON)
+    job = partial(stream_daily_sentiment, spark, lexicon, deliver(news_responses=[first]), workspace)
     job()
     deliver(news_responses=[first, second, second, (3, "A", START, "<html>")])
     stop_before_commit(job, "responses")
@@ -129,7 +134,9 @@ def test_a_request_that_comes_again_gets_no_second_response(spark, workspace, de
     assert spark.read.parquet(workspace.path("live_responses/responses/data/*")).count() == 4
 
 
-def test_calls_wait_for_their_bars_and_are_judged_again_after_corrections(spark, workspace, deliver, stop_before_commit):
+def test_calls_wait_for_their_bars_and_are_judged_again_after_corrections(
+    spark, workspace, deliver, stop_before_commit
+):
     bars = random_bars("A", 60)
     calls = [(run, "A", hour(n), n % 5 / 4, None, START) for run in ("r", "s") for n in range(0, 60, 1 + (run == "s"))]
     lone_call = [("withdrawn", "A", hour(12), 0.9, None, START)]
@@ -140,5 +147,6 @@ def test_calls_wait_for_their_bars_and_are_judged_again_after_corrections(spark,
     assert job().where("run_id = 'withdrawn'").count() == 1
     deliver(bars=bars[20:] + corrections, predictions=calls[40:])
     stop_before_commit(job, "accuracies")
-    judged = monitoring.judge_directions(table(spark, "predictions", calls + lone_call), table(spark, "bars", bars + corrections))
+    all_calls = table(spark, "predictions", calls + lone_call)
+    judged = monitoring.judge_directions(all_calls, table(spark, "bars", bars + corrections))
     assert_same_rows(job(), monitoring.run_accuracy(judged))

@@ -19,6 +19,13 @@ def arrays(sql, data_dir, split, truth):
     return rows["x"].combine_chunks().flatten().flatten().to_numpy().reshape(len(rows), -1), rows[truth].to_numpy()
 
 
+def error_of_the_mean(data_dir):
+    """The test samples' squared error when the forecast is always the mean train target."""
+    _, train = arrays(features_sql.FORECAST_SEQUENCES_SQL, data_dir, "train", "target")
+    _, test = arrays(features_sql.FORECAST_SEQUENCES_SQL, data_dir, "test", "target")
+    return np.mean((train.mean() - test) ** 2)
+
+
 def refuse(samples):
     raise RuntimeError("This candidate always fails.")
 
@@ -43,7 +50,8 @@ def test_each_saved_model_reproduces_its_logged_accuracy(spark, compared):
     logged = read_runs(spark, workspace.runs, "direction_v3").collect()
     assert len(logged) == 4
     for run in (it for it in logged if it.status == "FINISHED"):
-        scored = score_sequences(data.samples.where("split = 'test'"), load_model(spark, workspace.model(run.run_id)).model)
+        reloaded = load_model(spark, workspace.model(run.run_id))
+        scored = score_sequences(data.samples.where("split = 'test'"), reloaded.model)
         assert scored.where("label = prediction").count() / data.test_samples == run.metrics["directional_accuracy"]
         assert set(run.metrics) == {"directional_accuracy", "f1_score", "loss", "val_loss"}
         assert (run.params["lookback"], run.params["features"].count(",")) == ("24", 9)
@@ -75,7 +83,8 @@ def test_the_single_classifier_ranks_rises_above_other_samples(spark, data_dir):
 def test_the_logistic_weights_are_where_the_objective_is_flat(spark, data_dir):
     x, label = arrays(features_sql.PREPARE_TRAINING_SQL, data_dir, "train", "label")
     rows = records(training.fit_logistic_classifier(spark, data_dir), "position")
-    assert [(rows[n]["time_step"], rows[n]["feature"]) for n in (0, 12, 240)] == [(0, "close_ret"), (1, "rsi"), (None, "bias")]
+    names = [(rows[n]["time_step"], rows[n]["feature"]) for n in (0, 12, 240)]
+    assert names == [(0, "close_ret"), (1, "rsi"), (None, "bias")]
     *weights, bias = (row["weight"] for row in rows)
     balance = np.where(label, 0.5 / label.mean(), 0.5 / (1 - label.mean()))
     errors = balance * (0.5 + 0.5 * np.tanh((x @ weights + bias) / 2) - label) / len(label)
@@ -94,17 +103,15 @@ def test_training_in_epochs_stops_ten_after_the_best(spark, data_dir):
 
 
 def test_all_six_networks_beat_a_constant_guess_on_the_test_samples(spark, data_dir):
-    train, test = (arrays(features_sql.FORECAST_SEQUENCES_SQL, data_dir, split, "target")[1] for split in ("train", "test"))
-    limits = {"direction": 0.68, "next_close": 0.1 * np.mean((train.mean() - test) ** 2)}
+    limits = {"direction": 0.68, "next_close": 0.1 * error_of_the_mean(data_dir)}
     kept = records(training.train_recurrent_networks(spark, data_dir).where("is_kept"))
     assert len({(row["task"], row["model_type"]) for row in kept}) == len(kept) == 6
     assert [row for row in kept if row["val_loss"] >= limits[row["task"]]] == []
 
 
 def test_the_regressor_beats_the_mean_tenfold(spark, data_dir):
-    _, train_targets = arrays(features_sql.FORECAST_SEQUENCES_SQL, data_dir, "train", "target")
     rows = training.train_regressor(spark, data_dir).toPandas()
-    assert np.mean((rows.predicted_target - rows.target) ** 2) < 0.1 * np.mean((train_targets.mean() - rows.target) ** 2)
+    assert np.mean((rows.predicted_target - rows.target) ** 2) < 0.1 * error_of_the_mean(data_dir)
     scale, center = np.polyfit(rows.target, rows.actual_close, 1)
     np.testing.assert_allclose(rows.predicted_close, rows.predicted_target * scale + center, atol=1e-6)
 
@@ -113,7 +120,8 @@ def test_three_forecasters_are_listed_for_each_tickers_latest_test_samples(spark
     latest = f"SELECT * FROM ({features_sql.FORECAST_SEQUENCES_SQL}) WHERE split = 'test'"
     wanted = run_sql(f"{latest} QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY ts DESC) <= 100", data_dir)
     error = F.avg((F.col("predicted_close") - F.col("actual_close")) ** 2) / F.var_pop("actual_close")
-    summary = training.forecast_prices(spark, data_dir).groupBy("candidate", "model_type").agg(F.count("*"), error).collect()
+    forecasts = training.forecast_prices(spark, data_dir)
+    summary = forecasts.groupBy("candidate", "model_type").agg(F.count("*"), error).collect()
     assert [row[2] for row in summary] == [wanted.num_rows] * 3
     assert max(row[3] for row in summary) < 0.1
 

@@ -26,12 +26,10 @@ from tickloom.streaming.features import MarketContext, refresh_features, stream_
 from tickloom.streaming.requests import stream_requests
 from tickloom.streaming.sentiment import stream_daily_sentiment
 
-CLASSIFIERS = {"standard": estimators.standard_classifiers, "recurrent": estimators.recurrent_classifiers}
-REGRESSORS = {"standard": estimators.standard_regressors, "recurrent": estimators.recurrent_regressors}
-
 OPTIONS = {
     "--by-time": {"action": "store_true", "help": "test on each ticker's latest period, not on the last tickers"},
-    "--models": {"choices": list(CLASSIFIERS), "default": "standard", "help": "linear and tree models, or networks"},
+    "--recurrent": {"action": "store_true", "help": "train recurrent networks instead of linear and tree models"},
+    "--epochs": {"type": int, "help": "the most epochs for a recurrent network"},
     "--experiment": {"default": CURRENT_EXPERIMENT},
     "--model": {"default": SERVED_MODEL, "help": "the row of the saved_models table to serve"},
     "--best": {"action": "store_true", "help": "serve the workspace's most accurate run instead"},
@@ -45,6 +43,14 @@ OPTIONS = {
 Command = Callable[[SparkSession, Namespace, Workspace], None]
 
 
+def _classifiers(args: Namespace) -> list[estimators.Candidate]:
+    return estimators.recurrent_classifiers(args.epochs) if args.recurrent else estimators.standard_classifiers()
+
+
+def _regressors(args: Namespace) -> list[estimators.Candidate]:
+    return estimators.recurrent_regressors(args.epochs) if args.recurrent else estimators.standard_regressors()
+
+
 def _predictor(spark: SparkSession, args: Namespace, workspace: Workspace) -> Predictor:
     if args.best:
         return scoring.best_predictor(spark, workspace, args.experiment)
@@ -82,12 +88,12 @@ def _prepare_training(spark: SparkSession, args: Namespace, workspace: Workspace
 def _train(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     """Train, log and compare three direction classifiers on the stored dataset."""
     data = training.prepare_training(spark, args.input, workspace, args.by_time)
-    training.compare_models(data, CLASSIFIERS[args.models](), workspace, args.experiment).show(truncate=False)
+    training.compare_models(data, _classifiers(args), workspace, args.experiment).show(truncate=False)
 
 
 def _forecast(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     """Train three close forecasters on the stored dataset, and list actual against predicted prices."""
-    forecasting.forecast_prices(spark, args.input, workspace, REGRESSORS[args.models]())
+    forecasting.forecast_prices(spark, args.input, workspace, _regressors(args))
 
 
 def _score(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
@@ -97,13 +103,16 @@ def _score(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
 
 def _leaderboard(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     """Rank each model's latest finished run."""
-    runs = read_table(spark, args.input, "runs") if args.from_input else read_runs(spark, workspace.runs, args.experiment)
+    if args.from_input:
+        runs = read_table(spark, args.input, "runs")
+    else:
+        runs = read_runs(spark, workspace.runs, args.experiment)
     reporting.report_leaderboard(runs, workspace, args.experiment).orderBy("place").show(truncate=False)
 
 
 def _daily(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     """Rebuild the dataset, retrain and report, skipping what is up to date."""
-    stages = daily.daily_stages(spark, args.input, workspace, CLASSIFIERS[args.models]())
+    stages = daily.daily_stages(spark, args.input, workspace, _classifiers(args))
     daily.run_chain(spark, stages, workspace, args.retry_delay).show()
 
 
@@ -114,7 +123,8 @@ def _stream_features(spark: SparkSession, args: Namespace, workspace: Workspace)
 
 def _stream_predictions(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     """Predict for new bars, and revise the predictions that late bars affect."""
-    stream_predict(spark, _predictor(spark, args, workspace), MarketContext.load(spark, args.input), args.inbox, workspace)
+    predictor = _predictor(spark, args, workspace)
+    stream_predict(spark, predictor, MarketContext.load(spark, args.input), args.inbox, workspace)
 
 
 def _stream_requests(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
@@ -150,6 +160,7 @@ def _query(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     workspace.publish(f"queries/{args.name}", _find_query(args.name)(spark, args.input))
 
 
+_TRAINING = ("--recurrent", "--epochs")
 _SERVING = ("--model", "--best", "--experiment")
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "import-bars": (_import_bars, ()),
@@ -157,11 +168,11 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "label-news": (_label_news, ("--model-dir",)),
     "build-dataset": (_build_dataset, ()),
     "prepare-training": (_prepare_training, ("--by-time",)),
-    "train": (_train, ("--by-time", "--models", "--experiment")),
-    "forecast": (_forecast, ("--models",)),
+    "train": (_train, ("--by-time", *_TRAINING, "--experiment")),
+    "forecast": (_forecast, _TRAINING),
     "score": (_score, _SERVING),
     "leaderboard": (_leaderboard, ("--experiment", "--from-input")),
-    "daily": (_daily, ("--models", "--retry-delay")),
+    "daily": (_daily, (*_TRAINING, "--retry-delay")),
     "stream-features": (_stream_features, ("--inbox",)),
     "stream-predictions": (_stream_predictions, ("--inbox", *_SERVING)),
     "stream-requests": (_stream_requests, ("--inbox", *_SERVING)),

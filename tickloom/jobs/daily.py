@@ -29,8 +29,11 @@ _DATASET_INPUTS = ("bars", "symbols", "news_responses", "lexicon")
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the chain. One that names its ``inputs`` is skipped while they, its ``outputs`` and its ``settings``
-    are as it last left them; any other always runs."""
+    """A step of the chain.
+
+    One that names its ``inputs`` is skipped while they, its ``outputs`` and its ``settings`` are as it last
+    left them. Any other always runs.
+    """
 
     name: str
     run: Callable[[], object]
@@ -78,7 +81,9 @@ def run_stage(spark: SparkSession, stage: Stage, workspace: Workspace, retry_del
     return RAN
 
 
-def daily_stages(spark: SparkSession, data_dir: str, workspace: Workspace, candidates: Sequence[Candidate]) -> list[Stage]:
+def daily_stages(
+    spark: SparkSession, data_dir: str, workspace: Workspace, candidates: Sequence[Candidate]
+) -> list[Stage]:
     def logged_runs() -> DataFrame:
         return read_runs(spark, workspace.runs, CURRENT_EXPERIMENT)
 

@@ -1,7 +1,6 @@
 """Training direction classifiers on the stored feature dataset, and logging them as runs."""
 
 import logging
-import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
-from tickloom.jobs.workspace import Workspace
+from tickloom.jobs.workspace import Workspace, new_run_id
 from tickloom.models.estimators import Candidate, Model
 from tickloom.models.serving import Predictor, save_model, score_sequences
 from tickloom.operators.runs import CURRENT_EXPERIMENT, FAILED, FINISHED
@@ -59,7 +58,7 @@ class Run:
     status: str = FAILED
     metrics: Mapping[str, float] = field(default_factory=dict)
     val_losses: Sequence[float | None] | None = None
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str = field(default_factory=new_run_id)
     start_time: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def as_row(self) -> tuple:
@@ -142,8 +141,9 @@ def compare_models(
 ) -> DataFrame:
     """Run ``train_candidates`` and return one row per candidate with its scores on the test split."""
     sizes = CLASSIFIER_LOOKBACK, data.train_samples, data.test_samples
+    scores = "directional_accuracy", "f1_score"
     rows = [
-        (number, run.params["model_type"], run.status, *sizes, *map(run.metrics.get, ("directional_accuracy", "f1_score")))
+        (number, run.params["model_type"], run.status, *sizes, *map(run.metrics.get, scores))
         for number, run in enumerate(train_candidates(data, candidates, workspace, experiment), start=1)
     ]
     return local_table(data.samples.sparkSession, rows, _COMPARISON_SCHEMA)

@@ -1,10 +1,17 @@
 """Where the jobs keep their results."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources import files
 from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.tables import write_parquet
+
+
+def new_run_id() -> str:
+    return uuid.uuid4().hex
 
 
 @dataclass(frozen=True)
@@ -43,5 +50,6 @@ class Workspace:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result table in place of its previous edition, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        files.check_replaceable(rows.sparkSession, self.path(name))
+        write_parquet(rows, self.path(name), "overwrite")
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))

@@ -103,7 +103,10 @@ def logistic_candidate() -> Candidate:
 
 
 def least_squares_candidate() -> Candidate:
-    return Candidate("LinearRegression", lambda samples: Fitted(fit_least_squares(pack(only(samples, TRAIN), NEXT_CLOSE))))
+    def fit(samples: DataFrame) -> Fitted:
+        return Fitted(fit_least_squares(pack(only(samples, TRAIN), NEXT_CLOSE)))
+
+    return Candidate("LinearRegression", fit)
 
 
 def standard_classifiers() -> list[Candidate]:
@@ -126,9 +129,11 @@ def standard_regressors() -> list[Candidate]:
     ]
 
 
-def recurrent_classifiers(schedule: Schedule = DIRECTION_SCHEDULE) -> list[Candidate]:
+def recurrent_classifiers(epochs: int | None = None) -> list[Candidate]:
+    schedule = DIRECTION_SCHEDULE.lasting(epochs)
     return [network_candidate(direction_design(cell), schedule) for cell in RECURRENT_CELLS]
 
 
-def recurrent_regressors(schedule: Schedule = FORECAST_SCHEDULE) -> list[Candidate]:
+def recurrent_regressors(epochs: int | None = None) -> list[Candidate]:
+    schedule = FORECAST_SCHEDULE.lasting(epochs)
     return [network_candidate(next_close_design(cell), schedule) for cell in RECURRENT_CELLS]

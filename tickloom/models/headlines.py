@@ -41,8 +41,8 @@ def fit_headline_classifier(labelled: DataFrame) -> PipelineModel:
 
 def label_headlines(titled: DataFrame, classifier: PipelineModel) -> DataFrame:
     """Add the ``probability`` that each title is positive, its ``predicted_label`` and its ``score``."""
-    scored = classifier.transform(titled).select(*titled.columns, vector_to_array("probability")[1].alias("probability"))
-    return with_verdict(scored)
+    probability = vector_to_array("probability")[1].alias("probability")
+    return with_verdict(classifier.transform(titled).select(*titled.columns, probability))
 
 
 def with_verdict(scored: DataFrame) -> DataFrame:

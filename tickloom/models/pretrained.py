@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.errors import MissingInput
 from tickloom.models.headlines import with_verdict
-from tickloom.models.shipping import ship_package
+from tickloom.models.shipping import ship_file, ship_package
 from tickloom.operators.sentiment import POSITIVE
 from tickloom.sources import files
 
@@ -67,11 +67,11 @@ class TextClassifier:
 
 
 @lru_cache(maxsize=1)
-def _load(folder: Path) -> TextClassifier:
+def _load(shipped: tuple[str, ...]) -> TextClassifier:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    model, tokenizer, config = (folder / name for name in MODEL_FILES)
+    model, tokenizer, config = (Path(SparkFiles.get(name)) for name in shipped)
     # Spark already runs one task per core.
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = options.inter_op_num_threads = 1
@@ -82,21 +82,18 @@ def _load(folder: Path) -> TextClassifier:
 def label_with_pretrained(titled: DataFrame, model_dir: str) -> DataFrame:
     """Add ``probability``, ``predicted_label`` and ``score`` to rows with a non-null ``title``.
 
-    Spark copies the folder to each executor once, and each Python worker loads it once. Within one
-    application, different models need folders of different names.
+    Each executor fetches the model once, and each Python worker loads it once.
     """
     spark = titled.sparkSession
     missing = [name for name in MODEL_FILES if not files.exists(spark, f"{model_dir}/{name}")]
     if missing:
         raise MissingInput(f"The model folder {model_dir} lacks {', '.join(missing)}.")
-    location = files.qualified(spark, model_dir)
-    folder_name = location.rsplit("/", 1)[-1]
-    spark.sparkContext.addFile(location, recursive=True)
+    shipped = tuple(ship_file(spark, f"{model_dir}/{name}") for name in MODEL_FILES)
     ship_package(spark)
 
     @F.arrow_udf("double")
     def positive_probability(titles: pa.Array) -> pa.Array:
-        classifier = _load(Path(SparkFiles.get(folder_name)))
+        classifier = _load(shipped)
         distinct = titles.dictionary_encode()
         return pa.array(classifier.probabilities(distinct.dictionary.to_pylist())).take(distinct.indices)
 

@@ -1,4 +1,4 @@
-"""Makes this package importable in the executors' Python workers."""
+"""Sending this package and model files to the executors' Python workers."""
 
 import io
 import zipfile
@@ -30,3 +30,11 @@ def ship_package(spark: SparkSession) -> None:
         files.write_bytes(spark, path, buffer.getvalue())
         context.addPyFile(files.qualified(spark, path))
         _served_applications.add(context.applicationId)
+
+
+def ship_file(spark: SparkSession, path: str) -> str:
+    """Have each executor fetch a file once. Returns its name for ``SparkFiles.get``, which no other file has."""
+    copy = f"{scratch_folder(spark)}-{path.rsplit('/', 1)[-1]}"
+    files.copy(spark, path, copy)
+    spark.sparkContext.addFile(files.qualified(spark, copy))
+    return copy.rsplit("/", 1)[-1]

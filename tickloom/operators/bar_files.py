@@ -55,12 +55,9 @@ def parse_bar_lines(bar_files: DataFrame) -> DataFrame:
     headers = {"ts": time_header, **VALUE_HEADERS}
     origin = ("file_id", "bar_interval", "ticker", "fetched_at")
     # Columns are located once per file, so its lines carry a few numbers and not the header.
-    located = (
-        _with_header(bar_files)
-        .where(F.col("bar_interval").isNotNull())
-        .withColumns({f"{name}_at": F.array_position("header", title).cast("int") - 1 for name, title in headers.items()})
-        .withColumn("width", F.size("header"))
-    )
+    places = {f"{name}_at": F.array_position("header", title).cast("int") - 1 for name, title in headers.items()}
+    usable = _with_header(bar_files).where(F.isnotnull("bar_interval"))
+    located = usable.withColumns({**places, "width": F.size("header")})
     lines = (
         located.select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))

@@ -147,7 +147,8 @@ def lagged_returns(lags: int = 10, column: str = "close") -> Indicator:
 def rate_of_change(rows: int = 10, column: str = "close") -> Indicator:
     """``roc``: the change over ``rows`` rows, in percent."""
     base = F.col("_roc_base")
-    return Indicator({"roc": ratio(100 * (F.col(column) - base), base)}, {"_roc_base": lagged(column, rows)}, before=rows)
+    change = ratio(100 * (F.col(column) - base), base)
+    return Indicator({"roc": change}, {"_roc_base": lagged(column, rows)}, before=rows)
 
 
 def sma(rows: int, column: str = "close") -> Indicator:

@@ -9,6 +9,7 @@ from tickloom.operators.bars import latest_fetch, measure_bars, price_series
 from tickloom.operators.indicators import add_indicators, forward_label
 from tickloom.operators.runs import conform_runs, with_place
 from tickloom.sources.schemas import BAR_KEY
+from tickloom.sources.scratch import materialize
 
 
 def direction_calls(predictions: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ def with_accuracy(counts: DataFrame) -> DataFrame:
 
 def run_accuracy(judged: DataFrame) -> DataFrame:
     """Per run: how many calls were judged, how many were right, and the share."""
-    correct = F.count_if(F.col("prediction") == F.col("label"))
-    return with_accuracy(judged.groupBy("run_id").agg(F.count("*").alias("judged_count"), correct.alias("correct_count")))
+    correct = F.count_if(F.col("prediction") == F.col("label")).alias("correct_count")
+    return with_accuracy(judged.groupBy("run_id").agg(F.count("*").alias("judged_count"), correct))
 
 
 def run_f1(judged: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def run_log_loss(judged: DataFrame) -> DataFrame:
 def run_squared_error(predictions: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per run: the mean squared error of its close forecasts, in prices and relative to the range of all closes."""
     close, forecast = F.col("close"), F.col("forecast_close")
-    actuals = latest_fetch(fetches, ["close"]).where(is_finite(close))
+    # Stored, as they are read twice, and as Spark can split a skewed join only between two plain shuffles.
+    actuals = materialize(latest_fetch(fetches, ["close"]).where(is_finite(close)).drop("fetched_at"))
     forecasts = predictions.where(is_finite(forecast)).select("run_id", *BAR_KEY, "forecast_close").distinct()
     errors = (
         forecasts.join(actuals, list(BAR_KEY))
@@ -68,7 +70,7 @@ def run_squared_error(predictions: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def realized_leaderboard(accuracies: DataFrame, runs: DataFrame) -> DataFrame:
     """Rank each experiment's models by the pooled ``run_accuracy`` of their runs, beside what training logged."""
-    described = conform_runs(runs).select("run_id", "experiment", "model", F.col("directional_accuracy").alias("logged"))
+    described = conform_runs(runs).withColumnRenamed("directional_accuracy", "logged")
     models = (
         accuracies.join(described, "run_id")
         .groupBy("experiment", "model")

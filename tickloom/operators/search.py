@@ -9,6 +9,9 @@ from tickloom.functions.text import holds_all, search_words
 from tickloom.operators.series import Series
 from tickloom.sources.scratch import materialize
 
+# Only this many of the terms' words are told apart by how common they are. That affects speed, never a match.
+_COMMON_WORDS = 50_000
+
 
 def _newest_first() -> tuple[Column, Column]:
     return F.desc_nulls_last("published_at"), F.asc("headline_id")
@@ -36,12 +39,10 @@ def match_terms(headlines: DataFrame, terms: DataFrame, columns: Sequence[str])
     """
     ticker_terms = terms.select("ticker", F.sort_array(search_words(F.col("term"))).alias("term"))
     term_words = ticker_terms.select("term").distinct().select("term", F.explode("term").alias("word"))
-    rarity = F.struct("count", -F.length("word"), "word")
-    anchors = (
-        term_words.join(term_words.groupBy("word").count(), "word")
-        .groupBy("term")
-        .agg(F.min_by("word", rarity).alias("word"))
-    )
+    common = term_words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(_COMMON_WORDS)
+    rarity = F.struct(F.zeroifnull("count"), -F.length("word"), "word")
+    counted = term_words.join(F.broadcast(common), "word", "left")
+    anchors = counted.groupBy("term").agg(F.min_by("word", rarity).alias("word"))
     titles = headlines.select("headline_id", *columns, search_words(F.col("title")).alias("words"))
     candidates = titles.select("headline_id", F.explode_outer("words").alias("word")).join(materialize(anchors), "word")
     return (

@@ -41,7 +41,11 @@ class Series:
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, key: str = "ticker", order: Sequence[str | Column] = ("ts",), one_row_per: str | None = None
+        cls,
+        rows: DataFrame,
+        key: str = "ticker",
+        order: Sequence[str | Column] = ("ts",),
+        one_row_per: str | None = None,
     ) -> "Series":
         """Find the long series in one pass that shuffles only counts.
 

@@ -21,7 +21,7 @@ def only(rows: DataFrame, split: str) -> DataFrame:
 
 
 def ordered_split(rows: DataFrame, series: Series | None = None, share: Fraction = TRAIN_SHARE) -> DataFrame:
-    """Split every series by time: its first ``floor(share * n)`` rows train. Also adds ``Series.numbered``'s columns."""
+    """Split every series by time: its first ``floor(share * n)`` rows train. Also numbers the rows."""
     numbered = (series or Series.measure(rows)).numbered(rows)
     is_train = F.col("row_no") * share.denominator <= F.col("series_rows") * share.numerator
     return numbered.withColumn("split", _split_name(is_train))

@@ -21,7 +21,8 @@ def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars in the provider's hourly and daily CSV exports, as stored; bad lines are set aside."""
-    return ingest.normalize_bars(read_table(spark, data_dir, "bar_files"), Workspace.temporary(spark)).drop("fetched_at")
+    stored = ingest.normalize_bars(read_table(spark, data_dir, "bar_files"), Workspace.temporary(spark))
+    return stored.drop("fetched_at")
 
 
 def rejected_bar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars rolled up by each exchange's own calendar date."""
-    return bars.daily_bars(bars.latest_fetch(read_table(spark, data_dir, "bars")), read_table(spark, data_dir, "symbols"))
+    hourly = bars.latest_fetch(read_table(spark, data_dir, "bars"))
+    return bars.daily_bars(hourly, read_table(spark, data_dir, "symbols"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ def scaled_sql(rows: str, features: Sequence[str], scaler: str) -> str:
 def label_sequences_sql(rows: str, scaler: str) -> str:
     return f"""
     SELECT ticker, ts, split,
-           list(step) OVER (PARTITION BY ticker, split ORDER BY ts ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS x, label
+           list(step) OVER (PARTITION BY ticker, split ORDER BY ts ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS x,
+           label
     FROM ({scaled_sql(rows, CLASSIFIER_FEATURES, scaler)})
     QUALIFY len(x) = 24
     """

@@ -62,7 +62,8 @@ def rate_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stochastic_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the close stands within the range of the last 14 bars."""
-    return _over_bars(spark, data_dir, [indicators.stochastic_k()], ["high", "low", "close"]).select(*BAR_KEY, "stoch_k")
+    rows = _over_bars(spark, data_dir, [indicators.stochastic_k()], ["high", "low", "close"])
+    return rows.select(*BAR_KEY, "stoch_k")
 
 
 def atr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +105,5 @@ def trade_macd_obv(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = read_table(spark, data_dir, "trades")
     series = Series.measure(trades, order=("ts", "trade_id"))
     wanted = [indicators.macd(column="price"), indicators.obv("price", F.col("shares"))]
-    return add_indicators(priced_trades(trades), wanted, series).select("trade_id", *BAR_KEY, "macd", "signal_line", "obv")
+    rows = add_indicators(priced_trades(trades), wanted, series)
+    return rows.select("trade_id", *BAR_KEY, "macd", "signal_line", "obv")

@@ -62,8 +62,9 @@ def join_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_prior_day_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed bar with the sentiment of its exchange's previous day, so that none sees news from its future."""
-    responses, lexicon, symbols = (read_table(spark, data_dir, name) for name in ("news_responses", "lexicon", "symbols"))
-    daily = sentiment.daily_sentiment(sentiment.dated_locally(sentiment.scored_articles(responses, lexicon), symbols))
+    responses, lexicon = (read_table(spark, data_dir, name) for name in ("news_responses", "lexicon"))
+    scored = sentiment.scored_articles(responses, lexicon)
+    daily = sentiment.daily_sentiment(sentiment.dated_locally(scored, read_table(spark, data_dir, "symbols")))
     return sentiment.join_sentiment(calendar_features(spark, data_dir), daily, lag_days=1).select(*_BAR_SENTIMENT)
 
 

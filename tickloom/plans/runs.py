@@ -40,7 +40,9 @@ def _finished(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_run_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest finished run of every model type in every experiment."""
     latest = runs.latest_run_per_model(_finished(spark, data_dir)).withColumnRenamed("run_count", "finished_runs")
-    return latest.select("run_id", "experiment", "model", "start_time", "directional_accuracy", "f1_score", "finished_runs")
+    return latest.select(
+        "run_id", "experiment", "model", "start_time", "directional_accuracy", "f1_score", "finished_runs"
+    )
 
 
 def rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run to serve for each preferred experiment, falling back to the previous one where it doesn't exist."""
     experiments = read_table(spark, data_dir, "experiments")
     chosen = runs.resolve_experiment(experiments, PREFERRED_EXPERIMENTS, PREVIOUS_EXPERIMENT)
-    relevant = read_table(spark, data_dir, "runs").where(F.col("experiment").isin(*PREFERRED_EXPERIMENTS, PREVIOUS_EXPERIMENT))
+    is_relevant = F.col("experiment").isin(*PREFERRED_EXPERIMENTS, PREVIOUS_EXPERIMENT)
+    relevant = read_table(spark, data_dir, "runs").where(is_relevant)
     best = chosen.join(runs.best_run(runs.conform_runs(relevant)), "experiment")
     return best.select("preferred", "experiment", "run_id", "model", "status", "start_time", "directional_accuracy")
 

@@ -1,18 +1,18 @@
 """The run reports in DuckDB SQL."""
 
+from tickloom.operators.runs import METRICS
 from tickloom.plans.bars_sql import LATEST_FETCH_SQL, finite_sql
 from tickloom.plans.indicators_sql import FORWARD_LABEL_SQL
 
-_METRICS = ", ".join(
-    finite_sql(f"metrics['{name}']") + f" AS {name}" for name in ("directional_accuracy", "f1_score", "loss", "val_loss")
-)
+_METRICS = ", ".join(finite_sql(f"metrics['{name}']") + f" AS {name}" for name in METRICS)
 _RUNS_SQL = f"SELECT run_id, experiment, status, start_time, params['model_type'] AS model, {_METRICS} FROM runs"
 
 LOG_RUNS_SQL = f"""
 SELECT run_id, coalesce(kind, 'none') AS kind, coalesce(name, '') AS name, experiment, status, start_time,
        param_value, {finite_sql("metric_value")} AS metric_value
 FROM runs LEFT JOIN (
-    SELECT run_id, 'param' AS kind, unnest(map_keys(params)) AS name, unnest(map_values(params)) AS param_value FROM runs
+    SELECT run_id, 'param' AS kind, unnest(map_keys(params)) AS name, unnest(map_values(params)) AS param_value
+    FROM runs
     UNION ALL BY NAME
     SELECT run_id, 'metric' AS kind, unnest(map_keys(metrics)) AS name, unnest(map_values(metrics)) AS metric_value
     FROM runs
@@ -45,10 +45,10 @@ SELECT run_id, experiment, model, start_time, directional_accuracy, f1_score, fi
 """
 
 RANK_MODELS_SQL = f"""
-SELECT experiment,
-       (row_number() OVER (PARTITION BY experiment ORDER BY directional_accuracy DESC NULLS LAST, run_id))::INT AS place,
-       run_id, model, directional_accuracy, f1_score, loss, val_loss, start_time
+SELECT experiment, (row_number() OVER w)::INT AS place, run_id, model, directional_accuracy, f1_score, loss, val_loss,
+       start_time
 FROM ({_LATEST_SQL})
+WINDOW w AS (PARTITION BY experiment ORDER BY directional_accuracy DESC NULLS LAST, run_id)
 """
 
 MODEL_LEADERBOARD_SQL = f"""

@@ -57,8 +57,8 @@ def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     predictor = serving.saved_predictor(spark, data_dir)
     dataset, _ = feature_rows(spark, data_dir)
     answers = serving.score_histories(requests.latest_histories(dataset, predictor.scaler), predictor.model)
-    listed = read_table(spark, data_dir, "symbols").join(answers, "ticker", "left")
-    return listed.select("ticker", "last_ts", "status", "probability", "prediction").fillna(requests.TOO_SHORT, "status")
+    listed = read_table(spark, data_dir, "symbols").join(answers, "ticker", "left").fillna(requests.TOO_SHORT, "status")
+    return listed.select("ticker", "last_ts", "status", "probability", "prediction")
 
 
 def score_sequences(spark: SparkSession, data_dir: str, model: str = LINEAR_MODEL) -> DataFrame:

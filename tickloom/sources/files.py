@@ -35,6 +35,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*locate(spark, source), *locate(spark, target), False, settings)
+
+
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to let a write replace a folder that holds anything but the files of a table that Spark wrote."""
+    foreign = [name for name in list_names(spark, folder) if not name.startswith(("part-", "_", ".part-", "._"))]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an earlier result.")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:

@@ -80,7 +80,7 @@ class KeyedTable:
         return lambda stored: stored.where(F.col(self.key[0]) >= lowest).join(rows, list(self.key), "left_semi")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table lacks."""
+        """Those of ``rows``, one per key, whose key the table lacks."""
         return rows.join(self.sharing_keys_with(rows)(self.versions()), list(self.key), "left_anti")
 
     def merge(self, rows: DataFrame, combine: Transform) -> DataFrame:
@@ -102,7 +102,8 @@ class KeyedTable:
         The table's owner may remove them while no job is running.
         """
         live = {commit.folder for commit in self._live()}
-        return [f"{self.path}/data/{name}" for name in files.list_names(self.spark, f"{self.path}/data") if name not in live]
+        folders = files.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in folders if name not in live]
 
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, f"{self.path}/commits")

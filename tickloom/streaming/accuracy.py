@@ -48,7 +48,7 @@ def _take_in(batch: DataFrame, outcomes: KeyedTable, calls: KeyedTable, accuraci
     fetches, predictions = (batch.where(F.col("feed") == feed) for feed in ("bars", "predictions"))
     changed_bars = newer_fetches(price_series(fetches, ["close"]), outcomes)
     revised = revise(outcomes, changed_bars, _with_outcomes, looks_ahead=True)
-    new_calls = calls.upsert(direction_calls(calls.unseen(predictions)))
+    new_calls = calls.upsert(calls.unseen(direction_calls(predictions)))
 
     standing = outcomes.read(outcomes.sharing_keys_with(new_calls))
     superseded = outcomes.read(outcomes.sharing_keys_with(revised))

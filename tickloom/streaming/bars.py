@@ -28,7 +28,7 @@ def stream_ohlcv_bars(spark: SparkSession, inbox: str, workspace: Workspace) ->
 
     def take_in(trades: DataFrame, batch_id: int) -> None:
         ledger = counted.for_batch(batch_id)
-        new_trades = ledger.upsert(priced_trades(ledger.unseen(trades)))
+        new_trades = ledger.upsert(ledger.unseen(priced_trades(trades)))
         bars.for_batch(batch_id).merge(trades_as_bars(new_trades), combine_bars)
 
     drain(read_feed(spark, inbox, "trades"), folder, take_in)

@@ -15,7 +15,7 @@ def stream_requests(spark: SparkSession, predictor: Predictor, inbox: str, works
 
     def take_in(requests: DataFrame, batch_id: int) -> None:
         answered = responses.for_batch(batch_id)
-        answered.upsert(predict_requests(answered.unseen(requests), predictor))
+        answered.upsert(predict_requests(answered.unseen(requests.dropDuplicates(["request_id"])), predictor))
 
     drain(read_feed(spark, inbox, "requests"), folder, take_in)
     return responses.read()

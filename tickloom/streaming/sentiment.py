@@ -27,8 +27,8 @@ def stream_daily_sentiment(spark: SparkSession, lexicon: DataFrame, inbox: str,
 
     def take_in(responses: DataFrame, batch_id: int) -> None:
         ledger = counted.for_batch(batch_id)
-        new = ledger.unseen(responses).dropDuplicates(["response_id"])
-        days.for_batch(batch_id).merge(scored_articles(new, lexicon).withColumn("article_count", F.lit(1)), _add_up_days)
+        scored = scored_articles(ledger.unseen(responses.dropDuplicates(["response_id"])), lexicon)
+        days.for_batch(batch_id).merge(scored.withColumn("article_count", F.lit(1)), _add_up_days)
         ledger.upsert(responses.select("response_id").distinct())
 
     drain(read_feed(spark, inbox, "news_responses"), folder, take_in)
