@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the join partition of a hot ticker even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows and networks do much work per byte, so small shuffle partitions are still worth their own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # The default encoding, INT96, has no statistics, so time filters could not skip stored row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression makes wide projections several times slower to build.

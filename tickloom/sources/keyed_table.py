@@ -53,6 +53,11 @@ class KeyedTable:
         """The stored rows with their ``version``, outdated ones included. A plain scan."""
         return self._stack(self._live())
 
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """Of rows that have a ``version``, the newest for each key."""
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "version")
+
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks rows by their key first, so that only those are shuffled."""
         live = self._live()
@@ -60,10 +65,10 @@ class KeyedTable:
             rows = self._stack(live)
             return (narrow(rows) if narrow else rows).drop("version")
         if narrow:
-            return self._newest(narrow(self._stack(live)))
+            return self.newest(narrow(self._stack(live)))
         # The oldest folder usually holds nearly everything. It only has to be checked against the changed keys.
         oldest, changes = self._scan(live[0]), self._stack(live[1:])
-        return self._newest(changes).unionByName(oldest.join(changes, list(self.key), "left_anti"))
+        return self.newest(changes).unionByName(oldest.join(changes, list(self.key), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, all or none. Returns them as stored."""
@@ -121,10 +126,6 @@ class KeyedTable:
         scans = [self._scan(commit).withColumn("version", F.lit(commit.version)) for commit in commits]
         return reduce(DataFrame.union, scans) if scans else local_table(self.spark, [], f"{self.schema}, version int")
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "version")
-
     def _commit(self, rows: DataFrame, version: int, kind: str) -> _Commit:
         commit = _Commit(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
         write_parquet(rows.to(StructType.fromDDL(self.schema)), f"{self.path}/data/{commit.folder}")

@@ -51,14 +51,14 @@ def _feature_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def _with_indicators(bars: DataFrame, series: Series) -> DataFrame:
-    # The averages and the running total depend on all history; they resume from the first context row.
     indicators = standard_indicators(resume=True)
     return add_indicators(bars, [*indicators, context_marker(max(it.before for it in indicators))], series)
 
 
 def _revise_features(table: KeyedTable, fetches: DataFrame, context: MarketContext) -> DataFrame:
     bars = with_context(price_series(fetches), context.symbols, context.daily_sentiment)
-    return revise(table, newer_fetches(bars, table), _with_indicators)
+    # The averages and the running total depend on all history; they resume from the first context row.
+    return revise(table, newer_fetches(bars, table), _with_indicators, resumed=["ema_9", "ema_12", "ema_26", "obv"])
 
 
 def refresh_features(spark: SparkSession, context: MarketContext, inbox: str, workspace: Workspace) -> DataFrame:
@@ -82,11 +82,10 @@ def stream_predict(
     predictions = KeyedTable(spark, f"{folder}/predictions", _PREDICTION_SCHEMA, SERIES_KEY)
 
     def predict(rows: DataFrame, series: Series) -> DataFrame:
-        inputs = rows.drop("probability", "prediction", "context_from")
-        marked = add_indicators(inputs.where("complete"), [context_marker(MIN_HISTORY - 1)], series)
+        marked = add_indicators(rows.where("complete"), [context_marker(MIN_HISTORY - 1)], series)
         scored = score_histories(rolling_histories(marked, predictor.scaler, series), predictor.model)
         # An incomplete row is stored without a prediction, which withdraws any that it had.
-        return scored.unionByName(inputs.where(~F.col("complete")), allowMissingColumns=True)
+        return scored.unionByName(rows.where(~F.col("complete")), allowMissingColumns=True)
 
     def take_in(fetches: DataFrame, batch_id: int) -> None:
         revised = _revise_features(features.for_batch(batch_id), fetches, context)

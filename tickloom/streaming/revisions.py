@@ -5,7 +5,8 @@ A change is therefore recomputed from the context that the last row before it na
 from the change onwards are written. Tickers without changes are neither shuffled nor written.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from tickloom.sources.scratch import materialize
 
 SERIES_KEY = ("ts", "ticker")
 # The row before a change is looked for this far back. A ticker that was silent for longer is recomputed whole.
-_SEARCH_HORIZON = "INTERVAL 60 DAYS"
+_SEARCH_HORIZON = timedelta(days=60)
+_ABOVE_ALL_VERSIONS = 2**31 - 1
 
 
 def context_marker(rows: int) -> Indicator:
@@ -26,17 +28,21 @@ def context_marker(rows: int) -> Indicator:
     return earlier("context_from", "ts", rows - 1)
 
 
+def _since_earliest(rows: DataFrame, column: str, margin: timedelta = timedelta()) -> Column:
+    """A constant lower bound on ``ts``, which lets a scan skip the row groups of older history."""
+    (earliest,) = rows.select(F.unix_micros(F.min(column)) - margin // timedelta(microseconds=1)).first()
+    return F.col("ts") >= F.timestamp_micros(F.lit(earliest))
+
+
 def newer_fetches(bars: DataFrame, table: KeyedTable) -> DataFrame:
     """Those of a batch's bars, one row each, that the table lacks or holds only from an older fetch."""
     bars = materialize(bars)
+    if table.is_empty():
+        return bars
     stored = table.sharing_keys_with(bars)(table.versions())
     known = stored.select(*(F.col(name).alias(f"known_{name}") for name in (*BAR_KEY, "fetched_at")))
     same_bar = [F.col(name) == F.col(f"known_{name}") for name in BAR_KEY]
-    return bars.join(known, [*same_bar, F.col("fetched_at") <= F.col("known_fetched_at")], "left_anti")
-
-
-def _earliest(rows: DataFrame, column: str) -> Column:
-    return rows.select(F.min(column)).scalar()
+    return materialize(bars.join(known, [*same_bar, F.col("fetched_at") <= F.col("known_fetched_at")], "left_anti"))
 
 
 def _spans(changed: DataFrame, table: KeyedTable) -> DataFrame:
@@ -44,7 +50,7 @@ def _spans(changed: DataFrame, table: KeyedTable) -> DataFrame:
     firsts = changed.groupBy("ticker").agg(F.min("ts").alias("revised_from"))
     last_rows_before = (
         table.versions()
-        .where(F.col("ts") >= _earliest(firsts, "revised_from") - F.expr(_SEARCH_HORIZON))
+        .where(_since_earliest(changed, "ts", _SEARCH_HORIZON))
         .join(firsts, "ticker")
         .where(F.col("ts") < F.col("revised_from"))
         .groupBy("ticker")
@@ -54,29 +60,30 @@ def _spans(changed: DataFrame, table: KeyedTable) -> DataFrame:
     return firsts.join(last_rows_before, "ticker", "left").withColumn("needed_from", needed_from)
 
 
+def _with_context(changed: DataFrame, table: KeyedTable) -> DataFrame:
+    """The changed rows and the stored rows around them, each with its ticker's ``revised_from``."""
+    spans = materialize(_spans(changed, table))
+    stored = table.versions().where(_since_earliest(spans, "needed_from"))
+    both = stored.unionByName(changed.withColumn("version", F.lit(_ABOVE_ALL_VERSIONS)), allowMissingColumns=True)
+    return table.newest(both.join(spans, "ticker").where(F.col("ts") >= F.col("needed_from")))
+
+
 def revise(
     table: KeyedTable,
     changed: DataFrame,
     recompute: Callable[[DataFrame, Series], DataFrame],
+    resumed: Sequence[str] = (),
     looks_ahead: bool = False,
 ) -> DataFrame:
     """Put the ``changed`` rows into the table, update all that depend on them, and return what was written.
 
-    ``recompute`` gets the end of each changed series and returns it with the derived columns and a
-    ``context_marker``. If its windows look ahead, the context rows change as well and are written too.
+    ``recompute`` gets the end of each changed series, with the columns of ``changed`` and the stored values
+    of the ``resumed`` ones. It adds the derived columns and a ``context_marker``. If its windows look
+    ahead, the context rows change as well and are written too.
     """
     if table.is_empty():
-        rows = table.read().unionByName(changed, allowMissingColumns=True)
-        return table.upsert(recompute(rows, Series.measure(changed)))
-    spans = materialize(_spans(changed, table))
-
-    def needed(stored: DataFrame) -> DataFrame:
-        recent = stored.where(F.col("ts") >= _earliest(spans, "needed_from"))
-        return recent.join(spans, "ticker").where(F.col("ts") >= F.col("needed_from")).select(*stored.columns)
-
-    series = Series.measure(needed(table.versions()).select("ticker").union(changed.select("ticker")))
-    rows = table.read(needed).join(changed, list(BAR_KEY), "left_anti").unionByName(changed, allowMissingColumns=True)
-    revised = recompute(rows, series)
-    if not looks_ahead:
-        revised = revised.join(spans, "ticker").where(F.col("ts") >= F.col("revised_from"))
-    return table.upsert(revised)
+        rows = changed.withColumns({"revised_from": F.col("ts"), **dict.fromkeys(resumed, F.lit(None).cast("double"))})
+    else:
+        rows = materialize(_with_context(changed, table).select(*changed.columns, *resumed, "revised_from"))
+    revised = recompute(rows, Series.measure(rows))
+    return table.upsert(revised if looks_ahead else revised.where(F.col("ts") >= F.col("revised_from")))
