@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
 from tickloom.jobs.workspace import Workspace, new_run_id
+from tickloom.models.blocks import shard_count
 from tickloom.models.estimators import Candidate, Model
 from tickloom.models.serving import Predictor, save_model, score_sequences
 from tickloom.operators.runs import CURRENT_EXPERIMENT, FAILED, FINISHED
@@ -48,6 +49,10 @@ class TrainingSet:
     train_samples: int
     test_samples: int
 
+    def for_fitting(self) -> DataFrame:
+        """The samples with their class weights, in as many partitions as their number calls for."""
+        return with_class_weights(self.samples).coalesce(shard_count(self.samples.sparkSession, self.train_samples))
+
 
 @dataclass(frozen=True)
 class Run:
@@ -125,7 +130,7 @@ def train_candidates(
 
     The candidates train side by side: a fit is a chain of short jobs, and one fills the gaps of another.
     """
-    weighted = replace(data, samples=with_class_weights(data.samples))
+    weighted = replace(data, samples=data.for_fitting())
     with ThreadPoolExecutor(len(candidates)) as pool:
         attempts = [
             pool.submit(_attempt, candidate, number, weighted, workspace, experiment)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.models.networks import Task
@@ -21,6 +21,16 @@ from tickloom.operators.splits import TRAIN
 from tickloom.sources.scratch import cached
 
 _BLOCK_SAMPLES = 1_024
+# A vector is shuffled in slices of this many values, one column each.
+_LANES = 16
+# A shard has enough samples to be worth a task, and few enough for a short one.
+MIN_SHARD_SAMPLES, MAX_SHARD_SAMPLES = 1_024, 100_000
+
+
+def shard_count(spark: SparkSession, samples: int) -> int:
+    """How many partitions to train on. Spark doesn't fit the partitions of a cached table to its size itself."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, samples // MIN_SHARD_SAMPLES), math.ceil(samples / MAX_SHARD_SAMPLES))
 
 
 class Block(NamedTuple):
@@ -38,9 +48,9 @@ class Blocks:
     def total(self, summarise: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
         """Add up the vectors that ``summarise`` makes of each partition's blocks.
 
-        Spark sums them position by position, so just one vector is collected however many partitions there are.
+        Spark sums them slice by slice, so just one vector is collected however many partitions there are.
         """
-        shape = self.task.input_shape
+        shape, names = self.task.input_shape, [f"lane_{lane}" for lane in range(_LANES)]
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
@@ -50,11 +60,13 @@ class Blocks:
 
         def summary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vector = summarise(unpack(batches)).astype(np.float64)
-            yield pa.record_batch({"position": np.arange(len(vector), dtype=np.int32), "value": vector})
+            lanes = np.pad(vector, (0, -len(vector) % _LANES)).reshape(-1, _LANES).T
+            ends = np.minimum(_LANES * np.arange(1, lanes.shape[1] + 1), len(vector))
+            yield pa.record_batch({"end": ends, **dict(zip(names, lanes))})
 
-        parts = self.frame.mapInArrow(summary, "position int, value double")
-        totals = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-        return totals.sort_by("position")["value"].to_numpy()
+        schema = ", ".join(["end bigint", *(f"{name} double" for name in names)])
+        sums = self.frame.mapInArrow(summary, schema).groupBy("end").sum(*names).toArrow().sort_by("end")
+        return np.column_stack(sums.columns[1:]).ravel()[: sums["end"][-1].as_py()]
 
 
 def pack(samples: DataFrame, task: Task) -> Blocks:

@@ -1,5 +1,6 @@
 """Searching the headline archive. A title matches a term if it holds all the term's words, in any case and order."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ def search_headlines(headlines: DataFrame, term: str, language: str | None = Non
     """The ``top`` newest headlines that match one term, with ``pos`` counting from 0."""
     if language is not None:
         headlines = headlines.where(F.lower("lang") == language.lower())
+    # Looking for the term's ASCII parts anywhere in a title is cheap, and spares splitting most titles into words.
+    for part in re.findall("[A-Za-z0-9]+", term):
+        headlines = headlines.where(F.lower("title").contains(part.lower()))
     found = headlines.where(holds_all(search_words(F.col("title")), search_words(F.lit(term))))
     newest = found.orderBy(*_newest_first()).limit(top).withColumn("term", F.lit(term))
     return newest.withColumn("pos", F.row_number().over(Series(("term",), _newest_first()).window) - 1)
