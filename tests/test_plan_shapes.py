@@ -26,10 +26,10 @@ def dataset(spark, data_dir):
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
-        (dataset, 7),
-        (indicators.with_indicators, 2),
-        (indicators.trade_macd_obv, 2),
-        (bars.ohlcv_bars, 2),
+        (dataset, 4),
+        (indicators.with_indicators, 1),
+        (indicators.trade_macd_obv, 1),
+        (bars.ohlcv_bars, 1),
         (bars.union_series, 0),
         (news.classify_headlines, 0),
         (news.daily_sentiment, 1),
@@ -44,10 +44,14 @@ def test_plans_stay_in_the_jvm_and_spread_over_tasks(spark, small_data_dir, quer
     assert plan.count("Exchange ") == shuffles
 
 
-def test_an_indicator_reads_only_its_columns_and_merges_fetches_before_shuffling(spark, small_data_dir):
+def test_the_dataset_shuffles_the_bars_once(spark, small_data_dir):
+    above_the_bars, _ = plan_text(dataset(spark, small_data_dir)).split("bars.parquet")
+    assert above_the_bars.count("Exchange ") == 1
+
+
+def test_an_indicator_reads_only_its_columns(spark, small_data_dir):
     plan = plan_text(indicators.rsi(spark, small_data_dir))
     assert "ReadSchema: struct<ticker:string,ts:timestamp,close:double,fetched_at:timestamp>" in plan
-    assert "partial_max_by" in plan
 
 
 def test_the_latest_rows_are_limited_before_the_shuffle(spark, small_data_dir):

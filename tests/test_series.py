@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, bar, column, random_bars, run_sql, table
+from tests.helpers import assert_same_rows, bar, column, plan_text, random_bars, run_sql, table
 from tickloom.operators import indicators, series
-from tickloom.operators.bars import measure_bars
+from tickloom.operators.bars import latest_fetch, measure_bars
 from tickloom.operators.indicators import add_indicators
 from tickloom.operators.sequences import sequence
 from tickloom.operators.series import LONG_SERIES_SETTING, Series, tail_rows
-from tickloom.plans import features, features_sql, news, news_sql, runs, runs_sql
+from tickloom.plans import bars, bars_sql, features, features_sql, indicators_sql, news, news_sql, runs, runs_sql
+from tickloom.plans.indicators import trade_macd_obv
 
 
 @pytest.fixture
@@ -23,9 +24,17 @@ def test_only_series_beyond_the_limit_count_as_long(skewed):
     assert set(column(skewed.where(Series.measure(skewed).is_long), "ticker")) == {"HOT", "WARM"}
 
 
-def test_refetching_a_bar_does_not_make_its_series_long(spark, configure):
+@pytest.mark.parametrize("named_keys", [1000, 0])
+def test_a_bar_that_is_fetched_again_and_again_merges_before_the_shuffle(spark, configure, monkeypatch, named_keys):
     configure(LONG_SERIES_SETTING, 60)
-    assert measure_bars(table(spark, "bars", [bar("A", 0, 1.0, fetched=n) for n in range(500)])).is_long is None
+    monkeypatch.setattr(series, "MAX_NAMED_KEYS", named_keys)
+    others = [bar("B", 0, 1.0), bar("B", 0, None, fetched=1), bar("B", 1, 2.0), bar("B", 1, 2.0)]
+    fetches = table(spark, "bars", [bar("A", 0, float(n), fetched=n) for n in range(500)] + others)
+    measured = measure_bars(fetches)
+    current = latest_fetch(fetches, series=measured)
+    assert measured.is_long is None
+    assert "partial_max_by" in plan_text(current)
+    assert column(current, "close", "ticker", "ts") == [499, None, 2]
 
 
 @pytest.mark.parametrize("named_keys", [1000, 1])
@@ -65,6 +74,8 @@ def test_tail_keeps_all_rows_of_a_shorter_series(skewed):
     ("query", "sql", "long_series_rows"),
     [
         pytest.param(features.prepare_training_by_time, features_sql.PREPARE_TRAINING_BY_TIME_SQL, 200, id="samples"),
+        pytest.param(bars.ohlcv_bars, bars_sql.OHLCV_BARS_SQL, 300, id="bars"),
+        pytest.param(trade_macd_obv, indicators_sql.TRADE_MACD_OBV_SQL, 300, id="trades"),
         pytest.param(news.match_news, news_sql.MATCH_NEWS_SQL, 5, id="matches"),
         pytest.param(runs.rank_models, runs_sql.RANK_MODELS_SQL, 2, id="ranks"),
     ],

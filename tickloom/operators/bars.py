@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.calendar import calendar_features, interval_start, months_before
 from tickloom.functions.numeric import finite, is_finite
-from tickloom.operators.series import Series
+from tickloom.operators.series import Series, latest_versions
 from tickloom.sources.schemas import BAR_KEY, BAR_VALUES
 
 OHLCV_COLUMNS = (*BAR_KEY, "open", "high", "low", "close", "volume", "trade_count")
 
 
-def latest_fetch(fetches: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFrame:
+def latest_fetch(fetches: DataFrame, columns: Sequence[str] = BAR_VALUES, series: Series | None = None) -> DataFrame:
     """One row per bar, with ``columns`` and ``fetched_at`` from its newest fetch, nulls included.
 
-    A hash aggregate, so the versions of a bar that is fetched again and again merge before the shuffle.
+    If windows follow, pass the ``series`` of ``measure_bars``, and the two share one shuffle.
     """
-    newest = [F.max_by(name, "fetched_at").alias(name) for name in columns]
-    return fetches.groupBy(*BAR_KEY).agg(*newest, F.max("fetched_at").alias("fetched_at"))
+    versions = fetches.select(*BAR_KEY, *columns, "fetched_at")
+    if series is None:
+        return latest_versions(versions, BAR_KEY, "fetched_at")
+    return series.without_repeats(versions, "fetched_at")
 
 
 def measure_bars(fetches: DataFrame) -> Series:
@@ -41,9 +43,9 @@ def fill_missing(rows: DataFrame, columns: Sequence[str], value: int | float = 0
     return rows.withColumns({name: F.coalesce(number, F.lit(value)) for name, number in known.items()})
 
 
-def price_series(fetches: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFrame:
+def price_series(fetches: DataFrame, columns: Sequence[str] = BAR_VALUES, series: Series | None = None) -> DataFrame:
     """What indicators run on: the newest fetch of every bar, with missing numbers as 0."""
-    return fill_missing(latest_fetch(fetches, columns), columns)
+    return fill_missing(latest_fetch(fetches, columns, series), columns)
 
 
 def trailing_months(fetches: DataFrame, months: int) -> DataFrame:
@@ -84,12 +86,19 @@ def daily_bars(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
-def priced_trades(trades: DataFrame) -> DataFrame:
-    """Each trade with a finite, positive price, once. Unknown shares count as 0."""
+def measure_trades(trades: DataFrame) -> Series:
+    return Series.measure(trades, order=("ts", "trade_id"))
+
+
+def priced_trades(trades: DataFrame, series: Series | None = None) -> DataFrame:
+    """Each trade with a finite, positive price, once. Unknown shares count as 0.
+
+    If work by ticker follows, pass the ``series`` of ``measure_trades``, and the two share one shuffle.
+    """
     price = F.col("price")
     priced = trades.where((price > 0) & is_finite(price))
-    # Repeats of a trade are identical, so distinct rows are distinct trades, and that needs no sort.
-    return priced.select("trade_id", "ticker", "ts", "price", F.zeroifnull("shares").alias("shares")).distinct()
+    rows = priced.select("trade_id", "ticker", "ts", "price", F.zeroifnull("shares").alias("shares"))
+    return series.without_repeats(rows) if series else rows.distinct()
 
 
 def trades_as_bars(trades: DataFrame, interval: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -122,4 +131,8 @@ def combine_bars(partial_bars: DataFrame) -> DataFrame:
 
 def ohlcv_bars(trades: DataFrame, interval: timedelta = timedelta(hours=1)) -> DataFrame:
     """Open, high, low, close, volume and trade count per ticker and UTC interval that has a trade."""
-    return combine_bars(trades_as_bars(priced_trades(trades), interval)).select(*OHLCV_COLUMNS)
+
+    def bars_of(part: DataFrame, series: Series) -> DataFrame:
+        return combine_bars(trades_as_bars(priced_trades(part, series), interval)).select(*OHLCV_COLUMNS)
+
+    return measure_trades(trades).separately(trades, bars_of)

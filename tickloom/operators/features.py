@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import all_present
 from tickloom.operators.bars import measure_bars, price_series, with_calendar
 from tickloom.operators.indicators import add_indicators, price_diff, standard_indicators
-from tickloom.operators.sentiment import join_sentiment
+from tickloom.operators.sentiment import look_up_sentiment
 from tickloom.operators.series import Series
 from tickloom.sources.schemas import DATASET_COLUMNS, INDICATOR_COLUMNS
 
@@ -18,7 +18,7 @@ _IMPLIED = ("ma_20", "sma_20", "std_20", "upper_band", "lower_band", "signal_lin
 
 def with_context(bars: DataFrame, symbols: DataFrame, daily: DataFrame) -> DataFrame:
     """Keep the listed tickers, and add ``hour``, ``day_of_week`` and the day's ``sentiment``."""
-    return join_sentiment(with_calendar(bars, symbols), daily).drop("local_date", "article_count")
+    return look_up_sentiment(with_calendar(bars, symbols), daily).drop("local_date")
 
 
 def is_complete() -> Column:
@@ -33,8 +33,9 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 def build_features(fetches: DataFrame, symbols: DataFrame, daily: DataFrame, series: Series | None = None) -> DataFrame:
     """The dataset from fetched bars and daily sentiment. Dropped bars still count in their neighbours' indicators."""
-    bars = with_context(price_series(fetches), symbols, daily)
-    return drop_incomplete(add_indicators(bars, standard_indicators(), series or measure_bars(fetches)))
+    series = series or measure_bars(fetches)
+    bars = with_context(price_series(fetches, series=series), symbols, daily)
+    return drop_incomplete(add_indicators(bars, standard_indicators(), series))
 
 
 def dataset_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

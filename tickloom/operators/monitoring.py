@@ -21,7 +21,8 @@ def direction_calls(predictions: DataFrame) -> DataFrame:
 
 def judge_directions(predictions: DataFrame, fetches: DataFrame) -> DataFrame:
     """The direction calls whose outcome is known by now, each with its true ``label``."""
-    labelled = add_indicators(price_series(fetches, ["close"]), [forward_label()], measure_bars(fetches))
+    series = measure_bars(fetches)
+    labelled = add_indicators(price_series(fetches, ["close"], series), [forward_label()], series)
     outcomes = labelled.where(F.isnotnull("future_return")).select(*BAR_KEY, "label")
     return direction_calls(predictions).join(outcomes, list(BAR_KEY))
 

@@ -84,3 +84,14 @@ def join_sentiment(bars: DataFrame, daily: DataFrame, lag_days: int = 0) -> Data
     seen_on = F.date_add("published_date", lag_days).alias("local_date")
     days = daily.select("ticker", seen_on, "article_count", "sentiment")
     return bars.join(days, ["ticker", "local_date"], "left").fillna(0, ["article_count", "sentiment"])
+
+
+def look_up_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:
+    """The ``sentiment`` that ``join_sentiment`` gives without a lag, for bars that are partitioned by ticker.
+
+    Joining on ticker and date would shuffle such bars away and back. So each ticker's news goes into one
+    map, which the calendar bounds at an entry per day, and the join is on the ticker alone.
+    """
+    by_day = F.map_from_entries(F.collect_list(F.struct("published_date", "sentiment")))
+    joined = bars.join(daily.groupBy("ticker").agg(by_day.alias("by_day")), "ticker", "left")
+    return joined.withColumn("sentiment", F.zeroifnull(F.try_element_at("by_day", "local_date"))).drop("by_day")

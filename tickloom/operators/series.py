@@ -8,8 +8,10 @@ gets copies of the neighbouring rows that its windows reach, which gives the sam
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.sources.scratch import materialize
@@ -27,10 +29,24 @@ def _long_series_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
 
 
+def latest_versions(rows: DataFrame, key: Sequence[str], version: str | None) -> DataFrame:
+    """One row per ``key``: that with the greatest ``version``, nulls included. Rows that tie must be identical.
+
+    A hash aggregate, so the repeats of a row merge before the shuffle, however many they are.
+    """
+    if version is None:
+        return rows.distinct()
+    values = [name for name in rows.columns if name not in (*key, version)]
+    newest = (F.max_by(name, version).alias(name) for name in values)
+    return rows.groupBy(*key).agg(*newest, F.max(version).alias(version))
+
+
 @dataclass(frozen=True, eq=False)
 class Series:
     """How a table divides into series: non-null ``keys``, an ``order`` without ties, and which series are long.
 
+    A series is crowded if it has as many rows as a long one while its repeats are still among them.
+
     Get one from ``measure``. It stays good for any table derived from the measured one, so a job measures
     once. Construct one directly only for series that are known to be short.
     """
@@ -38,6 +54,7 @@ class Series:
     keys: tuple[str, ...] = ("ticker",)
     order: tuple[str | Column, ...] = ("ts",)
     is_long: Column | None = None
+    is_crowded: Column | None = None
 
     @classmethod
     def measure(
@@ -53,13 +70,17 @@ class Series:
         values will remain. An estimate of those is enough, as it picks a plan and not a result.
         """
         length = F.approx_count_distinct(one_row_per, rsd=0.15) if one_row_per else F.count("*")
-        lengths = rows.groupBy(key).agg(length.alias("_length"))
-        found = lengths.where(F.col("_length") > _long_series_rows(rows)).take(MAX_NAMED_KEYS + 1)
-        if not found:
-            return cls((key,), tuple(order))
-        # A filter on the key sinks down to the scans, so short and long series share none of their work.
-        is_long = F.col(key).isin([row[key] for row in found]) if len(found) <= MAX_NAMED_KEYS else F.lit(True)
-        return cls((key,), tuple(order), is_long)
+        limit = _long_series_rows(rows)
+        sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"), length.alias("_length"))
+        crowded = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_length")).take(MAX_NAMED_KEYS + 1)
+
+        def one_of(found: Sequence[Row]) -> Column | None:
+            # A filter on the key sinks down to the scans, so the two kinds of series share none of their work.
+            if len(found) > MAX_NAMED_KEYS:
+                return F.lit(True)
+            return F.col(key).isin([row[key] for row in found]) if found else None
+
+        return cls((key,), tuple(order), one_of([row for row in crowded if row["_length"] > limit]), one_of(crowded))
 
     @property
     def window(self) -> WindowSpec:
@@ -69,6 +90,28 @@ class Series:
         """These series, each divided into one per value of ``column``."""
         return replace(self, keys=(*self.keys, column))
 
+    def separately(self, rows: DataFrame, job: Callable[[DataFrame, "Series"], DataFrame]) -> DataFrame:
+        """Run a ``job`` of several steps on the short and on the long series, so that the former shuffle only once."""
+        if self.is_long is None:
+            return job(rows, self)
+        short = job(self._short(rows), replace(self, is_long=None))
+        return short.unionByName(job(rows.where(self.is_long), replace(self, is_long=F.lit(True))))
+
+    def without_repeats(self, rows: DataFrame, version: str | None = None) -> DataFrame:
+        """The ``latest_versions`` of each place in a series, by the shuffle and sort that windows need anyway.
+
+        Only crowded series are aggregated first, which keeps their repeats from gathering in one task.
+        """
+        place = (*self.keys, *self.order)
+        if self.is_long is not None:
+            return latest_versions(rows, place, version)
+        if self.is_crowded is not None:
+            thinned = latest_versions(rows.where(self.is_crowded), place, version)
+            rows = rows.where(~self.is_crowded).unionByName(thinned)
+        oldest_first = self.window.orderBy(*self.order, version) if version else self.window
+        same_place = [F.lead(name).over(oldest_first).eqNullSafe(F.col(name)) for name in self.order]
+        return rows.withColumn("_repeated", reduce(and_, same_place)).where("NOT _repeated").drop("_repeated")
+
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``row_no``, counting from 1 within each series, and ``series_rows``, the series' length."""
         whole_series = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

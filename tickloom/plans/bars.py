@@ -74,4 +74,5 @@ def tail_rows(spark: SparkSession, data_dir: str, count: int = 24) -> DataFrame:
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's bars split by time: the first 80 percent for training, the rest for testing."""
     fetches = read_table(spark, data_dir, "bars")
-    return splits.ordered_split(fetches.select(*BAR_KEY).distinct(), bars.measure_bars(fetches))
+    measured = bars.measure_bars(fetches)
+    return splits.ordered_split(measured.without_repeats(fetches.select(*BAR_KEY)), measured)

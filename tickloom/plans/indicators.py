@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import indicators
-from tickloom.operators.bars import measure_bars, ohlcv_bars, price_series, priced_trades
+from tickloom.operators.bars import measure_bars, measure_trades, ohlcv_bars, price_series, priced_trades
 from tickloom.operators.indicators import Indicator, add_indicators
 from tickloom.operators.series import Series
 from tickloom.sources.schemas import BAR_KEY, INDICATOR_COLUMNS
@@ -17,7 +17,8 @@ def _over_bars(
     spark: SparkSession, data_dir: str, wanted: Sequence[Indicator], inputs: Sequence[str] = ("close",)
 ) -> DataFrame:
     fetches = read_table(spark, data_dir, "bars")
-    return add_indicators(price_series(fetches, inputs).drop("fetched_at"), wanted, measure_bars(fetches))
+    series = measure_bars(fetches)
+    return add_indicators(price_series(fetches, inputs, series).drop("fetched_at"), wanted, series)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def trade_bar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_macd_obv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that depend on all earlier history, trade by trade."""
     trades = read_table(spark, data_dir, "trades")
-    series = Series.measure(trades, order=("ts", "trade_id"))
     wanted = [indicators.macd(column="price"), indicators.obv("price", F.col("shares"))]
-    rows = add_indicators(priced_trades(trades), wanted, series)
+    rows = measure_trades(trades).separately(
+        trades, lambda part, series: add_indicators(priced_trades(part, series), wanted, series)
+    )
     return rows.select("trade_id", *BAR_KEY, "macd", "signal_line", "obv")
