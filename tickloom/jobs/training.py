@@ -2,9 +2,9 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from tickloom.operators.sequences import (
 )
 from tickloom.operators.series import Series
 from tickloom.operators.splits import TEST, TRAIN, only
+from tickloom.session import side_by_side
 from tickloom.sources.dataset import read_dataset
 from tickloom.sources.run_store import log_runs
 from tickloom.sources.schemas import TABLES
@@ -126,18 +127,14 @@ def _attempt(candidate: Candidate, number: int, data: TrainingSet, workspace: Wo
 def train_candidates(
     data: TrainingSet, candidates: Sequence[Candidate], workspace: Workspace, experiment: str = CURRENT_EXPERIMENT
 ) -> list[Run]:
-    """Fit, evaluate and save each candidate, and log one run for each. A failure is logged and stops no other.
-
-    The candidates train side by side: a fit is a chain of short jobs, and one fills the gaps of another.
-    """
-    weighted = replace(data, samples=data.for_fitting())
-    with ThreadPoolExecutor(len(candidates)) as pool:
-        attempts = [
-            pool.submit(_attempt, candidate, number, weighted, workspace, experiment)
-            for number, candidate in enumerate(candidates, start=1)
-        ]
-        runs = [attempt.result() for attempt in attempts]
-    log_runs(local_table(data.samples.sparkSession, map(Run.as_row, runs), TABLES["runs"]), workspace.runs)
+    """Fit, evaluate and save each candidate, and log one run for each. A failure is logged and stops no other."""
+    spark, weighted = data.samples.sparkSession, replace(data, samples=data.for_fitting())
+    attempts = [
+        partial(_attempt, candidate, number, weighted, workspace, experiment)
+        for number, candidate in enumerate(candidates, start=1)
+    ]
+    runs = side_by_side(spark, attempts)
+    log_runs(local_table(spark, map(Run.as_row, runs), TABLES["runs"]), workspace.runs)
     return runs
 
 

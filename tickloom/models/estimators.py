@@ -47,8 +47,8 @@ class Candidate:
     params: Mapping[str, str] = field(default_factory=dict)
 
 
-def _with_vectors(samples: DataFrame, size: int) -> DataFrame:
-    return samples.withColumn("features", array_to_vector(F.slice(F.flatten("x"), -size, size)))
+def _with_vectors(samples: DataFrame, steps: int) -> DataFrame:
+    return samples.withColumn("features", array_to_vector(F.flatten(F.slice("x", -steps, steps))))
 
 
 def _output(scored: DataFrame) -> Column:
@@ -57,29 +57,29 @@ def _output(scored: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class MllibModel:
-    """A fitted MLlib model. It reads the last ``input_size`` values of the flattened sequence."""
+    """A fitted MLlib model. It reads the newest ``steps`` of a sequence, flattened with the oldest first."""
 
     pipeline: PipelineModel
-    input_size: int
+    steps: int
 
     def predict(self, samples: DataFrame, column: str) -> DataFrame:
-        scored = self.pipeline.transform(_with_vectors(samples, self.input_size))
+        scored = self.pipeline.transform(_with_vectors(samples, self.steps))
         return scored.select(*samples.columns, _output(scored).alias(column))
 
 
 def mllib_candidate(estimator: Estimator, task: Task, steps: int | None = None) -> Candidate:
     """Any MLlib classifier or regressor, fitted on the newest ``steps`` of each sequence or on all of them."""
-    input_size = (steps or task.lookback) * len(task.features)
+    steps = steps or task.lookback
 
     def fit(samples: DataFrame) -> Fitted:
-        vectors = _with_vectors(only(samples, TRAIN), input_size)
+        vectors = _with_vectors(only(samples, TRAIN), steps)
         with cached(vectors.drop("ticker", "ts", "split", "x")) as train:
             pipeline = Pipeline(stages=[estimator]).fit(train)
             if not task.is_classifier:
-                return Fitted(MllibModel(pipeline, input_size))
+                return Fitted(MllibModel(pipeline, steps))
             scored = pipeline.transform(train)
             (loss,) = scored.agg(metrics.log_loss(F.col(task.truth), _output(scored), F.col("weight"))).first()
-            return Fitted(MllibModel(pipeline, input_size), loss)
+            return Fitted(MllibModel(pipeline, steps), loss)
 
     return Candidate(type(estimator).__name__, fit)
 

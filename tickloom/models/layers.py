@@ -97,7 +97,8 @@ def _recurrent(
         for matrix in (weights[name, "kernel"], weights[name, "recurrent"])
     )
     gates = len(kernel)
-    biases = weights[name, "bias"].reshape(-1, gates, 1, units)
+    # Repeated for every sample up front, as adding arrays of one shape is twice as fast as broadcasting.
+    biases = weights[name, "bias"].reshape(-1, gates, 1, units).repeat(samples, axis=2)
 
     states, memory, tape = np.zeros((steps + 1, samples, units), inputs.dtype), 0, []
     for step in range(steps):
@@ -110,14 +111,15 @@ def _recurrent(
     def backward(d_states: np.ndarray) -> np.ndarray:
         d_fed, d_recalled = d_parts = np.empty((2, gates, steps, samples, units), inputs.dtype)
         d_state = d_memory = 0
+        recurrent_back, kernel_back = (np.ascontiguousarray(matrix.swapaxes(1, 2)) for matrix in (recurrent, kernel))
         for step in reversed(range(steps)):
             d_fed[:, step], d_recalled[:, step], d_state, d_memory = tape[step](d_state + d_states[step], d_memory)
-            d_state = d_state + (d_recalled[:, step] @ recurrent.swapaxes(1, 2)).sum(axis=0)
+            d_state = d_state + (d_recalled[:, step] @ recurrent_back).sum(axis=0)
         d_fed, d_recalled = d_parts = d_parts.reshape(2, gates, -1, units)
         gradients[name, "kernel"] = np.hstack(inputs.reshape(-1, width).T @ d_fed)
         gradients[name, "recurrent"] = np.hstack(states[:-1].reshape(-1, units).T @ d_recalled)
         gradients[name, "bias"] = d_parts[: len(biases)].sum(axis=2).ravel()
-        return (d_fed @ kernel.swapaxes(1, 2)).sum(axis=0).reshape(inputs.shape)
+        return (d_fed @ kernel_back).sum(axis=0).reshape(inputs.shape)
 
     return states[1:], backward
 

@@ -1,9 +1,14 @@
 """A Spark session tuned for these jobs. Results are the same in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the join partition of a hot ticker even where that costs the next operator a shuffle.
@@ -24,3 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. ``settings`` override the defaults; no ``master`` leaves it to spark-submit."""
     builder = SparkSession.builder.appName("tickloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, fits: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run model fits at once, in the caller's job group. Each is a chain of short jobs that leaves gaps for another."""
+    with ThreadPoolExecutor(len(fits)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
+        return [fit.result() for fit in running]

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from tickloom.sources import files
 from tickloom.sources.schemas import TABLES
 
-# Tables whose rows are whole documents to be parsed, so that even a small file is a lot of work.
-_DOCUMENT_TABLES = ("bar_files", "news_responses")
+# Tables whose rows are text to be parsed, so that even a small file is a lot of work.
+_TEXT_TABLES = ("bar_files", "news_responses", "headlines")
 SMALL_TABLE_BYTES = 128 << 20
 
 
@@ -22,12 +22,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema.
 
-    A table of documents that is too small to give every core a file split is dealt out by its first column.
+    A table of text that is too small to give every core a file split is dealt out by its first column.
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(TABLES[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if name in _DOCUMENT_TABLES and len(rows.inputFiles()) < cores and files.size(spark, path) < SMALL_TABLE_BYTES:
+    if name in _TEXT_TABLES and len(rows.inputFiles()) < cores and files.size(spark, path) < SMALL_TABLE_BYTES:
         return rows.repartition(cores, rows.columns[0])
     return rows
 
