@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import column, hour, records, run_sql, table, tuples
 from tickloom.errors import MissingInput
 from tickloom.operators import scaling, sequences
-from tickloom.operators.scaling import Scaler
+from tickloom.operators.scaling import UNSCALED, Scaler
 from tickloom.operators.series import Series
 from tickloom.operators.splits import ordered_split, stacked_split
 from tickloom.plans import features, features_sql
@@ -46,8 +46,8 @@ def test_sequences_end_before_their_row_and_stay_within_their_split(spark):
 def test_forecast_samples_are_split_after_they_are_formed(spark):
     dataset = counting_rows(spark, A=200).withColumns(dict.fromkeys(sequences.FORECAST_FEATURES[1:], F.lit(0.0)))
     rows = sequences.forecast_rows(dataset, table(spark, "symbols", [("A", 0, None, "UTC")]), Series())
-    assert sizes(sequences.forecast_sequences(rows, Scaler({}), Series()), "split") == {("train",): 112, ("test",): 28}
-    latest = records(sequences.latest_test_sequences(rows, Scaler({}), 3), "ts")
+    assert sizes(sequences.forecast_sequences(rows, UNSCALED, Series()), "split") == {("train",): 112, ("test",): 28}
+    latest = records(sequences.latest_test_sequences(rows, UNSCALED, 3), "ts")
     ends = [(row["x"][0][0], row["x"][-1][0], row["target"]) for row in latest]
     assert ends == [(n - 60, n - 1, n) for n in (197, 198, 199)]
 

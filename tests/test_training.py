@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import column, records, run_sql
 from tickloom.errors import MissingInput
+from tickloom.functions.metrics import log_loss
 from tickloom.jobs import scoring as scoring_job
 from tickloom.jobs import training as training_job
 from tickloom.models import estimators
@@ -94,12 +95,16 @@ def test_the_logistic_weights_are_where_the_objective_is_flat(spark, data_dir):
     assert abs(errors.sum()) < 1e-5
 
 
-def test_training_in_epochs_stops_ten_after_the_best(spark, data_dir):
-    rows = records(training.train_early_stopping(spark, data_dir), "epoch")
+def test_training_in_epochs_stops_ten_after_the_best_and_saves_that(spark, compared, workspace):
+    _, data, _ = compared
+    rows = records(training_job.train_early_stopping(data, workspace), "epoch")
     (best,) = (row for row in rows if row["is_best"])
     assert best == min(rows, key=lambda row: row["val_loss"])
     assert [row["epoch"] for row in rows] == list(range(1, min(best["epoch"] + 10, 50) + 1))
     assert best["val_loss"] < 0.68
+    saved = scoring_job.best_predictor(spark, workspace).model
+    scored = score_sequences(data.samples.where("split = 'test'"), saved)
+    assert scored.agg(log_loss(F.col("label"), F.col("probability"))).first()[0] == pytest.approx(best["val_loss"])
 
 
 def test_all_six_networks_beat_a_constant_guess_on_the_test_samples(spark, data_dir):

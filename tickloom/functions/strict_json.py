@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
 def parse_document(text: Column, data_type: str) -> Column:
@@ -15,9 +15,17 @@ def parse_document(text: Column, data_type: str) -> Column:
     """
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"values array<{data_type}>, seal bigint", _STANDARD_ONLY)
-    # Filtering a one-element array looks at the result three times while parsing once.
-    intact = F.filter(F.array(parsed), lambda it: (it["seal"] == seal) & (F.size(it["values"]) == 1))
+    parsed = F.from_json(envelope, f"values array<{data_type}>, seal bigint, faulty string", _OPTIONS)
+    # The parser carries on after a field of the wrong type, but also after some syntax errors. If it met
+    # either, a second look that reads no field tells which.
+    is_well_formed = F.from_json(envelope, "seal bigint", _OPTIONS)["seal"] == seal
+
+    def is_intact(result: Column) -> Column:
+        is_whole = (result["seal"] == seal) & (F.size(result["values"]) == 1)
+        return is_whole & (result["faulty"].isNull() | is_well_formed)
+
+    # Filtering a one-element array looks at the result several times while parsing once.
+    intact = F.filter(F.array(parsed), is_intact)
     return F.get(F.get(intact, 0)["values"], 0)
 
 

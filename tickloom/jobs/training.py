@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
 from tickloom.jobs.workspace import Workspace, new_run_id
-from tickloom.models.blocks import shard_count
-from tickloom.models.estimators import Candidate, Model
+from tickloom.models.blocks import cached_blocks, shard_count
+from tickloom.models.epochs import run_epochs
+from tickloom.models.estimators import LOGISTIC_REGRESSION, Candidate, Model
+from tickloom.models.linear import newton_epochs
+from tickloom.models.networks import DIRECTION
 from tickloom.models.serving import Predictor, save_model, score_sequences
 from tickloom.operators.runs import CURRENT_EXPERIMENT, FAILED, FINISHED
 from tickloom.operators.scaling import Scaler, fit_robust_scaler, save_scaler
@@ -39,6 +42,9 @@ _COMPARISON_SCHEMA = (
     "candidate int, model_type string, status string, lookback int, train_samples bigint, test_samples bigint, "
     "directional_accuracy double, f1_score double"
 )
+_EPOCH_SCHEMA = (
+    "epoch int, train_samples bigint, test_samples bigint, train_loss double, val_loss double, is_best boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -102,14 +108,16 @@ def _evaluate(model: Model, samples: DataFrame) -> dict[str, float]:
     return scores.first().asDict()
 
 
+def _describe(model_type: str) -> dict[str, str]:
+    return {"model_type": model_type, "lookback": str(CLASSIFIER_LOOKBACK), "features": ",".join(CLASSIFIER_FEATURES)}
+
+
+def _log(spark: SparkSession, runs: Sequence[Run], workspace: Workspace) -> None:
+    log_runs(local_table(spark, map(Run.as_row, runs), TABLES["runs"]), workspace.runs)
+
+
 def _attempt(candidate: Candidate, number: int, data: TrainingSet, workspace: Workspace, experiment: str) -> Run:
-    params = {
-        "candidate": str(number),
-        "model_type": candidate.model_type,
-        "lookback": str(CLASSIFIER_LOOKBACK),
-        "features": ",".join(CLASSIFIER_FEATURES),
-    }
-    run = Run(experiment, {**params, **candidate.params})
+    run = Run(experiment, {"candidate": str(number), **_describe(candidate.model_type), **candidate.params})
     try:
         if not data.train_samples:
             raise ValueError("There are no train samples.")
@@ -134,7 +142,7 @@ def train_candidates(
         for number, candidate in enumerate(candidates, start=1)
     ]
     runs = side_by_side(spark, attempts)
-    log_runs(local_table(spark, map(Run.as_row, runs), TABLES["runs"]), workspace.runs)
+    _log(spark, runs, workspace)
     return runs
 
 
@@ -149,3 +157,19 @@ def compare_models(
         for number, run in enumerate(train_candidates(data, candidates, workspace, experiment), start=1)
     ]
     return local_table(data.samples.sparkSession, rows, _COMPARISON_SCHEMA)
+
+
+def train_early_stopping(data: TrainingSet, workspace: Workspace, experiment: str = CURRENT_EXPERIMENT) -> DataFrame:
+    """Fit a linear classifier until its test loss stalls, save and log its best epoch, and return the losses."""
+    spark, sizes = data.samples.sparkSession, (data.train_samples, data.test_samples)
+    if not all(sizes):
+        return local_table(spark, [], _EPOCH_SCHEMA)
+    run = Run(experiment, _describe(LOGISTIC_REGRESSION))
+    with cached_blocks(data.for_fitting(), DIRECTION) as blocks:
+        network, history, best = run_epochs(LOGISTIC_REGRESSION, newton_epochs(blocks))
+    save_model(spark, Predictor(LOGISTIC_REGRESSION, network, data.scaler), workspace.model(run.run_id))
+    measured = {"loss": history[best - 1].train_loss, **_evaluate(network, only(data.samples, TEST))}
+    val_losses = [losses.val_loss for losses in history]
+    _log(spark, [replace(run, status=FINISHED, metrics=measured, val_losses=val_losses)], workspace)
+    rows = [(epoch, *sizes, *losses, epoch == best) for epoch, losses in enumerate(history, start=1)]
+    return local_table(spark, rows, _EPOCH_SCHEMA)

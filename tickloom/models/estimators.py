@@ -19,6 +19,7 @@ from tickloom.models.networks import DIRECTION, NEXT_CLOSE, Design, Task, direct
 from tickloom.operators.splits import TRAIN, only
 from tickloom.sources.scratch import cached
 
+LOGISTIC_REGRESSION = "LogisticRegression"
 RECURRENT_CELLS = ("GRU", "LSTM", "SimpleRNN")
 # Shallow trees can use only a few inputs, so they choose among those of a sequence's newest steps.
 _TREE_STEPS = 4
@@ -99,7 +100,7 @@ def logistic_candidate() -> Candidate:
             network, losses = fit_logistic(blocks)
         return Fitted(network, losses.train_loss)
 
-    return Candidate("LogisticRegression", fit)
+    return Candidate(LOGISTIC_REGRESSION, fit)
 
 
 def least_squares_candidate() -> Candidate:

@@ -82,7 +82,7 @@ def _load(shipped: tuple[str, ...]) -> TextClassifier:
 def label_with_pretrained(titled: DataFrame, model_dir: str) -> DataFrame:
     """Add ``probability``, ``predicted_label`` and ``score`` to rows with a non-null ``title``.
 
-    Each executor fetches the model once, and each Python worker loads it once.
+    Each executor fetches the model once, each Python worker loads it once, and each distinct title is classified once.
     """
     spark = titled.sparkSession
     missing = [name for name in MODEL_FILES if not files.exists(spark, f"{model_dir}/{name}")]
@@ -93,8 +93,9 @@ def label_with_pretrained(titled: DataFrame, model_dir: str) -> DataFrame:
 
     @F.arrow_udf("double")
     def positive_probability(titles: pa.Array) -> pa.Array:
-        classifier = _load(shipped)
-        distinct = titles.dictionary_encode()
-        return pa.array(classifier.probabilities(distinct.dictionary.to_pylist())).take(distinct.indices)
+        return pa.array(_load(shipped).probabilities(titles.to_pylist()))
 
-    return with_verdict(titled.withColumn("probability", positive_probability("title")))
+    # Titles are small and slow to classify. A stated number of partitions keeps Spark from merging them by size.
+    titles = titled.select("title").distinct().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    answers = titles.withColumn("probability", positive_probability("title"))
+    return with_verdict(titled.join(answers, "title").select(*titled.columns, "probability"))

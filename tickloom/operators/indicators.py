@@ -78,6 +78,7 @@ def add_indicators(rows: DataFrame, indicators: Sequence[Indicator], series: Ser
 
 
 def previous(column: str) -> Column:
+    """The previous row's value of a column that the indicator lists under ``previous``."""
     return F.col(f"_previous_{column}")
 
 
@@ -85,6 +86,11 @@ def lagged(value: Column | str, rows: int) -> Windowed:
     return F.lag(value, rows).over
 
 
+def running(aggregate: Column) -> Windowed:
+    """An aggregate of all rows from the start up to this one."""
+    return lambda window: aggregate.over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+
 def rolling(aggregate: Callable[[Column], Column], value: Column, rows: int) -> Windowed:
     """The sum, deviation or maximum of the last ``rows`` values, this row's included.
 
@@ -98,11 +104,6 @@ def _over_last(rows: int, results: Mapping[str, Column], windows: Mapping[str, W
     return Indicator(results, windows, before=rows - 1, starts_at=rows)
 
 
-def earlier(name: str, column: str, rows: int) -> Indicator:
-    """``name``: the value of ``column`` that many rows ago."""
-    return Indicator({name: F.col(f"_{name}")}, {f"_{name}": lagged(column, rows)}, before=rows)
-
-
 def has_earlier_rows(name: str, rows: int) -> Indicator:
     """``name``: whether at least that many rows of the series come before this one."""
     return Indicator({name: F.col("_row_no") > rows}, before=rows)
@@ -237,10 +238,7 @@ def obv(column: str = "close", volume: Column | None = None, resume: bool = Fals
     signed = F.when(price > last_price, amount).when(price < last_price, -amount)
     if resume:
         signed = signed.when(last_price.isNull(), F.col("obv"))
-
-    def total(window: WindowSpec) -> Column:
-        return F.sum(F.zeroifnull(signed)).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
+    total = running(F.sum(F.zeroifnull(signed)))
     return Indicator({"obv": F.col("_obv")}, {"_obv": total}, [column], before=1, running_totals=["obv"])
 
 

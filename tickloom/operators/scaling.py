@@ -55,6 +55,9 @@ class Scaler:
         return local_table(spark, self.rows(), ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()))
 
 
+UNSCALED = Scaler({})
+
+
 def save_scaler(spark: SparkSession, scaler: Scaler, path: str) -> None:
     files.write_text(spark, path, "".join(json.dumps(dict(zip(_FIELDS, row))) + "\n" for row in scaler.rows()))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import all_present
 from tickloom.operators.features import class_counts
 from tickloom.operators.indicators import Indicator, add_indicators, forward_label, has_earlier_rows, return_features
-from tickloom.operators.scaling import Scaler
+from tickloom.operators.scaling import UNSCALED, Scaler
 from tickloom.operators.series import Series, tail_rows
 from tickloom.operators.splits import TEST, TRAIN, only, ordered_split, stacked_split
 from tickloom.sources.scratch import materialize
@@ -90,7 +90,7 @@ def label_sequences(
 
 def sample_labels(rows: DataFrame, series: Series) -> DataFrame:
     """The samples of ``label_sequences`` without their inputs, which is all that counting them takes."""
-    return label_sequences(rows, Scaler({}), series).drop("x")
+    return label_sequences(rows, UNSCALED, series).drop("x")
 
 
 def sample_counts(rows: DataFrame, lookback: int = CLASSIFIER_LOOKBACK) -> dict[str, int]:

@@ -14,6 +14,7 @@ from tickloom.operators import news, search, sentiment
 from tickloom.operators.splits import TRAIN, only
 from tickloom.plans.bars import calendar_features
 from tickloom.sources.schemas import BAR_KEY
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.streaming.feeds import in_arrival_order
 
@@ -111,4 +112,4 @@ def learned_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def pretrained_headline_sentiment(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Every titled article of the stored responses, as labelled by the pretrained model in ``model_dir``."""
     titled = read_news(spark, data_dir).where(F.col("title") != "").select(*news.ARTICLE_KEY, "ticker", "title")
-    return label_with_pretrained(titled, model_dir)
+    return label_with_pretrained(materialize(titled), model_dir)

@@ -11,7 +11,7 @@ from tickloom.jobs.workspace import Workspace
 from tickloom.models import serving
 from tickloom.models.networks import load_networks
 from tickloom.operators import requests
-from tickloom.operators.scaling import Scaler
+from tickloom.operators.scaling import UNSCALED
 from tickloom.operators.sequences import forecast_rows, label_sequences, latest_test_sequences
 from tickloom.plans.features import labelled_series
 from tickloom.sources.schemas import BAR_KEY
@@ -78,7 +78,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     networks = load_networks(read_table(spark, data_dir, "saved_models"), [LINEAR_MODEL, serving.SERVED_MODEL])
     rows, series = labelled_series(spark, data_dir)
     outputs = {name: network.output(scaler) for name, (network, scaler) in networks.items()}
-    scored = label_sequences(rows, Scaler({}), series).withColumns(outputs)
+    scored = label_sequences(rows, UNSCALED, series).withColumns(outputs)
     label, probability = F.col("label"), F.col("probability")
     prediction = metrics.threshold_prediction(probability)
     return (
@@ -102,5 +102,5 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         scaler.inverse_scale("close", network.output(scaler)).alias(f"{name.lower()}_close")
         for name, (network, scaler) in networks.items()
     )
-    latest = latest_test_sequences(rows, Scaler({}), COMPARED_SAMPLES)
+    latest = latest_test_sequences(rows, UNSCALED, COMPARED_SAMPLES)
     return latest.select(*BAR_KEY, F.col("close").alias("actual_close"), *prices)

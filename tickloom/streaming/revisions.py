@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.indicators import Indicator, earlier
+from tickloom.operators.indicators import Indicator, lagged, running
 from tickloom.operators.series import Series
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.schemas import BAR_KEY
@@ -20,18 +20,27 @@ from tickloom.sources.scratch import materialize
 SERIES_KEY = ("ts", "ticker")
 # The row before a change is looked for this far back. A ticker that was silent for longer is recomputed whole.
 _SEARCH_HORIZON = timedelta(days=60)
+_NAMED_TICKERS = 100
 _ABOVE_ALL_VERSIONS = 2**31 - 1
 
 
 def context_marker(rows: int) -> Indicator:
-    """``context_from`` for windows that reach ``rows`` rows back; null if that is the start of the series."""
-    return earlier("context_from", "ts", rows - 1)
+    """``context_from`` for windows that reach ``rows`` rows back."""
+    windows = {"_oldest_ts": lagged("ts", rows - 1), "_first_ts": running(F.min("ts"))}
+    return Indicator({"context_from": F.coalesce("_oldest_ts", "_first_ts")}, windows, before=rows - 1)
 
 
-def _since_earliest(rows: DataFrame, column: str, margin: timedelta = timedelta()) -> Column:
-    """A constant lower bound on ``ts``, which lets a scan skip the row groups of older history."""
-    (earliest,) = rows.select(F.unix_micros(F.min(column)) - margin // timedelta(microseconds=1)).first()
-    return F.col("ts") >= F.timestamp_micros(F.lit(earliest))
+def _reaching_back_to(tickers: DataFrame, start: str, margin: timedelta = timedelta()) -> Column:
+    """A filter of constants that keeps at least each ticker's rows from its ``start``, so that scans can skip the rest.
+
+    The tickers that reach back furthest are named, or one new or very late ticker would open all history for all.
+    """
+    micros = (F.unix_micros(start) - margin // timedelta(microseconds=1)).alias("micros")
+    furthest = tickers.select("ticker", micros).orderBy("micros").take(_NAMED_TICKERS)
+    if not furthest:
+        return F.lit(False)
+    since_first, since_last = (F.col("ts") >= F.timestamp_micros(F.lit(furthest[end].micros)) for end in (0, -1))
+    return since_last | (since_first & F.col("ticker").isin([row.ticker for row in furthest]))
 
 
 def newer_fetches(bars: DataFrame, table: KeyedTable) -> DataFrame:
@@ -50,7 +59,7 @@ def _spans(changed: DataFrame, table: KeyedTable) -> DataFrame:
     firsts = changed.groupBy("ticker").agg(F.min("ts").alias("revised_from"))
     last_rows_before = (
         table.versions()
-        .where(_since_earliest(changed, "ts", _SEARCH_HORIZON))
+        .where(_reaching_back_to(firsts, "revised_from", _SEARCH_HORIZON))
         .join(firsts, "ticker")
         .where(F.col("ts") < F.col("revised_from"))
         .groupBy("ticker")
@@ -63,7 +72,7 @@ def _spans(changed: DataFrame, table: KeyedTable) -> DataFrame:
 def _with_context(changed: DataFrame, table: KeyedTable) -> DataFrame:
     """The changed rows and the stored rows around them, each with its ticker's ``revised_from``."""
     spans = materialize(_spans(changed, table))
-    stored = table.versions().where(_since_earliest(spans, "needed_from"))
+    stored = table.versions().where(_reaching_back_to(spans, "needed_from"))
     both = stored.unionByName(changed.withColumn("version", F.lit(_ABOVE_ALL_VERSIONS)), allowMissingColumns=True)
     return table.newest(both.join(spans, "ticker").where(F.col("ts") >= F.col("needed_from")))
 
