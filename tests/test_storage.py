@@ -86,6 +86,8 @@ def test_a_repeated_batch_sees_the_old_state_and_writes_once(pairs):
     assert content(pairs.for_batch(1)) == [(1, "a")]
     assert put(pairs.for_batch(1), (1, "again")).first().value == "b"
     assert content(pairs) == [(1, "b")]
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        put(pairs.for_batch(0), (2, "would be skipped"))
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):

@@ -11,6 +11,7 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z
 
 
 def utc_date(ts: Column) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / _DAY).cast("int"))
 
 

@@ -13,6 +13,7 @@ def threshold_prediction(probability: Column, threshold: float = 0.5) -> Column:
 
 
 def directional_accuracy(label: Column, prediction: Column) -> Column:
+    """The share of predictions that equal their label."""
     return F.avg((label == prediction).cast("int"))
 
 

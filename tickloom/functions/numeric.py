@@ -13,6 +13,7 @@ LOG_RETURN_EPSILON = 1e-6
 
 
 def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
     return reduce(and_, map(F.isnotnull, columns))
 
 

@@ -13,7 +13,7 @@ from tickloom.jobs.reporting import LEADERBOARD, report_leaderboard
 from tickloom.jobs.training import prepare_training, train_candidates
 from tickloom.jobs.workspace import Workspace
 from tickloom.models.estimators import Candidate
-from tickloom.operators.runs import CURRENT_EXPERIMENT
+from tickloom.operators.runs import CURRENT_EXPERIMENT, FAILED
 from tickloom.sources import files
 from tickloom.sources.dataset import read_dataset
 from tickloom.sources.run_store import read_runs
@@ -84,9 +84,17 @@ def run_stage(spark: SparkSession, stage: Stage, workspace: Workspace, retry_del
 def daily_stages(
     spark: SparkSession, data_dir: str, workspace: Workspace, candidates: Sequence[Candidate]
 ) -> list[Stage]:
+    """The chain's three stages: build the dataset, train the candidates on it, and report on their runs."""
+
     def logged_runs() -> DataFrame:
         return read_runs(spark, workspace.runs, CURRENT_EXPERIMENT)
 
+    def train() -> None:
+        data = prepare_training(spark, data_dir, workspace)
+        runs = train_candidates(data, candidates, workspace)
+        if data.train_samples and all(run.status == FAILED for run in runs):
+            raise RuntimeError("Every candidate failed.")
+
     return [
         Stage(
             "prepare",
@@ -97,7 +105,7 @@ def daily_stages(
         ),
         Stage(
             "train",
-            run=lambda: train_candidates(prepare_training(spark, data_dir, workspace), candidates, workspace),
+            run=train,
             stored_rows=logged_runs,
             inputs=[workspace.dataset],
             outputs=[workspace.scaler, workspace.models, workspace.runs],

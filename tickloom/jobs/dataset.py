@@ -29,6 +29,7 @@ def feature_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Series]
 
 
 def store_dataset(spark: SparkSession, data_dir: str, workspace: Workspace) -> None:
+    """Replace the workspace's feature dataset."""
     features, _ = feature_rows(spark, data_dir)
     write_dataset(features, workspace.dataset)
 

@@ -34,6 +34,8 @@ def shard_count(spark: SparkSession, samples: int) -> int:
 
 
 class Block(NamedTuple):
+    """Samples of one split, with ``x`` shaped (sample, step, feature)."""
+
     is_train: bool
     x: np.ndarray
     truth: np.ndarray
@@ -42,6 +44,8 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class Blocks:
+    """A distributed table of packed blocks."""
+
     frame: DataFrame
     task: Task
 
@@ -91,6 +95,7 @@ def pack(samples: DataFrame, task: Task) -> Blocks:
 
 @contextmanager
 def cached_blocks(samples: DataFrame, task: Task) -> Iterator[Blocks]:
+    """Packed samples that stay on the executors until the block of code ends."""
     blocks = pack(samples, task)
     with cached(blocks.frame):
         yield blocks

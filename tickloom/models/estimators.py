@@ -27,6 +27,8 @@ _SEED = 0
 
 
 class Model(Protocol):
+    """Anything that can score sequences."""
+
     def predict(self, samples: DataFrame, column: str) -> DataFrame:
         """Add ``column``: for each sequence ``x``, the probability of a rise or the forecast."""
 
@@ -86,6 +88,8 @@ def mllib_candidate(estimator: Estimator, task: Task, steps: int | None = None)
 
 
 def network_candidate(design: Design, schedule: Schedule) -> Candidate:
+    """A recurrent network, trained on shards and validated on the test samples."""
+
     def fit(samples: DataFrame) -> Fitted:
         with cached_blocks(deal_shards(samples, only(samples, TRAIN).count()), design.task) as shards:
             network, history, kept = fit_network(shards, design, schedule)
@@ -95,6 +99,8 @@ def network_candidate(design: Design, schedule: Schedule) -> Candidate:
 
 
 def logistic_candidate() -> Candidate:
+    """Class-weighted logistic regression on the whole sequence."""
+
     def fit(samples: DataFrame) -> Fitted:
         with cached_blocks(only(samples, TRAIN), DIRECTION) as blocks:
             network, losses = fit_logistic(blocks)
@@ -104,6 +110,8 @@ def logistic_candidate() -> Candidate:
 
 
 def least_squares_candidate() -> Candidate:
+    """Linear regression of the next close on the whole sequence."""
+
     def fit(samples: DataFrame) -> Fitted:
         return Fitted(fit_least_squares(pack(only(samples, TRAIN), NEXT_CLOSE)))
 
@@ -131,10 +139,12 @@ def standard_regressors() -> list[Candidate]:
 
 
 def recurrent_classifiers(epochs: int | None = None) -> list[Candidate]:
+    """The bidirectional GRU, LSTM and simple recurrent direction classifiers."""
     schedule = DIRECTION_SCHEDULE.lasting(epochs)
     return [network_candidate(direction_design(cell), schedule) for cell in RECURRENT_CELLS]
 
 
 def recurrent_regressors(epochs: int | None = None) -> list[Candidate]:
+    """The GRU, LSTM and simple recurrent close forecasters."""
     schedule = FORECAST_SCHEDULE.lasting(epochs)
     return [network_candidate(next_close_design(cell), schedule) for cell in RECURRENT_CELLS]

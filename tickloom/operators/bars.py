@@ -87,6 +87,7 @@ def daily_bars(bars: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def measure_trades(trades: DataFrame) -> Series:
+    """Each ticker's trades as a series, in order of time and then of id."""
     return Series.measure(trades, order=("ts", "trade_id"))
 
 

@@ -83,6 +83,7 @@ def previous(column: str) -> Column:
 
 
 def lagged(value: Column | str, rows: int) -> Windowed:
+    """The value that many rows earlier."""
     return F.lag(value, rows).over
 
 

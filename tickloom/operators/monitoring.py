@@ -28,6 +28,7 @@ def judge_directions(predictions: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def with_accuracy(counts: DataFrame) -> DataFrame:
+    """Add the share of the judged calls that were correct."""
     return counts.withColumn("directional_accuracy", F.try_divide("correct_count", "judged_count"))
 
 

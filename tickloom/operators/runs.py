@@ -20,10 +20,12 @@ PATIENCE = 10
 
 
 def param(name: str) -> Column:
+    """A run's parameter, or null."""
     return F.try_element_at("params", F.lit(name))
 
 
 def metric(name: str) -> Column:
+    """A run's metric, or null."""
     return finite(F.try_element_at("metrics", F.lit(name)))
 
 
@@ -70,6 +72,7 @@ def conform_runs(runs: DataFrame) -> DataFrame:
 
 
 def high_accuracy_runs(runs: DataFrame, above: float = 0.7) -> DataFrame:
+    """The runs whose accuracy is strictly above a threshold."""
     return runs.where(F.col("directional_accuracy") > above)
 
 

@@ -42,6 +42,7 @@ class Scaler:
         return value * scale + center
 
     def transform(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Replace each of ``features`` by its scaled value."""
         return rows.withColumns({feature: self.scaled(feature) for feature in features})
 
     def vector(self, features: Sequence[str]) -> Column:
@@ -49,6 +50,7 @@ class Scaler:
         return F.array(*map(self.scaled, features))
 
     def rows(self) -> list[tuple[str, int, float, float]]:
+        """Feature, position, center and scale, in input order."""
         return [(feature, position, *numbers) for position, (feature, numbers) in enumerate(self.statistics.items())]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -59,10 +61,12 @@ UNSCALED = Scaler({})
 
 
 def save_scaler(spark: SparkSession, scaler: Scaler, path: str) -> None:
+    """Store the statistics with their feature order, one line per feature."""
     files.write_text(spark, path, "".join(json.dumps(dict(zip(_FIELDS, row))) + "\n" for row in scaler.rows()))
 
 
 def load_scaler(spark: SparkSession, path: str) -> Scaler:
+    """Load what ``save_scaler`` stored. Fails if it is missing."""
     if not files.exists(spark, path):
         raise MissingInput(f"There is no scaler at {path}. Train a model first.")
     entries = sorted(map(json.loads, files.read_text(spark, path).splitlines()), key=lambda entry: entry["position"])

@@ -45,7 +45,8 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: str | None) ->
 class Series:
     """How a table divides into series: non-null ``keys``, an ``order`` without ties, and which series are long.
 
-    A series is crowded if it has as many rows as a long one while its repeats are still among them.
+    ``is_crowded`` marks the series that exceed the limit before their repeats are removed, ``is_long`` those that
+    still do afterwards. Either is ``None`` if there are none.
 
     Get one from ``measure``. It stays good for any table derived from the measured one, so a job measures
     once. Construct one directly only for series that are known to be short.

@@ -17,6 +17,7 @@ def _split_name(is_train: Column) -> Column:
 
 
 def only(rows: DataFrame, split: str) -> DataFrame:
+    """The rows of one split."""
     return rows.where(F.col("split") == split)
 
 

@@ -31,6 +31,7 @@ def labelled_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Seri
 
 
 def forecast_set(spark: SparkSession, data_dir: str) -> ForecastSet:
+    """The forecasters' rows and scaler straight from the input tables."""
     dataset, series = feature_rows(spark, data_dir)
     return ForecastSet.of(dataset, read_table(spark, data_dir, "symbols"), series)
 

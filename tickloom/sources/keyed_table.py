@@ -32,7 +32,7 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """``key`` is also the sort order of snapshots; with time first, a filter on time skips most of one."""
+    """The table at ``path``. ``key`` is also the sort order of its snapshots, so put time first if it has one."""
 
     spark: SparkSession
     path: str
@@ -73,7 +73,10 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, all or none. Returns them as stored."""
         commits = self._commits()
-        version = self.batch_id if self.batch_id is not None else max((it.version for it in commits), default=-1) + 1
+        latest = commits[-1].version if commits else -1
+        version = latest + 1 if self.batch_id is None else self.batch_id
+        if version < latest:
+            raise RuntimeError(f"{self.path} is at batch {latest}, not {version}. Was its stream's checkpoint lost?")
         done = next((it for it in commits if (it.version, it.kind) == (version, _CHANGES)), None)
         if done is None and len(self._live()) >= self.snapshot_every:
             self.compact()
