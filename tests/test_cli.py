@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.helpers import START, column, write_tables
 from tickloom import cli
 from tickloom.sources.schemas import DATASET_COLUMNS
 
@@ -52,3 +53,10 @@ def test_the_leaderboard_names_the_best_model_or_says_that_there_is_none(command
 def test_a_job_leaves_its_result_in_the_workspace(spark, command, workspace, words, result):
     command(*words)
     assert not spark.read.parquet(workspace.path(result)).isEmpty()
+
+
+def test_a_stream_command_takes_in_only_what_is_new(spark, command, workspace, tmp_path):
+    inbox = write_tables(spark, tmp_path / "inbox", trades=[(1, "A", START, 2.0, 5, START)])
+    for _ in range(2):
+        command("stream-bars", "--inbox", inbox)
+    assert column(spark.read.parquet(workspace.path("live_bars/bars/data/*")), "volume") == [5]
