@@ -28,6 +28,8 @@ _IMPLIED_ENDS = {
     "th": {"p", "td", "th"},
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits already lie beyond the last code point, and Python refuses to read thousands as a number.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -129,7 +131,7 @@ class _BlockReader(HTMLParser):
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """A page's distinct tag paths, parents first, and its blocks in order. Missing end tags are tolerated."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
     return reader.paths, reader.blocks

@@ -101,6 +101,10 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     }
     smoothed, least = _smooth(scores, paths, article), threshold * max(scores.values(), default=0.0)
     content = {path for path in scores if smoothed[path] >= least > 0 and not _is_menu(path, by_path[path])}
+    titles = {path for path in scores if path.tag == "h1"}
+    if content and content.isdisjoint(titles):
+        # A title often stands one region above the body.
+        content |= {path for path in titles if smoothed[path] >= least * _DECAY}
     return "\n".join(block.text for block in blocks if block.path in content)
 
 

@@ -65,8 +65,9 @@ def find_spans(texts: Sequence[str], tagger: RandomField) -> list[list[Span]]:
 
     firsts, sizes = arrays.runs(arrays.changes(labels) | ~nodes.follows)
     for first, size in zip(firsts[labels[firsts] > 0], sizes[labels[firsts] > 0]):
-        span = Span(_LABELS[labels[first]], int(nodes.start[first]), int(nodes.end[first + size - 1]))
-        found[nodes.row[first]].append(span)
+        row, start, end = nodes.row[first], int(nodes.start[first]), int(nodes.end[first + size - 1])
+        opens_bracket = texts[row][start - 1 : start] == "(" and ")" in texts[row][start:end]
+        found[row].append(Span(_LABELS[labels[first]], start - opens_bracket, end))
     return [sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind))) for spans in found]
 
 

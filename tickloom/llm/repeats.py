@@ -101,20 +101,22 @@ class _Steps:
         stretches = shard.stretches()
         stretches = stretches.take(_among(self._address(stretches.anchor), addresses))
 
-        # Of equal fragments only the first goes to its anchor's block. They all meet in a block of this shard's
-        # own, so a passage with any number of copies reaches no block more often than there are shards.
+        # Of equal fragments only the earliest document's go to their anchor's block. The others meet one of those
+        # in a block of this shard's own, so a passage reaches no block from more documents than there are shards.
+        doc_ids = shard.doc_ids.fill_null(_NO_ID).to_numpy()
         fragment = shard.fragments(stretches).dictionary_encode().indices.to_numpy()
         firsts = stretches.take(np.unique(fragment, return_index=True)[1])
-        is_later = stretches.row > firsts.row[fragment]
+        is_later = doc_ids[stretches.row] > doc_ids[firsts.row[fragment]]
         copies = [firsts.take(np.unique(fragment[is_later])), stretches.take(is_later)]
 
-        hot = _among(self._address(firsts.anchor), addresses[shared["is_hot"] > 0])
-        away = [firsts.take(~hot), single_windows(firsts.take(hot), shard.data, self.length)]
+        is_hot = _among(self._address(stretches.anchor), addresses[shared["is_hot"] > 0])
+        singles = single_windows(stretches.take(~is_later & is_hot), shard.data, self.length)
+        away = [stretches.take(~is_later & ~is_hot), singles]
         sent = Stretches(*map(np.concatenate, zip(*away, *copies)))
         blocks = self._address(sent.anchor) >> 32
         blocks[sum(len(part.row) for part in away) :] = shard.number
-        doc_ids, texts = shard.doc_ids.fill_null(_NO_ID).to_numpy()[sent.row], shard.fragments(sent)
-        return _FRAGMENTS.pack(shard.number, blocks, doc_id=doc_ids, start=sent.start, windows=sent.windows, text=texts)
+        fields = {"doc_id": doc_ids[sent.row], "start": sent.start, "windows": sent.windows}
+        return _FRAGMENTS.pack(shard.number, blocks, **fields, text=shard.fragments(sent))
 
     def find_losses(self, parcels: pa.Table) -> pa.Table:
         got = _FRAGMENTS.unpack(parcels)
