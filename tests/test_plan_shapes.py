@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import plan_text
 from tickloom.jobs.dataset import feature_rows
+from tickloom.operators import search
 from tickloom.operators.bars import with_calendar
 from tickloom.plans import bars, indicators, news, runs, scoring
 from tickloom.sources import tables
@@ -49,6 +50,18 @@ def test_the_dataset_shuffles_the_bars_once(spark, small_data_dir):
     assert above_the_bars.count("Exchange ") == 1
 
 
+def test_matching_reads_the_archive_once_and_sieves_its_words_before_the_shuffle(spark, small_data_dir):
+    headlines, symbols = (tables.read_table(spark, small_data_dir, name) for name in ("headlines", "symbols"))
+    plan = plan_text(search.match_terms(headlines, search.symbol_terms(symbols), ["published_at"]))
+    above_the_archive, _ = plan.split("headlines.parquet")
+    assert re.findall(r"\w+Join|Exchange|Generate", above_the_archive)[1:] == [
+        "SortMergeJoin",
+        "Exchange",
+        "BroadcastHashJoin",
+        "Generate",
+    ]
+
+
 def test_an_indicator_reads_only_its_columns(spark, small_data_dir):
     plan = plan_text(indicators.rsi(spark, small_data_dir))
     assert "ReadSchema: struct<ticker:string,ts:timestamp,close:double,fetched_at:timestamp>" in plan

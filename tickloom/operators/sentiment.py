@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.calendar import local_date
 from tickloom.functions.text import ascii_words, count_ascii_words
+from tickloom.operators.joins import replicated_join
 from tickloom.operators.news import ARTICLE_KEY, dated_articles
 
 POSITIVE, NEGATIVE = "POSITIVE", "NEGATIVE"
@@ -71,7 +72,7 @@ def daily_sentiment(scored: DataFrame) -> DataFrame:
 
 def dated_locally(articles: DataFrame, symbols: DataFrame) -> DataFrame:
     """Keep the listed tickers' articles, with ``published_date`` in the exchange's zone instead of UTC."""
-    listed = articles.join(symbols.select("ticker", "tz"), "ticker")
+    listed = replicated_join(articles, symbols.select("ticker", "tz"), "ticker", F.col("published_at"))
     return listed.withColumn("published_date", local_date(F.col("published_at"), F.col("tz"))).drop("tz")
 
 
@@ -91,7 +92,18 @@ def look_up_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:
 
     Joining on ticker and date would shuffle such bars away and back. So each ticker's news goes into one
     map, which the calendar bounds at an entry per day, and the join is on the ticker alone.
+    Spark searches a map entry by entry, so the days are grouped by month.
     """
-    by_day = F.map_from_entries(F.collect_list(F.struct("published_date", "sentiment")))
-    joined = bars.join(daily.groupBy("ticker").agg(by_day.alias("by_day")), "ticker", "left")
-    return joined.withColumn("sentiment", F.zeroifnull(F.try_element_at("by_day", "local_date"))).drop("by_day")
+
+    def month(day: Column) -> Column:
+        return F.trunc(day, "month")
+
+    def days_of(wanted: Column) -> Column:
+        return F.map_from_entries(F.filter("days", lambda it: it["month"] == wanted)["day"])
+
+    entry = F.struct(month(F.col("published_date")).alias("month"), F.struct("published_date", "sentiment").alias("day"))
+    months = F.array_distinct("days.month")
+    news = daily.groupBy("ticker").agg(F.collect_list(entry).alias("days"))
+    by_month = news.select("ticker", F.map_from_arrays(months, F.transform(months, days_of)).alias("by_month"))
+    sentiment = F.try_element_at(F.try_element_at("by_month", month(F.col("local_date"))), "local_date")
+    return bars.join(by_month, "ticker", "left").withColumn("sentiment", F.zeroifnull(sentiment)).drop("by_month")
