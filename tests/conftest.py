@@ -9,9 +9,10 @@ from tickloom.sources.schemas import TABLES
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.ui.showConsoleProgress": "false",
@@ -22,14 +23,20 @@ def spark():
     return build_session("local[*]", settings)
 
 
+def _stored_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

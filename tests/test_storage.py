@@ -7,10 +7,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, hour, plan_text
 from tickloom.errors import MissingInput
 from tickloom.sources.dataset import read_dataset, write_dataset
-from tickloom.sources.keyed_table import KeyedTable
+from tickloom.sources.keyed_table import KeyedTable, by_period
 from tickloom.sources.schemas import DATASET_SCHEMA
 from tickloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from tickloom.sources.tables import local_table
@@ -46,6 +46,15 @@ def test_a_folder_with_other_files_is_not_replaced(spark, workspace):
     assert notes.exists()
 
 
+def test_a_failed_write_leaves_the_last_edition_in_place(spark, workspace):
+    workspace.publish("numbers", spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        workspace.publish("numbers", spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id"))
+    assert spark.read.parquet(workspace.path("numbers")).count() == 3
+    assert workspace.publish("numbers", spark.range(5)).count() == 5
+    assert spark.read.parquet(workspace.path("editions/numbers-*-replaced")).count() == 3
+
+
 @pytest.fixture
 def pairs(spark, workspace):
     return KeyedTable(spark, workspace.path("pairs"), PAIRS, ("key",), snapshot_every=3)
@@ -70,6 +79,37 @@ def test_later_rows_replace_earlier_ones_across_snapshots(pairs):
     assert not any(folder in name for folder in pairs.obsolete_folders() for name in pairs.read().inputFiles())
 
 
+def test_a_late_row_opens_only_its_partition_and_commits_add_no_joins(spark, workspace, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = KeyedTable(spark, workspace.path("days"), "ts timestamp, value int", ("ts",), by_period(days=1))
+
+    def rows(value, *days):
+        return local_table(spark, [(hour(24 * day), value) for day in days], table.schema)
+
+    def partners():
+        return table.read(table.sharing_keys_with(rows(0, 0, 9)))
+
+    def files_of(day):
+        return list(Path(table.path).glob(f"data/*/part={int(hour(24 * day).timestamp()) // 86_400}/*.parquet"))
+
+    table.upsert(rows(0, *range(10)))
+    shapes = set()
+    for value in range(1, 5):
+        table.upsert(rows(value, 9))
+        plan = plan_text(partners())
+        shapes.add((plan.count("Join "), plan.count("FileScan")))
+    assert shapes == {(2, 1)}
+
+    # Deliberately corrupted for this test: whatever opens one of the other days' files fails.
+    for day in range(1, 9):
+        files_of(day)[0].write_bytes(b"not Parquet")
+    table.merge(rows(7, 0, 9), lambda both: both.groupBy("ts").agg(F.sum("value").cast("int").alias("value")))
+    table.compact()
+    assert sorted(row.value for row in partners().collect()) == [7, 11]
+    assert [len(files_of(day)) for day in range(10)] == [3, *[1] * 8, 7]
+    assert sum("part=" in folder for folder in table.obsolete_folders()) == 2
+
+
 def test_a_failed_update_leaves_the_table_as_it_was(spark, pairs):
     put(pairs, (1, "a"))
     failing = spark.range(4).selectExpr("int(id) AS key", "if(id = 3, raise_error('stopped'), 'b') AS value")

@@ -1,5 +1,6 @@
 """The streaming jobs equal their batch counterparts, whatever arrives when and wherever they stop."""
 
+import random
 from functools import partial
 
 import pytest
@@ -73,6 +74,16 @@ def rebuilt(spark, context, fetches):
     return build_features(table(spark, "bars", fetches), context.symbols, context.daily_sentiment)
 
 
+def predicted(features, predictor):
+    histories = rolling_histories(features, predictor.scaler, Series())
+    return score_histories(histories, predictor.model).select("ticker", "ts", "probability", "prediction").dropna()
+
+
+def batch_accuracy(spark, calls, fetches):
+    judged = monitoring.judge_directions(table(spark, "predictions", calls), table(spark, "bars", fetches))
+    return monitoring.run_accuracy(judged)
+
+
 def test_late_and_corrected_bars_revise_only_the_rows_that_depend_on_them(spark, workspace, deliver, context):
     a, b = random_bars("A", 200), random_bars("B", 90, seed=1)
     deliveries = [
@@ -84,7 +95,8 @@ def test_late_and_corrected_bars_revise_only_the_rows_that_depend_on_them(spark,
         stored = refresh_features(spark, context, deliver(bars=fetches), workspace)
         if number:
             assert_same_rows(stored, rebuilt(spark, context, sum(deliveries[: number + 1], [])))
-    second_batch = spark.read.parquet(workspace.path("live_features/features/data/0000000001-*"))
+    written = spark.read.parquet(workspace.path("live_features/features/data"))
+    second_batch = written.where(F.col("commit").startswith("0000000001"))
     assert tuples(second_batch.groupBy("ticker").agg(F.min("ts"))) == [("A", hour(150))]
 
 
@@ -97,10 +109,8 @@ def test_predictions_are_revised_and_withdrawn_across_a_stop(
     before = job().count()
     deliver(bars=second)
     stop_before_commit(job, "predictions")
-    histories = rolling_histories(rebuilt(spark, context, first + second), predictor.scaler, Series())
-    expected = score_histories(histories, predictor.model).select("ticker", "ts", "probability", "prediction").dropna()
     stored = job().toArrow()
-    assert_same_rows(stored, expected)
+    assert_same_rows(stored, predicted(rebuilt(spark, context, first + second), predictor))
     assert stored.num_rows < before
 
 
@@ -131,7 +141,7 @@ def test_a_request_that_comes_again_gets_no_second_response(spark, workspace, de
     for delivery in (requests[:2], requests * 2):
         stored = stream_requests(spark, predictor, deliver(requests=delivery), workspace)
     assert_same_rows(stored, predict_requests(table(spark, "requests", requests), predictor))
-    assert spark.read.parquet(workspace.path("live_responses/responses/data/*")).count() == 4
+    assert spark.read.parquet(workspace.path("live_responses/responses/data")).count() == 4
 
 
 def test_calls_wait_for_their_bars_and_are_judged_again_after_corrections(
@@ -147,6 +157,47 @@ def test_calls_wait_for_their_bars_and_are_judged_again_after_corrections(
     assert job().where("run_id = 'withdrawn'").count() == 1
     deliver(bars=bars[20:] + corrections, predictions=calls[40:])
     stop_before_commit(job, "accuracies")
-    all_calls = table(spark, "predictions", calls + lone_call)
-    judged = monitoring.judge_directions(all_calls, table(spark, "bars", bars + corrections))
-    assert_same_rows(job(), monitoring.run_accuracy(judged))
+    assert_same_rows(job(), batch_accuracy(spark, calls + lone_call, bars + corrections))
+
+
+def test_a_correction_just_before_an_earlier_batch_boundary_revises_older_labels(spark, workspace, deliver):
+    bars = [bar("A", n, 100.0) for n in range(60)]
+    deliver(predictions=[("r", "A", hour(n), 0.1, None, START) for n in range(60)])
+    for fetches in (bars[:40], bars[40:], [bar("A", 37, 200.0, fetched=1)]):
+        stored = stream_accuracy(spark, deliver(bars=fetches), workspace)
+    assert tuples(stored) == [("r", 54, 53, 53 / 54)]
+
+
+def unruly_deliveries(seed):
+    """Five deliveries of bars. Near each boundary one bar comes late, and two are corrected later still."""
+    chance, deliveries = random.Random(seed), [[] for _ in range(5)]
+    # With a bar every two hours, bar 120 begins a new partition of the stored tables.
+    bars = [bar("A", 2 * n, fetch[5], fetch[6]) for n, fetch in enumerate(random_bars("A", 150, seed))]
+    for number, (start, end) in enumerate([(0, 116), (116, 130), (130, 150)]):
+        late = end - chance.randint(2, 6)
+        deliveries[number] += bars[start:late] + bars[late + 1 : end]
+        chance.choice(deliveries[number + 1 :]).append(bars[late])
+        for fetched, delivery in enumerate(chance.choices(deliveries[number + 2 :], k=2), start=1):
+            delivery.append(bar("A", 2 * (end - chance.randint(1, 7)), chance.uniform(50, 200), fetched=fetched))
+    assert all(deliveries)
+    return deliveries
+
+
+@pytest.mark.parametrize("stream", ["features", "predictions", "accuracy"])
+def test_each_bar_stream_equals_its_batch_after_unruly_deliveries(
+    spark, workspace, deliver, context, small_data_dir, stream
+):
+    predictor, deliveries = saved_predictor(spark, small_data_dir), unruly_deliveries(len(stream))
+    calls, fetches = [("r", "A", hour(2 * n), n % 3 / 2, None, START) for n in range(150)], sum(deliveries, [])
+    job, expected = {
+        "features": (partial(refresh_features, spark, context), rebuilt(spark, context, fetches)),
+        "predictions": (
+            partial(stream_predict, spark, predictor, context),
+            predicted(rebuilt(spark, context, fetches), predictor),
+        ),
+        "accuracy": (partial(stream_accuracy, spark), batch_accuracy(spark, calls, fetches)),
+    }[stream]
+    deliver(predictions=calls)
+    for delivery in deliveries:
+        stored = job(deliver(bars=delivery), workspace)
+    assert_same_rows(stored, expected)

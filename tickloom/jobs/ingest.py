@@ -9,8 +9,8 @@ from tickloom.jobs.workspace import Workspace
 from tickloom.operators.bar_files import HOURLY, bad_lines, good_bars, parse_bar_lines, unusable_files
 from tickloom.operators.bars import latest_fetch, null_non_finite
 from tickloom.operators.news import newest_versions, read_news, sightings
-from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.schemas import BAR_KEY, BAR_VALUES, TABLES
+from tickloom.sources.keyed_table import KeyedTable, by_hash, by_period
+from tickloom.sources.schemas import BAR_KEY, BAR_PARTITION_DAYS, BAR_VALUES, TABLES
 from tickloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,7 @@ _ARTICLE_SCHEMA = (
     "ticker string, url string, title string, published_text string, first_seen timestamp, last_seen timestamp, "
     "response_id bigint, pos int"
 )
+_ARTICLE_BUCKETS = 32
 
 
 def normalize_bars(bar_files: DataFrame, workspace: Workspace) -> DataFrame:
@@ -33,7 +34,7 @@ def normalize_bars(bar_files: DataFrame, workspace: Workspace) -> DataFrame:
 def current_bars(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     """The table of current hourly bars. ``file_id`` and ``line_no`` are null for a bar that came from no file."""
     schema = f"{TABLES['bars']}, file_id bigint, line_no int"
-    return KeyedTable(spark, workspace.path("current_bars"), schema, ("ts", "ticker"))
+    return KeyedTable(spark, workspace.path("current_bars"), schema, ("ts", "ticker"), by_period(BAR_PARTITION_DAYS))
 
 
 def _winning_versions(versions: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def merge_file_bars(file_bars: DataFrame, table: KeyedTable) -> None:
 
 def stored_articles(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     """The table of articles, one row per ticker and URL."""
-    return KeyedTable(spark, workspace.path("articles"), _ARTICLE_SCHEMA, ("ticker", "url"))
+    return KeyedTable(spark, workspace.path("articles"), _ARTICLE_SCHEMA, ("ticker", "url"), by_hash(_ARTICLE_BUCKETS))
 
 
 def merge_news_articles(responses: DataFrame, table: KeyedTable) -> None:

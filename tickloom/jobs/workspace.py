@@ -50,6 +50,6 @@ class Workspace:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result table in place of its previous edition, and return it as stored."""
-        files.check_replaceable(rows.sparkSession, self.path(name))
-        write_parquet(rows, self.path(name), "overwrite")
+        with files.replacing(rows.sparkSession, self.path(name)) as edition:
+            write_parquet(rows, edition)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))

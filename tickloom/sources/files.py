@@ -1,6 +1,9 @@
 """Small files on any file system that Spark can reach (local, HDFS, object stores)."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -40,11 +43,29 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*locate(spark, source), *locate(spark, target), False, settings)
 
 
-def check_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse to let a write replace a folder that holds anything but the files of a table that Spark wrote."""
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path to write a table to. Once that has succeeded, the table takes the place of ``folder``.
+
+    So a failed write leaves the last edition as it was. A replaced edition is kept in ``editions`` beside the folder.
+    A folder that holds anything but the files of a table that Spark wrote is refused.
+    """
     foreign = [name for name in list_names(spark, folder) if not name.startswith(("part-", "_", ".part-", "._"))]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an earlier result.")
+    parent, name = qualified(spark, folder).rsplit("/", 1)
+    edition = f"{parent}/editions/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    yield f"{edition}-unfinished"
+    if exists(spark, folder):
+        _move(spark, folder, f"{edition}-replaced")
+    _move(spark, f"{edition}-unfinished", folder)
+    spark.catalog.refreshByPath(folder)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

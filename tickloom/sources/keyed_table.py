@@ -1,27 +1,39 @@
-"""A Parquet table with one current row per key, updated by writing only the rows that change.
+"""A partitioned Parquet table with one current row per key, updated by writing only the rows that change.
 
 Every update goes to a new folder and counts once an empty marker file names it. Nothing is renamed,
 rewritten or removed, so a job can stop anywhere, on any file system, and leave the table readable.
-One job writes to a table at a time.
+Lookups and compaction open only the partitions that an update touches. One job writes to a table at a time.
 """
 
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.operators.joins import sieve
 from tickloom.sources import files
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import local_table, write_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
+Partitioning = Callable[..., Column]
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+_SECONDS_PER_DAY = 86_400
+
+
+def by_period(days: int) -> Partitioning:
+    """Partitions of so many days of the first key column, a timestamp."""
+    return lambda ts, *_: F.floor(F.unix_seconds(ts) / (days * _SECONDS_PER_DAY)).cast("int")
+
+
+def by_hash(buckets: int) -> Partitioning:
+    """So many partitions by the hash of the key."""
+    return lambda *key: F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
 class _Commit(NamedTuple):
@@ -30,15 +42,23 @@ class _Commit(NamedTuple):
     folder: str
 
 
+class _State(NamedTuple):
+    """The commits that hold current rows. Each base is listed with its partitions that a later one replaced."""
+
+    bases: dict[_Commit, set[int]]
+    changes: list[_Commit]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. ``key`` is also the sort order of its snapshots, so put time first if it has one."""
+    """The table at ``path``. ``key`` is also the sort order of its files, so put time first if it has one."""
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...]
-    snapshot_every: int = 50
+    partitioning: Partitioning = by_hash(1)
+    snapshot_every: int = 30
     batch_id: int | None = None
 
     def for_batch(self, batch_id: int) -> "KeyedTable":
@@ -47,28 +67,24 @@ class KeyedTable:
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._live()
+        return not self._visible()
 
     def versions(self) -> DataFrame:
-        """The stored rows with their ``version``, outdated ones included. A plain scan."""
-        return self._stack(self._live())
+        """The stored rows with their ``version`` and partition, ``part``, outdated ones included. One plain scan."""
+        return self._scan(*self._state())
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """Of rows that have a ``version``, the newest for each key."""
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "version")
+        return versions.drop("part").withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "version")
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks rows by their key first, so that only those are shuffled."""
-        live = self._live()
-        if len(live) <= 1:
-            rows = self._stack(live)
-            return (narrow(rows) if narrow else rows).drop("version")
-        if narrow:
-            return self.newest(narrow(self._stack(live)))
-        # The oldest folder usually holds nearly everything. It only has to be checked against the changed keys.
-        oldest, changes = self._scan(live[0]), self._stack(live[1:])
-        return self.newest(changes).unionByName(oldest.join(changes, list(self.key), "left_anti"))
+        state = self._state()
+        if narrow is None:
+            return self._current(state, F.lit(True))
+        versions = narrow(self._scan(*state))
+        return self.newest(versions) if state.changes else versions.drop("version", "part")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, all or none. Returns them as stored."""
@@ -78,17 +94,20 @@ class KeyedTable:
         if version < latest:
             raise RuntimeError(f"{self.path} is at batch {latest}, not {version}. Was its stream's checkpoint lost?")
         done = next((it for it in commits if (it.version, it.kind) == (version, _CHANGES)), None)
-        if done is None and len(self._live()) >= self.snapshot_every:
+        if done is None and 1 + len(self._state().changes) >= self.snapshot_every:
             self.compact()
-        return self._scan(done or self._commit(rows, version, _CHANGES))
+        return self._scan({}, [done or self._commit(rows, version, _CHANGES)]).drop("version", "part")
 
     def sharing_keys_with(self, rows: DataFrame) -> Transform:
-        """Narrows stored rows to the keys of ``rows``. The lower bound lets the scan skip older row groups."""
-        lowest = rows.select(F.min(self.key[0])).scalar()
-        return lambda stored: stored.where(F.col(self.key[0]) >= lowest).join(rows, list(self.key), "left_semi")
+        """Narrows stored rows to the keys of ``rows``: by partition, by row group, by a sieve, and only then a join."""
+        parts = [part for (part,) in rows.select(self.partitioning(*self.key)).distinct().collect()]
+        nearby = F.col("part").isin(parts) & (F.col(self.key[0]) >= rows.select(F.min(self.key[0])).scalar())
+        return lambda stored: sieve(stored.where(nearby), rows, self.key).join(rows, list(self.key), "left_semi")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, one per key, whose key the table lacks."""
+        if self.is_empty():
+            return rows
         return rows.join(self.sharing_keys_with(rows)(self.versions()), list(self.key), "left_anti")
 
     def merge(self, rows: DataFrame, combine: Transform) -> DataFrame:
@@ -99,38 +118,73 @@ class KeyedTable:
         return self.upsert(combine(incoming.unionByName(self.read(self.sharing_keys_with(incoming)))))
 
     def compact(self) -> None:
-        """Write the current rows as one snapshot, after which reading is a plain scan again."""
-        live = self._live()
-        if len(live) > 1:
-            self._commit(self.read().orderBy(*self.key), live[-1].version, _SNAPSHOT)
+        """Write the partitions that have changed as one snapshot, after which reading is a plain scan again."""
+        state = self._state()
+        if state.changes:
+            touched = set().union(*map(self._parts, state.changes))
+            self._commit(self._current(state, F.col("part").isin(touched)), state.changes[-1].version, _SNAPSHOT)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader opens: replaced by a snapshot, or left by a stopped job.
 
         The table's owner may remove them while no job is running.
         """
-        live = {commit.folder for commit in self._live()}
-        folders = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in folders if name not in live]
+        bases, changes = self._state()
+        folders = {f"{self.path}/data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")}
+        replaced = {f"{self._folder(base)}/part={part}" for base, parts in bases.items() for part in parts}
+        return sorted(folders - {self._folder(commit) for commit in (*bases, *changes)} | replaced)
 
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, f"{self.path}/commits")
         return sorted(_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names)
 
-    def _live(self) -> list[_Commit]:
-        """The newest snapshot and the changes since."""
-        visible = [it for it in self._commits() if self.batch_id is None or it.version < self.batch_id]
-        return visible[max((index for index, it in enumerate(visible) if it.kind == _SNAPSHOT), default=0) :]
-
-    def _scan(self, commit: _Commit) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{commit.folder}")
-
-    def _stack(self, commits: list[_Commit]) -> DataFrame:
-        scans = [self._scan(commit).withColumn("version", F.lit(commit.version)) for commit in commits]
-        return reduce(DataFrame.union, scans) if scans else local_table(self.spark, [], f"{self.schema}, version int")
+    def _visible(self) -> list[_Commit]:
+        return [it for it in self._commits() if self.batch_id is None or it.version < self.batch_id]
+
+    def _state(self) -> _State:
+        """A snapshot takes in all changes before it. The first commit, having none before it, is as good as one."""
+        visible = self._visible()
+        whole = [commit for commit in visible if commit.kind == _SNAPSHOT or commit == visible[0]]
+        bases, covered = {}, set()
+        for commit in reversed(whole):
+            parts = self._parts(commit)
+            if parts - covered:
+                bases[commit] = parts & covered
+            covered |= parts
+        return _State(bases, [commit for commit in visible if commit > whole[-1]])
+
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/data/commit={commit.folder}"
+
+    def _parts(self, commit: _Commit) -> set[int]:
+        names = files.list_names(self.spark, self._folder(commit))
+        return {int(name.removeprefix("part=")) for name in names if name.startswith("part=")}
+
+    def _scan(self, bases: dict[_Commit, set[int]], changes: list[_Commit]) -> DataFrame:
+        if not bases and not changes:
+            return local_table(self.spark, [], f"{self.schema}, part int, version int")
+        reader = self.spark.read.schema(f"{self.schema}, commit string, part int")
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, (*bases, *changes)))
+        for base, replaced in bases.items():
+            if replaced:
+                rows = rows.where((F.col("commit") != base.folder) | ~F.col("part").isin(replaced))
+        return rows.withColumn("version", F.substring_index("commit", "-", 1).cast("int")).drop("commit")
+
+    def _current(self, state: _State, chosen_parts: Column) -> DataFrame:
+        # The bases usually hold nearly everything. Only where a partition has changes are they checked against those.
+        bases = self._scan(state.bases, []).where(chosen_parts).drop("version")
+        if not state.changes:
+            return bases.drop("part")
+        changes = self._scan({}, state.changes)
+        is_touched = F.col("part").isin(set().union(*map(self._parts, state.changes)))
+        standing = bases.where(is_touched).join(changes, list(self.key), "left_anti")
+        return self.newest(changes).unionByName(bases.where(~is_touched).unionByName(standing).drop("part"))
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> _Commit:
         commit = _Commit(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
-        write_parquet(rows.to(StructType.fromDDL(self.schema)), f"{self.path}/data/{commit.folder}")
+        placed = rows.to(StructType.fromDDL(self.schema)).withColumn("part", self.partitioning(*self.key))
+        # Rebalancing gives each partition few files, and splits one that is too large for a task.
+        ordered = placed.hint("rebalance", "part").sortWithinPartitions("part", *self.key)
+        write_parquet(ordered, self._folder(commit), partition_by="part")
         files.write_text(self.spark, f"{self.path}/commits/{commit.folder}", "")
         return commit

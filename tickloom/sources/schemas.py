@@ -25,9 +25,12 @@ TABLES = {
     "predictions": (
         "run_id string, ticker string, ts timestamp, probability double, forecast_close double, logged_at timestamp"
     ),
+    "text_model": "file_name string, content binary",
 }
 
 BAR_KEY = ("ticker", "ts")
+# Tables that are kept current bar by bar are partitioned into periods of this many days.
+BAR_PARTITION_DAYS = 28
 BAR_VALUES = ("open", "high", "low", "close", "volume", "dividends", "stock_splits")
 
 INDICATOR_COLUMNS = (

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,12 @@ from tickloom.sources.tables import write_parquet
 _scope: ContextVar[list[str] | None] = ContextVar("tables_written_in_scope", default=None)
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder where one machine is the whole cluster. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tickloom-", ignore_cleanup_errors=True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -21,8 +28,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_root().name}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -30,17 +36,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_root(spark)}/tickloom-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **layout: object) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     Unlike a cache this cuts the lineage and holds no memory. Later passes read only the columns they
-    need, and the planner knows the table's true size when it chooses a join.
+    need, and the planner knows the table's true size when it chooses a join. ``layout`` goes to ``write_parquet``.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     if (written := _scope.get()) is not None:
         written.append(folder)
-    write_parquet(rows, folder)
+    write_parquet(rows, folder, **layout)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -32,10 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write Parquet without trying dictionaries on doubles, which seldom repeat. That halves the time."""
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: object) -> None:
+    """Write a new folder of Parquet without trying dictionaries on doubles, which seldom repeat. That halves the time."""
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-    rows.write.mode(mode).options(**plain).parquet(path)
+    rows.write.options(**plain, **options).parquet(path, partitionBy=partition_by)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tickloom.operators.series import Series
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.schemas import BAR_KEY
 from tickloom.streaming.feeds import drain, read_feed
-from tickloom.streaming.revisions import SERIES_KEY, context_marker, newer_fetches, revise
+from tickloom.streaming.revisions import context_marker, newer_fetches, revise, series_table
 
 _OUTCOME_SCHEMA = "ticker string, ts timestamp, close double, fetched_at timestamp, label int, context_from timestamp"
 _CALL_SCHEMA = "run_id string, ticker string, ts timestamp, prediction int"
@@ -51,8 +51,9 @@ def _take_in(batch: DataFrame, outcomes: KeyedTable, calls: KeyedTable, accuraci
     new_calls = calls.upsert(calls.unseen(direction_calls(predictions)))
 
     standing = outcomes.read(outcomes.sharing_keys_with(new_calls))
-    superseded = outcomes.read(outcomes.sharing_keys_with(revised))
-    affected_calls = calls.read(outcomes.sharing_keys_with(revised)).unionByName(new_calls)
+    about_revised_bars = outcomes.sharing_keys_with(revised)
+    superseded = outcomes.read(about_revised_bars)
+    affected_calls = calls.read(about_revised_bars).unionByName(new_calls)
     first_verdicts = _verdicts(new_calls, _signed(standing, 1))
     corrections = _verdicts(affected_calls, _signed(superseded, -1).union(_signed(revised, 1)))
     accuracies.merge(first_verdicts.union(corrections), _add_up_runs)
@@ -64,8 +65,8 @@ def stream_accuracy(spark: SparkSession, inbox: str, workspace: Workspace) -> Da
     A call waits until its bar and the six after it are known, whichever feed is ahead.
     """
     folder = workspace.path("live_accuracy")
-    outcomes = KeyedTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA, SERIES_KEY)
-    calls = KeyedTable(spark, f"{folder}/calls", _CALL_SCHEMA, (*SERIES_KEY, "run_id"))
+    outcomes = series_table(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
+    calls = series_table(spark, f"{folder}/calls", _CALL_SCHEMA, "run_id")
     accuracies = KeyedTable(spark, f"{folder}/accuracies", _ACCURACY_SCHEMA, ("run_id",))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:

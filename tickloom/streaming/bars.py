@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.workspace import Workspace
 from tickloom.operators.bars import OHLCV_COLUMNS, combine_bars, priced_trades, trades_as_bars
-from tickloom.sources.keyed_table import KeyedTable
+from tickloom.sources.keyed_table import KeyedTable, by_period
 from tickloom.streaming.feeds import drain, read_feed
-from tickloom.streaming.revisions import SERIES_KEY
+from tickloom.streaming.revisions import series_table
 
 _TRADE_SCHEMA = "trade_id bigint, ticker string, ts timestamp, price double, shares bigint"
 _BAR_SCHEMA = (
@@ -23,8 +23,8 @@ def stream_ohlcv_bars(spark: SparkSession, inbox: str, workspace: Workspace) ->
     trade rewrites one bar and rereads none of that bar's earlier trades.
     """
     folder = workspace.path("live_bars")
-    counted = KeyedTable(spark, f"{folder}/trades", _TRADE_SCHEMA, ("ts", "trade_id"))
-    bars = KeyedTable(spark, f"{folder}/bars", _BAR_SCHEMA, SERIES_KEY)
+    counted = KeyedTable(spark, f"{folder}/trades", _TRADE_SCHEMA, ("ts", "trade_id"), by_period(days=1))
+    bars = series_table(spark, f"{folder}/bars", _BAR_SCHEMA)
 
     def take_in(trades: DataFrame, batch_id: int) -> None:
         ledger = counted.for_batch(batch_id)

@@ -18,7 +18,7 @@ from tickloom.sources.schemas import BAR_KEY, DATASET_SCHEMA
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.streaming.feeds import drain, read_feed
-from tickloom.streaming.revisions import SERIES_KEY, context_marker, newer_fetches, revise
+from tickloom.streaming.revisions import context_marker, newer_fetches, revise, series_table
 
 # Incomplete rows are stored too, as they count in their neighbours' windows and a late bar may complete them.
 _FEATURE_SCHEMA = (
@@ -41,13 +41,13 @@ class MarketContext:
     daily_sentiment: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "MarketContext":
+    def load(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> "MarketContext":
         """From the input tables. The news is scored once, not for every batch."""
-        return cls(read_table(spark, data_dir, "symbols"), materialize(news_sentiment(spark, data_dir)))
+        return cls(read_table(spark, data_dir, "symbols"), materialize(news_sentiment(spark, data_dir, model_dir)))
 
 
 def _feature_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/features", _FEATURE_SCHEMA, SERIES_KEY)
+    return series_table(spark, f"{folder}/features", _FEATURE_SCHEMA)
 
 
 def _with_indicators(bars: DataFrame, series: Series) -> DataFrame:
@@ -79,7 +79,7 @@ def stream_predict(
     """Take in the inbox's new bars, and return the prediction for every feature row that has enough history."""
     folder = workspace.path("live_predictions")
     features = _feature_table(spark, folder)
-    predictions = KeyedTable(spark, f"{folder}/predictions", _PREDICTION_SCHEMA, SERIES_KEY)
+    predictions = series_table(spark, f"{folder}/predictions", _PREDICTION_SCHEMA)
 
     def predict(rows: DataFrame, series: Series) -> DataFrame:
         marked = add_indicators(rows.where("complete"), [context_marker(MIN_HISTORY - 1)], series)

@@ -8,22 +8,27 @@ from the change onwards are written. Tickers without changes are neither shuffle
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.indicators import Indicator, lagged, running
 from tickloom.operators.series import Series
-from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.schemas import BAR_KEY
+from tickloom.sources.keyed_table import KeyedTable, by_period
+from tickloom.sources.schemas import BAR_KEY, BAR_PARTITION_DAYS
 from tickloom.sources.scratch import materialize
 
-SERIES_KEY = ("ts", "ticker")
+_PARTITIONING = by_period(BAR_PARTITION_DAYS)
 # The row before a change is looked for this far back. A ticker that was silent for longer is recomputed whole.
 _SEARCH_HORIZON = timedelta(days=60)
 _NAMED_TICKERS = 100
 _ABOVE_ALL_VERSIONS = 2**31 - 1
 
 
+def series_table(spark: SparkSession, path: str, schema: str, *further_keys: str) -> KeyedTable:
+    """A stored table with one row per bar, or per bar and ``further_keys``, partitioned by time."""
+    return KeyedTable(spark, path, schema, ("ts", "ticker", *further_keys), _PARTITIONING)
+
+
 def context_marker(rows: int) -> Indicator:
     """``context_from`` for windows that reach ``rows`` rows back."""
     windows = {"_oldest_ts": lagged("ts", rows - 1), "_first_ts": running(F.min("ts"))}
@@ -39,8 +44,10 @@ def _reaching_back_to(tickers: DataFrame, start: str, margin: timedelta = timede
     furthest = tickers.select("ticker", micros).orderBy("micros").take(_NAMED_TICKERS)
     if not furthest:
         return F.lit(False)
-    since_first, since_last = (F.col("ts") >= F.timestamp_micros(F.lit(furthest[end].micros)) for end in (0, -1))
-    return since_last | (since_first & F.col("ticker").isin([row.ticker for row in furthest]))
+    first, last = (F.timestamp_micros(F.lit(furthest[end].micros)) for end in (0, -1))
+    is_named = F.col("ticker").isin([row.ticker for row in furthest])
+    others = F.col("ts") >= last if len(furthest) == _NAMED_TICKERS else F.lit(False)
+    return (F.col("part") >= _PARTITIONING(first)) & (others | (is_named & (F.col("ts") >= first)))
 
 
 def newer_fetches(bars: DataFrame, table: KeyedTable) -> DataFrame:
@@ -91,8 +98,13 @@ def revise(
     ahead, the context rows change as well and are written too.
     """
     if table.is_empty():
-        rows = changed.withColumns({"revised_from": F.col("ts"), **dict.fromkeys(resumed, F.lit(None).cast("double"))})
-    else:
-        rows = materialize(_with_context(changed, table).select(*changed.columns, *resumed, "revised_from"))
-    revised = recompute(rows, Series.measure(rows))
-    return table.upsert(revised if looks_ahead else revised.where(F.col("ts") >= F.col("revised_from")))
+        rows = changed.withColumns(dict.fromkeys(resumed, F.lit(None).cast("double")))
+        return table.upsert(recompute(rows, Series.measure(rows)))
+    stored_context = F.col("context_from").alias("stored_context")
+    rows = materialize(_with_context(changed, table).select(*changed.columns, *resumed, "revised_from", stored_context))
+    revised, is_context = recompute(rows, Series.measure(rows)), F.col("ts") < F.col("revised_from")
+    if not looks_ahead:
+        return table.upsert(revised.where(~is_context))
+    # The context of a context row lies before the rows at hand, so only its stored marker is right.
+    marker = F.when(is_context, F.col("stored_context")).otherwise(F.col("context_from"))
+    return table.upsert(revised.withColumn("context_from", marker))
