@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import START, column, write_tables
 from tickloom import cli
+from tickloom.sources.dataset import read_dataset
 from tickloom.sources.schemas import DATASET_COLUMNS
 
 
@@ -12,11 +13,27 @@ def command(spark, small_data_dir, workspace):
     return lambda *words: cli.main([*words, "--input", small_data_dir, "--output", workspace.root])
 
 
-def test_the_dataset_is_written_as_csv_with_a_header_and_reported(command, workspace, caplog):
+def test_the_dataset_is_written_as_csv_with_a_header_and_reported(spark, command, workspace, caplog):
     command("build-dataset", "--format", "csv")
     part = next(Path(workspace.path("features.csv")).glob("*.csv"))
     assert part.read_text().splitlines()[0] == ",".join(DATASET_COLUMNS)
-    assert "tickers" in caplog.text
+    tickers = column(read_dataset(spark, workspace.path("features.csv")), "ticker")
+    assert f"{len(tickers)} rows of {len(set(tickers))} tickers" in caplog.text
+
+
+def test_an_empty_dataset_is_reported_as_such(empty_data_dir, workspace, caplog):
+    cli.main(["build-dataset", "--input", empty_data_dir, "--output", workspace.root])
+    assert "0 rows of 0 tickers" in caplog.text
+
+
+def test_a_learned_headline_model_can_score_the_dataset(spark, command, workspace):
+    def sentiments(*options):
+        command("build-dataset", *options)
+        return column(read_dataset(spark, workspace.dataset), "sentiment", "ticker", "ts")
+
+    command("train-headlines")
+    by_lexicon, by_model = sentiments(), sentiments("--headline-model", workspace.path("headline_model"))
+    assert len(by_model) == len(by_lexicon) and by_model != by_lexicon
 
 
 @pytest.mark.parametrize(
@@ -45,8 +62,8 @@ def test_the_leaderboard_names_the_best_model_or_says_that_there_is_none(command
     ("words", "result"),
     [
         (["score"], "responses"),
-        (["import-bars"], "current_bars/data/*"),
-        (["import-news"], "articles/data/*"),
+        (["import-bars"], "current_bars/data"),
+        (["import-news"], "articles/data"),
         (["query", "indicators.rsi"], "queries/indicators.rsi"),
     ],
 )
@@ -59,4 +76,4 @@ def test_a_stream_command_takes_in_only_what_is_new(spark, command, workspace, t
     inbox = write_tables(spark, tmp_path / "inbox", trades=[(1, "A", START, 2.0, 5, START)])
     for _ in range(2):
         command("stream-bars", "--inbox", inbox)
-    assert column(spark.read.parquet(workspace.path("live_bars/bars/data/*")), "volume") == [5]
+    assert column(spark.read.parquet(workspace.path("live_bars/bars/data")), "volume") == [5]

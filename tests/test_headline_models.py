@@ -1,16 +1,19 @@
 """The learned and the pretrained headline classifiers. The headlines written here are made up."""
 
+import json
+from collections import defaultdict
+from functools import cache
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from tests.helpers import column, hour, run_sql, table
+from tests.helpers import assert_same_rows, column, hour, records, run_sql, table
 from tickloom.errors import MissingInput
 from tickloom.models.headlines import fit_headline_classifier, label_headlines, split_headlines
-from tickloom.models.pretrained import TextClassifier, label_with_pretrained
-from tickloom.plans import news, news_sql
-from tickloom.sources.tables import read_table
+from tickloom.models.pretrained import TextClassifier, label_with_pretrained, unpack_model
+from tickloom.plans import bars_sql, features, features_sql, news, news_sql
+from tickloom.sources.tables import local_table, read_table
 
 
 def test_the_oldest_four_fifths_of_the_labelled_headlines_train(spark):
@@ -60,6 +63,56 @@ def test_a_title_longer_than_the_models_window_is_read_to_its_end():
     assert TextClassifier(tokenizer, session, config).probabilities(titles) == pytest.approx([1, 0, 0.5, 0.505])
 
 
-def test_an_incomplete_model_folder_is_refused(spark, tmp_path):
+def test_an_incomplete_model_is_refused(spark, small_data_dir):
+    folder = unpack_model(read_table(spark, small_data_dir, "text_model").where("file_name <> 'model.onnx'"))
     with pytest.raises(MissingInput, match="model.onnx"):
-        label_with_pretrained(table(spark, "headlines", []), str(tmp_path))
+        features.build_dataset_with_model(spark, small_data_dir, folder)
+
+
+@pytest.fixture(scope="module")
+def alone(small_data_dir):
+    """The stored model's probability for one title by itself: whole, between its special tokens, and unpadded."""
+    onnxruntime, tokenizers = map(pytest.importorskip, ("onnxruntime", "tokenizers"))
+    stored = {row["file_name"]: row["content"] for row in run_sql("FROM text_model", small_data_dir).to_pylist()}
+    session = onnxruntime.InferenceSession(stored["model.onnx"], providers=["CPUExecutionProvider"])
+    tokenizer = tokenizers.Tokenizer.from_str(stored["tokenizer.json"].decode())
+    positive = json.loads(stored["config.json"])["label2id"]["POSITIVE"]
+
+    @cache
+    def probability(title):
+        words = tokenizer.encode(title, add_special_tokens=False).ids
+        ids = np.array([[tokenizer.token_to_id("[CLS]"), *words, tokenizer.token_to_id("[SEP]")]])
+        (logits,) = session.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0]
+        return 1 / (1 + np.exp(logits[1 - positive] - logits[positive]))
+
+    return probability
+
+
+def test_padding_and_batching_change_no_answer(spark, small_data_dir, alone):
+    texts = [" ", "Gains", "Gains", "Shares fall as profit slumps", "Größe 🙂 " * 9, "stock " * 900 + "gains"]
+    titles = local_table(spark, enumerate(texts), "n int, title string")
+    labelled = label_with_pretrained(titles, unpack_model(read_table(spark, small_data_dir, "text_model")))
+    assert column(labelled, "probability", "n") == pytest.approx([alone(text) for text in texts], abs=1e-9)
+
+
+def test_every_titled_article_gets_the_models_answer(spark, data_dir, alone):
+    rows = records(news.pretrained_headline_sentiment(spark, data_dir))
+    assert len(rows) == run_sql(f"FROM ({news_sql.READ_NEWS_SQL}) WHERE title <> ''", data_dir).num_rows
+    assert [row["probability"] for row in rows] == pytest.approx([alone(row["title"]) for row in rows], abs=1e-9)
+    verdicts = {(row["probability"] > 0.5, row["predicted_label"], row["score"]) for row in rows}
+    assert verdicts == {(True, "POSITIVE", 1), (False, "NEGATIVE", -1)}
+
+
+def test_a_models_sentiment_reaches_the_dataset_and_changes_nothing_else(spark, data_dir, alone):
+    scores = defaultdict(list)
+    for it in run_sql(news_sql.VALID_ARTICLES_SQL, data_dir).to_pylist():
+        scores[it["ticker"], it["published_date"]].append(1 if alone(it["title"]) > 0.5 else -1)
+    expected = {
+        (it["ticker"], it["ts"]): np.mean(scores[it["ticker"], it["local_date"]] or 0)
+        for it in run_sql(bars_sql.CALENDAR_FEATURES_SQL, data_dir).to_pylist()
+    }
+    dataset = features.build_dataset_with_model(spark, data_dir)
+    rows, by_lexicon = records(dataset), run_sql(features_sql.BUILD_FEATURES_SQL, data_dir)
+    assert [row["sentiment"] for row in rows] == pytest.approx([expected[row["ticker"], row["ts"]] for row in rows])
+    assert sorted(row["sentiment"] for row in rows) != sorted(by_lexicon["sentiment"].to_pylist())
+    assert_same_rows(dataset.drop("sentiment"), by_lexicon.drop_columns("sentiment"))

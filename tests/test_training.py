@@ -4,15 +4,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import column, records, run_sql
+from tests.helpers import column, history, hour, records, request, run_sql, table
 from tickloom.errors import MissingInput
 from tickloom.functions.metrics import log_loss
+from tickloom.jobs import recurrent
 from tickloom.jobs import scoring as scoring_job
 from tickloom.jobs import training as training_job
 from tickloom.models import estimators
+from tickloom.models.networks import DIRECTION, NEXT_CLOSE
 from tickloom.models.serving import load_model, score_sequences
 from tickloom.plans import features, features_sql, training
 from tickloom.sources.run_store import read_runs
+from tickloom.sources.scratch import materialize
+from tickloom.sources.tables import local_table
 
 
 def arrays(sql, data_dir, split, truth):
@@ -46,6 +50,24 @@ def test_a_failing_candidate_stops_no_other_and_the_others_beat_chance(compared)
     assert all(row["directional_accuracy"] >= 0.56 and row["f1_score"] >= 0.45 for row in finished)
 
 
+def test_a_single_failing_fit_raises_its_own_error(compared, workspace):
+    with pytest.raises(RuntimeError, match="always fails"):
+        training_job.train_candidate(compared[1], estimators.Candidate("Broken", refuse), workspace)
+
+
+@pytest.mark.parametrize("number", range(3))
+@pytest.mark.parametrize("task", [DIRECTION, NEXT_CLOSE], ids=lambda task: task.truth)
+def test_every_candidate_finds_a_signal_in_the_oldest_step(spark, task, number):
+    x = np.random.default_rng(0).normal(size=(1_500, *task.input_shape))
+    truth = 1.0 * (x[:, 0, 0] > 0) if task.is_classifier else x[:, 0, 0]
+    rows = [(hour(n), "train" if n < 1_300 else "test", x[n].tolist(), truth[n], 1.0) for n in range(len(x))]
+    schema = f"ts timestamp, split string, x array<array<double>>, {task.truth} double, weight double"
+    samples = materialize(local_table(spark, rows, schema).coalesce(1))
+    candidates = estimators.standard_classifiers() if task.is_classifier else estimators.standard_regressors()
+    outputs = column(candidates[number].fit(samples).model.predict(samples.where("split = 'test'"), "y"), "y")
+    assert np.mean((outputs - truth[1_300:]) ** 2) < 0.3 * truth.var()
+
+
 def test_each_saved_model_reproduces_its_logged_accuracy(spark, compared):
     workspace, data, _ = compared
     logged = read_runs(spark, workspace.runs, "direction_v3").collect()
@@ -107,13 +129,47 @@ def test_training_in_epochs_stops_ten_after_the_best_and_saves_that(spark, compa
     assert scored.agg(log_loss(F.col("label"), F.col("probability"))).first()[0] == pytest.approx(best["val_loss"])
 
 
-def test_all_six_networks_beat_a_constant_guess_on_the_test_samples(spark, data_dir):
+@pytest.fixture(scope="module")
+def networks(spark, data_dir):
+    workspace = features.workspace_with_dataset(spark, data_dir)
+    return workspace, records(recurrent.train_recurrent_networks(spark, data_dir, workspace, epochs=2))
+
+
+def test_all_six_networks_beat_a_constant_guess_on_the_test_samples(networks, data_dir):
     limits = {"direction": 0.68, "next_close": 0.1 * error_of_the_mean(data_dir)}
-    kept = records(training.train_recurrent_networks(spark, data_dir).where("is_kept"))
+    kept = [row for row in networks[1] if row["is_kept"]]
     assert len({(row["task"], row["model_type"]) for row in kept}) == len(kept) == 6
     assert [row for row in kept if row["val_loss"] >= limits[row["task"]]] == []
 
 
+def test_the_networks_are_logged_as_runs_and_the_best_classifier_is_served(spark, networks):
+    workspace, _ = networks
+    logged = read_runs(spark, workspace.runs).collect()
+    assert sorted((run.experiment, run.params["model_type"], run.params["lookback"], run.status) for run in logged) == [
+        (experiment, cell, lookback, "FINISHED")
+        for experiment, lookback in [("direction_v3", "24"), ("next_close", "60")]
+        for cell in estimators.RECURRENT_CELLS
+    ]
+    best = max(logged, key=lambda run: run.metrics.get("directional_accuracy", 0))
+    assert scoring_job.best_predictor(spark, workspace).name == best.params["model_type"]
+    requests = table(spark, "requests", [request(1, history(40)), request(2, history(3))])
+    answered, refused = records(scoring_job.answer_with_best_run(requests, workspace), "request_id")
+    assert (answered["model_used"], answered["f1_score"]) == (best.params["model_type"], best.metrics["f1_score"])
+    assert 0 < answered["probability"] < 1
+    assert list(refused.values())[2:] == [None] * 5
+
+
+def test_the_networks_train_in_full_unless_told_otherwise():
+    candidates = estimators.recurrent_classifiers() + estimators.recurrent_regressors()
+    assert [candidate.params["max_epochs"] for candidate in candidates] == ["50"] * 3 + ["5"] * 3
+
+
+def test_requests_are_answered_by_the_best_recurrent_network(spark, small_data_dir):
+    answered = records(training.serve_recurrent_network(spark, small_data_dir, epochs=1).where("status = 'success'"))
+    assert len({(row["model_used"], row["directional_accuracy"]) for row in answered}) == 1
+    assert len({row["probability"] for row in answered}) > 1
+
+
 def test_the_regressor_beats_the_mean_tenfold(spark, data_dir):
     rows = training.train_regressor(spark, data_dir).toPandas()
     assert np.mean((rows.predicted_target - rows.target) ** 2) < 0.1 * error_of_the_mean(data_dir)

@@ -13,6 +13,7 @@ from tickloom.errors import MissingInput
 from tickloom.jobs import daily, dataset, forecasting, ingest, reporting, scoring, training
 from tickloom.jobs.workspace import Workspace
 from tickloom.models import estimators
+from tickloom.models.headlines import learn_headline_model, split_headlines
 from tickloom.models.serving import SERVED_MODEL, Predictor, saved_predictor
 from tickloom.operators.runs import CURRENT_EXPERIMENT
 from tickloom.plans import news
@@ -30,13 +31,15 @@ OPTIONS = {
     "--by-time": {"action": "store_true", "help": "test on each ticker's latest period, not on the last tickers"},
     "--recurrent": {"action": "store_true", "help": "train recurrent networks instead of linear and tree models"},
     "--epochs": {"type": int, "help": "the most epochs for a recurrent network"},
+    "--shards": {"type": int, "help": "how many tasks train a recurrent network at once"},
+    "--headline-model": {"help": "a pretrained or learned model's folder, to score the news in place of the lexicon"},
     "--experiment": {"default": CURRENT_EXPERIMENT},
     "--model": {"default": SERVED_MODEL, "help": "the row of the saved_models table to serve"},
     "--best": {"action": "store_true", "help": "serve the workspace's most accurate run instead"},
     "--from-input": {"action": "store_true", "help": "report on the input table of runs, not the workspace's"},
     "--retry-delay": {"type": float, "default": daily.RETRY_DELAY_SECONDS, "help": "seconds before a second try"},
     "--inbox": {"required": True, "help": "the folder in which NAME.parquet/ receives new files"},
-    "--model-dir": {"required": True, "help": "a folder with model.onnx, tokenizer.json and config.json"},
+    "--model-dir": {"help": "a folder with model.onnx, tokenizer.json and config.json; else the table text_model"},
     "name": {"help": "a function of tickloom.plans, such as indicators.rsi"},
 }
 
@@ -44,11 +47,15 @@ Command = Callable[[SparkSession, Namespace, Workspace], None]
 
 
 def _classifiers(args: Namespace) -> list[estimators.Candidate]:
-    return estimators.recurrent_classifiers(args.epochs) if args.recurrent else estimators.standard_classifiers()
+    if args.recurrent:
+        return estimators.recurrent_classifiers(args.epochs, args.shards)
+    return estimators.standard_classifiers()
 
 
 def _regressors(args: Namespace) -> list[estimators.Candidate]:
-    return estimators.recurrent_regressors(args.epochs) if args.recurrent else estimators.standard_regressors()
+    if args.recurrent:
+        return estimators.recurrent_regressors(args.epochs, args.shards)
+    return estimators.standard_regressors()
 
 
 def _predictor(spark: SparkSession, args: Namespace, workspace: Workspace) -> Predictor:
@@ -75,9 +82,14 @@ def _label_news(spark: SparkSession, args: Namespace, workspace: Workspace) -> N
     workspace.publish("headline_labels", news.pretrained_headline_sentiment(spark, args.input, args.model_dir))
 
 
+def _train_headlines(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
+    """Learn headline sentiment from the archive's hand labels, and save the model as headline_model."""
+    learn_headline_model(split_headlines(read_table(spark, args.input, "headlines")), workspace.path("headline_model"))
+
+
 def _build_dataset(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     """Build the feature dataset from bars and news."""
-    dataset.build_dataset(spark, args.input, workspace)
+    dataset.build_dataset(spark, args.input, workspace, args.headline_model)
 
 
 def _prepare_training(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
@@ -112,19 +124,19 @@ def _leaderboard(spark: SparkSession, args: Namespace, workspace: Workspace) ->
 
 def _daily(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     """Rebuild the dataset, retrain and report, skipping what is up to date."""
-    stages = daily.daily_stages(spark, args.input, workspace, _classifiers(args))
+    stages = daily.daily_stages(spark, args.input, workspace, _classifiers(args), args.headline_model)
     daily.run_chain(spark, stages, workspace, args.retry_delay).show()
 
 
 def _stream_features(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     """Take new bars into the live feature table."""
-    refresh_features(spark, MarketContext.load(spark, args.input), args.inbox, workspace)
+    refresh_features(spark, MarketContext.load(spark, args.input, args.headline_model), args.inbox, workspace)
 
 
 def _stream_predictions(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     """Predict for new bars, and revise the predictions that late bars affect."""
     predictor = _predictor(spark, args, workspace)
-    stream_predict(spark, predictor, MarketContext.load(spark, args.input), args.inbox, workspace)
+    stream_predict(spark, predictor, MarketContext.load(spark, args.input, args.headline_model), args.inbox, workspace)
 
 
 def _stream_requests(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
@@ -160,21 +172,22 @@ def _query(spark: SparkSession, args: Namespace, workspace: Workspace) -> None:
     workspace.publish(f"queries/{args.name}", _find_query(args.name)(spark, args.input))
 
 
-_TRAINING = ("--recurrent", "--epochs")
+_TRAINING = ("--recurrent", "--epochs", "--shards")
 _SERVING = ("--model", "--best", "--experiment")
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "import-bars": (_import_bars, ()),
     "import-news": (_import_news, ()),
     "label-news": (_label_news, ("--model-dir",)),
-    "build-dataset": (_build_dataset, ()),
+    "train-headlines": (_train_headlines, ()),
+    "build-dataset": (_build_dataset, ("--headline-model",)),
     "prepare-training": (_prepare_training, ("--by-time",)),
     "train": (_train, ("--by-time", *_TRAINING, "--experiment")),
     "forecast": (_forecast, _TRAINING),
     "score": (_score, _SERVING),
     "leaderboard": (_leaderboard, ("--experiment", "--from-input")),
-    "daily": (_daily, (*_TRAINING, "--retry-delay")),
-    "stream-features": (_stream_features, ("--inbox",)),
-    "stream-predictions": (_stream_predictions, ("--inbox", *_SERVING)),
+    "daily": (_daily, (*_TRAINING, "--headline-model", "--retry-delay")),
+    "stream-features": (_stream_features, ("--inbox", "--headline-model")),
+    "stream-predictions": (_stream_predictions, ("--inbox", "--headline-model", *_SERVING)),
     "stream-requests": (_stream_requests, ("--inbox", *_SERVING)),
     "stream-bars": (_stream_bars, ("--inbox",)),
     "stream-sentiment": (_stream_sentiment, ("--inbox",)),

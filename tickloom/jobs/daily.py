@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 RAN, SKIPPED = "ran", "skipped"
 RETRY_DELAY_SECONDS = 300
-_DATASET_INPUTS = ("bars", "symbols", "news_responses", "lexicon")
+_DATASET_INPUTS = ("bars", "symbols", "news_responses")
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,11 @@ def run_stage(spark: SparkSession, stage: Stage, workspace: Workspace, retry_del
 
 
 def daily_stages(
-    spark: SparkSession, data_dir: str, workspace: Workspace, candidates: Sequence[Candidate]
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace,
+    candidates: Sequence[Candidate],
+    model_dir: str | None = None,
 ) -> list[Stage]:
     """The chain's three stages: build the dataset, train the candidates on it, and report on their runs."""
 
@@ -95,12 +99,13 @@ def daily_stages(
         if data.train_samples and all(run.status == FAILED for run in runs):
             raise RuntimeError("Every candidate failed.")
 
+    tables = [table_path(data_dir, name) for name in _DATASET_INPUTS]
     return [
         Stage(
             "prepare",
-            run=lambda: build_dataset(spark, data_dir, workspace),
+            run=lambda: build_dataset(spark, data_dir, workspace, model_dir),
             stored_rows=lambda: read_dataset(spark, workspace.dataset),
-            inputs=[table_path(data_dir, name) for name in _DATASET_INPUTS],
+            inputs=[*tables, model_dir or table_path(data_dir, "lexicon")],
             outputs=[workspace.dataset],
         ),
         Stage(

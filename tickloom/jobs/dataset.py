@@ -2,30 +2,47 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.jobs.workspace import Workspace
+from tickloom.models.headlines import is_learned_model, label_headlines, load_headline_classifier
+from tickloom.models.pretrained import label_with_pretrained
 from tickloom.operators.bars import measure_bars
-from tickloom.operators.features import build_features, dataset_summary
+from tickloom.operators.features import build_features
+from tickloom.operators.news import ARTICLE_KEY, dated_articles
 from tickloom.operators.sentiment import daily_sentiment, scored_articles
 from tickloom.operators.series import Series
+from tickloom.session import sibling_session
 from tickloom.sources.dataset import read_dataset, write_dataset
 from tickloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# The reported number of tickers is exact up to two to this power, and a close estimate beyond.
+_EXACT_TICKER_BITS = 20
 
-def news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sentiment of the stored news responses, by the lexicon."""
-    responses, lexicon = (read_table(spark, data_dir, name) for name in ("news_responses", "lexicon"))
-    return daily_sentiment(scored_articles(responses, lexicon))
 
+def news_sentiment(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The daily sentiment of the stored news responses, by the lexicon or by the headline model in ``model_dir``.
 
-def feature_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Series]:
+    That may be a pretrained language model, or a classifier learned from hand labels.
+    """
+    responses = read_table(spark, data_dir, "news_responses")
+    if model_dir is None:
+        return daily_sentiment(scored_articles(responses, read_table(spark, data_dir, "lexicon")))
+    articles = dated_articles(responses).select(*ARTICLE_KEY, "ticker", "published_date", "title")
+    if is_learned_model(spark, model_dir):
+        return daily_sentiment(label_headlines(articles, load_headline_classifier(model_dir)))
+    return daily_sentiment(label_with_pretrained(articles, model_dir))
+
+
+def feature_rows(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> tuple[DataFrame, Series]:
     """The dataset as a plan yet to run, and its series for any further windows."""
+    sentiment = news_sentiment(spark, data_dir, model_dir)
     bars, symbols = (read_table(spark, data_dir, name) for name in ("bars", "symbols"))
     series = measure_bars(bars)
-    return build_features(bars, symbols, news_sentiment(spark, data_dir), series), series
+    return build_features(bars, symbols, sentiment, series), series
 
 
 def store_dataset(spark: SparkSession, data_dir: str, workspace: Workspace) -> None:
@@ -34,10 +51,13 @@ def store_dataset(spark: SparkSession, data_dir: str, workspace: Workspace) -> N
     write_dataset(features, workspace.dataset)
 
 
-def build_dataset(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
-    """Replace the workspace's feature dataset, report its shape, and return it as stored."""
-    store_dataset(spark, data_dir, workspace)
-    stored = read_dataset(spark, workspace.dataset)
-    rows, tickers = dataset_summary(stored).select("row_count", "ticker_count").first()
-    log.info("Wrote %d rows of %d tickers to %s, with columns %s", rows, tickers, workspace.dataset, stored.columns)
-    return stored
+def build_dataset(spark: SparkSession, data_dir: str, workspace: Workspace, model_dir: str | None = None) -> DataFrame:
+    """Replace the workspace's feature dataset, report its shape as counted while writing, and return it as stored."""
+    # In Spark 4.1 a session that has made an observation can't be serialized, and newly fitted MLlib models need that.
+    features, _ = feature_rows(sibling_session(spark), data_dir, model_dir)
+    shape = Observation()
+    tickers = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("ticker"), _EXACT_TICKER_BITS))
+    write_dataset(features.observe(shape, F.count("*").alias("rows"), tickers.alias("tickers")), workspace.dataset)
+    counts = [shape.get.get(name, 0) for name in ("rows", "tickers")]
+    log.info("Wrote %d rows of %d tickers to %s, with columns %s", *counts, workspace.dataset, features.columns)
+    return read_dataset(spark, workspace.dataset)

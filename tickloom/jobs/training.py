@@ -1,4 +1,4 @@
-"""Training direction classifiers on the stored feature dataset, and logging them as runs."""
+"""Training models on the stored feature dataset, and logging them as runs."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
 from tickloom.jobs.workspace import Workspace, new_run_id
-from tickloom.models.blocks import cached_blocks, shard_count
-from tickloom.models.epochs import run_epochs
-from tickloom.models.estimators import LOGISTIC_REGRESSION, Candidate, Model
-from tickloom.models.linear import newton_epochs
-from tickloom.models.networks import DIRECTION
+from tickloom.models.blocks import merge_small_partitions
+from tickloom.models.estimators import Candidate, Fitted, Model, early_stopping_candidate
+from tickloom.models.networks import DIRECTION, Task
 from tickloom.models.serving import Predictor, save_model, score_sequences
 from tickloom.operators.runs import CURRENT_EXPERIMENT, FAILED, FINISHED
 from tickloom.operators.scaling import Scaler, fit_robust_scaler, save_scaler
@@ -34,6 +32,7 @@ from tickloom.session import side_by_side
 from tickloom.sources.dataset import read_dataset
 from tickloom.sources.run_store import log_runs
 from tickloom.sources.schemas import TABLES
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import local_table, read_table
 
 log = logging.getLogger(__name__)
@@ -55,26 +54,34 @@ class TrainingSet:
     scaler: Scaler
     train_samples: int
     test_samples: int
+    task: Task = DIRECTION
 
     def for_fitting(self) -> DataFrame:
-        """The samples with their class weights, in as many partitions as their number calls for."""
-        return with_class_weights(self.samples).coalesce(shard_count(self.samples.sparkSession, self.train_samples))
+        """The samples, a classifier's with their class weights, in no more partitions than their number calls for."""
+        weighted = with_class_weights(self.samples) if self.task.is_classifier else self.samples
+        return merge_small_partitions(weighted, self.train_samples)
 
 
 @dataclass(frozen=True)
 class Run:
-    """One attempt to train a model, with the fields of the ``runs`` table."""
+    """One attempt to train a model. It ends with the model ``fitted`` or with an ``error``."""
 
     experiment: str
     params: Mapping[str, str]
-    status: str = FAILED
     metrics: Mapping[str, float] = field(default_factory=dict)
-    val_losses: Sequence[float | None] | None = None
+    fitted: Fitted | None = None
+    error: Exception | None = None
     run_id: str = field(default_factory=new_run_id)
     start_time: datetime = field(default_factory=lambda: datetime.now(UTC))
 
+    @property
+    def status(self) -> str:
+        return FINISHED if self.fitted else FAILED
+
     def as_row(self) -> tuple:
-        return self.run_id, self.experiment, self.status, self.start_time, self.params, self.metrics, self.val_losses
+        """The run as a row of the ``runs`` table."""
+        val_losses = [losses.val_loss for losses in self.fitted.history] if self.fitted else None
+        return self.run_id, self.experiment, self.status, self.start_time, self.params, self.metrics, val_losses or None
 
 
 def training_set(rows: DataFrame, series: Series, workspace: Workspace) -> TrainingSet:
@@ -98,54 +105,64 @@ def prepare_training(spark: SparkSession, data_dir: str, workspace: Workspace, b
     return training_set(rows, series, workspace)
 
 
-def _evaluate(model: Model, samples: DataFrame) -> dict[str, float]:
-    label, probability, prediction = map(F.col, ("label", "probability", "prediction"))
-    scores = score_sequences(samples, model).agg(
-        metrics.directional_accuracy(label, prediction).alias("directional_accuracy"),
-        metrics.f1_score(label, prediction).alias("f1_score"),
-        metrics.log_loss(label, probability).alias("val_loss"),
+def _evaluate(model: Model, data: TrainingSet) -> dict[str, float]:
+    test, truth = only(data.samples, TEST), F.col(data.task.truth)
+    if not data.task.is_classifier:
+        error = metrics.mean_squared_error(truth, F.col("forecast"))
+        return model.predict(test, "forecast").agg(error.alias("val_loss")).first().asDict()
+    scores = score_sequences(test, model).agg(
+        metrics.directional_accuracy(truth, F.col("prediction")).alias("directional_accuracy"),
+        metrics.f1_score(truth, F.col("prediction")).alias("f1_score"),
+        metrics.log_loss(truth, F.col("probability")).alias("val_loss"),
     )
     return scores.first().asDict()
 
 
-def _describe(model_type: str) -> dict[str, str]:
-    return {"model_type": model_type, "lookback": str(CLASSIFIER_LOOKBACK), "features": ",".join(CLASSIFIER_FEATURES)}
-
-
-def _log(spark: SparkSession, runs: Sequence[Run], workspace: Workspace) -> None:
-    log_runs(local_table(spark, map(Run.as_row, runs), TABLES["runs"]), workspace.runs)
-
-
 def _attempt(candidate: Candidate, number: int, data: TrainingSet, workspace: Workspace, experiment: str) -> Run:
-    run = Run(experiment, {"candidate": str(number), **_describe(candidate.model_type), **candidate.params})
+    inputs = {"lookback": str(data.task.lookback), "features": ",".join(data.task.features)}
+    run = Run(experiment, {"candidate": str(number), "model_type": candidate.model_type, **inputs, **candidate.params})
     try:
         if not data.train_samples:
             raise ValueError("There are no train samples.")
-        model, train_loss, val_losses = candidate.fit(data.samples)
-        measured = {"loss": train_loss} | (_evaluate(model, only(data.samples, TEST)) if data.test_samples else {})
-        predictor = Predictor(candidate.model_type, model, data.scaler)
+        fitted = candidate.fit(data.samples)
+        measured = {"loss": fitted.train_loss} | (_evaluate(fitted.model, data) if data.test_samples else {})
+        predictor = Predictor(candidate.model_type, fitted.model, data.scaler)
         save_model(data.samples.sparkSession, predictor, workspace.model(run.run_id))
-    except Exception:
+    except Exception as error:
         log.exception("Candidate %d, %s, failed", number, candidate.model_type)
-        return run
+        return replace(run, error=error)
     log.info("Candidate %d, %s: %s", number, candidate.model_type, measured)
-    return replace(run, status=FINISHED, metrics=measured, val_losses=val_losses)
+    return replace(run, metrics=measured, fitted=fitted)
 
 
 def train_candidates(
     data: TrainingSet, candidates: Sequence[Candidate], workspace: Workspace, experiment: str = CURRENT_EXPERIMENT
 ) -> list[Run]:
-    """Fit, evaluate and save each candidate, and log one run for each. A failure is logged and stops no other."""
-    spark, weighted = data.samples.sparkSession, replace(data, samples=data.for_fitting())
-    attempts = [
-        partial(_attempt, candidate, number, weighted, workspace, experiment)
-        for number, candidate in enumerate(candidates, start=1)
-    ]
-    runs = side_by_side(spark, attempts)
-    _log(spark, runs, workspace)
+    """Fit, evaluate and save each candidate, and log one run for each. A failure is logged and stops no other.
+
+    The samples are formed once for all of them.
+    """
+    spark = data.samples.sparkSession
+    with cached(data.for_fitting()) as samples:
+        attempts = [
+            partial(_attempt, candidate, number, replace(data, samples=samples), workspace, experiment)
+            for number, candidate in enumerate(candidates, start=1)
+        ]
+        runs = side_by_side(spark, attempts)
+    log_runs(local_table(spark, map(Run.as_row, runs), TABLES["runs"]), workspace.runs)
     return runs
 
 
+def train_candidate(
+    data: TrainingSet, candidate: Candidate, workspace: Workspace, experiment: str = CURRENT_EXPERIMENT
+) -> Run:
+    """``train_candidates`` for one candidate. If it fails, its run is logged and its error raised."""
+    (run,) = train_candidates(data, [candidate], workspace, experiment)
+    if run.error:
+        raise run.error
+    return run
+
+
 def compare_models(
     data: TrainingSet, candidates: Sequence[Candidate], workspace: Workspace, experiment: str = CURRENT_EXPERIMENT
 ) -> DataFrame:
@@ -164,12 +181,6 @@ def train_early_stopping(data: TrainingSet, workspace: Workspace, experiment: st
     spark, sizes = data.samples.sparkSession, (data.train_samples, data.test_samples)
     if not all(sizes):
         return local_table(spark, [], _EPOCH_SCHEMA)
-    run = Run(experiment, _describe(LOGISTIC_REGRESSION))
-    with cached_blocks(data.for_fitting(), DIRECTION) as blocks:
-        network, history, best = run_epochs(LOGISTIC_REGRESSION, newton_epochs(blocks))
-    save_model(spark, Predictor(LOGISTIC_REGRESSION, network, data.scaler), workspace.model(run.run_id))
-    measured = {"loss": history[best - 1].train_loss, **_evaluate(network, only(data.samples, TEST))}
-    val_losses = [losses.val_loss for losses in history]
-    _log(spark, [replace(run, status=FINISHED, metrics=measured, val_losses=val_losses)], workspace)
+    _, _, history, best = train_candidate(data, early_stopping_candidate(), workspace, experiment).fitted
     rows = [(epoch, *sizes, *losses, epoch == best) for epoch, losses in enumerate(history, start=1)]
     return local_table(spark, rows, _EPOCH_SCHEMA)

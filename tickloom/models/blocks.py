@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.models.networks import Task
@@ -23,14 +23,14 @@ from tickloom.sources.scratch import cached
 _BLOCK_SAMPLES = 1_024
 # A vector is shuffled in slices of this many values, one column each.
 _LANES = 16
-# A shard has enough samples to be worth a task, and few enough for a short one.
-MIN_SHARD_SAMPLES, MAX_SHARD_SAMPLES = 1_024, 100_000
+# A partition should have enough samples to be worth a task, and few enough for a short one.
+_FEWEST_SAMPLES, _MOST_SAMPLES = 1_024, 100_000
 
 
-def shard_count(spark: SparkSession, samples: int) -> int:
-    """How many partitions to train on. Spark doesn't fit the partitions of a cached table to its size itself."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, samples // MIN_SHARD_SAMPLES), math.ceil(samples / MAX_SHARD_SAMPLES))
+def merge_small_partitions(samples: DataFrame, count: int) -> DataFrame:
+    """``count`` samples in no more partitions than they call for. Spark doesn't do that itself for a cached table."""
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    return samples.coalesce(max(1, min(cores, count // _FEWEST_SAMPLES), math.ceil(count / _MOST_SAMPLES)))
 
 
 class Block(NamedTuple):
@@ -73,26 +73,51 @@ class Blocks:
         return np.column_stack(sums.columns[1:]).ravel()[: sums["end"][-1].as_py()]
 
 
+def _packed_columns(samples: DataFrame, task: Task) -> list[Column | str]:
+    is_train = F.col("split") == TRAIN
+    weight = F.when(is_train, F.col("weight")).otherwise(1.0) if "weight" in samples.columns else F.lit(1.0)
+    return [is_train.alias("is_train"), "x", task.truth, weight.alias("weight")]
+
+
+def _packed_rows(batch: pa.RecordBatch, task: Task) -> np.ndarray:
+    inputs = task.unpack(batch["x"]).reshape(len(batch), -1)
+    return np.column_stack([inputs, batch[task.truth], batch["weight"]]).astype(np.float32)
+
+
 def pack(samples: DataFrame, task: Task) -> Blocks:
     """Split samples as blocks. Test samples count equally, and so do all without a ``weight`` column."""
     ship_package(samples.sparkSession)
-    is_train = F.col("split") == TRAIN
-    weight = F.when(is_train, F.col("weight")).otherwise(1.0) if "weight" in samples.columns else F.lit(1.0)
 
     def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = task.unpack(batch["x"]).reshape(len(batch), -1)
-            table = np.column_stack([inputs, batch[task.truth], batch["weight"]]).astype(np.float32)
+            table = _packed_rows(batch, task)
             for wanted in (True, False):
                 rows = table[batch["is_train"].to_numpy(zero_copy_only=False) == wanted]
                 for start in range(0, len(rows), _BLOCK_SAMPLES):
                     block = rows[start : start + _BLOCK_SAMPLES].tobytes()
                     yield pa.record_batch({"is_train": [wanted], "block": [block]})
 
-    columns = samples.select(is_train.alias("is_train"), "x", task.truth, weight.alias("weight"))
+    columns = samples.select(_packed_columns(samples, task))
     return Blocks(columns.mapInArrow(to_blocks, "is_train boolean, block binary"), task)
 
 
+def pack_portions(samples: DataFrame, task: Task, portions: int) -> DataFrame:
+    """As ``pack``, but as one block per split and ``portion``, each a cross-section of all tickers and times.
+
+    Hashes decide the portions and the order within them, so the blocks are the same on any cluster.
+    """
+    ship_package(samples.sparkSession)
+
+    def to_block(portion: pa.Table) -> pa.Table:
+        rows = np.concatenate([_packed_rows(batch, task) for batch in portion.to_batches()])
+        block = rows[np.argsort(portion["lot"].to_numpy())].tobytes()
+        return portion.select(["is_train", "portion"]).slice(0, 1).append_column("block", [[block]])
+
+    columns = samples.select(*_packed_columns(samples, task), F.xxhash64("ticker", "ts").alias("lot"))
+    groups = columns.withColumn("portion", F.pmod("lot", F.lit(portions))).groupBy("is_train", "portion")
+    return groups.applyInArrow(to_block, "is_train boolean, portion bigint, block binary")
+
+
 @contextmanager
 def cached_blocks(samples: DataFrame, task: Task) -> Iterator[Blocks]:
     """Packed samples that stay on the executors until the block of code ends."""

@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
 from tickloom.models.blocks import cached_blocks, pack
-from tickloom.models.linear import fit_least_squares, fit_logistic
-from tickloom.models.network_training import DIRECTION_SCHEDULE, FORECAST_SCHEDULE, Schedule, deal_shards, fit_network
+from tickloom.models.epochs import Losses, Training, run_epochs
+from tickloom.models.linear import fit_least_squares, fit_logistic, newton_epochs
+from tickloom.models.network_training import DIRECTION_SCHEDULE, FORECAST_SCHEDULE, Schedule, fit_network
 from tickloom.models.networks import DIRECTION, NEXT_CLOSE, Design, Task, direction_design, next_close_design
 from tickloom.operators.splits import TRAIN, only
-from tickloom.sources.scratch import cached
 
 LOGISTIC_REGRESSION = "LogisticRegression"
 RECURRENT_CELLS = ("GRU", "LSTM", "SimpleRNN")
-# Shallow trees can use only a few inputs, so they choose among those of a sequence's newest steps.
-_TREE_STEPS = 4
 _SEED = 0
 
 
@@ -38,7 +36,13 @@ class Fitted(NamedTuple):
 
     model: Model
     train_loss: float | None = None
-    val_losses: Sequence[float | None] | None = None
+    history: Sequence[Losses] = ()
+    kept_epoch: int | None = None
+
+    @classmethod
+    def of(cls, training: Training) -> "Fitted":
+        network, history, kept_epoch = training
+        return cls(network, history[kept_epoch - 1].train_loss, history, kept_epoch)
 
 
 @dataclass(frozen=True)
@@ -50,8 +54,8 @@ class Candidate:
     params: Mapping[str, str] = field(default_factory=dict)
 
 
-def _with_vectors(samples: DataFrame, steps: int) -> DataFrame:
-    return samples.withColumn("features", array_to_vector(F.flatten(F.slice("x", -steps, steps))))
+def _with_vectors(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("features", array_to_vector(F.flatten("x")))
 
 
 def _output(scored: DataFrame) -> Column:
@@ -60,29 +64,26 @@ def _output(scored: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class MllibModel:
-    """A fitted MLlib model. It reads the newest ``steps`` of a sequence, flattened with the oldest first."""
+    """A fitted MLlib model. It reads the whole sequence, flattened with the oldest step first."""
 
     pipeline: PipelineModel
-    steps: int
 
     def predict(self, samples: DataFrame, column: str) -> DataFrame:
-        scored = self.pipeline.transform(_with_vectors(samples, self.steps))
+        scored = self.pipeline.transform(_with_vectors(samples))
         return scored.select(*samples.columns, _output(scored).alias(column))
 
 
-def mllib_candidate(estimator: Estimator, task: Task, steps: int | None = None) -> Candidate:
-    """Any MLlib classifier or regressor, fitted on the newest ``steps`` of each sequence or on all of them."""
-    steps = steps or task.lookback
+def mllib_candidate(estimator: Estimator, task: Task) -> Candidate:
+    """Any MLlib classifier or regressor, fitted on the whole sequence."""
 
     def fit(samples: DataFrame) -> Fitted:
-        vectors = _with_vectors(only(samples, TRAIN), steps)
-        with cached(vectors.drop("ticker", "ts", "split", "x")) as train:
-            pipeline = Pipeline(stages=[estimator]).fit(train)
-            if not task.is_classifier:
-                return Fitted(MllibModel(pipeline, steps))
-            scored = pipeline.transform(train)
-            (loss,) = scored.agg(metrics.log_loss(F.col(task.truth), _output(scored), F.col("weight"))).first()
-            return Fitted(MllibModel(pipeline, steps), loss)
+        train = _with_vectors(only(samples, TRAIN))
+        pipeline = Pipeline(stages=[estimator]).fit(train)
+        if not task.is_classifier:
+            return Fitted(MllibModel(pipeline))
+        scored = pipeline.transform(train)
+        (loss,) = scored.agg(metrics.log_loss(F.col(task.truth), _output(scored), F.col("weight"))).first()
+        return Fitted(MllibModel(pipeline), loss)
 
     return Candidate(type(estimator).__name__, fit)
 
@@ -91,11 +92,10 @@ def network_candidate(design: Design, schedule: Schedule) -> Candidate:
     """A recurrent network, trained on shards and validated on the test samples."""
 
     def fit(samples: DataFrame) -> Fitted:
-        with cached_blocks(deal_shards(samples, only(samples, TRAIN).count()), design.task) as shards:
-            network, history, kept = fit_network(shards, design, schedule)
-        return Fitted(network, history[kept - 1].train_loss, [losses.val_loss for losses in history])
+        return Fitted.of(fit_network(samples, design, schedule))
 
-    return Candidate(design.cell, fit, {"batch_size": str(schedule.batch_size), "max_epochs": str(schedule.epochs)})
+    params = {"batch_size": schedule.batch_size, "max_epochs": schedule.epochs, "shards": schedule.shards}
+    return Candidate(design.cell, fit, {name: str(value) for name, value in params.items()})
 
 
 def logistic_candidate() -> Candidate:
@@ -109,6 +109,16 @@ def logistic_candidate() -> Candidate:
     return Candidate(LOGISTIC_REGRESSION, fit)
 
 
+def early_stopping_candidate() -> Candidate:
+    """As ``logistic_candidate``, but step by step until the test loss stalls, keeping the best step."""
+
+    def fit(samples: DataFrame) -> Fitted:
+        with cached_blocks(samples, DIRECTION) as blocks:
+            return Fitted.of(run_epochs(LOGISTIC_REGRESSION, newton_epochs(blocks)))
+
+    return Candidate(LOGISTIC_REGRESSION, fit)
+
+
 def least_squares_candidate() -> Candidate:
     """Linear regression of the next close on the whole sequence."""
 
@@ -121,10 +131,11 @@ def least_squares_candidate() -> Candidate:
 def standard_classifiers() -> list[Candidate]:
     """Three kinds of direction classifier that each need few passes over the samples."""
     trees = {"weightCol": "weight", "seed": _SEED, "minInstancesPerNode": 20}
+    forest = RandomForestClassifier(numTrees=20, maxDepth=6, featureSubsetStrategy="onethird", **trees)
     return [
         logistic_candidate(),
-        mllib_candidate(RandomForestClassifier(numTrees=20, maxDepth=6, **trees), DIRECTION, _TREE_STEPS),
-        mllib_candidate(GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.25, **trees), DIRECTION, _TREE_STEPS),
+        mllib_candidate(forest, DIRECTION),
+        mllib_candidate(GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.25, **trees), DIRECTION),
     ]
 
 
@@ -133,18 +144,18 @@ def standard_regressors() -> list[Candidate]:
     trees = {"labelCol": "target", "seed": _SEED, "maxBins": 128}
     return [
         least_squares_candidate(),
-        mllib_candidate(RandomForestRegressor(numTrees=10, maxDepth=7, **trees), NEXT_CLOSE, _TREE_STEPS),
-        mllib_candidate(GBTRegressor(maxIter=5, maxDepth=5, stepSize=0.3, **trees), NEXT_CLOSE, _TREE_STEPS),
+        mllib_candidate(RandomForestRegressor(numTrees=10, maxDepth=7, **trees), NEXT_CLOSE),
+        mllib_candidate(GBTRegressor(maxIter=5, maxDepth=5, stepSize=0.3, **trees), NEXT_CLOSE),
     ]
 
 
-def recurrent_classifiers(epochs: int | None = None) -> list[Candidate]:
+def recurrent_classifiers(epochs: int | None = None, shards: int | None = None) -> list[Candidate]:
     """The bidirectional GRU, LSTM and simple recurrent direction classifiers."""
-    schedule = DIRECTION_SCHEDULE.lasting(epochs)
+    schedule = DIRECTION_SCHEDULE.adjusted(epochs, shards)
     return [network_candidate(direction_design(cell), schedule) for cell in RECURRENT_CELLS]
 
 
-def recurrent_regressors(epochs: int | None = None) -> list[Candidate]:
+def recurrent_regressors(epochs: int | None = None, shards: int | None = None) -> list[Candidate]:
     """The GRU, LSTM and simple recurrent close forecasters."""
-    schedule = FORECAST_SCHEDULE.lasting(epochs)
+    schedule = FORECAST_SCHEDULE.adjusted(epochs, shards)
     return [network_candidate(next_close_design(cell), schedule) for cell in RECURRENT_CELLS]

@@ -4,11 +4,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.sentiment import NEGATIVE, POSITIVE, sentiment_label, sentiment_score
-from tickloom.operators.splits import split_in_order
+from tickloom.operators.splits import TRAIN, only, split_in_order
+from tickloom.sources import files
 from tickloom.sources.tables import local_table
 
 UNLABELLED = "unlabelled"
@@ -39,6 +40,20 @@ def fit_headline_classifier(labelled: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(examples.union(prior))
 
 
+def learn_headline_model(headlines: DataFrame, model_dir: str) -> None:
+    """Fit a classifier on the train split of ``split_headlines``, and save it in a new folder."""
+    fit_headline_classifier(only(headlines, TRAIN)).save(model_dir)
+
+
+def is_learned_model(spark: SparkSession, model_dir: str) -> bool:
+    """Whether ``learn_headline_model`` wrote the folder."""
+    return files.exists(spark, f"{model_dir}/stages")
+
+
+def load_headline_classifier(model_dir: str) -> PipelineModel:
+    return PipelineModel.load(model_dir)
+
+
 def label_headlines(titled: DataFrame, classifier: PipelineModel) -> DataFrame:
     """Add the ``probability`` that each title is positive, its ``predicted_label`` and its ``score``."""
     probability = vector_to_array("probability")[1].alias("probability")

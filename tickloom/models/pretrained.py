@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tickloom.errors import MissingInput
 from tickloom.models.headlines import with_verdict
 from tickloom.models.shipping import ship_file, ship_package
+from tickloom.operators.joins import salted_join, shuffle_partitions
 from tickloom.operators.sentiment import POSITIVE
 from tickloom.sources import files
+from tickloom.sources.scratch import materialize, scratch_folder
 
 MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
-_MAX_WINDOW_TOKENS = 512
-_BATCH_WINDOWS = 64
+# Attention takes memory by the square of a window's length, so a batch holds at most this many pairs of tokens.
+_BATCH_TOKEN_PAIRS = 1 << 18
 
 
 class TextClassifier:
@@ -34,23 +36,31 @@ class TextClassifier:
         self._positive = {label.upper(): int(index) for index, label in config["id2label"].items()}[POSITIVE]
         self._pad_id = config.get("pad_token_id") or 0
         tokenizer.no_padding()
-        # With a window size set, the tokenizer returns the rest of a long text as further windows.
-        tokenizer.enable_truncation(min(config.get("max_position_embeddings", _MAX_WINDOW_TOKENS), _MAX_WINDOW_TOKENS))
+        tokenizer.no_truncation()
+        if "max_position_embeddings" in config:
+            # With a window size set, the tokenizer returns the rest of a long text as further windows.
+            tokenizer.enable_truncation(config["max_position_embeddings"])
 
     def probabilities(self, titles: Sequence[str]) -> np.ndarray:
-        """The chance that each title is positive. A long title is the mean of all its windows, weighted by length."""
+        """The chance that each title is positive.
+
+        A title is read whole. If it is longer than the model allows, it is the mean of its windows, weighted by length.
+        """
         encoded = enumerate(map(self._tokenizer.encode, titles))
         # Windows of like length share a batch, so little of the work goes into padding.
         windows = sorted(
             ((index, window) for index, first in encoded for window in (first, *first.overflowing)),
-            key=lambda entry: len(entry[1]),
+            key=lambda entry: -len(entry[1]),
         )
         totals, lengths = np.zeros((2, len(titles)))
-        for start in range(0, len(windows), _BATCH_WINDOWS):
-            owners, batch = zip(*windows[start : start + _BATCH_WINDOWS])
+        start = 0
+        while start < len(windows):
+            width = max(len(windows[start][1]), 1)
+            owners, batch = zip(*windows[start : start + max(1, _BATCH_TOKEN_PAIRS // width**2)])
             sizes = np.array([max(len(window), 1) for window in batch])
-            np.add.at(totals, list(owners), sizes * self._classify(batch, int(sizes.max())))
+            np.add.at(totals, list(owners), sizes * self._classify(batch, width))
             np.add.at(lengths, list(owners), sizes)
+            start += len(batch)
         return totals / lengths
 
     def _classify(self, windows: Sequence, width: int) -> np.ndarray:
@@ -76,7 +86,16 @@ def _load(shipped: tuple[str, ...]) -> TextClassifier:
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = options.inter_op_num_threads = 1
     session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
-    return TextClassifier(Tokenizer.from_file(str(tokenizer)), session, json.loads(config.read_text()))
+    return TextClassifier(Tokenizer.from_file(str(tokenizer)), session, json.loads(config.read_bytes()))
+
+
+def unpack_model(model_files: DataFrame) -> str:
+    """Turn a table with a model's files (``file_name``, ``content``) into a model folder in the scratch space."""
+    spark = model_files.sparkSession
+    folder = scratch_folder(spark)
+    for row in model_files.where(F.col("file_name").isin(*MODEL_FILES)).take(len(MODEL_FILES)):
+        files.write_bytes(spark, f"{folder}/{row.file_name}", row.content)
+    return folder
 
 
 def label_with_pretrained(titled: DataFrame, model_dir: str) -> DataFrame:
@@ -95,7 +114,9 @@ def label_with_pretrained(titled: DataFrame, model_dir: str) -> DataFrame:
     def positive_probability(titles: pa.Array) -> pa.Array:
         return pa.array(_load(shipped).probabilities(titles.to_pylist()))
 
+    titled = materialize(titled)
     # Titles are small and slow to classify. A stated number of partitions keeps Spark from merging them by size.
-    titles = titled.select("title").distinct().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    titles = titled.select("title").dropna().distinct().repartition(shuffle_partitions(spark))
     answers = titles.withColumn("probability", positive_probability("title"))
-    return with_verdict(titled.join(answers, "title").select(*titled.columns, "probability"))
+    labelled = salted_join(titled, answers, "title", F.struct(*titled.columns))
+    return with_verdict(labelled.select(*titled.columns, "probability"))

@@ -7,6 +7,7 @@ from tickloom.jobs import training
 from tickloom.jobs.dataset import build_dataset, feature_rows, store_dataset
 from tickloom.jobs.forecasting import ForecastSet
 from tickloom.jobs.workspace import Workspace
+from tickloom.models.pretrained import unpack_model
 from tickloom.operators import features, scaling, sequences
 from tickloom.operators.sequences import CLASSIFIER_FEATURES, CLASSIFIER_LOOKBACK, FORECAST_FEATURES
 from tickloom.operators.series import Series
@@ -41,6 +42,12 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dataset(spark, data_dir, Workspace.temporary(spark, "csv"))
 
 
+def build_dataset_with_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """As ``build_features``, with the sentiment of the language model in ``model_dir`` or in ``text_model``."""
+    model_dir = model_dir or unpack_model(read_table(spark, data_dir, "text_model"))
+    return build_dataset(spark, data_dir, Workspace.temporary(spark, "csv"), model_dir)
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored dataset divides into rising and other bars."""
     return features.class_balance(read_dataset(spark, workspace_with_dataset(spark, data_dir).dataset))

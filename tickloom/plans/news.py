@@ -8,13 +8,11 @@ from tickloom.functions.calendar import utc_date
 from tickloom.jobs import ingest
 from tickloom.jobs.dataset import news_sentiment
 from tickloom.jobs.workspace import Workspace
-from tickloom.models.headlines import fit_headline_classifier, label_headlines, split_headlines
-from tickloom.models.pretrained import label_with_pretrained
+from tickloom.models.headlines import label_headlines, learn_headline_model, load_headline_classifier, split_headlines
+from tickloom.models.pretrained import label_with_pretrained, unpack_model
 from tickloom.operators import news, search, sentiment
-from tickloom.operators.splits import TRAIN, only
 from tickloom.plans.bars import calendar_features
 from tickloom.sources.schemas import BAR_KEY
-from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.streaming.feeds import in_arrival_order
 
@@ -91,8 +89,8 @@ def archive_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_classifier(headlines: DataFrame) -> PipelineModel:
     path = Workspace.temporary(headlines.sparkSession).path("headline_model")
-    fit_headline_classifier(only(headlines, TRAIN)).save(path)
-    return PipelineModel.load(path)
+    learn_headline_model(headlines, path)
+    return load_headline_classifier(path)
 
 
 def train_headline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +107,7 @@ def learned_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.daily_sentiment(label_headlines(articles, classifier))
 
 
-def pretrained_headline_sentiment(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Every titled article of the stored responses, as labelled by the pretrained model in ``model_dir``."""
+def pretrained_headline_sentiment(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every titled article of the stored responses, as labelled by the model in ``model_dir`` or in ``text_model``."""
     titled = read_news(spark, data_dir).where(F.col("title") != "").select(*news.ARTICLE_KEY, "ticker", "title")
-    return label_with_pretrained(materialize(titled), model_dir)
+    return label_with_pretrained(titled, model_dir or unpack_model(read_table(spark, data_dir, "text_model")))

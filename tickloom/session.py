@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,8 +32,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same cluster and settings, but with state of its own."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def side_by_side(spark: SparkSession, fits: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run model fits at once, in the caller's job group. Each is a chain of short jobs that leaves gaps for another."""
     with ThreadPoolExecutor(len(fits)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(fit)) for fit in fits]
         return [fit.result() for fit in running]
