@@ -60,7 +60,8 @@ def test_a_trained_model_finds_unmarked_turns_and_ignores_false_markers(spark):
     def raw(row):
         return ("" if (row[0] + row[1]) % 3 == 0 else f"{row[2].title()}: ") + row[3] + "\n"
 
-    taught, tested = ([row for number in numbers for row in conversation(number)] for numbers in (range(60), range(60, 80)))
+    taught = [row for number in range(60) for row in conversation(number)]
+    tested = [row for number in range(60, 80) for row in conversation(number)]
     model = fit_transcript_model(local_table(spark, [(*row[:3], raw(row)) for row in taught], LABELLED))
     whole = [(number, 0, "\n".join(map(raw, rows))) for number, rows in itertools.groupby(tested, lambda row: row[0])]
     assert tuples(parse_transcripts(pieces(spark, whole), model), "conv_id", "turn") == tested

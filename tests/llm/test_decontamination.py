@@ -38,10 +38,12 @@ def test_the_search_equals_trying_every_window_everywhere(spark, slice_bytes):
     chance = random.Random(0)
 
     def text(length):
-        return "".join(chance.choice(["a", "A", "b", "b", "É1"]) + chance.choice([" ", "_", ", "]) for _ in range(length))
+        words, gaps = ["a", "A", "b", "b", "É1"], [" ", "_", ", "]
+        return "".join(chance.choice(words) + chance.choice(gaps) for _ in range(length))
 
     items = [(str(number), text(length)) for number, length in enumerate([4, 6, 7, 9, 10, 10, 11, 15, 30, 30, 60])]
-    items += [items[0], ("twin", items[-1][1]), (None, text(5)), ("none", None), ("blank", " -- "), ("one", "Zed"), ("two", "x y")]
+    items += [items[0], ("twin", items[-1][1]), (None, text(5))]
+    items += [("none", None), ("blank", " -- "), ("one", "Zed"), ("two", "x y")]
     texts = [*(text(chance.randint(0, 120)) for _ in range(80)), None, "", "zed zeds x y x", items[-3][1], items[8][1]]
     found = find_contamination(documents(spark, texts), benchmark(spark, items), slice_bytes=slice_bytes)
     assert tuples(found.select(*RESULT), "doc_id") == [plain_search(it, items) for it in texts]
@@ -61,7 +63,8 @@ def test_the_shift_table_skips_most_places():
 
 
 def test_a_passage_at_the_end_of_a_very_long_text(spark):
-    found = find_contamination(documents(spark, [f"{prose(1, 200_000)} {prose(2, 10)}"]), benchmark(spark, [("7", prose(2))]))
+    docs = documents(spark, [f"{prose(1, 200_000)} {prose(2, 10)}"])
+    found = find_contamination(docs, benchmark(spark, [("7", prose(2))]))
     assert tuples(found.select(*RESULT)) == [(200_010, list(range(200_000, 200_010)), ["7"])]
     assert "Exchange" not in plan_text(found)
 

@@ -41,11 +41,10 @@ def test_posteriors_equal_naive_bayes_without_hashing(spark, model):
     priors, texts = {"de": 2, "en": 2, "ru": 1}, ["die", "is", "Wet", "st", "и"]
     for text, row in zip(texts, records(identify_language(documents(spark, texts), model), "doc_id")):
         known = {gram: n for gram, n in ngrams(text).items() if any(gram in seen for seen in counts.values())}
-        joint = {
-            lang: priors[lang]
-            * math.prod(((seen[gram] + 0.1) / (seen.total() + 0.1 * language.BUCKETS)) ** n for gram, n in known.items())
-            for lang, seen in counts.items()
-        }
+        joint = dict(priors)
+        for lang, seen in counts.items():
+            total = seen.total() + 0.1 * language.BUCKETS
+            joint[lang] *= math.prod(((seen[gram] + 0.1) / total) ** n for gram, n in known.items())
         assert row["lang_pred"] == max(joint, key=joint.get)
         assert row["score"] == pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-4)
 

@@ -20,6 +20,7 @@ ARTICLE = "\n".join(["Title", *LINES])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(12)) + "</ul>"
 REMARKS = "".join(f"<div><p>{line}</p></div>" for line in prose(2, 600).split("\n"))
 NOTICE = "We store your choices, as explained in our policy."
+SOUP = "<p> </p> <div> </div> <h1> <article> <td> <li> <svg> <a> </a> <![x <!-- < > & &#x; text. </".split()
 
 
 @pytest.mark.parametrize(
@@ -30,9 +31,11 @@ NOTICE = "We store your choices, as explained in our policy."
         f"<div class=a>{MENU}</div><div class=b><h1>Title</h1>{BODY}</div><div class=c><p>{NOTICE}</p></div>",
         f"<div>{MENU}</div><div><div><h1>Title</h1>{BODY}{MENU}</div></div><div>{NOTICE}</div>",
         f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<td class=x>{NOTICE}</table>",
-        f'<div class="post"><h1>Title</h1>{BODY}<div class="adSlot">{NOTICE}</div></div><div id="comments">{REMARKS}</div>',
+        f'<div class="post"><h1>Title</h1>{BODY}<div class="adSlot">{NOTICE}</div></div>'
+        f'<div id="comments">{REMARKS}</div>',
         f'<form><div class="page has-sidebar"><h1>Title</h1>{BODY}<div class="sidebar">{NOTICE}</div></div></form>',
-        f"<article><h1>Title</h1>{BODY}<form><p>{NOTICE}</p></form><p hidden>{NOTICE}</p></article><div>{REMARKS}</div>",
+        f"<article><h1>Title</h1>{BODY}<form><p>{NOTICE}</p></form><p hidden>{NOTICE}</p></article>"
+        f"<div>{REMARKS}</div>",
         f"<div class=a><h1>Title</h1><div class=b>{BODY}</div></div><div class=c>{NOTICE}</div>",
     ],
     ids=["semantic", "opaque", "bare", "table", "long_comments", "wrapped", "unmarked_comments", "title_above_body"],
@@ -42,16 +45,18 @@ def test_the_article_is_found_in_many_layouts(page):
 
 
 def test_short_parts_of_an_article_stay():
-    parts = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote>Said</blockquote><table><tr><td>1<td>2</table><pre>x\n y</pre>"
+    parts = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote>Said</blockquote>"
+    parts += "<table><tr><td>1<td>2</table><pre>x\n y</pre>"
     assert main_text(f"<div>{BODY}{parts}</div>").split("\n") == [*LINES, "Part", "one", "two", "Said", "1", "2", "x y"]
 
 
 def test_references_white_space_and_broken_markup():
-    page = '<script>var t="</p>"</script><p><b>A &amp;amp; b&#33;\n\t c<br><p>in<i>line</i> <a href=x>link</a> 1 < 2<!-- no -->'
+    page = '<script>var t="</p>"</script><p><b>A &amp;amp; b&#33;\n\t c<br>'
+    page += "<p>in<i>line</i> <a href=x>link</a> 1 < 2<!-- no -->"
     assert main_text(page) == "A &amp; b! c\ninline link 1 < 2"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <li> <svg> <a> </a> <![x <!-- < > & &#x; text. </".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_raises(pieces):
     assert "\n\n" not in main_text("".join(pieces))
 

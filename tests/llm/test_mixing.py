@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import plan_text, records, tuples
 from tests.llm.helpers import ASCII_WORD, PYTHON_OPERATORS, stored_rows, write_corpus
-from tickloom.llm import frames, mixing, queries
+from tickloom.llm import mixing, queries
 from tickloom.llm.splitting_tree import deal_slots, hypergeometric
+from tickloom.operators import joins
 from tickloom.sources.tables import local_table
 
 
@@ -35,7 +36,8 @@ def assert_report_is_right(spark, folder):
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     targets = plain_targets(sizes, {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(ordered)})
     for source, own in by_source.items():
-        assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source])) for row in own)
+        assert all(row["source_size"] == sizes[source] for row in own)
+        assert all(row["target"] == pytest.approx(targets[source]) for row in own)
         assert all(row["taken"] in (0, row["size"], 2 * row["size"]) for row in own)
         assert abs(sum(row["taken"] for row in own) - targets[source]) <= max(row["size"] for row in own) / 2 + 1e-6
 
@@ -46,7 +48,8 @@ def test_the_report_meets_every_target(spark, data_dir):
 
 def test_null_empty_long_and_repeated_rows(spark, tmp_path):
     rows = [(n, "w " * (n % 9), None, [None, "B", "a", "é", "🙂", "\uffff"][n % 6], None) for n in range(300)]
-    rows += [(None, "one two", None, "a", None)] * 40 + [(400, None, None, "empty", 0), (401, "w " * 100_000, None, "long", 0)]
+    rows += [(None, "one two", None, "a", None)] * 40
+    rows += [(400, None, None, "empty", 0), (401, "w " * 100_000, None, "long", 0)]
     assert_report_is_right(spark, write_corpus(spark, tmp_path, documents=rows))
 
 
@@ -59,7 +62,9 @@ def test_targets_with_ties_and_missing_weights(spark):
     assert dict(tuples(targets.select("source", "target"))) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("total", "marked", "draws"), [(20, 7, 9), (10, 9, 8), (5, 5, 2), (6, 3, 0), (4_000, 900, 2_000)])
+@pytest.mark.parametrize(
+    ("total", "marked", "draws"), [(20, 7, 9), (10, 9, 8), (5, 5, 2), (6, 3, 0), (4_000, 900, 2_000)]
+)
 def test_draws_are_hypergeometric(spark, total, marked, draws):
     draw = hypergeometric(*(F.lit(it).cast("bigint") for it in (total, marked, draws)), F.col("id"))
     seen, distance = dict(tuples(spark.range(4_000).groupBy(draw.alias("drawn")).count())), 0.0
@@ -73,7 +78,7 @@ def test_draws_are_hypergeometric(spark, total, marked, draws):
 def test_the_tree_deals_every_slot_once_into_even_and_mixed_shards(spark, shards):
     quotas = {1: 7_000, 2: 3_000, 3: 1, 4: 0}
     slots = tuples(deal_slots(local_table(spark, quotas.items(), "source_no int, quota bigint"), shards, seed=0))
-    assert sorted(row[:2] for row in slots) == [(source, slot) for source, quota in quotas.items() for slot in range(quota)]
+    assert sorted(row[:2] for row in slots) == [(source, slot) for source in quotas for slot in range(quotas[source])]
     sizes, first = Counter(row[2] for row in slots), Counter(row[2] for row in slots if row[0] == 1)
     assert sorted(sizes) == list(range(shards)) and max(sizes.values()) - min(sizes.values()) <= 1
     assert all(0.55 < first[shard] / size < 0.85 for shard, size in sizes.items())
@@ -82,7 +87,8 @@ def test_the_tree_deals_every_slot_once_into_even_and_mixed_shards(spark, shards
 def test_reruns_agree_on_any_plan_and_keep_other_columns(spark, monkeypatch):
     source = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 5).cast("string"))
     extra = {name: F.lit("mine") for name in ("row", "size", "lot", "block", "shard")}
-    docs, size = spark.range(3_000).select(F.col("id").alias("doc_id"), source.alias("source")).withColumns(extra), F.col("doc_id") % 7
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), source.alias("source")).withColumns(extra)
+    size = F.col("doc_id") % 7
     sources = mixing.with_targets(mixing.with_cycling_weights(mixing.source_sizes(docs, size)))
     mix = mixing.mix_sources(docs, sources, size, shards=4, block_docs=2)
     assert mix.columns == ["doc_id", "source", "row", "size", "lot", "block", "epoch", "shard"]
@@ -90,6 +96,6 @@ def test_reruns_agree_on_any_plan_and_keep_other_columns(spark, monkeypatch):
     rows = sorted(tuples(mix), key=lambda row: row[-1])
     assert len({row[1] for row in rows[:50]}) > 3
 
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     again = mixing.mix_sources(docs.repartition(5), sources, size, shards=4, block_docs=2)
     assert sorted(tuples(again), key=lambda row: row[-1]) == rows

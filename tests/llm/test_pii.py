@@ -19,6 +19,7 @@ from tickloom.llm.skip_chain import Graph, RandomField
 from tickloom.sources.tables import local_table
 
 CARD = "4111 1111 1111 1111"
+TOKEN = "9f8e7d6c5b4a39281706"
 
 
 def digits(text):
@@ -68,8 +69,8 @@ def test_message_passing_is_exact_on_a_tree_and_close_with_a_loop():
     for edges, tolerance in [(tree, 1e-9), ([*tree, (2, 4, 1)], 0.02)]:
         exact = np.zeros((3, 5))
         for labels in itertools.product(range(3), repeat=5):
-            score = field.unary[labels, range(5)].sum() + sum(field.pairwise[labels[a], labels[b], k] for a, b, k in edges)
-            exact[labels, range(5)] += np.exp(score)
+            on_edges = sum(field.pairwise[labels[a], labels[b], kind] for a, b, kind in edges)
+            exact[labels, range(5)] += np.exp(field.unary[labels, range(5)].sum() + on_edges)
         marginals, _ = field.marginals(Graph(np.arange(5)[:, None], *np.array(edges).T))
         np.testing.assert_allclose(marginals, exact / exact.sum(axis=0), atol=tolerance)
 
@@ -90,13 +91,13 @@ def test_a_cue_never_reaches_into_another_text():
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('Set token = "9f8e7d6c5b4a39281706" and send 9f8e7d6c5b4a39281706 on.', [("secret", "9f8e7d6c5b4a39281706")] * 2),
+        (f'Set token = "{TOKEN}" and send {TOKEN} on.', [("secret", TOKEN)] * 2),
         ("My phone number is (555) 010-4477.", [("number", "(555) 010-4477")]),
         ("Dear Zoë Müller, thanks for writing.", [("name", "Zoë Müller")]),
         ("Phone: +1 (555) 010-4477", [("phone", "+1 (555) 010-4477")]),
         ("🙂 ada@mail.example.org 10.0.0.1", [("email", "ada@mail.example.org"), ("ip", "10.0.0.1")]),
         ("Under the General Public License, version 3. The key is that 1999 was 4096 times as good.", []),
-        ("The The The The The. He said so. Commit 9f8e7d6c5b4a39281706 fixed it.", []),
+        (f"The The The The The. He said so. Commit {TOKEN} fixed it.", []),
     ],
 )
 def test_hand_written_cases(text, expected):
@@ -105,7 +106,8 @@ def test_hand_written_cases(text, expected):
 
 def test_held_out_precision_and_recall_of_a_tagger_fitted_on_a_table(spark):
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    tagger = pii.fit_tagger(local_table(spark, [*annotated_examples(500, seed=1), (None, None)], schema), max_examples=400)
+    annotated = local_table(spark, [*annotated_examples(500, seed=1), (None, None)], schema)
+    tagger = pii.fit_tagger(annotated, max_examples=400)
     texts, wanted = zip(*annotated_examples(300, seed=2))
     got = pii.find_spans(texts, tagger)
     right = sum(len({*mine} & {*true}) for mine, true in zip(got, wanted))
@@ -113,7 +115,8 @@ def test_held_out_precision_and_recall_of_a_tagger_fitted_on_a_table(spark):
 
 
 def test_very_long_runs_take_linear_time_and_the_end_is_read():
-    assert found("a" * 400_000 + "@ " + "1" * 400_000 + " " + "Mr Ngata " * 20_000 + "is at x@y.zz")[-1] == ("email", "x@y.zz")
+    text = "a" * 400_000 + "@ " + "1" * 400_000 + " " + "Mr Ngata " * 20_000 + "is at x@y.zz"
+    assert found(text)[-1] == ("email", "x@y.zz")
 
 
 def test_null_empty_and_repeated_rows_ties_and_a_clashing_column(spark):
@@ -122,7 +125,8 @@ def test_null_empty_and_repeated_rows_ties_and_a_clashing_column(spark):
     tied = [{"kind": "email", "start": 0, "end": 20}, {"kind": "ip", "start": 0, "end": 8}]
     assert [row["spans"] for row in records(pii.find_pii(docs), "doc_id")] == [tied, tied, [], [], []]
     masked = pii.mask_pii(docs)
-    assert tuples(masked.select("text", "spans"), "doc_id") == [(it, "mine") for it in ["[EMAIL] wrote"] * 2 + texts[:3]]
+    expected = ["[EMAIL] wrote"] * 2 + texts[:3]
+    assert tuples(masked.select("text", "spans"), "doc_id") == [(text, "mine") for text in expected]
     assert pii.find_pii(docs.limit(0)).count() == 0
     assert "Exchange" not in plan_text(masked)
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import plan_text, tuples
+from tests.helpers import column, plan_text, tuples
 from tests.llm.helpers import documents, prose, stored_rows
 from tickloom.llm import queries
 from tickloom.llm.repeats import remove_repeats
@@ -52,7 +52,8 @@ def test_buckets_join_up_to_the_suffix_array(pieces):
 def test_the_rule_on_hand_made_texts(spark):
     a, b, c = (prose(seed)[:60] for seed in "abc")
     texts = [f"{a}|{b}", f"[{a[:49]}]", f"<{a[:50]}>", f"{b}{a}", f"{c}{c}", a[:30], a[30:] + b[:30]]
-    spans = [[(span["start"], span["end"]) for span in row[2]] for row in tuples(remove_repeats(documents(spark, texts)), "doc_id")]
+    removed = column(remove_repeats(documents(spark, texts)), "removed", "doc_id")
+    spans = [[(span["start"], span["end"]) for span in own] for own in removed]
     assert spans == [[], [], [(1, 51)], [(0, 120)], [], [], []]
 
 
@@ -74,7 +75,8 @@ def test_overlapping_passages_equal_a_table_of_all_windows(spark, options):
 
 def test_nulls_repeated_rows_many_copies_and_very_long_texts(spark):
     long = prose(1, 40_000)
-    texts = [None, "", "short", prose(2), prose(2), prose(2) + "!", prose(2), long, f"{prose(3)} {long[1000:]}", *[prose(4)] * 300]
+    texts = [None, "", "short", prose(2), prose(2), prose(2) + "!", prose(2)]
+    texts += [long, f"{prose(3)} {long[1000:]}", *[prose(4)] * 300]
     assert_removal_is_right(spark, texts, [1, 2, 3, 4, 4, 4, None, 5, 6, *range(400, 100, -1)])
     assert remove_repeats(documents(spark, [])).count() == 0
 

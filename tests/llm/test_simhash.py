@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import tuples
 from tests.llm.helpers import ASCII_WORD, documents, prose, stored_rows, write_corpus
-from tickloom.llm import queries
+from tickloom.llm import queries, simhash
 from tickloom.llm.components import connected_components
-from tickloom.llm.simhash import BUCKET_SIZE, block_masks, drop_near_duplicates, find_near_duplicates, group_fingerprints
+from tickloom.llm.simhash import block_masks, drop_near_duplicates, find_near_duplicates, group_fingerprints
 from tickloom.sources.tables import local_table
 
 
@@ -33,14 +33,15 @@ def plain_components(count, links):
 
 def plain_groups(fingerprints):
     pairs = ((a, b) for a in range(len(fingerprints)) for b in range(a))
-    return plain_components(len(fingerprints), (it for it in pairs if ((fingerprints[it[0]] ^ fingerprints[it[1]]) % 2**64).bit_count() <= 3))
+    close = ((a, b) for a, b in pairs if ((fingerprints[a] ^ fingerprints[b]) % 2**64).bit_count() <= 3)
+    return plain_components(len(fingerprints), close)
 
 
 def assert_report_is_right(spark, folder):
     docs = sorted(stored_rows(folder, "documents"), key=lambda doc: doc["doc_id"])
     fingerprints = [plain_fingerprint(doc["text"]) for doc in docs]
-    groups = plain_groups(fingerprints)
-    expected = [(doc["doc_id"], f"{it:016x}", docs[group]["doc_id"]) for doc, it, group in zip(docs, fingerprints, groups)]
+    ids, groups = [doc["doc_id"] for doc in docs], plain_groups(fingerprints)
+    expected = [(doc_id, f"{it:016x}", ids[group]) for doc_id, it, group in zip(ids, fingerprints, groups)]
     assert tuples(queries.near_duplicates(spark, folder), "doc_id") == expected
     return len(set(groups)), len(set(fingerprints))
 
@@ -51,13 +52,14 @@ def test_the_report_equals_comparing_all_pairs(spark, data_dir):
 
 def test_odd_texts(spark, tmp_path):
     long = prose(1, 70_000)
-    texts = [None, "", " \n", "One", "one  TWO", "a b c", "A\tb\x0bc", "a b c d", "É a", "é a", "a\xa0b c", long, long + " end"]
-    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate([*texts, long[900:]])]
+    texts = [None, "", " \n", "One", "one  TWO", "a b c", "A\tb\x0bc", "a b c d", "É a", "é a", "a\xa0b c"]
+    texts += [long, long + " end", long[900:]]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
     groups, fingerprints = assert_report_is_right(spark, write_corpus(spark, tmp_path, documents=rows))
     assert groups < fingerprints < len(rows)
 
 
-@pytest.mark.parametrize("bucket_size", [BUCKET_SIZE, 40])
+@pytest.mark.parametrize("bucket_size", [simhash.BUCKET_SIZE, 40])
 def test_clouds_and_chains_of_fingerprints_in_crowded_buckets(spark, bucket_size):
     chance = random.Random(0)
 
@@ -70,7 +72,8 @@ def test_clouds_and_chains_of_fingerprints_in_crowded_buckets(spark, bucket_size
     cloud = [flipped(centre, range(0, 64, 3), chance.randint(2, 7)) for _ in range(500)]
     fingerprints = sorted(set(np.array(chain + cloud, np.uint64).view(np.int64).tolist()))
     grouped = group_fingerprints(local_table(spark, zip(fingerprints), "fingerprint bigint"), bucket_size=bucket_size)
-    assert tuples(grouped, "fingerprint") == [(it, fingerprints[root]) for it, root in zip(fingerprints, plain_groups(fingerprints))]
+    roots = [fingerprints[root] for root in plain_groups(fingerprints)]
+    assert tuples(grouped, "fingerprint") == list(zip(fingerprints, roots))
 
 
 @pytest.mark.parametrize("fingerprints", [0, 10**8, 10**11])
@@ -91,8 +94,9 @@ def test_components_of_paths_stars_and_random_links(spark):
 
 def test_one_row_of_each_group_stays(spark):
     near = prose(1, 3_000)
-    texts, ids = [near + " more", near, near.upper(), prose(2), prose(2), prose(3), None, ""], [3, 4, None, 5, 5, 5, None, None]
-    docs = documents(spark, texts, ids).withColumns({name: F.lit("mine") for name in ("key", "copy", "fingerprint", "root")})
+    texts = [near + " more", near, near.upper(), prose(2), prose(2), prose(3), None, ""]
+    docs = documents(spark, texts, [3, 4, None, 5, 5, 5, None, None])
+    docs = docs.withColumns({name: F.lit("mine") for name in ("key", "copy", "fingerprint", "root")})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     found = [(doc_id, text or "") for doc_id, text in tuples(kept.select("doc_id", "text"), "doc_id", "text")]

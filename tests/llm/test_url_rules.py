@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.helpers import SCHEMAS, run_corpus_sql, write_corpus
-from tickloom.llm import frames, queries, queries_sql
+from tickloom.llm import queries, queries_sql
 from tickloom.llm.url_rules import RULE_SCHEMA, judge_urls
+from tickloom.operators import joins
 from tickloom.sources.tables import local_table
 
+LONG_HOST, LONG_PATH = "a." * 50_000 + "com", "/de/" + "x" * 100_000
 CASES = [
     ("https://WWW.Example.ORG/es/1?x=/en/1", "www.example.org", "/es/1", "example.org/es/", "block"),
     ("http://example.org/en/12#top", "example.org", "/en/12", "example.org/en/1", "block"),
@@ -21,7 +23,7 @@ CASES = [
     ("example.org/es/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
-    (f"http://{'a.' * 50_000}com/de/{'x' * 100_000}", f"{'a.' * 50_000}com", f"/de/{'x' * 100_000}", "com/de/", "block"),
+    (f"http://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "com/de/", "block"),
 ]
 
 
@@ -42,13 +44,15 @@ def test_the_report_agrees_with_its_sql(spark, data_dir):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_colliding_hash_prefixes_change_nothing(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(0)
 
     def location():
-        return ".".join(chance.choices("abc", k=chance.randint(2, 4))), "/" + "".join(chance.choices("xy/", k=chance.randint(1, 4)))
+        host = ".".join(chance.choices("abc", k=chance.randint(2, 4)))
+        return host, "/" + "".join(chance.choices("xy/", k=chance.randint(1, 4)))
 
-    rules, places = [(*location(), chance.choice(["allow", "block"])) for _ in range(300)], [location() for _ in range(400)]
+    rules = [(*location(), chance.choice(["allow", "block"])) for _ in range(300)]
+    places = [location() for _ in range(400)]
     expected = []
     for host, path in places:
         fitting = [it for it in rules if f".{host}".endswith(f".{it[0]}") and path.startswith(it[1])]
@@ -60,7 +64,8 @@ def test_colliding_hash_prefixes_change_nothing(spark, monkeypatch, broadcast_by
 
 
 def test_odd_rules_repeated_rows_clashing_columns_and_empty_tables(spark):
-    odd = [("A.org", None, "allow"), ("a.org", None, "block"), (None, "/", "allow"), ("a.org", "/x", None), ("a.or", "g/x", "allow")]
+    odd = [("A.org", None, "allow"), ("a.org", None, "block")]
+    odd += [(None, "/", "allow"), ("a.org", "/x", None), ("a.or", "g/x", "allow")]
     rules = local_table(spark, odd, RULE_SCHEMA)
     extra = {name: F.lit("mine") for name in ("host", "verdict", "location", "winner", "salt")}
     docs = pages(spark, ["http://a.org/x"] * 2).withColumns({"page_id": F.lit(None).cast("bigint"), **extra})

@@ -118,10 +118,12 @@ def fit_transcript_model(turns: DataFrame) -> TranscriptModel:
         return 1 + role * len(_PHASES) + F.when(line == 0, _OPENS).when(symbol == 0, _BLANK).otherwise(_CONTINUES)
 
     known = turns.where(F.col("role").isin(*ROLES) & F.isnotnull("position")).withColumn("symbols", _lines()["symbol"])
-    labelled = materialize(known.select("conv_id", "position", "symbols", F.transform("symbols", state).alias("states")))
+    states = F.transform("symbols", state).alias("states")
+    labelled = materialize(known.select("conv_id", "position", "symbols", states))
     following = F.try_add("position", F.lit(1)).alias("position")
     endings = labelled.groupBy("conv_id", following).agg(F.min(F.element_at("states", -1)).alias("entry"))
-    lines = labelled.join(endings, ["conv_id", "position"], "left").select("*", F.posexplode("states").alias("at", "state"))
+    entered = labelled.join(endings, ["conv_id", "position"], "left")
+    lines = entered.select("*", F.posexplode("states").alias("at", "state"))
     before = F.coalesce(F.get("states", F.col("at") - 1), "entry", F.lit(viterbi.START))
     moves, seen = np.zeros((_STATES, _STATES)), np.zeros((np.prod(_FEATURE_VALUES), _STATES))
     for earlier, current, symbol, count in lines.groupBy(before, "state", F.get("symbols", "at")).count().collect():
@@ -130,6 +132,32 @@ def fit_transcript_model(turns: DataFrame) -> TranscriptModel:
     return _estimate(moves, seen)
 
 
+def _segments(pieces: DataFrame, fan_in: int) -> DataFrame:
+    """The ``lines`` of every ``fan_in`` positions of each transcript."""
+    position = F.coalesce(F.col("position").cast("bigint"), F.lit(np.iinfo(np.int64).max))
+    segment = F.call_function("div", position, F.lit(fan_in))
+    ordered = F.sort_array(F.collect_set(F.struct(position, text_or_empty().alias("text"))))
+    groups = pieces.groupBy(F.struct("conv_id").alias("sequence"), segment.alias("segment"))
+    joined = groups.agg(F.array_join(ordered["text"], "\n").alias("text"))
+    return joined.select("sequence", "segment", _lines().alias("lines"))
+
+
+def _turns(decoded: DataFrame) -> DataFrame:
+    """Join the decoded lines into turns. A marker is taken off only where it opens one."""
+    numbered = F.posexplode(F.arrays_zip("lines", "path")).alias("at", "line")
+    line, visit = F.col("line.lines"), F.col("line.path")
+    opens = (visit["exit"] - 1) % len(_PHASES) == _OPENS
+    role = F.lit(list(ROLES))[((visit["exit"] - 1) / len(_PHASES)).cast("int")]
+    turn = F.when(opens, visit["earlier"]).otherwise(visit["earlier"] - 1)
+    text = F.when(opens, line["body"]).otherwise(F.concat(line["marker"], line["body"]))
+    ordered = F.sort_array(F.collect_list(F.struct("segment", "at", text.alias("text"))))
+    return (
+        decoded.select("sequence.conv_id", "segment", numbered)
+        .groupBy("conv_id", turn.alias("turn"), role.alias("role"))
+        .agg(F.btrim(F.array_join(ordered["text"], "\n"), F.lit("\n")).alias("text"))
+    )
+
+
 def parse_transcripts(pieces: DataFrame, model: TranscriptModel, fan_in: int = viterbi.FAN_IN) -> DataFrame:
     """The turns in transcripts: just ``conv_id``, ``turn`` (from 0), ``role``, and ``text`` without the marker.
 
@@ -142,25 +170,8 @@ def parse_transcripts(pieces: DataFrame, model: TranscriptModel, fan_in: int = v
     transcript of nothing else is one empty turn.
     """
     ship_package(pieces.sparkSession)
-    position = F.coalesce(F.col("position").cast("bigint"), F.lit(np.iinfo(np.int64).max))
-    segment = F.call_function("div", position, F.lit(fan_in))
-    gathered = pieces.groupBy(F.struct("conv_id").alias("sequence"), segment.alias("segment")).agg(
-        F.array_join(F.sort_array(F.collect_set(F.struct(position, text_or_empty().alias("text"))))["text"], "\n").alias("text")
-    )
-    described = gathered.select("sequence", "segment", F.explode(F.array(_lines())).alias("lines"))
-    decoded = viterbi.decode(materialize(described).withColumn("items", F.col("lines.symbol")), model.steps, fan_in)
-
-    lines = decoded.select("sequence.conv_id", "segment", F.posexplode(F.arrays_zip("lines", "path")).alias("at", "line"))
-    state = F.col("line.path.exit") - 1
-    opens = state % len(_PHASES) == _OPENS
-    text = F.when(opens, F.col("line.lines.body")).otherwise(F.concat("line.lines.marker", "line.lines.body"))
-    turns = lines.groupBy(
-        "conv_id",
-        (F.col("line.path.earlier") - (~opens).cast("int")).alias("turn"),
-        F.lit(list(ROLES))[F.floor(state / len(_PHASES)).cast("int")].alias("role"),
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("segment", "at", text.alias("text"))))
-    return turns.agg(F.btrim(F.array_join(ordered["text"], "\n"), F.lit("\n")).alias("text"))
+    segments = materialize(_segments(pieces, fan_in)).withColumn("items", F.col("lines.symbol"))
+    return _turns(viterbi.decode(segments, model.steps, fan_in))
 
 
 def render_turns(turns: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import salted_join
+from tickloom.operators.joins import salted_join
 from tickloom.sources.scratch import materialize
 
 

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import document_key, text_bytes, unused_name, with_fields
+from tickloom.llm.frames import document_key, text_bytes, with_fields
 from tickloom.models.shipping import ship_package
+from tickloom.operators.joins import unused_name
 from tickloom.sources.scratch import materialize
 
 WINDOW_WORDS = 10

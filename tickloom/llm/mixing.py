@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import lookup_join, words
+from tickloom.llm.frames import words
 from tickloom.llm.splitting_tree import deal_slots
+from tickloom.operators.joins import lookup_join
 from tickloom.sources.scratch import materialize
 
 BUDGET = 1.5

@@ -16,7 +16,8 @@ class Parcels:
 
     @property
     def schema(self) -> str:
-        return ", ".join(["receiver bigint, sender bigint, records bigint", *(f"{name} binary" for name in self.fields)])
+        blobs = ", ".join(f"{name} binary" for name in self.fields)
+        return f"receiver bigint, sender bigint, records bigint, {blobs}"
 
     def pack(self, sender: int, receivers: np.ndarray, **values: np.ndarray | pa.Array) -> pa.Table:
         order = np.argsort(receivers, kind="stable")

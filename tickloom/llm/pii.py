@@ -44,7 +44,7 @@ def standard_tagger() -> RandomField:
 
 
 def fit_tagger(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> RandomField:
-    """Train a field on up to ``max_examples`` rows, chosen by hash, with ``text`` and ``spans`` as ``find_pii`` gives."""
+    """Train a field on up to ``max_examples`` rows, chosen by hash, with ``text`` and ``spans`` as in ``find_pii``."""
     sample = annotated.select(text_or_empty().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_examples)
     return _fit([(text, spans or []) for text, spans in sample.collect()])
 

@@ -84,9 +84,9 @@ class _Tokens:
         def holds(characters: str) -> np.ndarray:
             return np.isin(between, [ord(character) for character in characters]).any(axis=0)
 
-        spaced = (width == 2) & holds(" ")
+        apart, spaced = holds("\n\r\t") | (width > _LONGEST_GAP), (width == 2) & holds(" ")
         gaps[marked] = np.select(
-            [holds("\n\r\t") | (width > _LONGEST_GAP), holds(":="), width == 1, spaced & holds("."), spaced & holds(")")],
+            [apart, holds(":="), width == 1, spaced & holds("."), spaced & holds(")")],
             [_APART, _ASSIGNMENT, _GLUE, _FULL_STOP, _BRACKET],
             _APART,
         )
@@ -149,7 +149,8 @@ def build_graph(texts: Sequence[str]) -> tuple[Nodes, Graph]:
     follows = ((gap <= _BRACKET) & tokens.before(is_node))[chosen]
     neighbours = chosen[follows]
     length = np.searchsorted(_LENGTH_STEPS, tokens.length[chosen], "right")
-    properties = (length, word_class[chosen], cue[chosen], cue[chosen] * _GAPS + gap[chosen], gap[chosen], speaks[chosen])
+    cue_and_gap = cue[chosen] * _GAPS + gap[chosen]
+    properties = (length, word_class[chosen], cue[chosen], cue_and_gap, gap[chosen], speaks[chosen])
     graph = Graph(
         (np.column_stack(properties) + arrays.offsets_of(_PROPERTY_VALUES)[:-1]) * _SHAPES + shape[chosen, None],
         np.searchsorted(chosen, np.concatenate([neighbours - 1, skip_tails])),

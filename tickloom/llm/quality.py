@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import WORD, document_key, let, unused_name, with_fields, words
+from tickloom.llm.frames import WORD, document_key, let, with_fields, words
 from tickloom.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
+from tickloom.operators.joins import unused_name
 from tickloom.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -35,8 +36,8 @@ def _repeat_words(tokens: Column) -> Column:
 
     def covered(ordered: Column) -> Column:
         repeats = F.filter(F.sequence(F.lit(1), last), lambda at: ordered[at]["window"] == ordered[at - 1]["window"])
-        places = F.transform(repeats, lambda at: F.array(*(ordered[at - j]["at"] + i for j in (0, 1) for i in range(3))))
-        return F.size(F.array_distinct(F.flatten(places)))
+        starts = F.flatten(F.transform(repeats, lambda at: F.array(ordered[at - 1]["at"], ordered[at]["at"])))
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
     def count(found: Column) -> Column:
         # The hash leads only because it compares faster than the text.

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import decontamination, language, main_text, mixing, pii, quality, repeats, simhash, url_rules
-from tickloom.llm.frames import lookup_join
 from tickloom.llm.pii_patterns import PATTERN_KINDS
 from tickloom.llm.tables import read_corpus_table
+from tickloom.operators.joins import lookup_join
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import local_table
 

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
 from tickloom.llm.anchors import Stretches, find_stretches, longest_stretch, single_windows
-from tickloom.llm.frames import shuffle_partitions, text_bytes
+from tickloom.llm.frames import text_bytes
 from tickloom.llm.parcels import Parcels
 from tickloom.llm.suffix_array import SuffixSorter
 from tickloom.models.shipping import ship_package
+from tickloom.operators.joins import shuffle_partitions
 
 MIN_BYTES = 50
 SHARD_BYTES = 4 << 20

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
 from tickloom.llm.components import connected_components
-from tickloom.llm.frames import document_key, salted_join, text_bytes, unused_name
+from tickloom.llm.frames import document_key, text_bytes
 from tickloom.models.shipping import ship_package
+from tickloom.operators.joins import salted_join, unused_name
 from tickloom.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -88,8 +89,8 @@ def _buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> It
     while True:
         sizes = entries.groupBy(*bucket).agg(F.count("*").alias("size"), varying.alias("varying"))
         crowded = materialize(sizes.where(F.col("size") > bucket_size))
-        lists = entries.join(crowded, bucket, "left_anti").groupBy(*bucket).agg(F.collect_list("fingerprint").alias("of"))
-        yield lists.where(F.size("of") > 1).select(F.col("of").alias("members"))
+        fitting = entries.join(crowded, bucket, "left_anti").groupBy(*bucket)
+        yield fitting.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).select("members")
         if crowded.isEmpty():
             return
         finer = crowded.select(*bucket, _finer_masks(F.col("varying"), max_distance).alias("masks"))
@@ -172,7 +173,6 @@ def drop_near_duplicates(
     """
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     kept = _grouped(_fingerprints(docs, shingle_words), max_distance).groupBy("root").agg(F.min("key").alias(key))
-    others = F.to_json(F.struct("*").dropFields("text"))
-    numbered = docs.withColumns({key: document_key(), copy: F.xxhash64(others)})
-    single = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy))).where(F.col(copy) == 1)
-    return single.join(kept.select(key), key, "left_semi").drop(key, copy)
+    keyed = docs.withColumns({key: document_key(), copy: F.xxhash64(F.to_json(F.struct("*").dropFields("text")))})
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
+    return numbered.where(F.col(copy) == 1).join(kept.select(key), key, "left_semi").drop(key, copy)

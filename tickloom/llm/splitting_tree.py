@@ -72,7 +72,8 @@ def _children(seed: int) -> Column:
         right = F.zip_with(quotas, drawn, lambda it, got: part(it, got, it["quota"] - got))
         return F.array(child(shard, half, left), child(shard + half, shards - half, right))
 
-    return let(_multivariate_hypergeometric(quotas["quota"], total, share, F.xxhash64(F.lit(seed), shard, shards)), both)
+    node_seed = F.xxhash64(F.lit(seed), shard, shards)
+    return let(_multivariate_hypergeometric(quotas["quota"], total, share, node_seed), both)
 
 
 def deal_slots(quotas: DataFrame, shards: int, seed: int) -> DataFrame:

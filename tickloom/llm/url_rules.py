@@ -7,7 +7,7 @@ prefix tests into an equi-join, whose cost doesn't depend on the number of rules
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import lookup_join, salted_join, unused_name
+from tickloom.operators.joins import lookup_join, salted_join, unused_name
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -77,7 +77,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     location, winner = unused_name(pages, "location"), unused_name(pages, "winner")
     precedence = F.struct(F.length("expression"), "blocks", "depth", "expression")
     winners = fitting.groupBy(F.col("location").alias(location)).agg(F.max(precedence).alias(winner))
-    judged = salted_join(pages.withColumn(location, _location(F.col("url"))), winners, location, F.col("page_id"), "left")
+    located = pages.withColumn(location, _location(F.col("url")))
+    judged = salted_join(located, winners, location, F.col("page_id"), "left")
     blocks = F.col(winner)["blocks"]
     return judged.withColumns(
         {
