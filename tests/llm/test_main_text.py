@@ -19,29 +19,40 @@ BODY = "".join(f"<p>{line}</p>" for line in LINES)
 ARTICLE = "\n".join(["Title", *LINES])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(12)) + "</ul>"
 REMARKS = "".join(f"<div><p>{line}</p></div>" for line in prose(2, 600).split("\n"))
+SIGNED = "".join(f"<div class=k><div>reader{n} wrote</div><p>{prose(n, 70)}</p></div>" for n in range(9))
+HALVES = "".join(f"<p>{line}</p>" for line in LINES[:-1]), f"<p>{LINES[-1]}</p>"
 NOTICE = "We store your choices, as explained in our policy."
 SOUP = "<p> </p> <div> </div> <h1> <article> <td> <li> <svg> <a> </a> <![x <!-- < > & &#x; text. </".split()
 
-
-@pytest.mark.parametrize(
-    "page",
-    [
-        f"<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Title</h1></header><div>{BODY}</div>"
-        f"<aside>{NOTICE}</aside><footer>{NOTICE}</footer></article></main><footer>{NOTICE}</footer>",
-        f"<div class=a>{MENU}</div><div class=b><h1>Title</h1>{BODY}</div><div class=c><p>{NOTICE}</p></div>",
-        f"<div>{MENU}</div><div><div><h1>Title</h1>{BODY}{MENU}</div></div><div>{NOTICE}</div>",
-        f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<td class=x>{NOTICE}</table>",
-        f'<div class="post"><h1>Title</h1>{BODY}<div class="adSlot">{NOTICE}</div></div>'
-        f'<div id="comments">{REMARKS}</div>',
-        f'<form><div class="page has-sidebar"><h1>Title</h1>{BODY}<div class="sidebar">{NOTICE}</div></div></form>',
-        f"<article><h1>Title</h1>{BODY}<form><p>{NOTICE}</p></form><p hidden>{NOTICE}</p></article>"
-        f"<div>{REMARKS}</div>",
-        f"<div class=a><h1>Title</h1><div class=b>{BODY}</div></div><div class=c>{NOTICE}</div>",
-    ],
-    ids=["semantic", "opaque", "bare", "table", "long_comments", "wrapped", "unmarked_comments", "title_above_body"],
-)
-def test_the_article_is_found_in_many_layouts(page):
-    assert main_text(f"<html><head><title>Tab</title></head><body>{page}</body></html>") == ARTICLE
+LAYOUTS = {
+    "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Title</h1></header><div>{BODY}</div>"
+    f"<aside>{NOTICE}</aside><footer>{NOTICE}</footer></article></main><footer>{NOTICE}</footer>",
+    "opaque": f"<div class=c1>{MENU}</div><div class=c2><h1>Title</h1>{BODY}</div><div class=c3><p>{NOTICE}</p></div>",
+    "bare": f"<div>{MENU}</div><div><div><h1>Title</h1>{BODY}{MENU}</div></div><div>{NOTICE}</div>",
+    "bare_siblings": f"<div><p>{NOTICE}</p></div><div><h1>Title</h1>{BODY}</div><div><p>{NOTICE}</p></div>{REMARKS}",
+    "bare_siblings_without_h1": f"<div><p>{NOTICE}</p></div><div><h2>Title</h2>{BODY}</div><div><p>{NOTICE}</p></div>",
+    "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<td>{NOTICE}</table>",
+    "line_breaks": f"<table><tr><td>{MENU}<td><b>Title</b><br>{'<br><br>'.join(LINES)}<td>{NOTICE}</table>",
+    "divs_as_paragraphs": f"<div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div><div>{NOTICE}</div>",
+    "long_comments": f'<div class="post"><h1>Title</h1>{BODY}<div class="adSlot">{NOTICE}</div></div>'
+    f'<div id="comments">{REMARKS}</div>',
+    "wrapped": f'<form><div class="has-sidebar"><h1>Title</h1>{BODY}<div class="sidebar">{NOTICE}</div></div></form>',
+    "unmarked_comments": f"<article><h1>Title</h1>{BODY}<form><p>{NOTICE}</p></form><p hidden>{NOTICE}</p></article>"
+    f"<div>{REMARKS}</div>",
+    "signed_comments": f"<div class=a><div class=b><h2>Title</h2>{BODY}</div><div class=c>{SIGNED}</div></div>",
+    "signed_comments_in_article": f"<article><h1>Title</h1>{BODY}{SIGNED}</article>",
+    "title_above_body": f"<div class=a><h1>Title</h1><div class=b>{BODY}</div></div><div class=c>{NOTICE}</div>",
+    "own_header": f"<div class=a><header class=entry-header><h1>Title</h1></header><div class=b>{BODY}</div></div>",
+    "split_by_advert": f"<div><h1>Title</h1><div>{HALVES[0]}</div><div class=x>Buy now</div><div>{HALVES[1]}</div>"
+    f"</div><div>{NOTICE}</div>",
+    "sections": f"<main><h1>Title</h1><section>{HALVES[0]}</section><section>{HALVES[1]}</section></main>",
+    "teasers": f"<article><h1>Title</h1>{BODY}</article>" + f"<article><h3>More</h3><p>{NOTICE}</p></article>" * 3,
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_in_many_layouts(layout):
+    assert main_text(f"<html><head><title>Tab</title></head><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
 def test_short_parts_of_an_article_stay():

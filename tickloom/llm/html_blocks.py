@@ -1,8 +1,9 @@
-"""A web page as blocks of text, each under its tag path: the block elements from the root down to it."""
+"""A web page as a tree of block elements and the blocks of text in them. Missing end tags are tolerated."""
 
 import re
+import string
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Elements that divide a page into regions, and elements that give running text its shape.
@@ -30,24 +31,22 @@ _IMPLIED_ENDS = {
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already lie beyond the last code point, and Python refuses to read thousands as a number.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(eq=False, slots=True)
-class TagPath:
-    """A path's last element. ``names`` are the words of its class, id and role, without numbers."""
+class Element:
+    """A block element. Its ``label`` is its class, its role and its id without numbers."""
 
-    parent: "TagPath | None"
+    parent: "Element | None"
     tag: str
-    names: frozenset[str]
-    children: dict[tuple[str, frozenset[str]], "TagPath"] = field(default_factory=dict)
+    label: str
 
 
 @dataclass(slots=True)
 class Block:
     """The text between two block boundaries, and how many of its characters are in links."""
 
-    path: TagPath
+    element: Element
     text: str
     linked: int
 
@@ -56,16 +55,16 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(given))
+def _label(attributes: dict[str, str | None]) -> str:
+    classes, role, name = (attributes.get(it) or "" for it in ("class", "role", "id"))
+    return " ".join(f"{classes} {role} {name.rstrip(string.digits)}".split())
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.paths, self.blocks = [TagPath(None, "", frozenset())], []
-        self._path, self._open = self.paths[0], Counter()
+        self.elements, self.blocks = [Element(None, "", "")], []
+        self._current, self._open = self.elements[0], Counter()
         self._pieces, self._linked, self._in_link = [], 0, False
         # The element whose content is being skipped, and the elements opened since, itself included.
         self._unseen, self._open_unseen = "", Counter()
@@ -82,9 +81,9 @@ class _BlockReader(HTMLParser):
             self._in_link = any(name == "href" for name, _ in attrs)
         elif tag in _TEXT_TAGS or tag in LAYOUT_TAGS:
             self.end_block()
-            while self._path.tag in _IMPLIED_ENDS.get(tag, ("p",)):
+            while self._current.tag in _IMPLIED_ENDS.get(tag, ("p",)):
                 self._leave()
-            self._enter(tag, _names(dict(attrs)) if attrs else frozenset())
+            self._enter(tag, _label(dict(attrs)) if attrs else "")
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen and self._open_unseen[tag]:
@@ -112,26 +111,24 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._path, text, min(self._linked, len(text))))
+                self.blocks.append(Block(self._current, text, min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 
-    def _enter(self, tag: str, names: frozenset[str]) -> None:
-        if (tag, names) not in self._path.children:
-            self.paths.append(TagPath(self._path, tag, names))
-            self._path.children[tag, names] = self.paths[-1]
-        self._path = self._path.children[tag, names]
+    def _enter(self, tag: str, label: str) -> None:
+        self._current = Element(self._current, tag, label)
+        self.elements.append(self._current)
         self._open[tag] += 1
 
     def _leave(self) -> str:
-        left, self._path = self._path.tag, self._path.parent
+        left, self._current = self._current.tag, self._current.parent
         self._open[left] -= 1
         return left
 
 
-def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """A page's distinct tag paths, parents first, and its blocks in order. Missing end tags are tolerated."""
+def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """A page's block elements, under a nameless root, and its blocks, both in order."""
     reader = _BlockReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
-    return reader.paths, reader.blocks
+    return reader.elements, reader.blocks

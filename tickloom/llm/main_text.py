@@ -7,61 +7,148 @@ lists profit from the paragraphs beside them. The paths that come near the page'
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import text_or_empty
-from tickloom.llm.html_blocks import LAYOUT_TAGS, Block, TagPath, read_blocks
+from tickloom.llm.html_blocks import LAYOUT_TAGS, Block, Element, read_blocks
 from tickloom.models.shipping import ship_package
 
 THRESHOLD = 0.5
-# What is left of a score that passes the border of a region, outside and inside an article.
+# What is left of a score that passes the border of a region, outside and inside an article element.
 _DECAY, _DECAY_IN_ARTICLE = 0.4, 0.9
-# The weight of text outside the article, on a page that marks one.
-_OUTSIDE_ARTICLE = 0.1
+# The weights of text outside the page's article element, away from its title, and in a list of signed entries.
+_OUTSIDE_ARTICLE, _AWAY_FROM_TITLE, _IN_ENTRIES = 0.1, 0.25, 0.1
 _LEAST_UNLINKED = 0.25
+_SIGNATURE_CHARS, _PARAGRAPH_CHARS = 50, 80
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
+_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# Elements, and words in classes, ids and roles, by which a page itself says that a part is not the article.
+# Elements, and words in labels, by which a page itself says that a part is not the article.
 _FURNITURE_TAGS = frozenset("nav aside footer form dialog menu".split())
-_FURNITURE_NAMES = frozenset(
+_FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination masthead banner footer contentinfo copyright "
     "sidebar complementary widget related share social notice cookie cookies consent newsletter subscribe popup "
-    "modal dialog alert ad ads advert adverts advertisement sponsor sponsored promo comment comments reply replies".split()
+    "modal dialog alert ad ads advert adverts advertisement sponsor sponsored promo "
+    "comment comments reply replies".split()
 )
-
-
-def _regions(paths: list[TagPath], blocks: dict[TagPath, list[Block]]) -> tuple[set[TagPath], set[TagPath]]:
-    """The paths inside page furniture, and the others inside an article element."""
-    size = {path: sum(len(block.text) for block in blocks.get(path, ())) for path in paths}
-    titled = {path for path in paths if path.tag in ("h1", "main", "body")}
-    for path in reversed(paths[1:]):
-        size[path.parent] += size[path]
-        if path in titled:
-            titled.add(path.parent)
-
-    furniture, article = set(), set()
-    for path in paths[1:]:
-        is_header = (path.tag == "header" or "header" in path.names) and path.parent not in article
-        is_marked = is_header or path.tag in _FURNITURE_TAGS or not path.names.isdisjoint(_FURNITURE_NAMES)
-        # A form or a "has-sidebar" around the title and most of the text wraps the page, article and all.
-        wraps_page = path.tag not in ("header", "nav") and path in titled and 2 * size[path] > size[paths[0]]
-        if path.parent in furniture or (is_marked and not wraps_page):
-            furniture.add(path)
-        elif path.parent in article or path.tag == "article":
-            article.add(path)
-    return furniture, article
+# A header is the site's, unless it lies in one of these elements or its label has one of these words.
+_STORY_WORDS = frozenset("article main section entry post story".split())
+
+
+class _Page:
+    """A parsed page, with the regions that its markup points out and each element's tag path as a number."""
+
+    def __init__(self, html: str):
+        self.elements, blocks = read_blocks(html)
+        furniture = self._furniture(blocks)
+        self.blocks = [block for block in blocks if block.element not in furniture]
+        self._size = self._totals(self.blocks, lambda block: len(block.text) - block.linked)
+        self.article = self._within(it for it in self.elements if it.tag == "article" and self._size[it])
+        self.titled = self._within(self._title_regions())
+        self.path = self._paths()
+        self.entries = self._within(self._signed_entries())
+
+    def _totals(self, blocks: list[Block], measure: Callable[[Block], int]) -> dict[Element, int]:
+        totals = dict.fromkeys(self.elements, 0)
+        for block in blocks:
+            totals[block.element] += measure(block)
+        for element in reversed(self.elements[1:]):
+            totals[element.parent] += totals[element]
+        return totals
+
+    def _within(self, tops: Iterable[Element]) -> set[Element]:
+        inside = set(tops)
+        for element in self.elements if inside else ():
+            if element.parent in inside:
+                inside.add(element)
+        return inside
+
+    def _furniture(self, blocks: list[Block]) -> set[Element]:
+        size = self._totals(blocks, lambda block: len(block.text) - block.linked)
+        titles = self._totals(blocks, lambda block: block.element.tag == "h1")
+        in_story = self._within(it for it in self.elements if it.tag in _STORY_WORDS)
+
+        def is_furniture(element: Element) -> bool:
+            words = {element.tag, *map(str.lower, _LABEL_WORD.findall(element.label))}
+            if "header" in words and element not in in_story and words.isdisjoint(_STORY_WORDS):
+                return True
+            # A form or a "has-sidebar" around the title and most of the text wraps the page, article and all.
+            wraps_page = titles[element] and 2 * size[element] > size[self.elements[0]]
+            return (element.tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)) and not wraps_page
+
+        return self._within(it for it in self.elements if it.tag not in ("html", "body", "main") and is_furniture(it))
+
+    def _title_regions(self) -> list[Element]:
+        """Around each title, the smallest element with two paragraphs or half the text, unless it has all text."""
+        paragraphs = self._totals(self.blocks, lambda block: len(block.text) - block.linked >= _PARAGRAPH_CHARS)
+        whole, regions = self._size[self.elements[0]], []
+        growing = {block.element.parent for block in self.blocks if block.element.tag == "h1"}
+        for element in (it for it in reversed(self.elements) if it in growing):
+            if paragraphs[element] < 2 and 2 * self._size[element] < whole:
+                growing.add(element.parent)
+            elif self._size[element] < whole:
+                regions.append(element)
+        return regions
+
+    def _paths(self) -> dict[Element, int]:
+        """Elements share a path if they and their ancestors agree in tag and label.
+
+        Bare layout tags say too little, so one around the title or around most of the text has a path of its own.
+        """
+        root, numbers = self.elements[0], {}
+        paths = {root: -1}
+        for it in self.elements[1:]:
+            is_inner = it.label or it.tag == "section" or it.parent in self.article or it.parent in self.titled
+            is_dominant = it.tag in LAYOUT_TAGS and not is_inner and 3 * self._size[it] > 2 * self._size[root]
+            key = paths[it.parent], it.tag, it.label, it in self.titled, is_dominant
+            paths[it] = numbers.setdefault(key, len(numbers))
+        return paths
+
+    def _signed_entries(self) -> list[Element]:
+        """Like siblings that all begin with a short line, as reader comments begin with a name or a date."""
+        count = self._totals(self.blocks, lambda block: 1)
+        opening: dict[Element, Block] = {}
+        for block in self.blocks:
+            element = block.element
+            while element and element not in opening:
+                opening[element], element = block, element.parent
+
+        def is_signed(element: Element) -> bool:
+            text, tag = opening[element].text, opening[element].element.tag
+            return count[element] > 1 and len(text) < _SIGNATURE_CHARS and text[-1] not in ".!?" and tag[:1] != "h"
+
+        alike = defaultdict(list)
+        for element in (it for it in opening if it.tag in ("div", "li", "article")):
+            alike[self.path[element]].append(element)
+        return [it for group in alike.values() if len(group) > 1 and all(map(is_signed, group)) for it in group]
+
+    def weight(self, element: Element) -> float:
+        """How much the markup speaks for text in this element."""
+        weight = _IN_ENTRIES if element in self.entries else 1.0
+        if element in self.titled or element in self.article:
+            return weight
+        return weight * (_OUTSIDE_ARTICLE if self.article else _AWAY_FROM_TITLE if self.titled else 1.0)
+
+    def decay(self, element: Element) -> float:
+        """What is left of a score that enters or leaves this element."""
+        if element in self.entries:
+            return 1.0 if element.parent in self.entries else _DECAY
+        if element.tag not in LAYOUT_TAGS or element.tag == "header":
+            return 1.0
+        return _DECAY_IN_ARTICLE if element.parent in self.article else _DECAY
 
 
 def _unlinked_share(blocks: list[Block]) -> float:
     return 1 - sum(block.linked for block in blocks) / sum(len(block.text) for block in blocks)
 
 
-def _is_menu(path: TagPath, blocks: list[Block]) -> bool:
+def _is_menu(blocks: list[Block]) -> bool:
     """A path of little but links is a menu wherever it stands, unless it is a linked title."""
-    return path.tag not in ("h1", "h2") and _unlinked_share(blocks) < _LEAST_UNLINKED
+    return blocks[0].element.tag not in ("h1", "h2") and _unlinked_share(blocks) < _LEAST_UNLINKED
 
 
 def _fused_ratio(blocks: list[Block]) -> float:
@@ -71,41 +158,31 @@ def _fused_ratio(blocks: list[Block]) -> float:
     return (length * (length / len(blocks)) * marks * (marks / len(blocks))) ** 0.25
 
 
-def _smooth(scores: dict[TagPath, float], paths: list[TagPath], article: set[TagPath]) -> dict[TagPath, float]:
+def _smooth(page: _Page, scores: dict[int, float]) -> dict[int, float]:
     """Raise each path to the best score that reaches it, fading at every border of a region on the way."""
-    smoothed = {path: scores.get(path, 0.0) for path in paths}
-
-    def decay(path: TagPath) -> float:
-        return 1.0 if path.tag not in LAYOUT_TAGS else _DECAY_IN_ARTICLE if path.parent in article else _DECAY
-
-    for path in reversed(paths[1:]):
-        smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * decay(path))
-    for path in paths[1:]:
+    smoothed = defaultdict(float, scores)
+    steps = [(page.path[it], page.path[it.parent], page.decay(it), it.tag) for it in page.elements[1:]]
+    for path, above, decay, _ in reversed(steps):
+        smoothed[above] = max(smoothed[above], smoothed[path] * decay)
+    for path, above, decay, tag in steps:
         # A cell keeps its score from the cells beside it, but a table within running text belongs to that text.
-        smoothed[path] = max(smoothed[path], smoothed[path.parent] * (1.0 if path.tag == "td" else decay(path)))
+        smoothed[path] = max(smoothed[path], smoothed[above] * (1.0 if tag == "td" else decay))
     return smoothed
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose path has at least ``threshold`` times the best score, one per line."""
-    paths, blocks = read_blocks(html)
-    by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.path].append(block)
-    furniture, article = _regions(paths, by_path)
-    outside = 1.0 if article.isdisjoint(by_path) else _OUTSIDE_ARTICLE
-    scores = {
-        path: _fused_ratio(own) * (1.0 if path in article else outside)
-        for path, own in by_path.items()
-        if path not in furniture
-    }
-    smoothed, least = _smooth(scores, paths, article), threshold * max(scores.values(), default=0.0)
-    content = {path for path in scores if smoothed[path] >= least > 0 and not _is_menu(path, by_path[path])}
-    titles = {path for path in scores if path.tag == "h1"}
+    page, by_path = _Page(html), defaultdict(list)
+    for block in page.blocks:
+        by_path[page.path[block.element]].append(block)
+    scores = {path: _fused_ratio(blocks) * page.weight(blocks[0].element) for path, blocks in by_path.items()}
+    smoothed, least = _smooth(page, scores), threshold * max(scores.values(), default=0.0)
+    content = {path for path, blocks in by_path.items() if smoothed[path] >= least > 0 and not _is_menu(blocks)}
+    titles = {path for path, blocks in by_path.items() if blocks[0].element.tag == "h1"}
     if content and content.isdisjoint(titles):
         # A title often stands one region above the body.
         content |= {path for path in titles if smoothed[path] >= least * _DECAY}
-    return "\n".join(block.text for block in blocks if block.path in content)
+    return "\n".join(block.text for block in page.blocks if page.path[block.element] in content)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
