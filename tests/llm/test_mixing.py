@@ -11,6 +11,7 @@ from tests.llm.helpers import ASCII_WORD, PYTHON_OPERATORS, stored_rows, write_c
 from tickloom.llm import mixing, queries
 from tickloom.llm.splitting_tree import deal_slots, hypergeometric
 from tickloom.operators import joins
+from tickloom.operators.series import LONG_SERIES_SETTING
 from tickloom.sources.tables import local_table
 
 
@@ -53,6 +54,12 @@ def test_null_empty_long_and_repeated_rows(spark, tmp_path):
     assert_report_is_right(spark, write_corpus(spark, tmp_path, documents=rows))
 
 
+def test_thousands_of_sources_are_sorted_in_many_tasks_and_share_quotas(spark, tmp_path, configure):
+    configure(LONG_SERIES_SETTING, 500)
+    rows = [(n, "w " * (1 + n % 13), None, f"site{n % 2_500}", None) for n in range(6_000)]
+    assert_report_is_right(spark, write_corpus(spark, tmp_path, documents=rows))
+
+
 def test_targets_with_ties_and_missing_weights(spark):
     chance = random.Random(0)
     rows = [(f"s{n}", chance.choice([0, 10, 10, 500, 3_000]), chance.choice([1.0, 1.0, 2.0, 7.0])) for n in range(30)]
@@ -77,7 +84,7 @@ def test_draws_are_hypergeometric(spark, total, marked, draws):
 @pytest.mark.parametrize("shards", [1, 5, 70])
 def test_the_tree_deals_every_slot_once_into_even_and_mixed_shards(spark, shards):
     quotas = {1: 7_000, 2: 3_000, 3: 1, 4: 0}
-    slots = tuples(deal_slots(local_table(spark, quotas.items(), "source_no int, quota bigint"), shards, seed=0))
+    slots = tuples(deal_slots(local_table(spark, quotas.items(), "pool int, quota bigint"), shards, seed=0))
     assert sorted(row[:2] for row in slots) == [(source, slot) for source in quotas for slot in range(quotas[source])]
     sizes, first = Counter(row[2] for row in slots), Counter(row[2] for row in slots if row[0] == 1)
     assert sorted(sizes) == list(range(shards)) and max(sizes.values()) - min(sizes.values()) <= 1

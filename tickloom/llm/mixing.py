@@ -8,12 +8,13 @@ the documents are shuffled within the shard. All chance comes from hashes, so re
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import words
 from tickloom.llm.splitting_tree import deal_slots
 from tickloom.operators.joins import lookup_join
+from tickloom.operators.series import Series
 from tickloom.sources.scratch import materialize
 
 BUDGET = 1.5
@@ -22,6 +23,8 @@ WEIGHT_CYCLE = (5, 2, 1)
 BLOCK_DOCS = 64
 SHARD_SIZE, MIN_SHARDS = 500_000, 64
 _BLOCKS_PER_RUN = 256
+# The most quotas in a node of the tree. If there are more sources, several share one, end to end.
+_MAX_QUOTAS = 1_024
 # A prime. Multiplying by it permutes the remainders of any smaller number.
 _STRIDE = 2**31 - 1
 
@@ -37,10 +40,17 @@ def source_sizes(docs: DataFrame, size: Column) -> DataFrame:
     return docs.groupBy("source").agg(F.count("*").alias("documents"), total.alias("source_size"))
 
 
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add ``source_no``, from 0 by code point with null last. Very many sources are sorted in many tasks."""
+    listed = materialize(sources.withColumn("series", F.lit(0)))
+    numbered = Series.measure(listed, "series", [F.asc_nulls_last("source")]).numbered(listed)
+    return numbered.select(*sources.columns, (F.col("row_no") - 1).alias("source_no"))
+
+
 def with_cycling_weights(sources: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
     """Add a ``weight`` that runs through ``cycle`` again and again, with the sources by code point and null last."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit([float(weight) for weight in cycle])[rank % len(cycle)])
+    weight = F.lit([float(it) for it in cycle])[(F.col("source_no") % len(cycle)).cast("int")]
+    return _numbered(sources).withColumn("weight", weight).drop("source_no")
 
 
 def with_targets(sources: DataFrame, budget: float = BUDGET, max_epochs: float = MAX_EPOCHS) -> DataFrame:
@@ -49,23 +59,25 @@ def with_targets(sources: DataFrame, budget: float = BUDGET, max_epochs: float =
     A target stops at ``max_epochs`` times its source's size, and the excess is shared again by weight until none is
     above. A null, zero or negative weight gives target 0. What no source can supply is left out.
     """
+    sources = materialize(sources)
     weight, cap = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_epochs)
-    everything = Window.partitionBy()
-    by_filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    full = F.coalesce(F.sum(cap).over(by_filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    by_emptying = Window.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("source"))
-    open_weight = F.sum(weight).over(by_emptying.rowsBetween(Window.unboundedPreceding, 0))
-    # Were just the sources before this one full, a unit of weight would get so much. The true level is the highest.
-    levels = sources.withColumn("target", F.try_divide(budget * F.sum("source_size").over(everything) - full, open_weight))
-    return levels.withColumn("target", F.least(cap, weight * F.coalesce(F.max("target").over(everything), F.lit(0.0))))
+    # What a unit of weight gets. It rises with every source that turns out to be full.
+    level = 0.0
+    while True:
+        is_full = cap <= weight * level
+        left = budget * F.sum("source_size") - F.sum(F.when(is_full, cap).otherwise(0))
+        (raised,) = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()
+        if raised is None or raised <= level:
+            return sources.withColumn("target", F.least(cap, weight * level))
+        level = raised
 
 
 def _layout(sources: DataFrame, block_docs: int) -> DataFrame:
     """For each source: its number, its ``blocks``, its whole ``epochs``, and the ``rest`` of its target."""
     epochs = F.floor(F.col("target") / F.col("source_size"))
-    return sources.where("target > 0 AND source_size > 0").select(
+    return _numbered(sources.where("target > 0 AND source_size > 0")).select(
         F.struct("source").alias("origin"),
-        F.row_number().over(Window.orderBy("source")).alias("source_no"),
+        "source_no",
         F.ceil(F.col("documents") / block_docs).alias("blocks"),
         epochs.alias("epochs"),
         (F.col("target") - epochs * F.col("source_size")).alias("rest"),
@@ -73,7 +85,7 @@ def _layout(sources: DataFrame, block_docs: int) -> DataFrame:
     )
 
 
-def _size_before(window: Window) -> Column:
+def _size_before(window: WindowSpec) -> Column:
     return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
 
@@ -100,11 +112,16 @@ def _placements(allowances: DataFrame, shards: int, seed: int) -> DataFrame:
         .where("epoch < epochs OR allowance > 0")
         .withColumn("draw", epoch * F.col("blocks") + F.col("block"))
     )
-    quotas = materialize(draws.groupBy("source_no").agg((F.max("draw") + 1).alias("quota")))
-    offset = F.pmod(F.xxhash64("source_no", F.lit(seed)), "quota")
-    slot = F.pmod(F.col("draw") * _STRIDE + offset, "quota")
+    pool = Window.partitionBy("pool")
+    quotas = materialize(
+        draws.groupBy("source_no", (F.col("source_no") % _MAX_QUOTAS).alias("pool"))
+        .agg((F.max("draw") + 1).alias("size"))
+        .withColumns({"earlier": _size_before(pool.orderBy("source_no")), "quota": F.sum("size").over(pool)})
+    )
+    slot = F.pmod((F.col("earlier") + F.col("draw")) * _STRIDE + F.hash("pool", F.lit(seed)), "quota")
     permuted = lookup_join(draws, quotas, "source_no", F.col("block")).withColumn("slot", slot)
-    placed = permuted.join(materialize(deal_slots(quotas, shards, seed)), ["source_no", "slot"])
+    slots = materialize(deal_slots(quotas.where("earlier = 0").select("pool", "quota"), shards, seed))
+    placed = permuted.join(slots, ["pool", "slot"])
     draw = F.struct("epoch", "shard", F.when(epoch == F.col("epochs"), F.col("allowance")).alias("allowance"))
     return placed.groupBy("source_no", "block").agg(F.collect_list(draw).alias("draws"))
 

@@ -54,7 +54,7 @@ def _multivariate_hypergeometric(counts: Column, total: Column, draws: Column, s
 
 
 def _children(seed: int) -> Column:
-    """A node's two children. Of each source's range of slots the left one takes the start."""
+    """A node's two children. Of each pool's range of slots the left one takes the start."""
     shard, shards, quotas = F.col("shard"), F.col("shards"), F.col("quotas")
     half = F.shiftright(shards, 1)
     total = F.aggregate(quotas["quota"], F.lit(0).cast("bigint"), lambda blocks, quota: blocks + quota)
@@ -65,7 +65,7 @@ def _children(seed: int) -> Column:
         return F.struct(first.alias("shard"), count.alias("shards"), filled.alias("quotas"))
 
     def part(of: Column, skipped: Column, quota: Column) -> Column:
-        return F.struct(of["source_no"].alias("source_no"), (of["slot"] + skipped).alias("slot"), quota.alias("quota"))
+        return F.struct(of["pool"].alias("pool"), (of["slot"] + skipped).alias("slot"), quota.alias("quota"))
 
     def both(drawn: Column) -> Column:
         left = F.zip_with(quotas, drawn, lambda it, got: part(it, F.lit(0), got))
@@ -77,11 +77,11 @@ def _children(seed: int) -> Column:
 
 
 def deal_slots(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Give every ``slot`` from 0 to below the ``quota`` of each ``source_no`` a ``shard``.
+    """Give every ``slot`` from 0 to below the ``quota`` of each ``pool`` of blocks a ``shard``.
 
-    The shards' numbers of slots differ by at most one. A node is one row, with an entry per source.
+    The shards' numbers of slots differ by at most one. A node is one row, with an entry per pool.
     """
-    entry = F.struct("source_no", F.lit(0).cast("bigint").alias("slot"), F.col("quota").cast("bigint").alias("quota"))
+    entry = F.struct("pool", F.lit(0).cast("bigint").alias("slot"), F.col("quota").cast("bigint").alias("quota"))
     root = quotas.where(F.col("quota") > 0).agg(F.sort_array(F.collect_list(entry)).alias("quotas"))
     nodes, children = root.withColumns({"shard": F.lit(0), "shards": F.lit(shards)}), _children(seed)
     for level in range(1, (shards - 1).bit_length() + 1):
@@ -89,4 +89,4 @@ def deal_slots(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "shard")
     slots = F.explode(F.sequence("slot", F.col("slot") + F.col("quota") - 1))
-    return nodes.select("shard", F.inline("quotas")).select("source_no", slots.alias("slot"), "shard")
+    return nodes.select("shard", F.inline("quotas")).select("pool", slots.alias("slot"), "shard")
