@@ -53,7 +53,8 @@ def test_bollinger_bands(spark, market):
     # Twenty consecutive whole numbers have the sample variance 20 * 21 / 12.
     spread = math.sqrt(35)
     assert rows[18][2:] == (None,) * 5
-    assert rows[19][2:] == pytest.approx((109.5, spread, 109.5 + 2 * spread, 109.5 - 2 * spread, 0.5 + 9.5 / 4 / spread))
+    assert rows[19][2:6] == pytest.approx((109.5, spread, 109.5 + 2 * spread, 109.5 - 2 * spread))
+    assert rows[19][6] == pytest.approx(0.5 + 9.5 / (4 * spread))
 
 
 def test_class_balance_counts_each_first_row_as_no_rise(spark, market):

@@ -101,7 +101,8 @@ def look_up_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:
     def days_of(wanted: Column) -> Column:
         return F.map_from_entries(F.filter("days", lambda it: it["month"] == wanted)["day"])
 
-    entry = F.struct(month(F.col("published_date")).alias("month"), F.struct("published_date", "sentiment").alias("day"))
+    date = F.col("published_date")
+    entry = F.struct(month(date).alias("month"), F.struct(date, "sentiment").alias("day"))
     months = F.array_distinct("days.month")
     news = daily.groupBy("ticker").agg(F.collect_list(entry).alias("days"))
     by_month = news.select("ticker", F.map_from_arrays(months, F.transform(months, days_of)).alias("by_month"))

@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: object) -> None:
-    """Write a new folder of Parquet without trying dictionaries on doubles, which seldom repeat. That halves the time."""
+    """Write a new Parquet folder without trying dictionaries on doubles, which seldom repeat. That halves the time."""
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
     rows.write.options(**plain, **options).parquet(path, partitionBy=partition_by)
 
