@@ -96,6 +96,9 @@ def test_a_cue_never_reaches_into_another_text():
         ("Dear Zoë Müller, thanks for writing.", [("name", "Zoë Müller")]),
         ("Phone: +1 (555) 010-4477", [("phone", "+1 (555) 010-4477")]),
         ("🙂 ada@mail.example.org 10.0.0.1", [("email", "ada@mail.example.org"), ("ip", "10.0.0.1")]),
+        ("Use QX7T9MZ4KD82LPV6WB3N here.", [("secret", "QX7T9MZ4KD82LPV6WB3N")]),
+        (f"password={TOKEN} Die Katze jagt die Maus, die die Milch mag.", [("secret", TOKEN)]),
+        ("Markets Rally While Central Banks Weigh Further Cuts " * 9 + "Was " * 99 + "Y " * 99, []),
         ("Under the General Public License, version 3. The key is that 1999 was 4096 times as good.", []),
         (f"The The The The The. He said so. Commit {TOKEN} fixed it.", []),
     ],

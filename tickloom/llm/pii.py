@@ -50,7 +50,7 @@ def fit_tagger(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> Random
 
 
 def find_spans(texts: Sequence[str], tagger: RandomField) -> list[list[Span]]:
-    """Each text's spans by start, then by kind in the order of ``KINDS``. Tagged spans never overlap others."""
+    """Each text's spans by start, then by kind in the order of ``KINDS``."""
     found = [pattern_spans(text) for text in texts]
     nodes, graph = build_graph(texts)
     labels = tagger.label(graph)
@@ -61,7 +61,8 @@ def find_spans(texts: Sequence[str], tagger: RandomField) -> list[list[Span]]:
         for span in spans:
             is_matched[offset + span.start : offset + span.end] = True
     matched, origin = np.flatnonzero(is_matched), offsets[nodes.row]
-    labels[np.searchsorted(matched, origin + nodes.start) < np.searchsorted(matched, origin + nodes.end)] = 0
+    covered = np.searchsorted(matched, origin + nodes.end) - np.searchsorted(matched, origin + nodes.start)
+    labels[covered == nodes.end - nodes.start] = 0
 
     firsts, sizes = arrays.runs(arrays.changes(labels) | ~nodes.follows)
     for first, size in zip(firsts[labels[firsts] > 0], sizes[labels[firsts] > 0]):
@@ -88,8 +89,8 @@ def _masked(text: str, spans: Sequence[Span]) -> str:
 def find_pii(docs: DataFrame, tagger: RandomField | None = None) -> DataFrame:
     """Add ``spans``: the personal data in the whole ``text``, as kind, start and end in code points.
 
-    Every match of ``PATTERN_KINDS`` is listed, and these may overlap. The tagger adds ``TAGGED_KINDS`` elsewhere.
-    Spans are sorted by start, ties in the order of ``KINDS``. A null or empty text has none. Nothing is shuffled.
+    Every match of ``PATTERN_KINDS`` is listed, and these may overlap. The tagger adds ``TAGGED_KINDS`` for tokens that
+    no match covers. Spans are sorted by start, ties in the order of ``KINDS``. A null or empty text has none.
     """
     ship_package(docs.sparkSession)
     tagger = tagger or standard_tagger()

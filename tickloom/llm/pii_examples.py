@@ -26,6 +26,8 @@ _INTRODUCTIONS = {
         "The {secret} is {code}.",
         "{WORD}_{SECRET}={code}\n",
         "{Word} {words} {secret} {code} {words}.",
+        "{Word} {words} {secret}={code} {Word} {words}.",
+        "{Word} {words} {key} {words}. {Secret}: {code}\n",
     ),
     "number": (
         "{Number}: {digits}\n",
@@ -60,8 +62,16 @@ _ORDINARY = (
     "{Secret} {Word} {words} {number} {small} {words} {secret} {small} {words}.",
     "{Word} {words} {number} {Word} {words} {secret} is {words}.",
     "{Word}: {Word} {words} {Initial}. {Word} {words}.",
+    "{Words} {Words} {Word} {Word} {Word} {Words} {Words}\n",
+    "{WORDS} {WORDS} {Initial} {Initial} {Initial} {Initial} {Initial} {Initial} {Filler} {Filler} {Filler}.",
+    "{Word} {words} {small} {small} {year} {small} {year} {small} {small} {serial} {small} {words}.",
+    "{Secret} {Topic} {words} {topic} {words}. {Topic} {words} {topic} {words} {topic}.",
 )
-_SLOT_KINDS = {"full": "name", "last": "name", "LAST": "name", "handle": "name", "code": "secret", "digits": "number"}
+_SLOT_KINDS = {
+    **dict.fromkeys(["full", "last", "LAST", "handle"], "name"),
+    **dict.fromkeys(["code", "key"], "secret"),
+    "digits": "number",
+}
 _NUMBER_FORMS = ("###-###-####", "(###) ###-####", "##########", "#### ### ###", "###-##-####", "########", "AB#######")
 
 
@@ -70,6 +80,7 @@ class _Writer:
 
     def __init__(self, chance: random.Random):
         self._chance = chance
+        self._topic = self._word()
         first, last = self._word().title(), self._word().title()
         self._entities = {
             "full": chance.choice([last, f"{first} {last}", f"{first} {last}", f"{first} {last[0]}. {last}"]),
@@ -89,6 +100,17 @@ class _Writer:
     def _hex(self) -> str:
         return self._chance.randbytes(self._chance.choice([6, 8, 16, 20])).hex()
 
+    def _key(self) -> str:
+        """A long random string with capitals and digits, which is a credential even without a cue."""
+        letters = self._chance.choice([string.ascii_uppercase, string.ascii_letters])
+        return "K7" + "".join(self._chance.choices(letters + string.digits, k=self._chance.randint(18, 40)))
+
+    def _formula(self) -> str:
+        """Words, numbers and marks in no order, as in code and tables."""
+        parts = ["word", "Word", "WORD", "Initial", "small", "small", "year", "model", "MODEL", "unit"]
+        marks = [*" _-./(=", ", ", ". ", ") ", " (", ": ", " = ", " | ", "  ", ' "']
+        return "".join(self.fill(self._chance.choice(parts)) + self._chance.choice(marks) for _ in range(15))
+
     def fill(self, slot: str) -> str:
         if slot in self._entities:
             return self._entities[slot]
@@ -101,7 +123,11 @@ class _Writer:
             "year": lambda: self._digits("20##"),
             "serial": lambda: self._digits("#" * chance.randint(3, 24)),
             "model": lambda: self._word() + self._digits("#"),
+            "unit": lambda: self.fill("small") + self.fill(chance.choice(["initial", "Initial"])),
             "checksum": self._hex,
+            "key": self._key,
+            "formula": self._formula,
+            "topic": lambda: self._topic,
         }
         value = chance.choice(WORD_CLASSES[plain].split()) if plain in WORD_CLASSES else makers[plain]()
         return value.upper() if slot.isupper() else value.title() if slot.istitle() else value
@@ -111,7 +137,7 @@ def annotated_examples(count: int = 400, seed: int = 0) -> list[tuple[str, list[
     """Texts with their spans. Each introduces some entities once and mentions them elsewhere without a cue."""
     chance, examples = random.Random(seed), []
     for _ in range(count):
-        sentences = chance.sample(_ORDINARY, 3)
+        sentences = [*chance.sample(_ORDINARY, 3), "{Word} {formula}{words}."]
         for kind in chance.sample(sorted(_INTRODUCTIONS), chance.randint(1, 2)):
             sentences += [chance.choice(_INTRODUCTIONS[kind]), *chance.choices(_MENTIONS[kind], k=chance.randint(0, 2))]
         chance.shuffle(sentences)

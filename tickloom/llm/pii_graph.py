@@ -25,7 +25,8 @@ WORD_CLASSES = {
     "function": "the a an and or but of in to for with by from this that it he she we they you i my our your all",
 }
 _ORDINARY, _TITLE, _GREETING, _NAMING, _SECRET, _NUMBER, _SPEECH, _FILLER, _FUNCTION = range(len(WORD_CLASSES) + 1)
-_LOWER_CASE, _CAPITALISED, _INITIAL, _CAPITALS, _DIGITS, _MIXED = range(6)
+# The shapes of tokens. The last two mix digits with letters, without and with capitals.
+_LOWER_CASE, _CAPITALISED, _INITIAL, _CAPITALS, _DIGITS, _MIXED, _MIXED_CAPITALS = range(7)
 # What stands between two tokens: one mark, one space, ". ", ") ", something with ":" or "=", or anything else.
 _GLUE, _SPACE, _FULL_STOP, _BRACKET, _ASSIGNMENT, _APART = range(6)
 # Edges between neighbours have the kind of their gap, up to a bracket. Two more kinds skip to distant mentions.
@@ -33,13 +34,19 @@ _SAME, _SIMILAR = _BRACKET + 1, _BRACKET + 2
 EDGE_KINDS = _SIMILAR + 1
 
 _LENGTH_STEPS = (3, 5, 8, 12, 20)
-_CLASSES, _SHAPES, _GAPS = _FUNCTION + 1, _MIXED + 1, _APART + 1
+_CLASSES, _SHAPES, _GAPS = _FUNCTION + 1, _MIXED_CAPITALS + 1, _APART + 1
 # How many values each property takes that is paired with a token's shape to make a feature.
-_PROPERTY_VALUES = (len(_LENGTH_STEPS) + 1, _CLASSES, _CLASSES, _CLASSES * _GAPS, _GAPS, 2)
+_PROPERTY_VALUES = (len(_LENGTH_STEPS) + 1, _CLASSES, _CLASSES, _CLASSES * _GAPS, _GAPS, 2, 2)
 FEATURES = _SHAPES * sum(_PROPERTY_VALUES)
-_SHORTEST_MENTION, _LONGEST_GAP, _MOST_FILLERS = 3, 5, 2
+_SHORTEST_MENTION, _LONGEST_GAP, _MOST_FILLERS, _LONG_PHRASE = 3, 5, 2, 6
 _PLACE_WEIGHTS = np.random.default_rng(0).integers(1 << 63, size=256, dtype=np.uint64) | 1
 
+# By cue and gap: whether the token after them may well be a name, or a secret or number.
+_ANNOUNCES_NAME, _ANNOUNCES_CODE = np.zeros((2, _CLASSES, _GAPS), bool)
+_ANNOUNCES_NAME[[_TITLE, _GREETING, _NAMING, _SPEECH], _SPACE] = True
+_ANNOUNCES_NAME[[_TITLE, _GREETING, _NAMING], [_FULL_STOP, _APART, _ASSIGNMENT]] = True
+_ANNOUNCES_CODE[[_SECRET, _NUMBER]] = True
+
 
 class Nodes(NamedTuple):
     """For each node: its text's row, its place in that text, and whether it directly follows the node before."""
@@ -68,9 +75,9 @@ class _Tokens:
         held = np.bitwise_or.reduceat(classes, self.start) & (arrays.LETTER | arrays.DIGIT)
         capitals, capitalised = held == arrays.UPPER, classes[self.start] == arrays.UPPER
         self.shape = np.select(
-            [held == arrays.DIGIT, held > arrays.DIGIT, capitals & (self.length == 1), capitals, capitalised],
-            [_DIGITS, _MIXED, _INITIAL, _CAPITALS, _CAPITALISED],
-            _LOWER_CASE,
+            [(held > arrays.DIGIT) & (held & arrays.UPPER > 0), held > arrays.DIGIT, held == arrays.DIGIT],
+            [_MIXED_CAPITALS, _MIXED, _DIGITS],
+            np.select([capitals & (self.length == 1), capitals, capitalised], [_INITIAL, _CAPITALS, _CAPITALISED]),
         )
 
     def gaps(self) -> np.ndarray:
@@ -112,11 +119,15 @@ def _class_table() -> tuple[np.ndarray, np.ndarray]:
 def _skip_edges(tokens: _Tokens, is_cued: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links to each mention of a token from the nearest cued mentions before and after it in the same text.
 
-    That is at most two edges per token, where linking all mentions would take the square of their number.
+    That is at most two edges per token, where linking all mentions would take the square of their number. A word
+    that the text also has in lower case, other than as a handle after "@", is a common word and gets none.
     """
     mentions = np.flatnonzero(np.isin(tokens.key, tokens.key[is_cued]) & (tokens.length >= _SHORTEST_MENTION))
     mentions = mentions[np.argsort(tokens.key[mentions], kind="stable")]
     group = np.cumsum(arrays.changes(tokens.key[mentions]) | arrays.changes(tokens.row[mentions]))
+    is_common = (tokens.shape[mentions] == _LOWER_CASE) & (tokens.codes[tokens.start[mentions] - 1] != ord("@"))
+    is_rare = ~np.isin(group, group[is_common])
+    mentions, group = mentions[is_rare], group[is_rare]
     every, cued, plain = np.arange(len(mentions)), np.flatnonzero(is_cued[mentions]), np.flatnonzero(~is_cued[mentions])
     heads = np.concatenate([every, plain])
     nearest = np.concatenate([np.searchsorted(cued, every) - 1, np.searchsorted(cued, plain)])
@@ -133,14 +144,15 @@ def build_graph(texts: Sequence[str]) -> tuple[Nodes, Graph]:
     cue = previous = tokens.before(word_class)
     for _ in range(_MOST_FILLERS):
         cue = np.where(previous == _FILLER, tokens.before(cue), previous)
-    is_announced = (cue >= _TITLE) & (cue <= _SPEECH)
+    is_announced = np.where(shape >= _DIGITS, _ANNOUNCES_CODE[cue, gap], _ANNOUNCES_NAME[cue, gap])
     speaks = np.roll((word_class == _SPEECH) & (gap == _SPACE), -1)
 
-    is_node = (shape != _LOWER_CASE) | (is_announced & (gap == _ASSIGNMENT))
-    is_node |= (gap == _GLUE) & tokens.before(shape == _MIXED)
-    # A cue reaches over a whole phrase of nodes, such as a first name, an initial and a surname.
+    is_node = (shape != _LOWER_CASE) | ((cue == _SECRET) & (gap == _ASSIGNMENT))
+    is_node |= (gap == _GLUE) & tokens.before(shape >= _MIXED)
+    # A cue reaches over a whole phrase of like nodes, such as a first name, an initial and a surname.
     joined = (gap <= _SPACE) | (gap == _BRACKET) | ((gap == _FULL_STOP) & tokens.before(shape == _INITIAL))
-    phrase = np.cumsum(~(joined & is_node & tokens.before(is_node)))
+    is_alike = (gap == _GLUE) | ((shape >= _DIGITS) == tokens.before(shape >= _DIGITS))
+    phrase = np.cumsum(~(joined & is_alike & is_node & tokens.before(is_node)))
     is_cued = is_node & (word_class == _ORDINARY) & np.isin(phrase, phrase[is_node & (is_announced | speaks)])
     skip_tails, skip_heads = _skip_edges(tokens, is_cued)
     is_node[skip_heads] = True
@@ -148,9 +160,15 @@ def build_graph(texts: Sequence[str]) -> tuple[Nodes, Graph]:
     chosen = np.flatnonzero(is_node)
     follows = ((gap <= _BRACKET) & tokens.before(is_node))[chosen]
     neighbours = chosen[follows]
-    length = np.searchsorted(_LENGTH_STEPS, tokens.length[chosen], "right")
-    cue_and_gap = cue[chosen] * _GAPS + gap[chosen]
-    properties = (length, word_class[chosen], cue[chosen], cue_and_gap, gap[chosen], speaks[chosen])
+    properties = (
+        np.searchsorted(_LENGTH_STEPS, tokens.length[chosen], "right"),
+        word_class[chosen],
+        cue[chosen],
+        cue[chosen] * _GAPS + gap[chosen],
+        gap[chosen],
+        speaks[chosen],
+        np.bincount(phrase)[phrase[chosen]] >= _LONG_PHRASE,
+    )
     graph = Graph(
         (np.column_stack(properties) + arrays.offsets_of(_PROPERTY_VALUES)[:-1]) * _SHAPES + shape[chosen, None],
         np.searchsorted(chosen, np.concatenate([neighbours - 1, skip_tails])),
