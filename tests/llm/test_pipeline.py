@@ -7,6 +7,7 @@ import corpus_pipeline
 from tests.helpers import records
 from tests.llm.helpers import SCHEMAS, prose, write_corpus
 from tickloom.llm import queries
+from tickloom.llm.__main__ import main
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import local_table
 
@@ -50,6 +51,11 @@ def test_the_whole_pipeline_on_stored_tables(spark, small_data_dir):
     assert len(copies) > 100 and all(row["rows"] <= 2 and row["ids"] == 1 and "@" not in row["text"] for row in copies)
 
 
+def test_a_report_can_be_written_from_the_command_line(spark, small_data_dir, tmp_path):
+    main(["url-verdicts", "--input", small_data_dir, "--output", str(tmp_path / "verdicts")])
+    assert {row["verdict"] for row in records(spark.read.parquet(str(tmp_path / "verdicts")))} == {"allow", "block"}
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
