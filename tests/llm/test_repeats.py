@@ -81,6 +81,11 @@ def test_nulls_repeated_rows_many_copies_and_very_long_texts(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_long_texts_of_one_word_over_and_over(spark):
+    found = remove_repeats(documents(spark, ["word " * 1_000_000] * 3 + ["a" + "word " * 20]))
+    assert tuples(found.select(F.length("kept")), "doc_id") == [(5_000_000,), (0,), (0,), (1,)]
+
+
 def test_the_report_equals_a_table_of_all_windows_and_shuffles_the_texts_once(spark, small_data_dir):
     docs = sorted((row["doc_id"], row["text"]) for row in stored_rows(small_data_dir, "documents"))
     expected = [

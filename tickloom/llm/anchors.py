@@ -36,14 +36,14 @@ def _anchor_bytes(length: int) -> int:
     return 8 * (length // 16)
 
 
-def longest_stretch(length: int) -> int:
+def _longest_stretch(length: int) -> int:
     """The most windows that a stretch has."""
     return length - _anchor_bytes(length) + 1
 
 
 def _least_hashes(eight_bytes: np.ndarray, count: int, length: int) -> np.ndarray:
     """The anchors of the first ``count`` windows."""
-    choices = longest_stretch(length)
+    choices = _longest_stretch(length)
     hashes = np.zeros(count + choices - 1, np.uint64)
     for depth in range(0, _anchor_bytes(length), 8):
         hashes = _mix(hashes ^ eight_bytes[depth : depth + len(hashes)])
@@ -81,7 +81,7 @@ def find_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretc
     row = np.searchsorted(offsets, cuts[:-1], "right") - 1
     # Being a minimum, an anchor is small. Mixing it again spreads it over all bits.
     stretches = Stretches(cuts[:-1], np.diff(cuts), row, _mix(anchor[np.searchsorted(start, cuts[:-1], "right") - 1]))
-    return split_stretches(stretches.take(stretches.start < last[row]), longest_stretch(length))
+    return split_stretches(stretches.take(stretches.start < last[row]), _longest_stretch(length))
 
 
 def single_windows(stretches: Stretches, data: np.ndarray, length: int) -> Stretches:

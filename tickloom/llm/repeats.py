@@ -2,13 +2,14 @@
 
 The documents are dealt into shards once. Then come four steps, with a shuffle after each but the last:
 
-1. Each shard reports its anchors, and learns which of them a second document has. A window under any other
-   anchor cannot repeat, so its suffix needs no sorting.
-2. The other suffixes travel, in overlapping fragments, to the block that their anchor names. All suffixes that
-   begin with the same window thus meet in one block.
+1. Each shard reports its anchors, and learns which of them a second shard has. A window under any other
+   anchor cannot occur elsewhere, so its suffix need not leave the shard.
+2. The other suffixes travel to the block that their anchor names, in overlapping fragments of which a shard sends
+   no two alike. Suffixes that begin with the same window thus meet in one block.
 3. Each block sorts its suffixes with a difference cover. Equal windows are then neighbours, and the least
    ``doc_id`` among them keeps its copy.
-4. Each shard cuts out the windows that it lost.
+4. Each shard sorts those of its own suffixes that may repeat within it, passes each loss on to the equal windows,
+   and cuts them all out.
 
 Hashes only decide where a suffix is sorted. Every removal rests on a comparison of the bytes.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
-from tickloom.llm.anchors import Stretches, find_stretches, longest_stretch, single_windows
+from tickloom.llm.anchors import Stretches, find_stretches, single_windows
 from tickloom.llm.frames import text_bytes
 from tickloom.llm.parcels import Parcels
 from tickloom.llm.suffix_array import SuffixSorter
@@ -33,10 +34,10 @@ from tickloom.operators.joins import shuffle_partitions
 MIN_BYTES = 50
 SHARD_BYTES = 4 << 20
 # The windows of an anchor with more occurrences are spread over all blocks, one by one.
-HOT_ANCHOR = 20_000
+HOT_ANCHOR = 100_000
 _NO_ID = np.iinfo(np.int64).max
 
-_SIGHTINGS = Parcels({"tag": np.uint32, "occurrences": np.uint32, "in_several": np.bool_})
+_SIGHTINGS = Parcels({"tag": np.uint32, "occurrences": np.uint32})
 _SHARED = Parcels({"tag": np.uint32, "is_hot": np.bool_})
 _FRAGMENTS = Parcels({"doc_id": np.int64, "start": np.uint32, "windows": np.uint16, "text": bytes})
 _LOSSES = Parcels({"start": np.uint32, "windows": np.uint32})
@@ -55,11 +56,37 @@ class _Shard:
     def stretches(self) -> Stretches:
         return find_stretches(self.data, self.offsets, self.length)
 
+    def ids(self) -> np.ndarray:
+        return self.doc_ids.fill_null(_NO_ID).to_numpy()
+
     def fragments(self, stretches: Stretches) -> pa.Array:
         """The bytes that each stretch's windows cover."""
-        sizes, widest = stretches.windows + self.length - 1, longest_stretch(self.length) + self.length - 1
-        rows = sliding_window_view(self.data, widest)[stretches.start]
-        return arrays.binary_array(rows[np.arange(widest) < sizes[:, None]], arrays.offsets_of(sizes))
+        sizes = stretches.windows + self.length - 1
+        rows = sliding_window_view(self.data, sizes.max(initial=1))[stretches.start]
+        return arrays.binary_array(rows[np.arange(rows.shape[1]) < sizes[:, None]], arrays.offsets_of(sizes))
+
+    def distinct(self, stretches: Stretches) -> Stretches:
+        """The first of the stretches with the same bytes, which is the earliest document's."""
+        fragment = self.fragments(stretches).dictionary_encode().indices.to_numpy()
+        return stretches.take(arrays.changes(np.maximum.accumulate(fragment)))
+
+
+def _least_among_equals(fragments: pa.Array, ranks: np.ndarray, length: int) -> np.ndarray:
+    """Given a rank for each window of each fragment, the least rank of all windows with the same bytes."""
+    encoded = fragments.dictionary_encode()
+    fragment, (text, offsets) = encoded.indices.to_numpy(), arrays.binary_parts(encoded.dictionary)
+    windows = np.diff(offsets) - length + 1
+    places, least = arrays.ranges(offsets[fragment], windows[fragment]), np.full(len(text), ranks.max(initial=0))
+    np.minimum.at(least, places, ranks)
+    sorter = SuffixSorter(text)
+    for suffixes in sorter.sorted_buckets(arrays.ranges(offsets[:-1], windows)):
+        starts, sizes = arrays.runs(~sorter.continues(suffixes, length))
+        least[suffixes] = np.repeat(np.minimum.reduceat(least[suffixes], starts), sizes)
+    return least[places]
+
+
+def _ranks(doc_ids: np.ndarray) -> np.ndarray:
+    return np.unique(doc_ids, return_inverse=True)[1].astype(np.int32)
 
 
 def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -81,71 +108,54 @@ class _Steps:
 
     def report_anchors(self, docs: pa.Table) -> pa.Table:
         shard = _Shard(docs, self.length)
-        stretches = shard.stretches()
-        addresses = self._address(stretches.anchor)
-        order = np.argsort(addresses)
-        starts, sizes = arrays.runs(arrays.changes(addresses[order]))
-        distinct, rows = addresses[order[starts]], stretches.row[order]
-        several = np.minimum.reduceat(rows, starts) < np.maximum.reduceat(rows, starts)
-        return _SIGHTINGS.pack(shard.number, distinct >> 32, tag=distinct, occurrences=sizes, in_several=several)
+        addresses, counts = np.unique(self._address(shard.stretches().anchor), return_counts=True)
+        return _SIGHTINGS.pack(shard.number, addresses >> 32, tag=addresses, occurrences=counts)
 
     def find_shared_anchors(self, parcels: pa.Table) -> pa.Table:
         seen = _SIGHTINGS.unpack(parcels)
-        _, anchor = np.unique(seen["tag"], return_inverse=True)
-        shared = np.bincount(anchor, 1 + seen["in_several"])[anchor] > 1
+        _, anchor, shards = np.unique(seen["tag"], return_inverse=True, return_counts=True)
+        shared = shards[anchor] > 1
         hot = np.bincount(anchor, seen["occurrences"])[anchor[shared]] > self.hot_anchor
         return _SHARED.pack(parcels["receiver"][0].as_py(), seen["sender"][shared], tag=seen["tag"][shared], is_hot=hot)
 
     def send_fragments(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
         shard, shared = _Shard(docs, self.length), _SHARED.unpack(parcels)
-        addresses = shared["sender"] << 32 | shared["tag"]
-        stretches = shard.stretches()
-        stretches = stretches.take(_among(self._address(stretches.anchor), addresses))
-
-        # Of equal fragments only the earliest document's go to their anchor's block. The others meet one of those
-        # in a block of this shard's own, so a passage reaches no block from more documents than there are shards.
-        doc_ids = shard.doc_ids.fill_null(_NO_ID).to_numpy()
-        fragment = shard.fragments(stretches).dictionary_encode().indices.to_numpy()
-        firsts = stretches.take(np.unique(fragment, return_index=True)[1])
-        is_later = doc_ids[stretches.row] > doc_ids[firsts.row[fragment]]
-        copies = [firsts.take(np.unique(fragment[is_later])), stretches.take(is_later)]
-
+        addresses, stretches = shared["sender"] << 32 | shared["tag"], shard.stretches()
+        stretches = shard.distinct(stretches.take(_among(self._address(stretches.anchor), addresses)))
         is_hot = _among(self._address(stretches.anchor), addresses[shared["is_hot"] > 0])
-        singles = single_windows(stretches.take(~is_later & is_hot), shard.data, self.length)
-        away = [stretches.take(~is_later & ~is_hot), singles]
-        sent = Stretches(*map(np.concatenate, zip(*away, *copies)))
-        blocks = self._address(sent.anchor) >> 32
-        blocks[sum(len(part.row) for part in away) :] = shard.number
-        fields = {"doc_id": doc_ids[sent.row], "start": sent.start, "windows": sent.windows}
-        return _FRAGMENTS.pack(shard.number, blocks, **fields, text=shard.fragments(sent))
+        singles = shard.distinct(single_windows(stretches.take(is_hot), shard.data, self.length))
+        sent = Stretches(*map(np.concatenate, zip(stretches.take(~is_hot), singles)))
+        fields = {"doc_id": shard.ids()[sent.row], "start": sent.start, "windows": sent.windows}
+        return _FRAGMENTS.pack(shard.number, self._address(sent.anchor) >> 32, **fields, text=shard.fragments(sent))
 
     def find_losses(self, parcels: pa.Table) -> pa.Table:
         got = _FRAGMENTS.unpack(parcels)
-        windows, doc = got["windows"], np.unique(got["doc_id"], return_inverse=True)[1].astype(np.int32)
-        encoded = arrays.binary_array(got["text"], arrays.offsets_of(windows + self.length - 1)).dictionary_encode()
-        fragment, (text, offsets) = encoded.indices.to_numpy(), arrays.binary_parts(encoded.dictionary)
-        earliest = np.full(len(offsets) - 1, len(doc), np.int32)
-        np.minimum.at(earliest, fragment, doc)
-
-        # By position in the distinct fragments: the earliest document that has the window starting there.
-        owner, sorter = np.repeat(earliest, np.diff(offsets)), SuffixSorter(text)
-        for suffixes in sorter.sorted_buckets(arrays.ranges(offsets[:-1], np.diff(offsets) - self.length + 1)):
-            starts, sizes = arrays.runs(~sorter.continues(suffixes, self.length))
-            owner[suffixes] = np.repeat(np.minimum.reduceat(owner[suffixes], starts), sizes)
-
-        is_lost = owner[arrays.ranges(offsets[fragment], windows)] < np.repeat(doc, windows)
-        lost = arrays.ranges(got["sender"] << 32 | got["start"], windows)[is_lost]
+        fragments = arrays.binary_array(got["text"], arrays.offsets_of(got["windows"] + self.length - 1))
+        ranks = np.repeat(_ranks(got["doc_id"]), got["windows"])
+        is_lost = _least_among_equals(fragments, ranks, self.length) < ranks
+        lost = arrays.ranges(got["sender"] << 32 | got["start"], got["windows"])[is_lost]
         starts, sizes = arrays.runs(arrays.changes(lost - np.arange(len(lost))))
         return _LOSSES.pack(parcels["receiver"][0].as_py(), lost[starts] >> 32, start=lost[starts], windows=sizes)
 
+    def _lost_windows(self, shard: _Shard, reported: dict[str, np.ndarray]) -> np.ndarray:
+        """Where the windows start that an earlier document has, be it in this shard or in another."""
+        # Ranks are even, which leaves an odd one for "some document before this one".
+        own = np.repeat(2 * _ranks(shard.ids()), np.diff(shard.offsets))
+        least = own.copy()
+        least[arrays.ranges(reported["start"], reported["windows"])] -= 1
+        stretches = shard.stretches()
+        _, anchor, counts = np.unique(stretches.anchor, return_inverse=True, return_counts=True)
+        stretches = stretches.take(counts[anchor] > 1)
+        places = arrays.ranges(stretches.start, stretches.windows)
+        least[places] = _least_among_equals(shard.fragments(stretches), least[places], self.length)
+        return np.flatnonzero(least < own)
+
     def cut(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
-        shard, lost = _Shard(docs, self.length), _LOSSES.unpack(parcels)
-        offsets, order = shard.offsets, np.argsort(lost["start"])
-        start = lost["start"][order]
-        end = np.maximum.accumulate(start + lost["windows"][order] + self.length - 1)
-        row = np.searchsorted(offsets, start, "right") - 1
-        first, sizes = arrays.runs(arrays.changes(row) | (start > np.roll(end, 1)))
-        start, end, row = start[first], end[first + sizes - 1], row[first]
+        shard = _Shard(docs, self.length)
+        offsets, lost = shard.offsets, self._lost_windows(shard, _LOSSES.unpack(parcels))
+        row = np.searchsorted(offsets, lost, "right") - 1
+        first, sizes = arrays.runs(arrays.changes(row) | (lost > np.roll(lost, 1) + self.length))
+        start, end, row = lost[first], lost[first + sizes - 1] + self.length, row[first]
 
         bounds = np.searchsorted(row, np.arange(len(offsets)))
         spans = pa.StructArray.from_arrays([start - offsets[row], end - offsets[row]], ["start", "end"])
@@ -184,8 +194,9 @@ def remove_repeats(
     # All three readers of the shards reuse this one shuffle.
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
     shards = dealt.repartition("shard").groupBy("shard")
-    sightings = shards.applyInArrow(lambda rows: steps.report_anchors(rows), _SIGHTINGS.schema).groupBy("receiver")
-    shared = sightings.applyInArrow(lambda got: steps.find_shared_anchors(got), _SHARED.schema).groupBy("receiver")
-    fragments = shards.cogroup(shared).applyInArrow(lambda rows, got: steps.send_fragments(rows, got), _FRAGMENTS.schema)
+    sightings = shards.applyInArrow(lambda rows: steps.report_anchors(rows), _SIGHTINGS.schema)
+    shared = sightings.groupBy("receiver").applyInArrow(lambda got: steps.find_shared_anchors(got), _SHARED.schema)
+    informed = shards.cogroup(shared.groupBy("receiver"))
+    fragments = informed.applyInArrow(lambda rows, got: steps.send_fragments(rows, got), _FRAGMENTS.schema)
     losses = fragments.groupBy("receiver").applyInArrow(lambda got: steps.find_losses(got), _LOSSES.schema)
     return shards.cogroup(losses.groupBy("receiver")).applyInArrow(lambda rows, got: steps.cut(rows, got), _RESULT)
