@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,19 +18,21 @@ def skewed(spark, configure):
 
 
 @pytest.mark.parametrize("join", [joins.salted_join, joins.replicated_join])
-def test_a_hot_key_is_spread_over_the_tasks(skewed, join):
+def test_a_hot_key_is_spread_over_the_tasks(skewed, join, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rows, table = skewed
     joined = join(rows, table, "key", F.col("id"))
     assert_same_rows(joined, rows.join(table, "key"))
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_000
 
 
-def test_a_table_is_broadcast_only_while_it_is_small(skewed, monkeypatch):
+@pytest.mark.parametrize("join", [joins.lookup_join, joins.replicated_join])
+def test_a_table_is_broadcast_only_while_it_is_small(skewed, join, monkeypatch):
     rows, table = skewed
-    assert "Broadcast" in plan_text(joins.lookup_join(rows, table, "key", F.col("id")))
+    assert re.search("BroadcastHashJoin.*Inner", plan_text(join(rows, table, "key", F.col("id"))))
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
-    joined = joins.lookup_join(rows, table, "key", F.col("id"))
-    assert "Broadcast" not in plan_text(joined)
+    joined = join(rows, table, "key", F.col("id"))
+    assert not re.search("BroadcastHashJoin.*Inner", plan_text(joined))
     assert_same_rows(joined, rows.join(table, "key"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import plan_text
 from tickloom.jobs.dataset import feature_rows
-from tickloom.operators import search
+from tickloom.operators import joins, search
 from tickloom.operators.bars import with_calendar
 from tickloom.plans import bars, indicators, news, runs, scoring
 from tickloom.sources import tables
@@ -16,6 +16,7 @@ from tickloom.sources import tables
 @pytest.fixture(autouse=True)
 def nothing_is_small(configure, monkeypatch):
     monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1000)
 

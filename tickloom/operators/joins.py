@@ -31,14 +31,24 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(wanted.select(slot.alias(name)).distinct()), slot == F.col(name), "left_semi")
 
 
+def _is_small(table: DataFrame) -> bool:
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def replicated_join(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
     """An inner join with a far smaller ``table`` that reads ``rows`` once.
 
-    The table is copied a few times, and the rows of a key are shared among its copies by the hash of ``spread``.
+    The table is broadcast if it measures at most ``BROADCAST_BYTES``. A larger one sieves the rows and is copied a
+    few times, and the rows of a key are shared among its copies by the hash of ``spread``.
     """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key)
     salt = unused_name(rows, "salt")
-    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1))))
-    return rows.withColumn(salt, F.pmod(F.hash(spread), F.lit(_COPIES))).join(copies, [key, salt]).drop(salt)
+    # Spark's size estimate overlooks the copies, so it must not choose a broadcast.
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1)))).hint("merge")
+    salted = sieve(rows, table, [key]).withColumn(salt, F.pmod(F.hash(spread), F.lit(_COPIES)))
+    return salted.join(copies, [key, salt]).drop(salt)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: Column, how: str = "inner") -> DataFrame:
@@ -55,7 +65,6 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: Column, how
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
     """An inner join that broadcasts ``table`` if it measures at most ``BROADCAST_BYTES``, and is salted otherwise."""
-    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= BROADCAST_BYTES:
+    if _is_small(table):
         return rows.join(F.broadcast(table), key)
     return salted_join(rows, table, key, spread)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import holds_all, search_words
-from tickloom.operators.joins import replicated_join, sieve
+from tickloom.operators.joins import replicated_join
 from tickloom.operators.series import Series
 from tickloom.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def match_terms(headlines: DataFrame, terms: DataFrame, columns: Sequence[str])
 
     Joining on every word would pair each "Holdings" headline with each "Holdings" company. Instead a
     term is looked up only by the word that fewest other terms share, and the rest is checked afterwards.
-    The archive is read once, and all other words of its titles are sieved out before anything is shuffled.
+    The archive is read once, and all other words of its titles are dropped before anything is shuffled.
     """
     ticker_terms = terms.select("ticker", search_words(F.col("term")).alias("term"))
     term_words = ticker_terms.withColumn("word", F.explode("term"))
@@ -50,9 +50,8 @@ def match_terms(headlines: DataFrame, terms: DataFrame, columns: Sequence[str])
     counted = term_words.join(F.broadcast(common), "word", "left")
     anchors = materialize(counted.groupBy("ticker", "term").agg(F.min_by("word", rarity).alias("word")))
     titles = headlines.select("headline_id", *columns, search_words(F.col("title")).alias("words"))
-    candidates = sieve(titles.withColumn("word", F.explode_outer("words")), anchors, ["word"])
     return (
-        replicated_join(candidates, anchors, "word", F.col("headline_id"))
+        replicated_join(titles.withColumn("word", F.explode_outer("words")), anchors, "word", F.col("headline_id"))
         .where(holds_all(F.col("words"), F.col("term")))
         .select("ticker", "headline_id", *columns)
         .distinct()

@@ -82,7 +82,7 @@ class KeyedTable:
         """The current rows. ``narrow`` picks rows by their key first, so that only those are shuffled."""
         state = self._state()
         if narrow is None:
-            return self._current(state, F.lit(True))
+            return self._current(state)
         versions = narrow(self._scan(*state))
         return self.newest(versions) if state.changes else versions.drop("version", "part")
 
@@ -121,8 +121,7 @@ class KeyedTable:
         """Write the partitions that have changed as one snapshot, after which reading is a plain scan again."""
         state = self._state()
         if state.changes:
-            touched = set().union(*map(self._parts, state.changes))
-            self._commit(self._current(state, F.col("part").isin(touched)), state.changes[-1].version, _SNAPSHOT)
+            self._commit(self._current(state, only_changed_parts=True), state.changes[-1].version, _SNAPSHOT)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader opens: replaced by a snapshot, or left by a stopped job.
@@ -170,15 +169,18 @@ class KeyedTable:
                 rows = rows.where((F.col("commit") != base.folder) | ~F.col("part").isin(replaced))
         return rows.withColumn("version", F.substring_index("commit", "-", 1).cast("int")).drop("commit")
 
-    def _current(self, state: _State, chosen_parts: Column) -> DataFrame:
+    def _current(self, state: _State, only_changed_parts: bool = False) -> DataFrame:
         # The bases usually hold nearly everything. Only where a partition has changes are they checked against those.
-        bases = self._scan(state.bases, []).where(chosen_parts).drop("version")
+        bases = self._scan(state.bases, []).drop("version")
         if not state.changes:
             return bases.drop("part")
         changes = self._scan({}, state.changes)
-        is_touched = F.col("part").isin(set().union(*map(self._parts, state.changes)))
-        standing = bases.where(is_touched).join(changes, list(self.key), "left_anti")
-        return self.newest(changes).unionByName(bases.where(~is_touched).unionByName(standing).drop("part"))
+        has_changes = F.col("part").isin(set().union(*map(self._parts, state.changes)))
+        standing = bases.where(has_changes).drop("part").join(changes, list(self.key), "left_anti")
+        changed_parts = self.newest(changes).unionByName(standing)
+        if only_changed_parts:
+            return changed_parts
+        return changed_parts.unionByName(bases.where(~has_changes).drop("part"))
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> _Commit:
         commit = _Commit(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
