@@ -4,7 +4,7 @@ Rules vote on each document or abstain. Their accuracies are estimated from how
 and a document is kept by its posterior probability of being good, so one objecting rule need not cost it its place.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,25 +26,42 @@ _COUNTED = {
     "n_garbled_words": r"[#*$%&|<>=~^\\{}�]\S*",
     "n_mark_runs": r"[!?#*$%&|<>=~_]{2,}",
 }
-_SENTENCE_END = r"""[.!?…。！？؟।:"'”’»)]\s*\z"""
+_SENTENCE_ENDS = """.!?…。！？؟।:"'”’»)"""
+
+
+def _alike(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, which leads their sort order, with another."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_one(entry: Column, at: Column) -> Column:
+            return (key(F.get(ordered, at - 1)) == key(entry)) | (key(F.get(ordered, at + 1)) == key(entry))
+
+        return F.filter(ordered, has_one)
+
+    return let(F.sort_array(entries), with_equal_neighbour)
 
 
 def _repeat_words(tokens: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more. Sorting makes such windows neighbours."""
-    last = F.size(tokens) - 3
-    windows = F.transform(F.sequence(F.lit(0), last), lambda at: F.concat_ws(" ", *(tokens[at + i] for i in range(3))))
+    """How many words lie in a three-word window that occurs twice or more.
+
+    A window is first one number: half a hash and half its position. Only where hashes agree are the words compared.
+    """
+
+    def numbered(last: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(tokens[at], tokens[at + 1], last), 32) + at
+
+    def spelled_out(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.struct(tokens[at], tokens[at + 1], tokens[at + 2]).alias("words"), at.alias("at"))
 
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(F.sequence(F.lit(1), last), lambda at: ordered[at]["window"] == ordered[at - 1]["window"])
-        starts = F.flatten(F.transform(repeats, lambda at: F.array(ordered[at - 1]["at"], ordered[at]["at"])))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    suspects = _alike(F.transform(F.slice(tokens, 3, F.size(tokens)), numbered), lambda it: F.shiftright(it, 32))
+    starts = _alike(F.transform(suspects, spelled_out), lambda it: it["words"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
-    def count(found: Column) -> Column:
-        # The hash leads only because it compares faster than the text.
-        entries = F.transform(found, lambda it, at: F.struct(F.xxhash64(it), it.alias("window"), at.alias("at")))
-        return F.when(F.size(F.array_distinct(found)) <= last, let(F.sort_array(entries), covered)).otherwise(0)
 
-    return F.when(last > 0, let(windows, count)).otherwise(0)
+def _is_open(line: Column) -> Column:
+    """Whether a line ends in mid-sentence."""
+    return ~F.contains(F.lit(_SENTENCE_ENDS), F.right(F.btrim(line, F.lit(" \t\v\f\r")), F.lit(1)))
 
 
 def measure_quality(docs: DataFrame) -> DataFrame:
@@ -63,7 +80,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
             "n_repeat_words": _repeat_words(tokens),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_open_lines": F.size(F.filter(lines, lambda line: ~line.rlike(_SENTENCE_END))),
+            "n_open_lines": F.size(F.filter(lines, _is_open)),
             **{name: F.size(F.regexp_extract_all(text, F.lit(pattern), 0)) for name, pattern in _COUNTED.items()},
         }
         return F.struct(*(measure.cast("bigint").alias(name) for name, measure in measures.items()))
