@@ -132,32 +132,44 @@ def fit_transcript_model(turns: DataFrame) -> TranscriptModel:
     return _estimate(moves, seen)
 
 
-def _segments(pieces: DataFrame, fan_in: int) -> DataFrame:
-    """The ``lines`` of every ``fan_in`` positions of each transcript."""
+def _in_segments(pieces: DataFrame, fan_in: int) -> DataFrame:
     position = F.coalesce(F.col("position").cast("bigint"), F.lit(np.iinfo(np.int64).max))
-    segment = F.call_function("div", position, F.lit(fan_in))
-    ordered = F.sort_array(F.collect_set(F.struct(position, text_or_empty().alias("text"))))
-    groups = pieces.groupBy(F.struct("conv_id").alias("sequence"), segment.alias("segment"))
-    joined = groups.agg(F.array_join(ordered["text"], "\n").alias("text"))
-    return joined.select("sequence", "segment", _lines().alias("lines"))
-
-
-def _turns(decoded: DataFrame) -> DataFrame:
-    """Join the decoded lines into turns. A marker is taken off only where it opens one."""
-    numbered = F.posexplode(F.arrays_zip("lines", "path")).alias("at", "line")
-    line, visit = F.col("line.lines"), F.col("line.path")
-    opens = (visit["exit"] - 1) % len(_PHASES) == _OPENS
-    role = F.lit(list(ROLES))[((visit["exit"] - 1) / len(_PHASES)).cast("int")]
-    turn = F.when(opens, visit["earlier"]).otherwise(visit["earlier"] - 1)
-    text = F.when(opens, line["body"]).otherwise(F.concat(line["marker"], line["body"]))
-    ordered = F.sort_array(F.collect_list(F.struct("segment", "at", text.alias("text"))))
-    return (
-        decoded.select("sequence.conv_id", "segment", numbered)
-        .groupBy("conv_id", turn.alias("turn"), role.alias("role"))
-        .agg(F.btrim(F.array_join(ordered["text"], "\n"), F.lit("\n")).alias("text"))
+    return pieces.select(
+        F.struct("conv_id").alias("sequence"),
+        F.call_function("div", position, F.lit(fan_in)).alias("segment"),
+        F.struct(position.alias("position"), text_or_empty().alias("text")).alias("piece"),
     )
 
 
+def _gathered(pieces: DataFrame) -> DataFrame:
+    """Each segment's ``lines``, and their symbols as its ``items``."""
+    text = F.array_join(F.sort_array(F.collect_set("piece"))["text"], "\n")
+    described = pieces.groupBy(*viterbi.KEY).agg(text.alias("text")).select(*viterbi.KEY, _lines().alias("lines"))
+    return described.withColumn("items", F.col("lines.symbol"))
+
+
+def _turn_parts(decoded: DataFrame) -> DataFrame:
+    """For each segment, its part of every turn that it touches. A marker is taken off only where it opens a turn."""
+    lines, path = F.col("lines"), F.col("path")
+
+    def opens(at: Column) -> Column:
+        return (path[at]["exit"] - 1) % len(_PHASES) == _OPENS
+
+    def line(at: Column) -> Column:
+        return F.when(opens(at), lines[at]["body"]).otherwise(F.concat(lines[at]["marker"], lines[at]["body"]))
+
+    def part(start: Column, end: Column) -> Column:
+        return F.struct(
+            (path[start]["earlier"] - (~opens(start)).cast("int")).alias("turn"),
+            F.lit(list(ROLES))[((path[start]["exit"] - 1) / len(_PHASES)).cast("int")].alias("role"),
+            F.array_join(F.transform(F.sequence(start, F.coalesce(end, F.size(lines)) - 1), line), "\n").alias("text"),
+        )
+
+    starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: (at == 0) | opens(at))
+    parts = let(starts, lambda firsts: F.zip_with(firsts, F.slice(firsts, 2, F.size(firsts)), part))
+    return decoded.select("sequence.conv_id", "segment", F.inline(parts))
+
+
 def parse_transcripts(pieces: DataFrame, model: TranscriptModel, fan_in: int = viterbi.FAN_IN) -> DataFrame:
     """The turns in transcripts: just ``conv_id``, ``turn`` (from 0), ``role``, and ``text`` without the marker.
 
@@ -170,8 +182,14 @@ def parse_transcripts(pieces: DataFrame, model: TranscriptModel, fan_in: int = v
     transcript of nothing else is one empty turn.
     """
     ship_package(pieces.sparkSession)
-    segments = materialize(_segments(pieces, fan_in)).withColumn("items", F.col("lines.symbol"))
-    return _turns(viterbi.decode(segments, model.steps, fan_in))
+    pieces = _in_segments(pieces, fan_in)
+    cut = viterbi.segments_of_long_sequences(pieces)
+    # A transcript of one segment stays in the task that gathers it. Only the others' turns take a second shuffle.
+    short = viterbi.decode_whole(_gathered(pieces.join(cut, viterbi.KEY, "left_anti")), model.steps)
+    long = viterbi.decode(materialize(_gathered(pieces.join(cut, viterbi.KEY, "left_semi"))), model.steps, fan_in)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("segment", "text")))["text"], "\n")
+    rejoined = _turn_parts(long).groupBy("conv_id", "turn", "role").agg(text.alias("text"))
+    return _turn_parts(short).drop("segment").union(rejoined).withColumn("text", F.btrim("text", F.lit("\n")))
 
 
 def render_turns(turns: DataFrame) -> DataFrame:

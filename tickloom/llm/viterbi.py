@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import salted_join
@@ -18,7 +18,7 @@ from tickloom.sources.scratch import materialize
 
 START = 0
 FAN_IN = 256
-_KEY = ["sequence", "segment"]
+KEY = ["sequence", "segment"]
 _STEP = pa.struct({"scores": pa.binary(), "events": pa.binary()})
 _VISIT = pa.struct({"entry": pa.int32(), "exit": pa.int32(), "earlier": pa.int64()})
 
@@ -84,26 +84,41 @@ def _borders(segments: DataFrame, read_steps: StepReader, fan_in: int) -> DataFr
     return decode(coarse, _stored_steps, fan_in).select("sequence", F.inline(visits))
 
 
-def decode(segments: DataFrame, read_steps: StepReader, fan_in: int = FAN_IN) -> DataFrame:
-    """Add to each segment its ``path``: per item the states ``entry`` and ``exit``, and the ``earlier`` events.
-
-    The rows have ``sequence``, ``segment`` (a number that orders them) and ``items``, a non-empty array that
-    ``read_steps`` turns into steps. Every sequence begins in state ``START``. Ties go to the lower state.
-    """
-
+def _with_paths(segments: DataFrame, read_steps: StepReader, border: Column) -> DataFrame:
     @F.arrow_udf("array<struct<entry: int, exit: int, earlier: bigint>>")
     def trace(lists: pa.Array, borders: pa.Array) -> pa.Array:
         paths = []
-        for items, border in zip(lists, borders.to_pylist()):
-            entry, last, earlier = border.values() if border else (START, None, 0)
+        for items, visit in zip(lists, borders.to_pylist()):
+            entry, last, earlier = visit.values() if visit else (START, None, 0)
             paths.append([])
             for before, after, events in best_path(read_steps(items.as_py()), entry, last):
                 paths[-1].append((before, after, earlier))
                 earlier += events
         return pa.array(paths, pa.list_(_VISIT))
 
-    long = materialize(segments.groupBy("sequence").count().where(F.col("count") > 1).select("sequence"))
+    return segments.withColumn("path", trace("items", border))
+
+
+def segments_of_long_sequences(rows: DataFrame) -> DataFrame:
+    """The distinct ``sequence`` and ``segment`` of the sequences that have several segments, stored."""
+    keys = materialize(rows.select(*KEY).distinct())
+    long = keys.groupBy("sequence").count().where(F.col("count") > 1).select("sequence")
+    return materialize(salted_join(keys, long, "sequence", F.col("segment")))
+
+
+def decode_whole(sequences: DataFrame, read_steps: StepReader) -> DataFrame:
+    """``decode`` for sequences that are known to be one segment each. Nothing is shuffled."""
+    return _with_paths(sequences, read_steps, F.lit(None).cast("int"))
+
+
+def decode(segments: DataFrame, read_steps: StepReader, fan_in: int = FAN_IN) -> DataFrame:
+    """Add to each segment its ``path``: per item the states ``entry`` and ``exit``, and the ``earlier`` events.
+
+    The rows have ``sequence``, ``segment`` (a number that orders them) and ``items``, a non-empty array that
+    ``read_steps`` turns into steps. Every sequence begins in state ``START``. Ties go to the lower state.
+    """
+    long = segments_of_long_sequences(segments)
     if long.isEmpty():
-        return segments.withColumn("path", trace("items", F.lit(None).cast("int")))
-    borders = _borders(salted_join(segments, long, "sequence", F.col("segment")), read_steps, fan_in)
-    return segments.join(materialize(borders), _KEY, "left").withColumn("path", trace("items", "visit")).drop("visit")
+        return decode_whole(segments, read_steps)
+    borders = materialize(_borders(segments.join(long, KEY, "left_semi"), read_steps, fan_in))
+    return _with_paths(segments.join(borders, KEY, "left"), read_steps, F.col("visit")).drop("visit")
