@@ -62,6 +62,10 @@ def test_the_shift_table_skips_most_places():
     assert searcher.looks < 30_000 / 5
 
 
+def test_a_window_that_an_item_repeats_is_tested_once():
+    assert len(list(WuManber([("1", [b"a"] * 5_000)], 10).search([b"a"] * 100))) == 91
+
+
 def test_a_passage_at_the_end_of_a_very_long_text(spark):
     docs = documents(spark, [f"{prose(1, 200_000)} {prose(2, 10)}"])
     found = find_contamination(docs, benchmark(spark, [("7", prose(2))]))

@@ -56,10 +56,12 @@ class WuManber:
         self._next = array("i", [_END_OF_BUCKET]) * (len(self._words) + 1)
         start = 0
         for _, words in items:
+            listed = set()
             for end in range(start + self._block, start + len(words) + 1):
                 slot = self._slot(self._words, end)
                 self._shift[slot] = min(self._shift[slot], max(0, start + width - end))
-                if end >= start + width:
+                if end >= start + width and (window := tuple(self._words[end - width : end])) not in listed:
+                    listed.add(window)
                     self._next[end], self._first[slot] = self._first[slot], end
             start += len(words)
             self._item_ends.append(start)
