@@ -1,13 +1,25 @@
 """Many small records sent through a shuffle as few rows: one per sender and receiver, with a blob per field."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from tickloom.llm import arrays
 
 
+def _compressed(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Spark's default shuffle codec only finds repeats, so it gains little on short pieces of text."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(data[start:end]) for start, end in pairwise(offsets.tolist())], pa.binary())
+
+
+def _decompressed(blobs: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, blobs.to_pylist())), np.uint8)
+
+
 @dataclass(frozen=True)
 class Parcels:
     """A kind of record. ``fields`` gives each field's NumPy type, or ``bytes`` for an Arrow array of byte strings."""
@@ -27,7 +39,7 @@ class Parcels:
         for name, kind in self.fields.items():
             if kind is bytes:
                 data, offsets = arrays.binary_parts(values[name].take(order))
-                columns[name] = arrays.binary_array(data, offsets[bounds])
+                columns[name] = _compressed(data, offsets[bounds])
             else:
                 columns[name] = arrays.binary_array(values[name][order].astype(kind), bounds * np.dtype(kind).itemsize)
         return pa.table(columns)
@@ -36,6 +48,8 @@ class Parcels:
         """The records' fields and their ``sender``, all as 64-bit integers. Byte strings come end to end."""
         values = {"sender": np.repeat(parcels["sender"].to_numpy(), parcels["records"].to_numpy())}
         for name, kind in self.fields.items():
-            data, _ = arrays.binary_parts(parcels[name])
-            values[name] = data if kind is bytes else data.view(kind).astype(np.int64)
+            if kind is bytes:
+                values[name] = _decompressed(parcels[name])
+            else:
+                values[name] = arrays.binary_parts(parcels[name])[0].view(kind).astype(np.int64)
         return values
