@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache, partial
+from threading import Lock
 from typing import NamedTuple, Protocol
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -15,7 +17,7 @@ from tickloom.functions import metrics
 from tickloom.models.blocks import cached_blocks, pack
 from tickloom.models.epochs import Losses, Training, run_epochs
 from tickloom.models.linear import fit_least_squares, fit_logistic, newton_epochs
-from tickloom.models.network_training import DIRECTION_SCHEDULE, FORECAST_SCHEDULE, Schedule, fit_network
+from tickloom.models.network_training import DIRECTION_SCHEDULE, FORECAST_SCHEDULE, Schedule, deal_portions, fit_network
 from tickloom.models.networks import DIRECTION, NEXT_CLOSE, Design, Task, direction_design, next_close_design
 from tickloom.operators.splits import TRAIN, only
 
@@ -88,14 +90,18 @@ def mllib_candidate(estimator: Estimator, task: Task) -> Candidate:
     return Candidate(type(estimator).__name__, fit)
 
 
-def network_candidate(design: Design, schedule: Schedule) -> Candidate:
-    """A recurrent network, trained on shards and validated on the test samples."""
+def network_candidates(designs: Sequence[Design], schedule: Schedule) -> list[Candidate]:
+    """Recurrent networks, trained on shards and validated on the test split. The samples are dealt once for all."""
+    deal, dealing = lru_cache(maxsize=1)(deal_portions), Lock()
 
-    def fit(samples: DataFrame) -> Fitted:
-        return Fitted.of(fit_network(samples, design, schedule))
+    def fit(design: Design, samples: DataFrame) -> Fitted:
+        with dealing:
+            portions = deal(samples, design.task, schedule)
+        return Fitted.of(fit_network(portions, design, schedule))
 
-    params = {"batch_size": schedule.batch_size, "max_epochs": schedule.epochs, "shards": schedule.shards}
-    return Candidate(design.cell, fit, {name: str(value) for name, value in params.items()})
+    settings = {"batch_size": schedule.batch_size, "max_epochs": schedule.epochs, "shards": schedule.shards}
+    params = {name: str(value) for name, value in settings.items()}
+    return [Candidate(design.cell, partial(fit, design), params) for design in designs]
 
 
 def logistic_candidate() -> Candidate:
@@ -152,10 +158,10 @@ def standard_regressors() -> list[Candidate]:
 def recurrent_classifiers(epochs: int | None = None, shards: int | None = None) -> list[Candidate]:
     """The bidirectional GRU, LSTM and simple recurrent direction classifiers."""
     schedule = DIRECTION_SCHEDULE.adjusted(epochs, shards)
-    return [network_candidate(direction_design(cell), schedule) for cell in RECURRENT_CELLS]
+    return network_candidates([direction_design(cell) for cell in RECURRENT_CELLS], schedule)
 
 
 def recurrent_regressors(epochs: int | None = None, shards: int | None = None) -> list[Candidate]:
     """The GRU, LSTM and simple recurrent close forecasters."""
     schedule = FORECAST_SCHEDULE.adjusted(epochs, shards)
-    return [network_candidate(next_close_design(cell), schedule) for cell in RECURRENT_CELLS]
+    return network_candidates([next_close_design(cell) for cell in RECURRENT_CELLS], schedule)
