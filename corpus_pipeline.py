@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 
 Every stage takes the session, the documents that the stage before kept, and the folder of the input tables. All but
-the last return the columns that they were given. An empty table stays empty.
+the last return the columns that they were given, whatever their names. Every stage reads whole texts, accepts nulls
+in any column, and leaves an empty table empty.
 """
 
 import argparse
