@@ -179,7 +179,7 @@ def parse_transcripts(pieces: DataFrame, model: TranscriptModel, fan_in: int = v
 
     A null text is an empty line, a null position comes last, and pieces that tie are ordered by text. Repeated rows
     count once. The pieces without a ``conv_id`` are one transcript. Blank lines around a turn are dropped, and a
-    transcript of nothing else is one empty turn.
+    transcript of nothing else is one empty turn. Other columns are ignored, and an empty table stays empty.
     """
     ship_package(pieces.sparkSession)
     pieces = _in_segments(pieces, fan_in)

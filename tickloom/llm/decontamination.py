@@ -138,8 +138,11 @@ def find_contamination(
     (of the items whose windows occur, once each, sorted as strings).
 
     A null or empty text has no words, be it a document's or an item's. An item without an id hits words but isn't
-    listed. A benchmark within ``slice_bytes`` takes one pass and no shuffle. A larger one takes a pass per slice
-    and one join, with the same result.
+    listed, and an empty benchmark hits nothing. Every row comes back once, repeats included, and an empty table stays
+    empty. Other columns are kept unless they have one of the three new names.
+
+    A benchmark within ``slice_bytes`` takes one pass and no shuffle. A larger one takes a pass per slice and one
+    join, with the same result.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     first, *others = _slices(items, slice_bytes)

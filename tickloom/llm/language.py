@@ -116,7 +116,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
     A text that is null or has no letter gets ``und`` with score 0, as does every text if the model knows no
-    language. Ties go to the language that sorts first. Nothing is shuffled.
+    language. Ties go to the language that sorts first. Every row is judged by itself, repeats included, so nothing is
+    shuffled and an empty table stays empty. Other columns are kept unless they have one of the two new names.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

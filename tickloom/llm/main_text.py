@@ -190,7 +190,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Character references are decoded, white space inside a block becomes one space, and the blocks are joined in
     page order by line breaks. A page that is null, empty or all furniture gives an empty text. Paths that tie
-    are all kept. Every page is judged by itself, so nothing is shuffled.
+    are all kept. Every page is judged by itself, repeats included, so nothing is shuffled and an empty table stays
+    empty. Other columns are kept, but one named ``text`` is replaced.
     """
     ship_package(pages.sparkSession)
 

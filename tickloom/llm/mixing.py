@@ -139,7 +139,8 @@ def mix_sources(
     ``sources`` comes from ``with_targets``, for the same ``size``. A source gives all its documents in each whole
     epoch and a random part of them in the last, which ends within half a document of the target. Documents are
     never cut. A source without a target or without any size gives nothing, and so does an empty table. A null size
-    is 0, a null ``doc_id`` is as good as any, and repeated rows are documents of their own.
+    is 0, a null ``doc_id`` is as good as any, and repeated rows are documents of their own. Other columns are kept
+    unless they have one of the two new names.
 
     A shard's rows lie together in one partition, in random order. There are ``shards`` of them, by default one per
     ``SHARD_SIZE`` of the targets and at least ``MIN_SHARDS``. Their number doesn't change what is taken.

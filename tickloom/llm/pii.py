@@ -91,6 +91,9 @@ def find_pii(docs: DataFrame, tagger: RandomField | None = None) -> DataFrame:
 
     Every match of ``PATTERN_KINDS`` is listed, and these may overlap. The tagger adds ``TAGGED_KINDS`` for tokens that
     no match covers. Spans are sorted by start, ties in the order of ``KINDS``. A null or empty text has none.
+
+    Every row is judged by itself, repeats included, so nothing is shuffled and an empty table stays empty. Other
+    columns are kept, but one named ``spans`` is replaced.
     """
     ship_package(docs.sparkSession)
     tagger = tagger or standard_tagger()
@@ -105,7 +108,7 @@ def find_pii(docs: DataFrame, tagger: RandomField | None = None) -> DataFrame:
 def mask_pii(docs: DataFrame, tagger: RandomField | None = None) -> DataFrame:
     """Replace each span of ``find_pii`` in ``text`` by its kind, like ``[EMAIL]``. Overlapping spans become one.
 
-    A null text stays null, and no other column changes.
+    Every row is kept, a null text stays null, and no other column changes.
     """
     ship_package(docs.sparkSession)
     tagger = tagger or standard_tagger()

@@ -124,7 +124,8 @@ def judge_quality(measured: DataFrame, rules: Mapping[str, Column] | None = None
 
     A document fails the base test with under ``MIN_WORDS`` words, as null and empty texts do, or with over
     ``MAX_REPEAT_PERCENT`` of them repeated. Any other is kept if its probability is at least ``threshold``.
-    The accuracies are learned from all rows given, repeats included.
+    The accuracies are learned from all rows given, repeats included, and an empty table stays empty. Here and in
+    ``measure_quality``, other columns are kept unless they have one of the new names.
 
     The rows are stored between learning and judging, so drop ``text`` first unless it is needed afterwards.
     """
@@ -138,7 +139,10 @@ def judge_quality(measured: DataFrame, rules: Mapping[str, Column] | None = None
 
 
 def drop_low_quality(docs: DataFrame, rules: Mapping[str, Column] | None = None, threshold: float = 0.5) -> DataFrame:
-    """The documents (``doc_id``, ``text``) that ``judge_quality`` keeps, with all their columns unchanged."""
+    """The documents (``doc_id``, ``text``) that ``judge_quality`` keeps, with all their columns unchanged.
+
+    Each row goes by its own text, also where its id is null or repeated.
+    """
     key = unused_name(docs, "key")
     measured = measure_quality(docs.select(document_key().alias(key), "text")).drop("text")
     rejected = judge_quality(measured, rules, threshold).where(~F.col("kept")).select(key).distinct()

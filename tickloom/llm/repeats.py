@@ -178,9 +178,10 @@ def remove_repeats(
     Returns for each row just ``doc_id``, ``n_bytes``, ``removed`` (the maximal runs, as UTF-8 offsets with the end
     excluded) and ``kept`` (the other bytes; a cut may fall inside a character). Strings are judged on the input and
     never cross documents. Repeats within a document, or among rows with the same id, stay. A null text is empty,
-    and a null ``doc_id`` is the greatest.
+    and a null ``doc_id`` is the greatest. Other columns are ignored, and an empty table stays empty.
 
-    A task holds about ``shard_bytes`` of text at a time. Neither that nor ``hot_anchor`` changes the result.
+    A task holds about ``shard_bytes`` of text at a time, or one whole document if that is longer. Neither that nor
+    ``hot_anchor`` changes the result.
     """
     if not 16 <= min_bytes <= 10_000:
         raise ValueError("min_bytes must be from 16 to 10,000.")

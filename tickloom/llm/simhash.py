@@ -154,7 +154,8 @@ def find_near_duplicates(
     wordless texts have fingerprint 0, which links like any other.
 
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the least ``doc_id`` that
-    links lead to. It is null only if no document of the component has an id.
+    links lead to. It is null only if no document of the component has an id. Repeated rows come back repeated, other
+    columns are ignored, and an empty table stays empty.
     """
     fingerprinted = _fingerprints(docs, shingle_words)
     grouped = _grouped(fingerprinted, max_distance)

@@ -63,6 +63,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     wins; on a tie one that blocks, then the one with the longer host. Where none fits, ``rule`` is null and the
     verdict is ``default``. A rule's null path fits every path; a rule without a host or a verdict is ignored.
 
+    Every row comes back once, repeats and null ids included, and an empty table stays empty. Other columns are kept
+    unless they have one of the four new names.
+
     The join is on the first ``prefix_bytes`` of a SHA-256 and the whole digest confirms it, so their number
     changes no result.
     """
