@@ -99,16 +99,16 @@ class KeyedTable:
         return self._scan({}, [done or self._commit(rows, version, _CHANGES)]).drop("version", "part")
 
     def sharing_keys_with(self, rows: DataFrame) -> Transform:
-        """Narrows stored rows to the keys of ``rows``: by partition, by row group, by a sieve, and only then a join."""
-        parts = [part for (part,) in rows.select(self.partitioning(*self.key)).distinct().collect()]
-        nearby = F.col("part").isin(parts) & (F.col(self.key[0]) >= rows.select(F.min(self.key[0])).scalar())
-        return lambda stored: sieve(stored.where(nearby), rows, self.key).join(rows, list(self.key), "left_semi")
+        """Narrows stored rows to the keys of ``rows``, which are read several times and so should be stored too."""
+        near = self._near(rows)
+        return lambda stored: near(stored).join(rows, list(self.key), "left_semi")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, one per key, whose key the table lacks."""
         if self.is_empty():
             return rows
-        return rows.join(self.sharing_keys_with(rows)(self.versions()), list(self.key), "left_anti")
+        near = self._near(materialize(rows.select(*self.key)))
+        return rows.join(near(self.versions()), list(self.key), "left_anti")
 
     def merge(self, rows: DataFrame, combine: Transform) -> DataFrame:
         """Upsert what ``combine``, which reduces rows to one per key, makes of ``rows`` and their stored partners."""
@@ -133,6 +133,12 @@ class KeyedTable:
         replaced = {f"{self._folder(base)}/part={part}" for base, parts in bases.items() for part in parts}
         return sorted(folders - {self._folder(commit) for commit in (*bases, *changes)} | replaced)
 
+    def _near(self, rows: DataFrame) -> Transform:
+        """Narrows stored rows to little more than the keys of ``rows``: by partition, by row group and by a sieve."""
+        parts = [part for (part,) in rows.select(self.partitioning(*self.key)).distinct().collect()]
+        nearby = F.col("part").isin(parts) & (F.col(self.key[0]) >= rows.select(F.min(self.key[0])).scalar())
+        return lambda stored: sieve(stored.where(nearby), rows, self.key)
+
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, f"{self.path}/commits")
         return sorted(_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names)
