@@ -6,7 +6,7 @@ blocks, so they meet in a bucket when the fingerprints are joined on every choic
 
 import itertools
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,9 @@ from tickloom.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-# A bucket of more distinct fingerprints is split again before any distance in it is measured.
+# The most distinct fingerprints among which all distances are measured.
 BUCKET_SIZE = 1_024
+_BUCKET = ["mask", "bits"]
 _BITS = 64
 _SEED = 42
 _SLICE_SHINGLES = 50_000
@@ -81,22 +82,6 @@ def _finer_masks(varying: Column, max_distance: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(max_distance)), mask)
 
 
-def _buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> Iterator[DataFrame]:
-    """Lists of 2 to ``bucket_size`` distinct fingerprints, such that every close pair shares a list."""
-    masks = np.array(block_masks(fingerprints.count(), max_distance))
-    entries, bucket = _in_buckets(fingerprints, F.lit(masks)), ["mask", "bits"]
-    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    while True:
-        sizes = entries.groupBy(*bucket).agg(F.count("*").alias("size"), varying.alias("varying"))
-        crowded = materialize(sizes.where(F.col("size") > bucket_size))
-        fitting = entries.join(crowded, bucket, "left_anti").groupBy(*bucket)
-        yield fitting.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).select("members")
-        if crowded.isEmpty():
-            return
-        finer = crowded.select(*bucket, _finer_masks(F.col("varying"), max_distance).alias("masks"))
-        entries = materialize(_in_buckets(entries.join(finer, bucket), F.col("masks")).distinct())
-
-
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """``roots``, which names each node's least connected node, after linking ``left`` with ``right``."""
     while (apart := roots[left] != roots[right]).any():
@@ -122,20 +107,47 @@ def _verify(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa
         yield pa.record_batch({"a": distinct[linked], "b": distinct[roots[linked]]})
 
 
+def _links(entries: DataFrame, crowded: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """Links that connect all close pairs in each bucket, but in a ``crowded`` one only those within random pieces."""
+    pieces = F.coalesce(F.ceil(2 * F.col("count") / bucket_size), F.lit(1))
+    groups = entries.join(crowded, _BUCKET, "left").groupBy(*_BUCKET, F.pmod(F.xxhash64("fingerprint", "mask"), pieces))
+    lists = groups.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).select("members")
+    return lists.mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return joined.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _split_unsettled(entries: DataFrame, roots: DataFrame, max_distance: int) -> DataFrame:
+    """The entries in finer buckets. A bucket whose members are all connected has no link to add, and is done."""
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    buckets = _with_roots(entries, roots).groupBy(*_BUCKET).agg(varying, (F.min("root") < F.max("root")).alias("open"))
+    finer = materialize(buckets.where("open").withColumn("masks", _finer_masks(F.col("varying"), max_distance)))
+    return materialize(_in_buckets(entries.join(finer, _BUCKET), F.col("masks")).distinct())
+
+
 def group_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """Add to each distinct ``fingerprint`` its ``root``, the least one reached in steps of ``max_distance`` bits.
 
-    ``bucket_size`` bounds the work of a task and changes no result.
+    A bucket above ``bucket_size`` is split again and again, until its parts fit or are connected anyway. So that size
+    bounds the work of a task and changes no result.
     """
     if bucket_size < 2**max_distance:
         raise ValueError("A bucket must hold 2 ** max_distance fingerprints, as so many can all be close.")
     ship_package(fingerprints.sparkSession)
-    buckets = reduce(DataFrame.union, _buckets(fingerprints, max_distance, bucket_size))
-    links = buckets.mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return fingerprints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    entries = _in_buckets(fingerprints, F.lit(np.array(block_masks(fingerprints.count(), max_distance))))
+    roots = None
+    while True:
+        crowded = materialize(entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_size))
+        links = _links(entries, crowded, max_distance, bucket_size)
+        roots = connected_components(links if roots is None else links.union(roots))
+        if crowded.isEmpty():
+            return _with_roots(fingerprints, roots)
+        entries = _split_unsettled(entries.join(crowded, _BUCKET, "left_semi"), roots, max_distance)
 
 
 def _grouped(fingerprinted: DataFrame, max_distance: int) -> DataFrame:
