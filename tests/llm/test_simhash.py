@@ -6,11 +6,12 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.helpers import tuples
+from tests.helpers import plan_text, tuples
 from tests.llm.helpers import ASCII_WORD, documents, prose, stored_rows, write_corpus
 from tickloom.llm import queries, simhash
 from tickloom.llm.components import connected_components
 from tickloom.llm.simhash import block_masks, drop_near_duplicates, find_near_duplicates, group_fingerprints
+from tickloom.llm.tables import read_corpus_table
 from tickloom.sources.tables import local_table
 
 
@@ -59,7 +60,7 @@ def test_odd_texts(spark, tmp_path):
     assert groups < fingerprints < len(rows)
 
 
-@pytest.mark.parametrize("bucket_size", [simhash.BUCKET_SIZE, 40])
+@pytest.mark.parametrize("bucket_size", [simhash.BUCKET_SIZE, 40, 8])
 def test_clouds_and_chains_of_fingerprints_in_crowded_buckets(spark, bucket_size):
     chance = random.Random(0)
 
@@ -92,6 +93,13 @@ def test_components_of_paths_stars_and_random_links(spark):
     assert tuples(found, "node") == [it for it in enumerate(plain_components(700, links)) if it[0] != it[1]]
 
 
+def test_the_texts_are_shuffled_once(spark, small_data_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_text(drop_near_duplicates(read_corpus_table(spark, small_data_dir, "documents")))
+    assert plan.split("documents.parquet")[0].count("Exchange ") == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     near = prose(1, 3_000)
     texts = [near + " more", near, near.upper(), prose(2), prose(2), prose(3), None, ""]

@@ -25,7 +25,9 @@ def text_bytes() -> Column:
 
 def document_key() -> Column:
     """Identifies a document in a join, also where ``doc_id`` is null or is used for several texts."""
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # With nullable fields, as a stored key has them, a join needs no cast and can share its shuffle.
+    return key.cast("struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
