@@ -34,10 +34,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def sibling_session(spark: SparkSession) -> SparkSession:
     """A session with the same cluster and settings, but with state of its own."""
-    sibling = spark.newSession()
-    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
-    return sibling
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
 
 
 def side_by_side(spark: SparkSession, fits: Sequence[Callable[[], Result]]) -> list[Result]:
