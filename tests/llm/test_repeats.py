@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import column, plan_text, tuples
 from tests.llm.helpers import documents, prose, stored_rows
 from tickloom.llm import queries
-from tickloom.llm.repeats import remove_repeats
+from tickloom.llm.repeats import deal_into_shards, remove_repeats
 from tickloom.llm.suffix_array import COVER, PERIOD, SuffixSorter
 
 
@@ -81,6 +81,15 @@ def test_nulls_repeated_rows_many_copies_and_very_long_texts(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_shards(spark, doc_id):
+    texts = [prose(0, 30)] * 200 + [prose(seed % 150, 30) for seed in range(1, 401)]
+    ids = [doc_id] * 200 + list(range(10, 410))
+    dealt, _ = deal_into_shards(documents(spark, texts, ids), shard_bytes=8_000, row_bytes=0)
+    assert max(size for _, size in tuples(dealt.groupBy("shard").agg(F.sum(F.length("text"))))) < 16_000
+    assert_removal_is_right(spark, texts, ids, shard_bytes=8_000)
+
+
 def test_long_texts_of_one_word_over_and_over(spark):
     found = remove_repeats(documents(spark, ["word " * 1_000_000] * 3 + ["a" + "word " * 20]))
     assert tuples(found.select(F.length("kept")), "doc_id") == [(5_000_000,), (0,), (0,), (1,)]

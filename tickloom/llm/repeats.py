@@ -30,6 +30,7 @@ from tickloom.llm.parcels import Parcels
 from tickloom.llm.suffix_array import SuffixSorter
 from tickloom.models.shipping import ship_package
 from tickloom.operators.joins import shuffle_partitions
+from tickloom.sources.scratch import materialize
 
 MIN_BYTES = 50
 SHARD_BYTES = 4 << 20
@@ -170,6 +171,22 @@ class _Steps:
         )
 
 
+def deal_into_shards(docs: DataFrame, shard_bytes: int, row_bytes: int) -> tuple[DataFrame, int]:
+    """Each ``doc_id`` and ``text`` with its ``shard``, and the number of shards. A row counts ``row_bytes`` extra.
+
+    A row's hash picks its shard. Where the repeats of one row would overfill a shard, the rows are dealt by their
+    places in the table instead. These are stored first, so that a retried task deals alike.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+    lot, size = F.xxhash64("doc_id", "text"), F.length("text") + row_bytes
+    piles = texts.groupBy(lot).agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+    total, largest = piles.agg(F.sum("size"), F.max(F.when(F.col("rows") > 1, F.col("size")))).first()
+    if (largest or 0) > shard_bytes:
+        texts, lot = materialize(texts.withColumn("place", F.monotonically_increasing_id())), F.xxhash64("place")
+    count = max(shuffle_partitions(docs.sparkSession), math.ceil((total or 0) / shard_bytes))
+    return texts.select("doc_id", "text", F.pmod(lot, F.lit(count)).alias("shard")), count
+
+
 def remove_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, hot_anchor: int = HOT_ANCHOR
 ) -> DataFrame:
@@ -185,15 +202,11 @@ def remove_repeats(
     """
     if not 16 <= min_bytes <= 10_000:
         raise ValueError("min_bytes must be from 16 to 10,000.")
-    spark = docs.sparkSession
-    ship_package(spark)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
-    (size,) = texts.agg(F.sum(F.length("text") + min_bytes)).first()
-    count = max(shuffle_partitions(spark), math.ceil((size or 0) / shard_bytes))
+    ship_package(docs.sparkSession)
+    dealt, count = deal_into_shards(docs, shard_bytes, min_bytes)
     steps = _Steps(min_bytes, count, hot_anchor)
 
     # All three readers of the shards reuse this one shuffle.
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
     shards = dealt.repartition("shard").groupBy("shard")
     sightings = shards.applyInArrow(lambda rows: steps.report_anchors(rows), _SIGHTINGS.schema)
     shared = sightings.groupBy("receiver").applyInArrow(lambda got: steps.find_shared_anchors(got), _SHARED.schema)
