@@ -60,6 +60,20 @@ def test_thousands_of_sources_are_sorted_in_many_tasks_and_share_quotas(spark, t
     assert_report_is_right(spark, write_corpus(spark, tmp_path, documents=rows))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_an_id_that_a_third_of_the_rows_share_is_spread_over_the_shards(spark, configure, doc_id):
+    configure(LONG_SERIES_SETTING, 500)
+    shared = F.when(F.col("id") % 3 == 0, F.lit(doc_id)).otherwise(F.col("id") + 10)
+    docs = spark.range(3_000).select(shared.alias("doc_id"), F.lit("web").alias("source"))
+    size = F.lit(5)
+    sources = mixing.with_targets(mixing.with_cycling_weights(mixing.source_sizes(docs, size)))
+    rows = Counter(tuples(mixing.mix_sources(docs, sources, size, shards=8, block_docs=8)))
+    per_shard = Counter(shard for own_id, _, _, shard in rows.elements() if own_id == doc_id)
+    assert rows.total() == 4_500
+    assert len(per_shard) == 8 and max(per_shard.values()) < 300
+    assert Counter(tuples(mixing.mix_sources(docs.repartition(5), sources, size, shards=8, block_docs=8))) == rows
+
+
 def test_targets_with_ties_and_missing_weights(spark):
     chance = random.Random(0)
     rows = [(f"s{n}", chance.choice([0, 10, 10, 500, 3_000]), chance.choice([1.0, 1.0, 2.0, 7.0])) for n in range(30)]

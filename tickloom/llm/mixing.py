@@ -85,6 +85,23 @@ def _layout(sources: DataFrame, block_docs: int) -> DataFrame:
     )
 
 
+def _with_lots(sized: DataFrame, seed: int) -> DataFrame:
+    """Add the ``lot`` that picks a document's block, a hash of its id and size.
+
+    Where more rows share an id, or lack one, than a task should hold, they are numbered by a distributed sort and
+    the number is hashed too. The table's order decides only among equal rows, so reruns still agree.
+    """
+    identity = ("row.doc_id", "size", F.lit(seed))
+    keyed = sized.withColumn("id_hash", F.xxhash64("row.doc_id"))
+    piles = Series.measure(keyed, "id_hash", ["origin", "size", "row_hash", "place"])
+    if piles.is_long is None:
+        return sized.withColumn("lot", F.xxhash64(*identity))
+    ties = {"row_hash": F.xxhash64(F.to_json("row")), "place": F.monotonically_increasing_id()}
+    numbered = piles.numbered(materialize(keyed.where(piles.is_long).withColumns(ties)))
+    others = keyed.where(~piles.is_long).select(*sized.columns, F.xxhash64(*identity).alias("lot"))
+    return others.union(numbered.select(*sized.columns, F.xxhash64(*identity, "row_no")))
+
+
 def _size_before(window: WindowSpec) -> Column:
     return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
@@ -151,8 +168,9 @@ def mix_sources(
         F.struct("*").dropFields("epoch", "shard").alias("row"),
         F.struct("source").alias("origin"),
         F.coalesce(size, F.lit(0)).alias("size"),
-    ).withColumn("lot", F.xxhash64("row.doc_id", "size", F.lit(seed)))
-    numbered = lookup_join(sized, layout.select("origin", "source_no", "blocks"), "origin", F.col("lot"))
+    )
+    lots = _with_lots(sized, seed)
+    numbered = lookup_join(lots, layout.select("origin", "source_no", "blocks"), "origin", F.col("lot"))
     blocked = numbered.select("row", "size", "lot", "source_no", F.pmod("lot", "blocks").alias("block"))
 
     placed = blocked.join(_placements(_allowances(blocked, layout), shards, seed), ["source_no", "block"])
