@@ -24,6 +24,14 @@ def test_only_series_beyond_the_limit_count_as_long(skewed):
     assert set(column(skewed.where(Series.measure(skewed).is_long), "ticker")) == {"HOT", "WARM"}
 
 
+def test_short_series_stay_unsplit_beside_thousands_of_long_ones(spark, configure):
+    configure(LONG_SERIES_SETTING, 3)
+    hours = F.explode(F.sequence(F.lit(1), F.when(F.col("id") < 3_000, 4).otherwise(2)))
+    rows = spark.range(20_000).select("id", F.col("id").cast("string").alias("ticker"), hours.alias("ts"))
+    split = set(column(rows.where(Series.measure(rows).is_long), "id"))
+    assert split >= set(range(3_000)) and len(split) < 3_400
+
+
 @pytest.mark.parametrize("named_keys", [1000, 0])
 def test_a_bar_that_is_fetched_again_and_again_merges_before_the_shuffle(spark, configure, monkeypatch, named_keys):
     configure(LONG_SERIES_SETTING, 60)

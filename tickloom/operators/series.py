@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.sources.scratch import materialize
@@ -21,14 +22,26 @@ LONG_SERIES_SETTING = "spark.tickloom.longSeriesRows"
 DEFAULT_LONG_SERIES_ROWS = 200_000
 # Segments are a fraction of that, so that they even out over the tasks.
 _SEGMENTS_PER_LIMIT = 4
-# Up to this many long series are named in the plan. If there are more, all series are treated as long.
+# Up to this many long series are named in the plan. More are marked in a bitmap of so many 64-bit words.
 MAX_NAMED_KEYS = 1_000
+_BITMAP_WORDS = 4_096
 
 
 def _long_series_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
 
 
+def _marked_by_hash(keys: DataFrame, key: str) -> Column:
+    """True for every ``key`` in ``keys`` and for the few others that share its bit. Only the bitmap is collected."""
+    slot = F.pmod(F.xxhash64(key), F.lit(64 * _BITMAP_WORDS)).cast("int")
+    word, bit = F.shiftright(slot, 6), slot % 64
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = np.zeros(_BITMAP_WORDS, np.int64)
+    for place, marks in keys.groupBy(word).agg(F.bit_or(mark)).collect():
+        bitmap[place] = marks
+    return F.bit_get(F.lit(bitmap)[word], bit) == 1
+
+
 def latest_versions(rows: DataFrame, key: Sequence[str], version: str | None) -> DataFrame:
     """One row per ``key``: that with the greatest ``version``, nulls included. Rows that tie must be identical.
 
@@ -46,7 +59,7 @@ class Series:
     """How a table divides into series: non-null ``keys``, an ``order`` without ties, and which series are long.
 
     ``is_crowded`` marks the series that exceed the limit before their repeats are removed, ``is_long`` those that
-    still do afterwards. Either is ``None`` if there are none.
+    still do afterwards. Either is ``None`` if there are none, and may mark some shorter series too.
 
     Get one from ``measure``. It stays good for any table derived from the measured one, so a job measures
     once. Construct one directly only for series that are known to be short.
@@ -65,7 +78,7 @@ class Series:
         order: Sequence[str | Column] = ("ts",),
         one_row_per: str | None = None,
     ) -> "Series":
-        """Find the long series in one pass that shuffles only counts.
+        """Find the long series in one pass that shuffles only counts, or in two if they are very many.
 
         If repeats are yet to be removed from ``rows``, ``one_row_per`` names the column whose distinct
         values will remain. An estimate of those is enough, as it picks a plan and not a result.
@@ -74,14 +87,18 @@ class Series:
         limit = _long_series_rows(rows)
         sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"), length.alias("_length"))
         crowded = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_length")).take(MAX_NAMED_KEYS + 1)
+        if len(crowded) > MAX_NAMED_KEYS:
+            sizes = materialize(sizes.where(F.col("_rows") > limit))
 
-        def one_of(found: Sequence[Row]) -> Column | None:
+        def exceeds_limit(size: str) -> Column | None:
             # A filter on the key sinks down to the scans, so the two kinds of series share none of their work.
+            found = [row[key] for row in crowded if row[size] > limit]
             if len(found) > MAX_NAMED_KEYS:
-                return F.lit(True)
-            return F.col(key).isin([row[key] for row in found]) if found else None
+                return _marked_by_hash(sizes.where(F.col(size) > limit), key)
+            return F.col(key).isin(found) if found else None
 
-        return cls((key,), tuple(order), one_of([row for row in crowded if row["_length"] > limit]), one_of(crowded))
+        is_long = exceeds_limit("_length")
+        return cls((key,), tuple(order), is_long, exceeds_limit("_rows") if one_row_per else is_long)
 
     @property
     def window(self) -> WindowSpec:
