@@ -1,4 +1,4 @@
-"""Many small records sent through a shuffle as few rows: one per sender and receiver, with a blob per field."""
+"""Many small records sent through a shuffle as few rows: one per sender and receiver."""
 
 from dataclasses import dataclass
 from itertools import pairwise
@@ -22,34 +22,46 @@ def _decompressed(blobs: pa.ChunkedArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Parcels:
-    """A kind of record. ``fields`` gives each field's NumPy type, or ``bytes`` for an Arrow array of byte strings."""
+    """A kind of record: integer ``fields``, each with its NumPy type, and perhaps a ``text`` of bytes.
+
+    A parcel lists the first byte of all its records, then the second, and so on. The high bytes of small numbers thus
+    form runs of zeros, which the shuffle's codec removes.
+    """
 
     fields: dict[str, type]
+    has_text: bool = False
 
     @property
     def schema(self) -> str:
-        blobs = ", ".join(f"{name} binary" for name in self.fields)
-        return f"receiver bigint, sender bigint, records bigint, {blobs}"
+        return "receiver bigint, sender bigint, numbers binary" + (", text binary" if self.has_text else "")
+
+    @property
+    def _record(self) -> np.dtype:
+        return np.dtype(list(self.fields.items()))
 
-    def pack(self, sender: int, receivers: np.ndarray, **values: np.ndarray | pa.Array) -> pa.Table:
+    def pack(self, sender: int, receivers: np.ndarray, text: pa.Array | None = None, **values: np.ndarray) -> pa.Table:
+        """A parcel for each receiver, with its records in the order given."""
         order = np.argsort(receivers, kind="stable")
         starts, sizes = arrays.runs(arrays.changes(receivers[order]))
-        bounds = arrays.offsets_of(sizes)
-        columns = {"receiver": receivers[order[starts]], "sender": np.full(len(sizes), sender), "records": sizes}
-        for name, kind in self.fields.items():
-            if kind is bytes:
-                data, offsets = arrays.binary_parts(values[name].take(order))
-                columns[name] = _compressed(data, offsets[bounds])
-            else:
-                columns[name] = arrays.binary_array(values[name][order].astype(kind), bounds * np.dtype(kind).itemsize)
+        records, bounds = np.empty(len(order), self._record), arrays.offsets_of(sizes)
+        for name in self.fields:
+            records[name] = values[name][order]
+        planes = records.view(np.uint8).reshape(-1, records.itemsize).T
+        numbers = pa.array([planes[:, start:end].tobytes() for start, end in pairwise(bounds.tolist())], pa.binary())
+        columns = {"receiver": receivers[order[starts]], "sender": np.full(len(sizes), sender), "numbers": numbers}
+        if self.has_text:
+            data, offsets = arrays.binary_parts(text.take(order))
+            columns["text"] = _compressed(data, offsets[bounds])
         return pa.table(columns)
 
     def unpack(self, parcels: pa.Table) -> dict[str, np.ndarray]:
-        """The records' fields and their ``sender``, all as 64-bit integers. Byte strings come end to end."""
-        values = {"sender": np.repeat(parcels["sender"].to_numpy(), parcels["records"].to_numpy())}
-        for name, kind in self.fields.items():
-            if kind is bytes:
-                values[name] = _decompressed(parcels[name])
-            else:
-                values[name] = arrays.binary_parts(parcels[name])[0].view(kind).astype(np.int64)
+        """The records by ``sender``, each sender's in the order given. Fields come as 64 bits, texts end to end."""
+        parcels, record = parcels.sort_by("sender"), self._record
+        blobs = parcels["numbers"].to_pylist()
+        planes = [np.frombuffer(blob, np.uint8).reshape(record.itemsize, -1) for blob in blobs or [b""]]
+        records = np.frombuffer(np.concatenate(planes, axis=1).T.tobytes(), record)
+        values = {name: records[name].astype(np.int64) for name in self.fields}
+        values["sender"] = np.repeat(parcels["sender"].to_numpy(), [len(blob) // record.itemsize for blob in blobs])
+        if self.has_text:
+            values["text"] = _decompressed(parcels["text"])
         return values

@@ -37,10 +37,13 @@ SHARD_BYTES = 4 << 20
 # The windows of an anchor with more occurrences are spread over all blocks, one by one.
 HOT_ANCHOR = 100_000
 _NO_ID = np.iinfo(np.int64).max
+# An anchor's reach: one shard has it, several do, or several do and it is hot.
+_OWN, _SHARED, _HOT = range(3)
 
 _SIGHTINGS = Parcels({"tag": np.uint32, "occurrences": np.uint32})
-_SHARED = Parcels({"tag": np.uint32, "is_hot": np.bool_})
-_FRAGMENTS = Parcels({"doc_id": np.int64, "start": np.uint32, "windows": np.uint16, "text": bytes})
+# One for each sighting and in the same order, so an answer need not name its anchor.
+_ANSWERS = Parcels({"reach": np.uint8})
+_FRAGMENTS = Parcels({"doc_id": np.int64, "start": np.uint32, "windows": np.uint16}, has_text=True)
 _LOSSES = Parcels({"start": np.uint32, "windows": np.uint32})
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
@@ -90,11 +93,6 @@ def _ranks(doc_ids: np.ndarray) -> np.ndarray:
     return np.unique(doc_ids, return_inverse=True)[1].astype(np.int32)
 
 
-def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
-    ordered = np.append(np.sort(members), -1)
-    return ordered[np.searchsorted(ordered[:-1], values)] == values
-
-
 @dataclass(frozen=True)
 class _Steps:
     """What a task does with one shard or block."""
@@ -115,17 +113,18 @@ class _Steps:
     def find_shared_anchors(self, parcels: pa.Table) -> pa.Table:
         seen = _SIGHTINGS.unpack(parcels)
         _, anchor, shards = np.unique(seen["tag"], return_inverse=True, return_counts=True)
-        shared = shards[anchor] > 1
-        hot = np.bincount(anchor, seen["occurrences"])[anchor[shared]] > self.hot_anchor
-        return _SHARED.pack(parcels["receiver"][0].as_py(), seen["sender"][shared], tag=seen["tag"][shared], is_hot=hot)
+        is_hot = np.bincount(anchor, seen["occurrences"]) > self.hot_anchor
+        reach = np.select([shards == 1, is_hot], [_OWN, _HOT], _SHARED)
+        return _ANSWERS.pack(parcels["receiver"][0].as_py(), seen["sender"], reach=reach[anchor])
 
     def send_fragments(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
-        shard, shared = _Shard(docs, self.length), _SHARED.unpack(parcels)
-        addresses, stretches = shared["sender"] << 32 | shared["tag"], shard.stretches()
-        stretches = shard.distinct(stretches.take(_among(self._address(stretches.anchor), addresses)))
-        is_hot = _among(self._address(stretches.anchor), addresses[shared["is_hot"] > 0])
-        singles = shard.distinct(single_windows(stretches.take(is_hot), shard.data, self.length))
-        sent = Stretches(*map(np.concatenate, zip(stretches.take(~is_hot), singles)))
+        shard = _Shard(docs, self.length)
+        stretches = shard.stretches()
+        _, sighting = np.unique(self._address(stretches.anchor), return_inverse=True)
+        reach = _ANSWERS.unpack(parcels)["reach"][sighting]
+        shared, hot = (shard.distinct(stretches.take(reach == it)) for it in (_SHARED, _HOT))
+        singles = shard.distinct(single_windows(hot, shard.data, self.length))
+        sent = Stretches(*map(np.concatenate, zip(shared, singles)))
         fields = {"doc_id": shard.ids()[sent.row], "start": sent.start, "windows": sent.windows}
         return _FRAGMENTS.pack(shard.number, self._address(sent.anchor) >> 32, **fields, text=shard.fragments(sent))
 
@@ -209,8 +208,8 @@ def remove_repeats(
     # All three readers of the shards reuse this one shuffle.
     shards = dealt.repartition("shard").groupBy("shard")
     sightings = shards.applyInArrow(lambda rows: steps.report_anchors(rows), _SIGHTINGS.schema)
-    shared = sightings.groupBy("receiver").applyInArrow(lambda got: steps.find_shared_anchors(got), _SHARED.schema)
-    informed = shards.cogroup(shared.groupBy("receiver"))
+    answers = sightings.groupBy("receiver").applyInArrow(lambda got: steps.find_shared_anchors(got), _ANSWERS.schema)
+    informed = shards.cogroup(answers.groupBy("receiver"))
     fragments = informed.applyInArrow(lambda rows, got: steps.send_fragments(rows, got), _FRAGMENTS.schema)
     losses = fragments.groupBy("receiver").applyInArrow(lambda got: steps.find_losses(got), _LOSSES.schema)
     return shards.cogroup(losses.groupBy("receiver")).applyInArrow(lambda rows, got: steps.cut(rows, got), _RESULT)
