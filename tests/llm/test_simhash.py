@@ -93,11 +93,25 @@ def test_components_of_paths_stars_and_random_links(spark):
     assert tuples(found, "node") == [it for it in enumerate(plain_components(700, links)) if it[0] != it[1]]
 
 
+def shuffles_of_the_texts(kept):
+    return plan_text(kept).split("documents.parquet")[0].count("Exchange ")
+
+
 def test_the_texts_are_shuffled_once(spark, small_data_dir, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1000)
-    plan = plan_text(drop_near_duplicates(read_corpus_table(spark, small_data_dir, "documents")))
-    assert plan.split("documents.parquet")[0].count("Exchange ") == 1
+    assert shuffles_of_the_texts(drop_near_duplicates(read_corpus_table(spark, small_data_dir, "documents"))) == 1
+
+
+@pytest.mark.parametrize(("repeats", "broadcast_bytes", "shuffles"), [(1, "10m", 0), (2, "10m", 1), (2, -1, 1)])
+def test_the_texts_stay_in_place_unless_rows_repeat(spark, tmp_path, configure, repeats, broadcast_bytes, shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    rows = [(doc_id, prose(doc_id % 5), "en", "web", None) for doc_id in range(20)]
+    folder = write_corpus(spark, tmp_path, documents=rows * repeats)
+    kept = drop_near_duplicates(read_corpus_table(spark, folder, "documents"))
+    assert shuffles_of_the_texts(kept) == shuffles
+    assert tuples(kept, "doc_id") == rows[:5]
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -177,15 +177,31 @@ def find_near_duplicates(
     return rows.select("doc_id", "fingerprint", "component_id")
 
 
+def _one_row_per_key(keyed: DataFrame, key: str) -> DataFrame:
+    """Spark applies the limit before the shuffle as well, so the repeats of a row never gather in one task."""
+    copy = unused_name(keyed, "copy")
+    hashed = keyed.withColumn(copy, F.xxhash64(F.to_json(F.struct("*").dropFields("text", key))))
+    numbered = hashed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
+    return numbered.where(F.col(copy) == 1).drop(copy)
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each component of ``find_near_duplicates``, with all its columns unchanged.
 
     It is that with the least ``doc_id``, null last. A hash of the row decides among rows with the same id.
+
+    The texts are shuffled at most once, and not at all if no row is repeated and the stored list of the documents
+    that go is within Spark's broadcast threshold.
     """
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    kept = _grouped(_fingerprints(docs, shingle_words), max_distance).groupBy("root").agg(F.min("key").alias(key))
-    keyed = docs.withColumns({key: document_key(), copy: F.xxhash64(F.to_json(F.struct("*").dropFields("text")))})
-    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
-    return numbered.where(F.col(copy) == 1).join(kept.select(key), key, "left_semi").drop(key, copy)
+    fingerprinted, key = _fingerprints(docs, shingle_words), unused_name(docs, "key")
+    kept = _grouped(fingerprinted, max_distance).groupBy("root").agg(F.min("key").alias("key"))
+    counted = fingerprinted.groupBy("key").count().join(kept, "key", "left")
+    marked = counted.select("key", F.isnull("root").alias("goes"), (F.col("count") > 1).alias("is_repeated"))
+    surplus = materialize(marked.where("goes OR is_repeated"))
+
+    keyed = docs.withColumn(key, document_key())
+    if not surplus.where("is_repeated").isEmpty():
+        keyed = _one_row_per_key(keyed, key)
+    return keyed.join(surplus.where("goes").select(F.col("key").alias(key)), key, "left_anti").drop(key)
