@@ -37,6 +37,19 @@ def random_bars(ticker, count, seed=0):
     return [bar(ticker, n, float(close), int(random.integers(0, 5000))) for n, close in enumerate(closes)]
 
 
+def sliding_samples(spark, task, count, noise=0.0, decimals=6):
+    """Weighted samples that slide over one random series. Their truth follows the first feature of the oldest step."""
+    random = np.random.default_rng(0)
+    steps = random.normal(size=(count + task.lookback, len(task.features))).round(decimals) + 0.0
+    signal = steps[:count, 0] + noise * random.normal(size=count)
+    truth = 1.0 * (signal > 0) if task.is_classifier else signal
+    weights = 1 + truth / 2 if task.is_classifier else np.ones(count)
+    splits = np.where(np.arange(count) < 0.8 * count, "train", "test")
+    rows = [(hour(n), splits[n], steps[n : n + task.lookback].tolist(), truth[n], weights[n]) for n in range(count)]
+    schema = f"ts timestamp, split string, x array<array<double>>, {task.truth} double, weight double"
+    return local_table(spark, rows, schema).coalesce(1)
+
+
 def response(response_id, ticker, articles, fetched=0):
     return response_id, ticker, hour(fetched), json.dumps({"status": "ok", "articles": articles})
 

@@ -1,7 +1,8 @@
 """Samples packed for iterative training, and sums over them.
 
-Training reads every sample many times. Packed once into binary blocks of single-precision numbers, the
-samples take less than half the memory and reach the Python workers as plain bytes.
+Training reads every sample many times. So the samples are packed once into binary blocks of single-precision
+numbers, in which overlapping sequences share their steps. A block is then about as large as the rows behind it,
+whatever the lookback, and only the block that a task is working on is ever spelled out.
 """
 
 import math
@@ -12,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,37 @@ class Block(NamedTuple):
     weight: np.ndarray
 
 
+class Packed(NamedTuple):
+    """Samples whose sequences are runs of ``steps``, shaped (step, feature), that begin at ``starts``."""
+
+    starts: np.ndarray
+    truth: np.ndarray
+    weight: np.ndarray
+    steps: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, task: Task) -> "Packed":
+        """From ``_packed_rows``. A sequence that is the one before it moved on by a step adds only that step."""
+        x = rows[:, :-2].reshape(-1, *task.input_shape)
+        is_new = np.ones(x.shape[:2], bool)
+        is_new[1:, :-1] = (x[1:, :-1] != x[:-1, 1:]).any(axis=(1, 2))[:, None]
+        starts = is_new.sum(axis=1).cumsum() - task.lookback
+        return cls(starts.astype(np.int32), rows[:, -2], rows[:, -1], x[is_new])
+
+    @classmethod
+    def from_bytes(cls, block: pa.Buffer, task: Task) -> "Packed":
+        words = np.frombuffer(block, np.int32)
+        starts, truth, weight, steps = np.split(words[1:].view(np.float32), words[0] * np.arange(1, 4))
+        return cls(starts.view(np.int32), truth, weight, steps.reshape(-1, len(task.features)))
+
+    def to_bytes(self) -> bytes:
+        return b"".join(part.tobytes() for part in (np.int32(len(self.starts)), *self))
+
+    def sequences(self, task: Task) -> np.ndarray:
+        """The sequences spelled out, shaped (sample, step, feature)."""
+        return sliding_window_view(self.steps, task.input_shape)[self.starts, 0]
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A distributed table of packed blocks."""
@@ -54,13 +87,13 @@ class Blocks:
 
         Spark sums them slice by slice, so just one vector is collected however many partitions there are.
         """
-        shape, names = self.task.input_shape, [f"lane_{lane}" for lane in range(_LANES)]
+        task, names = self.task, [f"lane_{lane}" for lane in range(_LANES)]
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
                 for is_train, block in zip(batch["is_train"].to_pylist(), batch["block"]):
-                    rows = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, math.prod(shape) + 2)
-                    yield Block(is_train, rows[:, :-2].reshape(-1, *shape), rows[:, -2], rows[:, -1])
+                    packed = Packed.from_bytes(block.as_buffer(), task)
+                    yield Block(is_train, packed.sequences(task), packed.truth, packed.weight)
 
         def summary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vector = summarise(unpack(batches)).astype(np.float64)
@@ -94,11 +127,12 @@ def pack(samples: DataFrame, task: Task) -> Blocks:
             for wanted in (True, False):
                 rows = table[batch["is_train"].to_numpy(zero_copy_only=False) == wanted]
                 for start in range(0, len(rows), _BLOCK_SAMPLES):
-                    block = rows[start : start + _BLOCK_SAMPLES].tobytes()
-                    yield pa.record_batch({"is_train": [wanted], "block": [block]})
+                    block = Packed.of(rows[start : start + _BLOCK_SAMPLES], task)
+                    size = len(block.starts)
+                    yield pa.record_batch({"is_train": [wanted], "samples": [size], "block": [block.to_bytes()]})
 
     columns = samples.select(_packed_columns(samples, task))
-    return Blocks(columns.mapInArrow(to_blocks, "is_train boolean, block binary"), task)
+    return Blocks(columns.mapInArrow(to_blocks, "is_train boolean, samples bigint, block binary"), task)
 
 
 def pack_portions(samples: DataFrame, task: Task, portions: int) -> DataFrame:
@@ -110,7 +144,7 @@ def pack_portions(samples: DataFrame, task: Task, portions: int) -> DataFrame:
 
     def to_block(portion: pa.Table) -> pa.Table:
         rows = np.concatenate([_packed_rows(batch, task) for batch in portion.to_batches()])
-        block = rows[np.argsort(portion["lot"].to_numpy())].tobytes()
+        block = Packed.of(rows[np.argsort(portion["lot"].to_numpy())], task).to_bytes()
         return portion.select(["is_train", "portion"]).slice(0, 1).append_column("block", [[block]])
 
     columns = samples.select(*_packed_columns(samples, task), F.xxhash64("ticker", "ts").alias("lot"))
