@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
 from tickloom.jobs.workspace import Workspace, new_run_id
-from tickloom.models.blocks import merge_small_partitions
+from tickloom.models.blocks import cached_if_few, merge_small_partitions
 from tickloom.models.estimators import Candidate, Fitted, Model, early_stopping_candidate
 from tickloom.models.networks import DIRECTION, Task
 from tickloom.models.serving import Predictor, save_model, score_sequences
@@ -32,7 +32,6 @@ from tickloom.session import side_by_side
 from tickloom.sources.dataset import read_dataset
 from tickloom.sources.run_store import log_runs
 from tickloom.sources.schemas import TABLES
-from tickloom.sources.scratch import cached
 from tickloom.sources.tables import local_table, read_table
 
 log = logging.getLogger(__name__)
@@ -140,10 +139,10 @@ def train_candidates(
 ) -> list[Run]:
     """Fit, evaluate and save each candidate, and log one run for each. A failure is logged and stops no other.
 
-    The samples are formed once for all of them.
+    Few samples are cached for all of them. Of many, the candidates keep only the packed form.
     """
     spark = data.samples.sparkSession
-    with cached(data.for_fitting()) as samples:
+    with cached_if_few(data.for_fitting(), data.train_samples) as samples:
         attempts = [
             partial(_attempt, candidate, number, replace(data, samples=samples), workspace, experiment)
             for number, candidate in enumerate(candidates, start=1)

@@ -7,7 +7,7 @@ whatever the lookback, and only the block that a task is working on is ever spel
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,6 +27,19 @@ _BLOCK_SAMPLES = 1_024
 _LANES = 16
 # A partition should have enough samples to be worth a task, and few enough for a short one.
 _FEWEST_SAMPLES, _MOST_SAMPLES = 1_024, 100_000
+# Up to this many train samples may be held with their sequences spelled out, at a few kilobytes each.
+FEW_SAMPLES_SETTING = "spark.tickloom.fewSamples"
+DEFAULT_FEW_SAMPLES = 250_000
+
+
+def are_few(samples: DataFrame, count: int) -> bool:
+    """Whether ``count`` samples are few enough for the executors to hold every sequence whole."""
+    return count <= int(samples.sparkSession.conf.get(FEW_SAMPLES_SETTING, str(DEFAULT_FEW_SAMPLES)))
+
+
+def cached_if_few(samples: DataFrame, count: int) -> AbstractContextManager[DataFrame]:
+    """``count`` samples, cached if they are few. Many are better formed again from their rows than held."""
+    return cached(samples) if are_few(samples, count) else nullcontext(samples)
 
 
 def merge_small_partitions(samples: DataFrame, count: int) -> DataFrame:
