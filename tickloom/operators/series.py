@@ -4,8 +4,10 @@ A plain window hands all rows of a key to one task. That is the cheapest plan wh
 and it stalls the job once one key holds a large share of the table. So the series are measured first.
 Short ones keep the plain window. Long ones are cut into segments of equal size, and each segment
 gets copies of the neighbouring rows that its windows reach, which gives the same values in many tasks.
+The number of tasks follows the number of rows, so what one of them sorts doesn't grow with the table.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -25,12 +27,21 @@ _SEGMENTS_PER_LIMIT = 4
 # Up to this many long series are named in the plan. More are marked in a bitmap of so many 64-bit words.
 MAX_NAMED_KEYS = 1_000
 _BITMAP_WORDS = 4_096
+# A task gets about this many rows. Spark goes by compressed bytes, of which a sort needs ten times as much.
+TASK_ROWS_SETTING = "spark.tickloom.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 
 
 def _long_series_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
 
 
+def _tasks_for(rows: DataFrame, count: int) -> int | None:
+    spark = rows.sparkSession
+    tasks = math.ceil(count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
 def _marked_by_hash(keys: DataFrame, key: str) -> Column:
     """True for every ``key`` in ``keys`` and for the few others that share its bit. Only the bitmap is collected."""
     slot = F.pmod(F.xxhash64(key), F.lit(64 * _BITMAP_WORDS)).cast("int")
@@ -60,6 +71,7 @@ class Series:
 
     ``is_crowded`` marks the series that exceed the limit before their repeats are removed, ``is_long`` those that
     still do afterwards. Either is ``None`` if there are none, and may mark some shorter series too.
+    ``tasks`` is the number of tasks that share the table, or ``None`` if one task per core is enough.
 
     Get one from ``measure``. It stays good for any table derived from the measured one, so a job measures
     once. Construct one directly only for series that are known to be short.
@@ -69,6 +81,7 @@ class Series:
     order: tuple[str | Column, ...] = ("ts",)
     is_long: Column | None = None
     is_crowded: Column | None = None
+    tasks: int | None = None
 
     @classmethod
     def measure(
@@ -86,9 +99,18 @@ class Series:
         length = F.approx_count_distinct(one_row_per, rsd=0.15) if one_row_per else F.count("*")
         limit = _long_series_rows(rows)
         sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"), length.alias("_length"))
-        crowded = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_length")).take(MAX_NAMED_KEYS + 1)
+        over_limit = F.col("_rows") > limit
+        # The series within the limit are pooled into one group, which comes first.
+        groups = (
+            sizes.groupBy(over_limit.alias("_crowded"), F.when(over_limit, F.col(key)).alias(key))
+            .agg(F.sum("_rows").alias("_rows"), F.max("_length").alias("_length"))
+            .orderBy("_crowded", F.desc("_length"))
+            .take(MAX_NAMED_KEYS + 2)
+        )
+        crowded, total = [row for row in groups if row["_crowded"]], sum(row["_rows"] for row in groups)
         if len(crowded) > MAX_NAMED_KEYS:
-            sizes = materialize(sizes.where(F.col("_rows") > limit))
+            sizes = materialize(sizes)
+            (total,), sizes = sizes.agg(F.sum("_rows")).first(), sizes.where(over_limit)
 
         def exceeds_limit(size: str) -> Column | None:
             # A filter on the key sinks down to the scans, so the two kinds of series share none of their work.
@@ -98,7 +120,8 @@ class Series:
             return F.col(key).isin(found) if found else None
 
         is_long = exceeds_limit("_length")
-        return cls((key,), tuple(order), is_long, exceeds_limit("_rows") if one_row_per else is_long)
+        is_crowded = exceeds_limit("_rows") if one_row_per else is_long
+        return cls((key,), tuple(order), is_long, is_crowded, _tasks_for(rows, total))
 
     @property
     def window(self) -> WindowSpec:
@@ -108,6 +131,10 @@ class Series:
         """These series, each divided into one per value of ``column``."""
         return replace(self, keys=(*self.keys, column))
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Short series dealt whole over the ``tasks``. Spark skips the shuffle for rows that are so dealt already."""
+        return rows.repartition(self.tasks, *self.keys) if self.tasks else rows
+
     def separately(self, rows: DataFrame, job: Callable[[DataFrame, "Series"], DataFrame]) -> DataFrame:
         """Run a ``job`` of several steps on the short and on the long series, so that the former shuffle only once."""
         if self.is_long is None:
@@ -128,12 +155,13 @@ class Series:
             rows = rows.where(~self.is_crowded).unionByName(thinned)
         oldest_first = self.window.orderBy(*self.order, version) if version else self.window
         same_place = [F.lead(name).over(oldest_first).eqNullSafe(F.col(name)) for name in self.order]
-        return rows.withColumn("_repeated", reduce(and_, same_place)).where("NOT _repeated").drop("_repeated")
+        marked = self.spread(rows).withColumn("_repeated", reduce(and_, same_place))
+        return marked.where("NOT _repeated").drop("_repeated")
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``row_no``, counting from 1 within each series, and ``series_rows``, the series' length."""
         whole_series = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        short = self._short(rows).withColumns(
+        short = self.spread(self._short(rows)).withColumns(
             {"row_no": F.row_number().over(self.window).cast("bigint"), "series_rows": F.count("*").over(whole_series)}
         )
         return short if self.is_long is None else short.unionByName(self._long_numbered(rows))
@@ -152,10 +180,11 @@ class Series:
         ``running_totals`` may sum from the start; they are carried over from segment to segment.
         """
         if self.is_long is None:
-            return compute(rows, self)
+            return compute(self.spread(rows), self)
         unsplit = self._short(rows).withColumns({"_segment": F.lit(-1), "_own": F.lit(True)})
         pieces = unsplit.unionByName(self._long_segments(rows, before, after), allowMissingColumns=True)
-        computed = compute(pieces, Series((*self.keys, "_segment"), self.order))
+        segments = Series((*self.keys, "_segment"), self.order, tasks=self.tasks)
+        computed = compute(segments.spread(pieces), segments)
         if running_totals:
             computed = self._carry_over(computed, running_totals)
         return computed.where("_own").drop("_segment", "_offset", "_own")
