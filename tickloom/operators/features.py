@@ -1,6 +1,6 @@
 """The feature dataset: one row per bar with its calendar fields, daily sentiment and indicators."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +8,43 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import all_present
 from tickloom.operators.bars import measure_bars, price_series, with_calendar
 from tickloom.operators.indicators import add_indicators, price_diff, standard_indicators
-from tickloom.operators.sentiment import look_up_sentiment
+from tickloom.operators.sentiment import join_sentiment, look_up_sentiment
 from tickloom.operators.series import Series
 from tickloom.sources.schemas import DATASET_COLUMNS, INDICATOR_COLUMNS
+from tickloom.sources.scratch import materialize
 
 # These exist wherever bollinger_b and macd do. Not checking them keeps the filter small enough to compile.
 _IMPLIED = ("ma_20", "sma_20", "std_20", "upper_band", "lower_band", "signal_line")
 
 
-def with_context(bars: DataFrame, symbols: DataFrame, daily: DataFrame) -> DataFrame:
-    """Keep the listed tickers, and add ``hour``, ``day_of_week`` and the day's ``sentiment``."""
-    return look_up_sentiment(with_calendar(bars, symbols), daily).drop("local_date")
+def with_context(bars: DataFrame, symbols: DataFrame, daily: DataFrame, is_long: Column | None = None) -> DataFrame:
+    """Keep the listed tickers, and add ``hour``, ``day_of_week`` and the day's ``sentiment``.
+
+    For the bars of long series, pass the ``is_long`` that picked them. They are then never shuffled by ticker alone.
+    """
+    if is_long is None:
+        return look_up_sentiment(with_calendar(bars, symbols), daily).drop("local_date")
+    dated = with_calendar(bars, F.broadcast(symbols.where(is_long)))
+    return join_sentiment(dated, daily.where(is_long)).drop("local_date", "article_count")
+
+
+def bars_in_context(
+    fetches: DataFrame,
+    symbols: DataFrame,
+    daily: DataFrame,
+    series: Series,
+    then: Callable[[DataFrame, Series], DataFrame] = lambda bars, _: bars,
+) -> DataFrame:
+    """The ``price_series`` ``with_context``. Short series shuffle once for both, and for the windows of ``then``."""
+
+    def job(part: DataFrame, kind: Series) -> DataFrame:
+        bars = price_series(part, series=kind)
+        if kind.is_long is not None:
+            return then(with_context(bars, symbols, daily, series.is_long), kind)
+        # Unless both sides of a join are dealt alike, Spark may shuffle the bars again.
+        return then(with_context(bars, kind.spread(symbols), kind.spread(daily)), kind)
+
+    return series.separately(fetches, job)
 
 
 def is_complete() -> Column:
@@ -34,8 +60,14 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 def build_features(fetches: DataFrame, symbols: DataFrame, daily: DataFrame, series: Series | None = None) -> DataFrame:
     """The dataset from fetched bars and daily sentiment. Dropped bars still count in their neighbours' indicators."""
     series = series or measure_bars(fetches)
-    bars = with_context(price_series(fetches, series=series), symbols, daily)
-    return drop_incomplete(add_indicators(bars, standard_indicators(), series))
+    if series.is_long is not None:
+        # Short and long series both read the news, which is to be scored only once.
+        daily = materialize(daily)
+
+    def features_of(bars: DataFrame, kind: Series) -> DataFrame:
+        return drop_incomplete(add_indicators(bars, standard_indicators(), kind))
+
+    return bars_in_context(fetches, symbols, daily, series, features_of)
 
 
 def dataset_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
