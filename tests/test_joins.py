@@ -42,3 +42,11 @@ def test_a_sieve_with_few_slots_loses_no_wanted_row(skewed, monkeypatch):
     passed, wanted = joins.sieve(rows, table, ["key"]), rows.join(table, "key", "left_semi")
     assert wanted.exceptAll(passed).isEmpty()
     assert wanted.count() < passed.count() < rows.count()
+
+
+def test_a_sieve_broadcasts_a_bit_and_not_a_row_for_each_slot(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    keys = spark.range(200_000)
+    assert joins.sieve(keys, keys, ["id"]).count() == 200_000
+    assert sent[0].count() <= joins.SIEVE_SLOTS // 64

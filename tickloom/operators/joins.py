@@ -22,13 +22,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """The rows whose ``keys`` occur in ``wanted``, and a few more, without a shuffle.
 
-    It is a Bloom filter with one hash: however large ``wanted`` is, at most ``SIEVE_SLOTS`` numbers are broadcast.
+    It is a Bloom filter with one hash: however large ``wanted`` is, at most ``SIEVE_SLOTS`` bits are broadcast.
+    With ``how`` as ``left_anti`` it gives all the other rows.
     """
-    slot, name = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_SLOTS)), unused_name(rows, "slot")
-    return rows.join(F.broadcast(wanted.select(slot.alias(name)).distinct()), slot == F.col(name), "left_semi")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_SLOTS)).cast("int")
+    word, bit = F.shiftright(slot, 6), slot % 64
+    place, marks = unused_name(rows, "sieve_word"), unused_name(rows, "sieve_marks")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = wanted.groupBy(word.alias(place)).agg(F.bit_or(mark).alias(marks))
+    return rows.join(F.broadcast(bitmap), (word == F.col(place)) & (F.bit_get(marks, bit) == 1), how)
 
 
 def _is_small(table: DataFrame) -> bool:
