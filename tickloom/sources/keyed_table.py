@@ -86,8 +86,17 @@ class KeyedTable:
         versions = narrow(self._scan(*state))
         return self.newest(versions) if state.changes else versions.drop("version", "part")
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, at most one per key, all or none. Returns them as stored."""
+    def last_partition(self) -> DataFrame:
+        """The ``versions`` in the highest partition. No file of another is opened."""
+        bases, changes = state = self._state()
+        parts = set().union(*map(self._parts, (*bases, *changes)))
+        return self._scan(*state).where(F.col("part") == max(parts, default=None))
+
+    def upsert(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Insert or replace ``rows``, at most one per key, all or none. Returns them as stored.
+
+        Rows that are evenly spread need no ``rebalance``: each task then writes a file to each of its partitions.
+        """
         commits = self._commits()
         latest = commits[-1].version if commits else -1
         version = latest + 1 if self.batch_id is None else self.batch_id
@@ -96,7 +105,7 @@ class KeyedTable:
         done = next((it for it in commits if (it.version, it.kind) == (version, _CHANGES)), None)
         if done is None and 1 + len(self._state().changes) >= self.snapshot_every:
             self.compact()
-        return self._scan({}, [done or self._commit(rows, version, _CHANGES)]).drop("version", "part")
+        return self._scan({}, [done or self._commit(rows, version, _CHANGES, rebalance)]).drop("version", "part")
 
     def sharing_keys_with(self, rows: DataFrame) -> Transform:
         """Narrows stored rows to the keys of ``rows``, which are read several times and so should be stored too."""
@@ -188,11 +197,11 @@ class KeyedTable:
             return changed_parts
         return changed_parts.unionByName(bases.where(~has_changes).drop("part"))
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> _Commit:
+    def _commit(self, rows: DataFrame, version: int, kind: str, rebalance: bool = True) -> _Commit:
         commit = _Commit(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
         placed = rows.to(StructType.fromDDL(self.schema)).withColumn("part", self.partitioning(*self.key))
         # Rebalancing gives each partition few files, and splits one that is too large for a task.
-        ordered = placed.hint("rebalance", "part").sortWithinPartitions("part", *self.key)
-        write_parquet(ordered, self._folder(commit), partition_by="part")
+        ordered = (placed.hint("rebalance", "part") if rebalance else placed).sortWithinPartitions("part", *self.key)
+        write_parquet(ordered, self._folder(commit), partition_by="part", compression="zstd")
         files.write_text(self.spark, f"{self.path}/commits/{commit.folder}", "")
         return commit

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.jobs.dataset import news_sentiment
 from tickloom.jobs.workspace import Workspace
 from tickloom.models.serving import Predictor, score_histories
-from tickloom.operators.bars import price_series
-from tickloom.operators.features import drop_incomplete, is_complete, with_context
+from tickloom.operators.bars import measure_bars, price_series
+from tickloom.operators.features import bars_in_context, drop_incomplete, is_complete
 from tickloom.operators.indicators import add_indicators, standard_indicators
 from tickloom.operators.requests import MIN_HISTORY, NUMBER_FIELDS, WHOLE_FIELDS, rolling_histories
 from tickloom.operators.series import Series
@@ -18,7 +18,7 @@ from tickloom.sources.schemas import BAR_KEY, DATASET_SCHEMA
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.streaming.feeds import drain, read_feed
-from tickloom.streaming.revisions import context_marker, newer_fetches, revise, series_table
+from tickloom.streaming.revisions import context_marker, current_rows, newer_fetches, revise, series_table
 
 # Incomplete rows are stored too, as they count in their neighbours' windows and a late bar may complete them.
 _FEATURE_SCHEMA = (
@@ -56,7 +56,7 @@ def _with_indicators(bars: DataFrame, series: Series) -> DataFrame:
 
 
 def _revise_features(table: KeyedTable, fetches: DataFrame, context: MarketContext) -> DataFrame:
-    bars = with_context(price_series(fetches), context.symbols, context.daily_sentiment)
+    bars = bars_in_context(fetches, context.symbols, context.daily_sentiment, measure_bars(fetches))
     # The averages and the running total depend on all history; they resume from the first context row.
     return revise(table, newer_fetches(bars, table), _with_indicators, resumed=["ema_9", "ema_12", "ema_26", "obv"])
 
@@ -70,7 +70,7 @@ def refresh_features(spark: SparkSession, context: MarketContext, inbox: str, wo
         _revise_features(features.for_batch(batch_id), fetches, context)
 
     drain(read_feed(spark, inbox, "bars"), folder, take_in)
-    return drop_incomplete(features.read())
+    return drop_incomplete(current_rows(features))
 
 
 def stream_predict(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.indicators import Indicator, lagged, running
+from tickloom.operators.joins import sieve
 from tickloom.operators.series import Series
 from tickloom.sources.keyed_table import KeyedTable, by_period
 from tickloom.sources.schemas import BAR_KEY, BAR_PARTITION_DAYS
@@ -21,7 +22,7 @@ _PARTITIONING = by_period(BAR_PARTITION_DAYS)
 # The row before a change is looked for this far back. A ticker that was silent for longer is recomputed whole.
 _SEARCH_HORIZON = timedelta(days=60)
 _NAMED_TICKERS = 100
-_ABOVE_ALL_VERSIONS = 2**31 - 1
+_WEEK = by_period(days=7)
 
 
 def series_table(spark: SparkSession, path: str, schema: str, *further_keys: str) -> KeyedTable:
@@ -29,6 +30,14 @@ def series_table(spark: SparkSession, path: str, schema: str, *further_keys: str
     return KeyedTable(spark, path, schema, ("ts", "ticker", *further_keys), _PARTITIONING)
 
 
+def current_rows(table: KeyedTable) -> DataFrame:
+    """What ``read`` gives for a ``series_table``, shuffling only the weeks of a ticker that several updates wrote."""
+    versions, cell = table.versions().withColumn("_week", _WEEK("ts")), ("ticker", "_week")
+    rewritten = versions.groupBy(*cell).agg((F.min("version") < F.max("version")).alias("again")).where("again")
+    written_once = sieve(versions, rewritten, cell, "left_anti").drop("part", "version")
+    return table.newest(sieve(versions, rewritten, cell)).unionByName(written_once).drop("_week")
+
+
 def context_marker(rows: int) -> Indicator:
     """``context_from`` for windows that reach ``rows`` rows back."""
     windows = {"_oldest_ts": lagged("ts", rows - 1), "_first_ts": running(F.min("ts"))}
@@ -55,10 +64,17 @@ def newer_fetches(bars: DataFrame, table: KeyedTable) -> DataFrame:
     bars = materialize(bars)
     if table.is_empty():
         return bars
-    stored = table.sharing_keys_with(bars)(table.versions())
+    (end,) = table.last_partition().agg(F.unix_micros(F.max("ts"))).first()
+    if end is None:
+        return bars
+    # Bars beyond the table's end are new for certain, and need no lookup.
+    is_late = F.col("ts") <= F.timestamp_micros(F.lit(end))
+    late = bars.where(is_late)
+    stored = table.sharing_keys_with(late)(table.versions())
     known = stored.select(*(F.col(name).alias(f"known_{name}") for name in (*BAR_KEY, "fetched_at")))
     same_bar = [F.col(name) == F.col(f"known_{name}") for name in BAR_KEY]
-    return materialize(bars.join(known, [*same_bar, F.col("fetched_at") <= F.col("known_fetched_at")], "left_anti"))
+    newer = late.join(known, [*same_bar, F.col("fetched_at") <= F.col("known_fetched_at")], "left_anti")
+    return bars.where(~is_late.eqNullSafe(True)).unionByName(materialize(newer))
 
 
 def _spans(changed: DataFrame, table: KeyedTable) -> DataFrame:
@@ -76,12 +92,13 @@ def _spans(changed: DataFrame, table: KeyedTable) -> DataFrame:
     return firsts.join(last_rows_before, "ticker", "left").withColumn("needed_from", needed_from)
 
 
-def _with_context(changed: DataFrame, table: KeyedTable) -> DataFrame:
-    """The changed rows and the stored rows around them, each with its ticker's ``revised_from``."""
+def _surroundings(changed: DataFrame, table: KeyedTable) -> DataFrame:
+    """The stored rows around the changed ones, each with its ticker's ``revised_from``."""
     spans = materialize(_spans(changed, table))
     stored = table.versions().where(_reaching_back_to(spans, "needed_from"))
-    both = stored.unionByName(changed.withColumn("version", F.lit(_ABOVE_ALL_VERSIONS)), allowMissingColumns=True)
-    return table.newest(both.join(spans, "ticker").where(F.col("ts") >= F.col("needed_from")))
+    needed = table.newest(stored.join(spans, "ticker").where(F.col("ts") >= F.col("needed_from")))
+    # A batch's keys look small as stored, but must not be broadcast.
+    return needed.join(changed.select(*BAR_KEY).hint("merge"), list(BAR_KEY), "left_anti")
 
 
 def revise(
@@ -95,16 +112,17 @@ def revise(
 
     ``recompute`` gets the end of each changed series, with the columns of ``changed`` and the stored values
     of the ``resumed`` ones. It adds the derived columns and a ``context_marker``. If its windows look
-    ahead, the context rows change as well and are written too.
+    ahead, the context rows change as well and are written too. ``changed`` is read several times, so store it.
     """
     if table.is_empty():
         rows = changed.withColumns(dict.fromkeys(resumed, F.lit(None).cast("double")))
-        return table.upsert(recompute(rows, Series.measure(rows)))
+        return table.upsert(recompute(rows, Series.measure(rows)), rebalance=False)
     stored_context = F.col("context_from").alias("stored_context")
-    rows = materialize(_with_context(changed, table).select(*changed.columns, *resumed, "revised_from", stored_context))
+    around = _surroundings(changed, table).select(*changed.columns, *resumed, "revised_from", stored_context)
+    rows = materialize(around).unionByName(changed.withColumn("revised_from", F.col("ts")), allowMissingColumns=True)
     revised, is_context = recompute(rows, Series.measure(rows)), F.col("ts") < F.col("revised_from")
     if not looks_ahead:
-        return table.upsert(revised.where(~is_context))
+        return table.upsert(revised.where(~is_context), rebalance=False)
     # The context of a context row lies before the rows at hand, so only its stored marker is right.
     marker = F.when(is_context, F.col("stored_context")).otherwise(F.col("context_from"))
-    return table.upsert(revised.withColumn("context_from", marker))
+    return table.upsert(revised.withColumn("context_from", marker), rebalance=False)
