@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import all_present
 from tickloom.operators.features import class_counts
 from tickloom.operators.indicators import Indicator, add_indicators, forward_label, has_earlier_rows, return_features
+from tickloom.operators.joins import replicated_join
 from tickloom.operators.scaling import UNSCALED, Scaler
 from tickloom.operators.series import Series, tail_rows
 from tickloom.operators.splits import TEST, TRAIN, only, ordered_split, stacked_split
@@ -52,7 +53,7 @@ def sequence(step: Column, length: int, ends_back: int = 1) -> Indicator:
 
 
 def _in_list_order(features: DataFrame, symbols: DataFrame) -> DataFrame:
-    return features.join(symbols.select("ticker", "ticker_ord"), "ticker")
+    return replicated_join(features, symbols.select("ticker", "ticker_ord"), "ticker", F.col("ts"))
 
 
 def _labelled(features: DataFrame, series: Series, *kept: str) -> DataFrame:
