@@ -93,4 +93,4 @@ def stream_predict(
         revise(predictions.for_batch(batch_id), changed, predict)
 
     drain(read_feed(spark, inbox, "bars"), folder, take_in)
-    return predictions.read().where(F.isnotnull("probability")).select(*BAR_KEY, "probability", "prediction")
+    return current_rows(predictions).where(F.isnotnull("probability")).select(*BAR_KEY, "probability", "prediction")
