@@ -204,7 +204,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         command.add_argument("--input", default=".", help="the folder of input tables")
         command.add_argument("--output", required=True, help="the workspace folder")
-        command.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of the feature dataset")
+        command.add_argument(
+            "--format", choices=["parquet", "csv", "csv.gz"], default="parquet", help="of the feature dataset"
+        )
         for option in options:
             command.add_argument(option, **OPTIONS[option])
     return parser
