@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.helpers import sliding_samples
-from tickloom.jobs.training import TrainingSet, train_candidates
+from tests.helpers import column, sliding_samples
+from tickloom.jobs.training import TrainingSet, train_candidates, train_early_stopping
+from tickloom.models import estimators
 from tickloom.models.blocks import FEW_SAMPLES_SETTING
 from tickloom.models.estimators import Candidate, logistic_candidate
 from tickloom.models.networks import DIRECTION
@@ -22,3 +23,18 @@ def test_only_few_samples_are_cached_for_the_candidates(spark, configure, worksp
     data = TrainingSet(sliding_samples(spark, DIRECTION, 500, noise=3.0), scaler, 400, 100)
     (run,) = train_candidates(data, [Candidate("Watched", fit)], workspace)
     assert (run.status, seen) == ("FINISHED", [is_cached])
+
+
+def test_early_stopping_holds_no_blocks_of_many_samples_and_learns_the_same(spark, configure, workspace, monkeypatch):
+    scaler, seen, newton_epochs = Scaler(dict.fromkeys(DIRECTION.features, (0.0, 1.0))), [], estimators.newton_epochs
+
+    def watched(blocks):
+        seen.append(blocks.frame.is_cached)
+        return newton_epochs(blocks)
+
+    monkeypatch.setattr(estimators, "newton_epochs", watched)
+    data = TrainingSet(sliding_samples(spark, DIRECTION, 500, noise=3.0), scaler, 400, 100)
+    expected = column(train_early_stopping(data, workspace), "val_loss", "epoch")
+    configure(FEW_SAMPLES_SETTING, 399)
+    assert column(train_early_stopping(data, workspace), "val_loss", "epoch") == pytest.approx(expected, rel=1e-9)
+    assert seen == [True, False]

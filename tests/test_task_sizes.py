@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, hour, plan_text, table
+from tickloom.operators import series
 from tickloom.operators.bars import ohlcv_bars
-from tickloom.operators.series import TASK_ROWS_SETTING
+from tickloom.operators.series import LONG_SERIES_SETTING, TASK_ROWS_SETTING, Series
 
 
 def test_more_trades_get_more_tasks(spark, configure):
@@ -17,3 +18,22 @@ def test_more_trades_get_more_tasks(spark, configure):
     assert plan_text(bars).count("Exchange ") == 1
     assert bars.select(F.spark_partition_id()).distinct().count() == tasks
     assert_same_rows(bars, expected)
+
+
+@pytest.mark.parametrize("named_keys", [1000, 0])
+def test_a_longer_series_is_sorted_in_more_ranges(spark, configure, monkeypatch, named_keys):
+    configure(LONG_SERIES_SETTING, 100)
+    configure(TASK_ROWS_SETTING, 100)
+    configure("spark.sql.shuffle.partitions", 2)
+    count, stored, materialize = 100 * (spark.sparkContext.defaultParallelism + 3), [], series.materialize
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(series, "MAX_NAMED_KEYS", named_keys)
+    monkeypatch.setattr(series, "materialize", watched)
+    rows = spark.range(count).select(F.lit("HOT").alias("ticker"), F.col("id").alias("ts"))
+    assert Series.measure(rows).numbered(rows).where("row_no = ts + 1").count() == count
+    (ranged,) = (it for it in stored if "_serial" in it.columns)
+    assert ranged.groupBy("_range").count().agg(F.max("count")).first()[0] <= 150
