@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
 from tickloom.jobs.workspace import Workspace, new_run_id
-from tickloom.models.blocks import cached_if_few, merge_small_partitions
+from tickloom.models.blocks import cached_if_few, in_small_batches, merge_small_partitions
 from tickloom.models.estimators import Candidate, Fitted, Model, early_stopping_candidate
 from tickloom.models.networks import DIRECTION, Task
 from tickloom.models.serving import Predictor, save_model, score_sequences
@@ -105,7 +105,7 @@ def prepare_training(spark: SparkSession, data_dir: str, workspace: Workspace, b
 
 
 def _evaluate(model: Model, data: TrainingSet) -> dict[str, float]:
-    test, truth = only(data.samples, TEST), F.col(data.task.truth)
+    test, truth = in_small_batches(only(data.samples, TEST)), F.col(data.task.truth)
     if not data.task.is_classifier:
         error = metrics.mean_squared_error(truth, F.col("forecast"))
         return model.predict(test, "forecast").agg(error.alias("val_loss")).first().asDict()

@@ -20,10 +20,20 @@ from pyspark.sql import functions as F
 from tickloom.models.networks import Task
 from tickloom.models.shipping import ship_package
 from tickloom.operators.splits import TRAIN, only
+from tickloom.session import with_settings
 from tickloom.sources.scratch import cached, materialize
 
 _BLOCK_SAMPLES = 1_024
-# A scan holds thousands of rows of a file at once, so a file gets only this many blocks.
+# This many samples are gathered before they are cut into blocks, so that most blocks of either split are full.
+_RUN_SAMPLES = 10_000
+# Spark's batch sizes suit narrow rows, but a sequence takes 2 kB and a block 50 kB. Every task holds several copies
+# of a batch outside the heap, where nothing spills.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+}
+# A scan holds a whole row group of a file at once, so a file gets only this many blocks.
 _FILE_BLOCKS = 256
 # A vector is shuffled in slices of this many values, one column each.
 _LANES = 16
@@ -50,6 +60,11 @@ def merge_small_partitions(samples: DataFrame, count: int) -> DataFrame:
     return samples.coalesce(max(1, min(cores, count // _FEWEST_SAMPLES), math.ceil(count / _MOST_SAMPLES)))
 
 
+def in_small_batches(samples: DataFrame) -> DataFrame:
+    """The same samples. They, and blocks that are made of them, reach Python about two megabytes at a time."""
+    return with_settings(samples, _SMALL_BATCHES)
+
+
 class Block(NamedTuple):
     """Samples of one split, with ``x`` shaped (sample, step, feature)."""
 
@@ -132,21 +147,34 @@ def _packed_rows(batch: pa.RecordBatch, task: Task) -> np.ndarray:
     return np.column_stack([inputs, batch[task.truth], batch["weight"]]).astype(np.float32)
 
 
+def _runs(batches: Iterable[pa.RecordBatch], task: Task) -> Iterator[tuple[bool, np.ndarray]]:
+    """The ``_packed_rows`` of each run of batches: first those that are train samples, then those that are not."""
+    remaining = iter(batches)
+    while True:
+        train, test, count = [], [], 0
+        while count < _RUN_SAMPLES and (batch := next(remaining, None)) is not None:
+            rows, is_train = _packed_rows(batch, task), batch["is_train"].to_numpy(zero_copy_only=False)
+            train.append(rows[is_train])
+            test.append(rows[~is_train])
+            count += len(rows)
+        if not count:
+            return
+        yield True, np.concatenate(train)
+        yield False, np.concatenate(test)
+
+
 def pack(samples: DataFrame, task: Task) -> Blocks:
     """Split samples as blocks. Test samples count equally, and so do all without a ``weight`` column."""
     ship_package(samples.sparkSession)
 
     def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = _packed_rows(batch, task)
-            for wanted in (True, False):
-                rows = table[batch["is_train"].to_numpy(zero_copy_only=False) == wanted]
-                for start in range(0, len(rows), _BLOCK_SAMPLES):
-                    block = Packed.of(rows[start : start + _BLOCK_SAMPLES], task)
-                    size = len(block.starts)
-                    yield pa.record_batch({"is_train": [wanted], "samples": [size], "block": [block.to_bytes()]})
-
-    columns = samples.select(_packed_columns(samples, task))
+        for is_train, rows in _runs(batches, task):
+            for start in range(0, len(rows), _BLOCK_SAMPLES):
+                block = Packed.of(rows[start : start + _BLOCK_SAMPLES], task)
+                size = len(block.starts)
+                yield pa.record_batch({"is_train": [is_train], "samples": [size], "block": [block.to_bytes()]})
+
+    columns = in_small_batches(samples.select(_packed_columns(samples, task)))
     return Blocks(columns.mapInArrow(to_blocks, "is_train boolean, samples bigint, block binary"), task)
 
 

@@ -1,12 +1,13 @@
 """A Spark session tuned for these jobs. Results are the same in any other session."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -37,6 +38,21 @@ def sibling_session(spark: SparkSession) -> SparkSession:
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a sibling session, so that ``settings`` hold for what is computed from them and for nothing else.
+
+    They get there by a view, and dropping a view uncaches it. So pass a frame that is not itself cached.
+    """
+    sibling, view = sibling_session(rows.sparkSession), f"tickloom_{uuid.uuid4().hex}"
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return sibling.table(f"{sibling.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        sibling.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, fits: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run model fits at once, in the caller's job group. Each is a chain of short jobs that leaves gaps for another."""
     with ThreadPoolExecutor(len(fits)) as pool:
