@@ -37,3 +37,22 @@ def test_a_longer_series_is_sorted_in_more_ranges(spark, configure, monkeypatch,
     assert Series.measure(rows).numbered(rows).where("row_no = ts + 1").count() == count
     (ranged,) = (it for it in stored if "_serial" in it.columns)
     assert ranged.groupBy("_range").count().agg(F.max("count")).first()[0] <= 150
+
+
+def test_a_longer_series_loses_its_repeats_in_more_tasks(spark, configure, monkeypatch):
+    configure(LONG_SERIES_SETTING, 100)
+    configure(TASK_ROWS_SETTING, 200)
+    configure("spark.sql.shuffle.partitions", 2)
+    count, stored, materialize = 100 * (spark.sparkContext.defaultParallelism + 3), [], series.materialize
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(series, "materialize", watched)
+    rows = spark.range(2 * count).select(F.lit("HOT").alias("ticker"), (F.col("id") % count).alias("ts"))
+    measured = Series.measure(rows)
+    numbered = measured.numbered(measured.without_repeats(rows))
+    assert numbered.sparkSession is spark
+    assert numbered.count() == numbered.where("row_no = ts + 1").count() == count
+    assert stored[0].groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] <= 200

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.session import with_settings
 from tickloom.sources.scratch import materialize
 
 # A series with more rows than this counts as long.
@@ -196,6 +197,15 @@ class Series:
     def _short(self, rows: DataFrame) -> DataFrame:
         return rows if self.is_long is None else rows.where(~self.is_long)
 
+    def _long(self, rows: DataFrame) -> DataFrame:
+        """The long series. The shuffles that lead to them, such as that which removes repeats, get ``long_tasks``."""
+        long = rows.where(self.is_long)
+        if not self.long_tasks:
+            return long
+        # Repartitioning would size these shuffles too, but repeats would no longer merge before them.
+        partitions = {"spark.sql.shuffle.partitions": str(self.long_tasks)}
+        return with_settings(long, {**partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
     def _long_numbered(self, rows: DataFrame, row_no: str = "row_no", length: str = "series_rows") -> DataFrame:
         """Number the long series by a distributed sort: serials within each sorted range, plus the ranges before."""
         sort_order = (*self.keys, *self.order)
@@ -203,7 +213,7 @@ class Series:
         # Spark samples the rows for range bounds. Storing them first spares computing them for the sample, and
         # storing the ranges keeps a second read, or a recovery from a lost executor, from drawing other bounds.
         ranged = materialize(
-            materialize(rows.where(self.is_long))
+            materialize(self._long(rows))
             .repartitionByRange(*ranges)
             .sortWithinPartitions(*sort_order)
             .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
